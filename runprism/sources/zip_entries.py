@@ -1,0 +1,112 @@
+"""Streaming the log files inside ZIP archives. These functions run inside Spark tasks.
+
+Damage to an archive becomes a row with a `problem`. A failure to reach the storage is raised instead,
+so that Spark retries the task and a good archive is never blamed.
+"""
+
+import io
+import lzma
+import posixpath
+import struct
+import zipfile
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+
+from runprism.workers import open_file_system, record_batches, send_with_tasks
+
+ROWS = pa.schema(
+    {
+        "origin": pa.string(),
+        "file_path": pa.string(),
+        "line_no": pa.int64(),
+        "line_text": pa.string(),
+        "problem": pa.string(),
+    }
+)
+
+_BUFFER_BYTES = 256 * 1024
+
+# What the ZIP reader and the decompressors raise for cut-off, corrupt, encrypted or unsupported data.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+
+class StorageError(Exception):
+    """The archive's bytes could not be fetched, which says nothing about the archive."""
+
+
+class _StoredFile(io.RawIOBase):
+    """Tells storage errors apart from those of the decoders above it, which raise OSError too."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.seek, self.tell, self._file = file.seek, file.tell, file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(error) from error
+
+
+def _log_entries(archive: zipfile.ZipFile, row: dict) -> list[dict]:
+    files = (entry.filename for entry in archive.infolist() if not entry.is_dir())
+    logs = dict.fromkeys(name for name in files if not posixpath.basename(name).startswith("appstatus_"))
+    return [{**row, "file_path": name} for name in logs] or [{**row, "problem": "the archive holds no log"}]
+
+
+def _entry_lines(archive: zipfile.ZipFile, entry: dict) -> Iterator[dict]:
+    """The entry's own row comes first, so that an empty file is still counted and a problem is passed on."""
+    yield entry
+    if entry["problem"]:
+        return
+    with archive.open(entry["file_path"]) as stored:
+        plain = pa.CompressedInputStream(stored, "zstd") if entry["file_path"].endswith(".zstd") else stored
+        for line_no, line in enumerate(io.BufferedReader(plain, _BUFFER_BYTES), 1):
+            yield {**entry, "line_no": line_no, "line_text": line.removesuffix(b"\n").decode(errors="replace")}
+
+
+def _per_archive(
+    batches: Iterator[pa.RecordBatch], root: str, read: Callable[[zipfile.ZipFile, dict], Iterable[dict]]
+) -> Iterator[dict]:
+    """Let `read` turn each row into new rows. Neighbouring rows of one archive share the open file."""
+    file_system, base = open_file_system(root)
+    for origin, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("origin")):
+        with file_system.open_input_file(f"{base}/{origin}") as file:
+            try:
+                archive = zipfile.ZipFile(io.BufferedReader(_StoredFile(file), _BUFFER_BYTES))
+                for row in rows:
+                    yield from read(archive, row)
+            except _DAMAGE as error:
+                yield {"origin": origin, "problem": f"{type(error).__name__}: {error}"}
+
+
+def list_entries(archives: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """From rows that name an archive in `origin` to one row per log file in it. Only its directory is read."""
+    return record_batches(_per_archive(archives, root, _log_entries), ROWS, "file_path")
+
+
+def read_lines(entries: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """From the rows of `list_entries` to one row per line."""
+    return record_batches(_per_archive(entries, root, _entry_lines), ROWS, "line_text")
+
+
+send_with_tasks(__name__)
