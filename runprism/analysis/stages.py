@@ -53,7 +53,7 @@ def with_tasks(
         stage_attempt_id=stage_attempt_id,
     )
     nested = (
-        attach(telemetry.tasks, chosen.select(*STAGE), STAGE, "left_semi")
+        telemetry.tasks_of(chosen)
         .groupBy(*STAGE)
         .agg(
             *named(

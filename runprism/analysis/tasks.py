@@ -1,14 +1,14 @@
 """How task metrics are distributed within stages and runs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
 from runprism.functions.columns import literals, named
 from runprism.functions.units import MB
-from runprism.operators.quantiles import exact_quantiles
-from runprism.tables import RUN, STAGE
+from runprism.operators.quantiles import GroupQuantiles
+from runprism.tables import RUN, STAGE, TASK
 
 DEFAULT_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
@@ -36,10 +36,14 @@ def level_names(quantiles: Sequence[float]) -> dict[str, float]:
     return {f"p{(Decimal(str(q)) * 100).normalize():f}".replace(".", "_"): q for q in sorted(quantiles)}
 
 
+def stage_quantiles(tasks: DataFrame, columns: Sequence[str], levels: Mapping[str, float]) -> GroupQuantiles:
+    return GroupQuantiles(tasks, STAGE, "task_id", columns, levels)
+
+
 def metric_distributions(tasks: DataFrame, quantiles: Sequence[float] = DEFAULT_QUANTILES) -> DataFrame:
     """One row per stage attempt, with a struct of exact quantiles for each metric of its successful tasks."""
-    succeeded = tasks.where("status = 'SUCCESS'").select(*STAGE, *TASK_METRICS)
-    return exact_quantiles(succeeded, STAGE, TASK_METRICS, level_names(quantiles))
+    succeeded = tasks.where("status = 'SUCCESS'").select(*TASK, *TASK_METRICS)
+    return stage_quantiles(succeeded, TASK_METRICS, level_names(quantiles)).per_group()
 
 
 def row_per_metric(distributions: DataFrame) -> DataFrame:
@@ -55,8 +59,9 @@ def row_per_metric(distributions: DataFrame) -> DataFrame:
 
 def duration_spread(tasks: DataFrame) -> DataFrame:
     """The typical, slow and slowest duration of every stage attempt's successful tasks."""
-    durations = tasks.where(IS_MEASURED).select(*STAGE, "duration")
-    return exact_quantiles(durations, STAGE, ["duration"], {"p50": 0.5, "p95": 0.95, "max": 1}).select(
+    durations = tasks.where(IS_MEASURED).select(*TASK, "duration")
+    spread = stage_quantiles(durations, ["duration"], {"p50": 0.5, "p95": 0.95, "max": 1})
+    return spread.per_group().select(
         *STAGE,
         *named(
             task_count="duration.count",

@@ -63,13 +63,14 @@ def one_sided_settings(telemetry: Telemetry, requests: DataFrame) -> DataFrame:
 
 def workloads(telemetry: Telemetry, requests: DataFrame) -> DataFrame:
     """Name, duration and workload of both sides, and how many settings each has that the other lacks."""
-    counts = {"job_count": "job_count", "stage_count": "stage_count", "task_count": "total_tasks", "sql_count": "sql_count"}
+    counts = ("job_count", "stage_count", "task_count", "sql_count")
+    workload = summaries.workload(telemetry).withColumnRenamed("total_tasks", "task_count")
     own_counts = with_columns(
         change_lists(telemetry, requests),
         **{f"own_{side}": f"bigint(size(array_compact(changes.{side}_value)))" for side in pairs.SIDES},
     )
     return (
-        attach(pairs.sides(telemetry, requests), summaries.workload(telemetry), RUN, "left")
+        attach(pairs.sides(telemetry, requests), workload, RUN, "left")
         .join(own_counts, "request_id", "left")
         .select(
             "request_id",
@@ -78,7 +79,7 @@ def workloads(telemetry: Telemetry, requests: DataFrame) -> DataFrame:
             "found",
             "app_name",
             "duration_ms",
-            *named(**{name: f"IF(found, coalesce({count}, 0), NULL)" for name, count in counts.items()}),
+            *named(**{name: f"IF(found, coalesce({name}, 0), NULL)" for name in counts}),
             *named(own_settings="IF(side = 'baseline', own_baseline, own_candidate)"),
         )
     )

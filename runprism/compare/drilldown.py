@@ -12,7 +12,7 @@ from runprism.functions.columns import named
 from runprism.operators.joins import attach
 from runprism.plans import graph
 from runprism.store.folders import materialize
-from runprism.tables import EXECUTION, STAGE
+from runprism.tables import EXECUTION
 from runprism.telemetry import Telemetry
 
 QUERY = ("request_id", "query_name")
@@ -29,7 +29,8 @@ def plan_change_lists(telemetry: Telemetry, changed: DataFrame) -> DataFrame:
     """One row per query with two recorded plans, listing in `plan_changes` the operators whose counts differ."""
     per_side = attach(pairs.one_per_side(changed, *QUERY), plan_operators(telemetry), EXECUTION)
     counts = ", ".join(f"{length(f'filter({side}, other -> other = name)')} AS {side}_count" for side in pairs.SIDES)
-    counted = f"transform(sort_array(array_union(baseline, candidate)), name -> struct(name AS operator_name, {counts}))"
+    names = "sort_array(array_union(baseline, candidate))"
+    counted = f"transform({names}, name -> struct(name AS operator_name, {counts}))"
     return pairs.side_by_side(per_side, QUERY, "operators").select(
         *QUERY, *named(plan_changes=f"filter({counted}, pair -> pair.baseline_count != pair.candidate_count)")
     )
@@ -52,7 +53,7 @@ def stage_profiles(telemetry: Telemetry, changed: DataFrame, *kept: str) -> Data
     totals = stages.execution_totals(telemetry, telemetry.sql_executions)
     per_side = materialize(attach(pairs.one_per_side(changed, *QUERY, *kept), totals, EXECUTION))
     slowest = per_side.select("app_id", "attempt_id", "slowest.stage_id", "slowest.stage_attempt_id")
-    return stages.with_slowest_spread(per_side, attach(telemetry.tasks, slowest.distinct(), STAGE, "left_semi"))
+    return stages.with_slowest_spread(per_side, telemetry.tasks_of(slowest))
 
 
 def slowest_stages(telemetry: Telemetry, changed: DataFrame) -> DataFrame:

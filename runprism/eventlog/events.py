@@ -42,9 +42,9 @@ def classify(lines: DataFrame) -> DataFrame:
     )
 
 
-def by_type(classified: DataFrame) -> DataFrame:
+def by_type(classified: DataFrame, line_order: str = "line_no") -> DataFrame:
     """Sort lines for storage, so that Parquet statistics let a scan for one type skip the others."""
-    return classified.sortWithinPartitions("event_type", "file_path", "line_no")
+    return classified.sortWithinPartitions("event_type", "file_path", line_order)
 
 
 def rejected(classified: DataFrame) -> DataFrame:
@@ -76,6 +76,8 @@ def read_events(
 
     def column(name: str) -> str:
         sources = {kind: parsed[f"{kind}.{name}"] for kind in shapes if f"{kind}.{name}" in parsed}
+        if len(sources) == len(shapes) and len(set(sources.values())) == 1:
+            return sources[event_types[0]]
         return f"CASE event_type {' '.join(f'WHEN {kind!r} THEN {value}' for kind, value in sources.items())} END"
 
     # A cheap search of the text spares most other lines the parser. Only an escape could hide a type's name.

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runprism.eventlog import application, executions, executors, jobs, stages, tasks
+from runprism.eventlog.as_telemetry import PolledView
 from runprism.eventlog.events import LINE_COLUMNS, by_type, classify
 from runprism.eventlog.run_store import RunStore
+from runprism.rules import diagnosis
 from runprism.store.folders import materialize, scratch_folder
 from runprism.tables import read_table
 
@@ -80,7 +82,8 @@ def log_executors(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_cached_rdds(spark: SparkSession, folder: str) -> DataFrame:
     """What is still cached at the end of every log. It needs `spark.eventLog.logBlockUpdates.enabled`."""
-    return executors.cached_rdds(_events(spark, folder))
+    events = _events(spark, folder)
+    return executors.cached_rdds(events, executors.cached_blocks(events))
 
 
 def log_sql_executions(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +110,10 @@ def _loaded_store(spark: SparkSession, folder: str, output: str | None) -> RunSt
 def build_run_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the logs into the run store at `output`, or in scratch space, and count what it holds per log."""
     return _loaded_store(spark, folder, output).inventory()
+
+
+def diagnose_run_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the logs into a run store and apply every rule to it, listing each run's problems by severity."""
+    view = PolledView(_loaded_store(spark, folder, output), read_table(spark, folder, "table_layouts"))
+    findings = diagnosis.write_findings(view.telemetry(), scratch_folder(spark, "findings"))
+    return diagnosis.problems(findings).drop("title")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from runprism import loading
 from runprism.analysis import queries as analysis
 from runprism.compare import queries as compare
 from runprism.eventlog import queries as eventlog
@@ -21,7 +22,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     **{job.__name__: job for job in (ingest_log_folder, ingest_archive_folder, load_snapshot_folder)},
     **{
         name: job
-        for module in (sources, eventlog, analysis, listings, plans, rules, compare, streaming)
+        for module in (sources, loading, eventlog, analysis, listings, plans, rules, compare, streaming)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     },

@@ -1,8 +1,15 @@
-"""An optimisation fence, for work that should be done once."""
+"""Optimisation fences, for work that should be done once."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 
+def _through_generator(frame: DataFrame, bypassing: Sequence[str]) -> DataFrame:
+    others = ", ".join(f"`{name}`" for name in frame.columns if name not in bypassing)
+    return frame.selectExpr(*bypassing, f"inline(array(struct({others})))")
+
+
 def fence(frame: DataFrame) -> DataFrame:
     """The same rows, computed exactly as written: Catalyst moves nothing across a generator.
 
@@ -11,4 +18,13 @@ def fence(frame: DataFrame) -> DataFrame:
     different ways, so Spark scans and shuffles once and reuses the exchange. Select the columns
     that are needed before the fence.
     """
-    return frame.selectExpr("inline(array(struct(*)))")
+    return _through_generator(frame, bypassing=())
+
+
+def shuffled_once(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with non-null `keys`, partitioned by them. All uses in a plan read the same shuffle files.
+
+    Joins on the keys would push null checks into some copies only, so all copies get those checks here.
+    """
+    keyed = frame.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return _through_generator(keyed.repartition(*keys), bypassing=keys)

@@ -4,9 +4,11 @@ Quantile q of n sorted values is the one at zero-based position min(floor(q * n)
 Spark's own stage pages. None of the built-in percentile functions picks that value, and the exact
 ones hold a whole group in one task's memory.
 
-Groups are counted first. A small group is sorted in an array. A large one is never brought
-together: a histogram finds the narrow bucket that holds each wanted position, and only the distinct
-values in those buckets are sorted. Without large groups, adaptive execution drops that branch.
+Here a group is cut into slices of consecutive row ids, and the values of each slice are sorted into
+an array of bounded length. Most groups are a single slice, whose array holds the answer. The slices of
+the others are never brought together: a histogram finds the narrow bucket that holds each wanted
+position, and only the distinct values in those buckets are put in order. Without such groups, adaptive
+execution drops that branch.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,110 +16,120 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from runprism.functions.columns import literal, named, with_columns
-from runprism.operators.fence import fence
-from runprism.operators.joins import attach
+from runprism.operators.fence import shuffled_once
 from runprism.operators.ranking import magnitude, over, sum_before
 
-SMALL_GROUP_ROWS = 32_768
+IDS_PER_SLICE = 32_768
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    levels: Mapping[str, float],
-    small_group_rows: int = SMALL_GROUP_ROWS,
-) -> DataFrame:
-    """One row per group, in which each of the bigint `columns` has become a struct.
+class GroupQuantiles:
+    """Quantiles of the bigint `columns` of `rows`, whose `row_id` is a number that is unique in its group.
 
-    The struct holds `count`, the number of non-null values, and one field per entry of `levels`,
-    null if there are no values. Level 1 is the maximum. All columns of `rows` are computed once and
-    shared between the passes, so pass only those that are needed.
+    Each column is summarised in a struct of `count`, the number of non-null values, and one field per
+    entry of `levels`, null if there are no values. Level 1 is the maximum. All columns of `rows` are
+    shuffled, so pass only those that are needed.
     """
-    if not levels or not all(0 <= level <= 1 for level in levels.values()):
-        raise ValueError(f"expected quantiles between 0 and 1, got {list(levels.values())}")
-    levels = dict(sorted(levels.items(), key=lambda entry: entry[1]))
-    rows = fence(rows)
-    large = rows.groupBy(*keys).count().where(f"count > {small_group_rows:d}").select(*keys)
-    of_small = _by_sorting(attach(rows, large, keys, "left_anti"), keys, columns, levels)
-    buckets = _wanted_buckets(attach(rows, large, keys, "left_semi"), keys, columns, levels)
-    return of_small.unionByName(_within_buckets(attach(rows, buckets, keys), keys, columns, levels))
 
-
-def _position(level: float, count: str) -> str:
-    return f"least(floor({literal(float(level))} * {count}), {count} - 1)"
-
-
-def _summary(count: str, values: Mapping[str, str]) -> str:
-    fields = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
-    return f"named_struct('count', bigint({count}), {fields})"
-
-
-def _by_sorting(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Mapping[str, float]
-) -> DataFrame:
-    def summary(values: str) -> str:
-        count = f"size({values})"
-        return _summary(
-            count, {name: f"get({values}, int({_position(level, count)}))" for name, level in levels.items()}
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        row_id: str,
+        columns: Sequence[str],
+        levels: Mapping[str, float],
+        ids_per_slice: int = IDS_PER_SLICE,
+    ):
+        if not levels or not all(0 <= level <= 1 for level in levels.values()):
+            raise ValueError(f"expected quantiles between 0 and 1, got {list(levels.values())}")
+        self._levels = dict(sorted(levels.items(), key=lambda entry: entry[1]))
+        self._columns = list(columns)
+        self._keys = list(keys)
+        self._slice_keys = [*keys, "_slice"]
+
+        self._rows = shuffled_once(with_columns(rows, _slice=f"{row_id} DIV {ids_per_slice:d}"), self._slice_keys)
+        arrays = named(**{name: f"sort_array(collect_list({name}))" for name in columns})
+        # With the keys in the same order Spark would skip this shuffle, and every pass would sort again.
+        slices = shuffled_once(self._rows.groupBy(*self._slice_keys).agg(*arrays), ["_slice", *keys])
+        counted = slices.select(*self._slice_keys, *named(_slices=f"count(*) {over(keys)}"))
+        self._split = counted.where("_slices > 1")
+
+        self._of_whole = self._read_off(slices.join(self._split, self._slice_keys, "left").where("_slices IS NULL"))
+        buckets = self._wanted_buckets(slices.join(self._split, self._slice_keys))
+        self._of_split = self._within_buckets(slices.join(self._per_slice(buckets), self._slice_keys))
+
+    def per_group(self) -> DataFrame:
+        """One row per group, with each column's summary under the column's name."""
+        return self._of_whole.drop("_slice").unionByName(self._of_split)
+
+    def per_row(self) -> DataFrame:
+        """The rows, with their group's summaries in `<column>_of_group`. They are not shuffled again."""
+        summaries = self._of_whole.unionByName(self._per_slice(self._of_split))
+        renamed = summaries.withColumnsRenamed({name: f"{name}_of_group" for name in self._columns})
+        return self._rows.join(renamed, self._slice_keys).drop("_slice")
+
+    def _per_slice(self, of_split_groups: DataFrame) -> DataFrame:
+        return self._split.drop("_slices").join(of_split_groups, self._keys)
+
+    def _positions(self, count: str) -> list[str]:
+        return [f"least(floor({literal(float(q))} * {count}), {count} - 1)" for q in self._levels.values()]
+
+    def _positions_held(self) -> str:
+        """The wanted positions among the `count` values that follow `below` others, of `total` in all."""
+        positions = ", ".join(self._positions("total"))
+        return f"filter(array({positions}), position -> position >= below AND position < below + count)"
+
+    def _summary(self, count: str, values: Sequence[str]) -> str:
+        fields = ", ".join(f"{literal(name)}, {value}" for name, value in zip(self._levels, values, strict=True))
+        return f"named_struct('count', bigint({count}), {fields})"
+
+    def _read_off(self, slices: DataFrame) -> DataFrame:
+        def summary(values: str) -> str:
+            count = f"size({values})"
+            return self._summary(count, [f"get({values}, int({position}))" for position in self._positions(count)])
+
+        return slices.select(*self._slice_keys, *named(**{name: summary(name) for name in self._columns}))
+
+    def _row_per_column(self, slices: DataFrame, *kept: str) -> DataFrame:
+        arrays = f"posexplode(array({', '.join(self._columns)})) AS (column_no, sorted)"
+        return slices.selectExpr(*self._keys, *kept, arrays)
+
+    def _wanted_buckets(self, slices: DataFrame) -> DataFrame:
+        """Per group, the list of buckets that hold a wanted position: at most one per column and level."""
+        series = [*self._keys, "column_no"]
+        histogram = (
+            self._row_per_column(slices)
+            .selectExpr(*series, "explode(sorted) AS value")
+            .groupBy(*series, *named(bucket=magnitude("value")))
+            .agg(*named(count="count(*)", low="min(value)", high="max(value)"))
         )
-
-    in_order = rows.groupBy(*keys).agg(*named(**{name: f"sort_array(collect_list({name}))" for name in columns}))
-    return in_order.select(*keys, *named(**{name: summary(name) for name in columns}))
-
-
-def _bucketed_values(rows: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per non-null value. Bucket ids rise with the value and differ between columns."""
-    values = rows.selectExpr(*kept, f"posexplode(array({', '.join(columns)})) AS (column_no, value)")
-    bucket = f"{magnitude('value')} * {len(columns)} + column_no"
-    return with_columns(values.where("value IS NOT NULL"), bucket=bucket)
-
-
-def _positions_held(levels: Mapping[str, float]) -> str:
-    """The wanted positions among the `count` values that follow `below` others, of `total` in all."""
-    positions = ", ".join(_position(level, "total") for level in levels.values())
-    return f"filter(array({positions}), position -> position >= below AND position < below + count)"
-
-
-def _wanted_buckets(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Mapping[str, float]
-) -> DataFrame:
-    """Per group, a map of the buckets that hold a wanted position: at most one per column and level."""
-    series = [*keys, "column_no"]
-    histogram = _bucketed_values(rows, keys, columns).groupBy(*series, "bucket").count()
-    placed = with_columns(
-        histogram, below=sum_before("count", series, "bucket"), total=f"sum(count) {over(series)}"
-    )
-    return (
-        placed.where(f"size({_positions_held(levels)}) > 0")
-        .groupBy(*keys)
-        .agg(*named(wanted="map_from_entries(collect_list(struct(bucket, struct(below, total))))"))
-    )
-
-
-def _within_buckets(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Mapping[str, float]
-) -> DataFrame:
-    def summary(column_no: int) -> str:
-        values = f"filter(picks, pick -> pick.column_no = {column_no})"
-        return _summary(
-            f"coalesce(get({values}, 0).total, 0)",
-            {name: f"get({values}, {place}).value" for place, name in enumerate(levels)},
+        placed = with_columns(
+            histogram, below=sum_before("count", series, "bucket"), total=f"sum(count) {over(series)}"
+        )
+        return (
+            placed.where(f"size({self._positions_held()}) > 0")
+            .groupBy(*self._keys)
+            .agg(*named(wanted="collect_list(struct(column_no AS owner, low, high, below, total))"))
         )
 
-    values = _bucketed_values(rows, [*keys, "wanted"], columns)
-    distinct = (
-        with_columns(values, span="try_element_at(wanted, bucket)")
-        .where("span IS NOT NULL")
-        .groupBy(*keys, "column_no", "bucket", "span", "value")
-        .count()
-    )
-    placed = with_columns(
-        distinct, below=f"span.below + {sum_before('count', [*keys, 'bucket'], 'value')}", total="span.total"
-    )
-    picks = (
-        placed.selectExpr(*keys, "column_no", "value", "total", f"explode({_positions_held(levels)})")
-        .groupBy(*keys)
-        .agg(*named(picks="sort_array(collect_list(struct(column_no, value, total)))"))
-    )
-    return picks.select(*keys, *named(**{name: summary(number) for number, name in enumerate(columns)}))
+    def _within_buckets(self, slices: DataFrame) -> DataFrame:
+        def summary(column_no: int) -> str:
+            own = f"filter(picks, pick -> pick.owner = {column_no})"
+            values = [f"get({own}, {place}).value" for place in range(len(self._levels))]
+            return self._summary(f"coalesce(get({own}, 0).total, 0)", values)
+
+        distinct = (
+            self._row_per_column(slices, "wanted")
+            .selectExpr("*", "explode(filter(wanted, bucket -> bucket.owner = column_no)) AS bucket")
+            .selectExpr("*", "explode(filter(sorted, value -> value >= bucket.low AND value <= bucket.high)) AS value")
+            .groupBy(*self._keys, "bucket", "value")
+            .count()
+        )
+        earlier = sum_before("count", [*self._keys, "bucket"], "value")
+        picks = (
+            with_columns(distinct, below=f"bucket.below + {earlier}", total="bucket.total")
+            .selectExpr("*", f"explode({self._positions_held()}) AS position")
+            .groupBy(*self._keys)
+            .agg(*named(picks="sort_array(collect_list(struct(bucket.owner, position, value, total)))"))
+        )
+        summaries = {name: summary(column_no) for column_no, name in enumerate(self._columns)}
+        return picks.select(*self._keys, *named(**summaries))

@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame
 
 from runprism.functions.arrays import first_per_key, or_empty
-from runprism.functions.columns import let, literal, named, with_columns
+from runprism.functions.columns import let, literal, literals, named, with_columns
 from runprism.functions.units import metric_amount, metric_unit
 from runprism.operators.fence import fence
 from runprism.tables import EXECUTION, NODE
 
+# Spark's names for the node metrics that analyses look at.
+OUTPUT_ROWS = "number of output rows"
+DATA_SIZE = "data size"
+FILES_READ = "number of files read"
+BYTES_READ = "size of files read"
+FILES_WRITTEN = "number of written files"
+BYTES_WRITTEN = "written output"
+PARTITIONS_WRITTEN = "number of dynamic part"
+
 IS_JOIN = "contains(node.node_name, 'Join') OR node.node_name = 'CartesianProduct'"
 
 DISTINCT_NODES = first_per_key("nodes", "node_id")
@@ -37,9 +46,9 @@ def metric(metrics: str, name: str) -> str:
 
 
 def measured_nodes(executions: DataFrame, **metric_names: str) -> DataFrame:
-    """The nodes that have the first of the named metrics, with one numeric column for each of them."""
-    first = next(iter(metric_names.values()))
-    reporting = nodes(executions).where(f"array_contains(metrics.metric_name, {literal(first)})")
+    """The nodes that have any of the named metrics, with one numeric column for each of them."""
+    wanted = f"array({literals(metric_names.values())})"
+    reporting = nodes(executions).where(f"arrays_overlap(metrics.metric_name, {wanted})")
     amounts = {column: metric("metrics", name) for column, name in metric_names.items()}
     return fence(reporting.select(*NODE, "node_name", *named(**amounts)))
 
@@ -83,12 +92,12 @@ def joins(executions: DataFrame, test: str = IS_JOIN) -> DataFrame:
     `sides` lists (child_id, input_rows, input_bytes) by child id. Sorts and projections report no
     sizes, so each comes from the nearest node below that does.
     """
-    size = f"coalesce({metric('node.metrics', 'data size')}, {metric('node.metrics', 'size of files read')})"
+    size = f"coalesce({metric('node.metrics', DATA_SIZE)}, {metric('node.metrics', BYTES_READ)})"
     measured = graphs(executions.where(f"exists(nodes, node -> {test})")).select(
         *EXECUTION,
         "edges",
         *named(
-            row_counts=_known_by_node(metric("node.metrics", "number of output rows")),
+            row_counts=_known_by_node(metric("node.metrics", OUTPUT_ROWS)),
             sizes=_known_by_node(size),
             chosen=f"filter(nodes, node -> {test})",
         ),

@@ -8,6 +8,7 @@ from runprism.functions.arrays import length
 from runprism.functions.columns import literal, literals, named, with_columns
 from runprism.operators.fence import fence
 from runprism.operators.filters import one_of
+from runprism.plans.formatted import with_inline_details
 from runprism.tables import EXECUTION
 
 VIEWS = ("full", "initial", "final")
@@ -37,6 +38,10 @@ def _with_sections(executions: DataFrame, nested: bool = False) -> DataFrame:
     return fence(with_columns(texts, sections=f"filter({pieces}, piece -> piece.kind != '')"))
 
 
+def _for_analysis(executions: DataFrame) -> DataFrame:
+    return _with_sections(with_columns(executions, plan_description=with_inline_details("plan_description")))
+
+
 def _of_kind(kind: str) -> str:
     return f"filter(sections, section -> section.kind = {kind}).text"
 
@@ -102,7 +107,7 @@ def adaptive_changes(executions: DataFrame) -> DataFrame:
         for kind in ("initial", "final")
     }
     counted = (
-        _with_sections(executions)
+        _for_analysis(executions)
         .where("array_contains(sections.kind, 'initial') AND array_contains(sections.kind, 'final')")
         .select(*EXECUTION, *named(initial=operators("initial"), final=operators("final")))
         .select(
@@ -125,14 +130,14 @@ def _in_final_text(pattern: str) -> str:
 def condition_lengths(executions: DataFrame) -> DataFrame:
     """Per execution, the `lengths` of the distinct filter conditions in its final plan."""
     lengths = f"transform(array_distinct({_in_final_text(_CONDITION)}), condition -> bigint(length(condition)))"
-    return fence(_with_sections(executions).select(*EXECUTION, *named(lengths=lengths)))
+    return fence(_for_analysis(executions).select(*EXECUTION, *named(lengths=lengths)))
 
 
 def file_scans(executions: DataFrame) -> DataFrame:
     """One row per file scan in a final plan, with its table and the lower-cased columns it filters on."""
     filters = f"lower(array_join(regexp_extract_all(scan, {_FILTER_LIST}), ' '))"
     return (
-        _with_sections(executions)
+        _for_analysis(executions)
         .selectExpr(*EXECUTION, f"explode({_in_final_text(_SCAN)}) AS scan")
         .select(
             *EXECUTION,

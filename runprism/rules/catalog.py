@@ -15,9 +15,16 @@ from runprism.functions.display import decimals, duration_text, percent_text, si
 from runprism.rules import advice, executions, resources, stages, stragglers
 from runprism.rules.advice import recommend
 from runprism.rules.thresholds import DEFAULTS, Thresholds
-from runprism.tables import RUN
+from runprism.tables import RUN, TASK
 from runprism.telemetry import Telemetry
 
+# The columns of `Telemetry.tasks` that some rule reads.
+TASK_COLUMNS = (
+    *TASK,
+    *("status", "executor_id", "host", "duration", "executor_run_time", "jvm_gc_time", "fetch_wait_time"),
+    *("input_bytes", "output_bytes", "shuffle_read_bytes", "shuffle_write_bytes"),
+)
+
 HIGH, MEDIUM, LOW = "'High'", "'Medium'", "'Low'"
 BY_LEVEL = "IF(level = 'severe', 'High', 'Medium')"
 

@@ -1,23 +1,43 @@
 """Applying all rules at once, and condensing their findings into what to fix first."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from runprism.functions.columns import literals, named, template, with_columns
 from runprism.operators.ranking import over
 from runprism.rules import advice
-from runprism.rules.catalog import Rule, all_rules
+from runprism.rules.catalog import TASK_COLUMNS, Rule, all_rules
+from runprism.store.concurrent import run_each
+from runprism.store.folders import materialize
+from runprism.store.versions import VersionedFolder
 from runprism.tables import RUN
 from runprism.telemetry import Telemetry
 
 SEVERITIES = ("High", "Medium", "Low")
 
 
-def findings(telemetry: Telemetry, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Every single finding of `rules`, by default of all."""
-    return reduce(DataFrame.union, (rule.findings(telemetry) for rule in rules or all_rules()))
+def _with_large_views_stored(telemetry: Telemetry) -> Telemetry:
+    """Sixteen rules read tasks or executions, so their current rows are worked out once."""
+    views = {"tasks": telemetry.tasks.select(*TASK_COLUMNS), "sql_executions": telemetry.sql_executions}
+    stored = run_each(telemetry.tasks.sparkSession, materialize, views.values())
+    return telemetry.with_views(**dict(zip(views, stored, strict=True)))
+
+
+def write_findings(telemetry: Telemetry, folder: str, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Write every single finding of `rules`, by default of all, to one table, and return that table.
+
+    The rules run as separate jobs side by side, each filling its own partition of the table.
+    """
+    shared = _with_large_views_stored(telemetry)
+    spark = shared.tasks.sparkSession
+    with VersionedFolder(spark, folder).writing() as version:
+
+        def write(rule: Rule) -> None:
+            rule.findings(shared).drop("rule_name").write.parquet(f"{version.path}/rule_name={rule.name}")
+
+        run_each(spark, write, rules or all_rules())
+    return spark.read.parquet(version.path).selectExpr(*RUN, "rule_name", f"* EXCEPT ({', '.join(RUN)}, rule_name)")
 
 
 def problems(found: DataFrame) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Rules about the plans of SQL executions.
-
-The functions without `limits` measure every node; the scorecard grades the same measures.
-"""
+"""Rules about the plans of SQL executions."""
 
 from collections.abc import Mapping
 
@@ -37,38 +34,34 @@ REPLACE_METRICS = {
 
 LAYOUT_KINDS = ("partition", "clustering", "zorder")
 
-_MEAN_FILE_BYTES = "IF(file_count > 0, total_bytes / file_count, NULL)"
-
+IS_BROADCAST = "node_name IN ('BroadcastExchange', 'ColumnarBroadcastExchange')"
+IS_REPLACEMENT = "node_name = 'ReplaceData'"
 
-def file_reads(telemetry: Telemetry) -> DataFrame:
-    scans = graph.measured_nodes(
-        telemetry.sql_executions, file_count="number of files read", total_bytes="size of files read"
-    )
-    return with_columns(scans, mean_bytes=_MEAN_FILE_BYTES)
 
-
-def file_writes(telemetry: Telemetry) -> DataFrame:
-    writes = graph.measured_nodes(
-        telemetry.sql_executions,
-        file_count="number of written files",
-        total_bytes="written output",
-        partitions="number of dynamic part",
-    )
-    return with_columns(writes, mean_bytes=_MEAN_FILE_BYTES)
+def mean_file_bytes(total_bytes: str, file_count: str) -> str:
+    return f"IF({file_count} > 0, {total_bytes} / {file_count}, NULL)"
 
 
 def _many_small(files: DataFrame, limits: Thresholds) -> DataFrame:
-    return files.where(f"file_count > {limits.many_files} AND mean_bytes < {limits.small_file_bytes}")
+    sized = with_columns(files, mean_bytes=mean_file_bytes("total_bytes", "file_count"))
+    return sized.where(f"file_count > {limits.many_files} AND mean_bytes < {limits.small_file_bytes}")
 
 
 def small_files_read(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Scans of many small files."""
-    return with_columns(_many_small(file_reads(telemetry), limits), recommendation=recommend(advice.COMPACT_SOURCE))
+    scans = graph.measured_nodes(telemetry.sql_executions, file_count=graph.FILES_READ, total_bytes=graph.BYTES_READ)
+    return with_columns(_many_small(scans, limits), recommendation=recommend(advice.COMPACT_SOURCE))
 
 
 def small_files_written(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Writes of many small files, with the way to repartition and the file count to aim for."""
-    return _many_small(file_writes(telemetry), limits).select(
+    writes = graph.measured_nodes(
+        telemetry.sql_executions,
+        file_count=graph.FILES_WRITTEN,
+        total_bytes=graph.BYTES_WRITTEN,
+        partitions=graph.PARTITIONS_WRITTEN,
+    )
+    return _many_small(writes, limits).select(
         *NODE,
         "file_count",
         "total_bytes",
@@ -81,15 +74,11 @@ def small_files_written(telemetry: Telemetry, limits: Thresholds = DEFAULTS) ->
     )
 
 
-def broadcasts(telemetry: Telemetry) -> DataFrame:
-    sized = graph.measured_nodes(telemetry.sql_executions, data_bytes="data size")
-    return sized.where("node_name IN ('BroadcastExchange', 'ColumnarBroadcastExchange')")
-
-
 def large_broadcasts(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Broadcasts large enough to strain the memory of every executor."""
+    sized = graph.measured_nodes(telemetry.sql_executions, data_bytes=graph.DATA_SIZE)
     return with_columns(
-        broadcasts(telemetry).where(f"data_bytes > {limits.broadcast_bytes}"),
+        sized.where(f"{IS_BROADCAST} AND data_bytes > {limits.broadcast_bytes}"),
         recommendation=recommend(advice.BROADCAST_LESS),
     )
 
@@ -178,23 +167,20 @@ def missing_statistics(telemetry: Telemetry) -> DataFrame:
     )
 
 
-def table_replacements(telemetry: Telemetry, metric_names: Mapping[str, str] = REPLACE_METRICS) -> DataFrame:
+def wasteful_replacements(
+    telemetry: Telemetry, limits: Thresholds = DEFAULTS, metric_names: Mapping[str, str] = REPLACE_METRICS
+) -> DataFrame:
+    """Table updates that rewrite many files for few records (`inefficient`) or most of the table (`bulk`)."""
     commits = graph.measured_nodes(telemetry.sql_executions, **{**REPLACE_METRICS, **metric_names})
-    return commits.where("node_name = 'ReplaceData'").select(
+    shares = commits.where(IS_REPLACEMENT).select(
         *NODE,
         *named(
             file_share="try_divide(removed_files, total_files)",
             record_share="try_divide(changed_records, total_records)",
         ),
     )
-
-
-def wasteful_replacements(
-    telemetry: Telemetry, limits: Thresholds = DEFAULTS, metric_names: Mapping[str, str] = REPLACE_METRICS
-) -> DataFrame:
-    """Table updates that rewrite many files for few records (`inefficient`) or most of the table (`bulk`)."""
     return with_columns(
-        table_replacements(telemetry, metric_names),
+        shares,
         inefficient=f"(file_share > {limits.replaced_files} AND record_share < {limits.changed_records}) IS TRUE",
         bulk=f"(file_share > {limits.bulk_replaced_files}) IS TRUE",
         recommendation=recommend(advice.MERGE_ON_READ, advice.LOCALISE_UPDATES),

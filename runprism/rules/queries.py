@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runprism.analysis import summaries
 from runprism.rules import diagnosis, executions, report, resources, scorecards, stages, stragglers
 from runprism.sinks.documents import read_documents
-from runprism.sinks.exports import export, read_export
+from runprism.sinks.exports import export
 from runprism.store.folders import scratch_folder
 from runprism.telemetry import Telemetry
 
@@ -163,9 +163,11 @@ def sql_scorecard(spark: SparkSession, folder: str, app_id: str | None = None) -
     return scorecards.of_executions(Telemetry.read(spark, folder, app_id))
 
 
-def all_findings(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
-    """Every finding of every rule in one shape, with its entity, measure, threshold and severity."""
-    return diagnosis.findings(Telemetry.read(spark, folder, app_id))
+def all_findings(
+    spark: SparkSession, folder: str, output: str | None = None, app_id: str | None = None
+) -> DataFrame:
+    """Write every finding of every rule to one table, with its entity, measure, threshold and severity."""
+    return diagnosis.write_findings(Telemetry.read(spark, folder, app_id), output or scratch_folder(spark, "findings"))
 
 
 def diagnose_runs(
@@ -177,8 +179,7 @@ def diagnose_runs(
     `<output>/actions`.
     """
     output = output or scratch_folder(spark, "diagnosis")
-    export(diagnosis.findings(Telemetry.read(spark, folder, app_id)), f"{output}/findings")
-    problems = diagnosis.problems(read_export(spark, f"{output}/findings"))
+    problems = diagnosis.problems(all_findings(spark, folder, f"{output}/findings", app_id))
     export(diagnosis.actions(problems), f"{output}/actions")
     return problems.drop("title")
 
@@ -188,7 +189,6 @@ def performance_report(
 ) -> DataFrame:
     """Write a Markdown report on every application's latest attempt, and return the reports."""
     output = output or scratch_folder(spark, "reports")
-    telemetry = Telemetry.read(spark, folder, app_id)
-    problems = diagnosis.problems(diagnosis.findings(telemetry))
-    report.write(report.render(summaries.overview(telemetry), problems), output)
+    problems = diagnosis.problems(all_findings(spark, folder, app_id=app_id))
+    report.write(report.render(summaries.overview(Telemetry.read(spark, folder, app_id)), problems), output)
     return read_documents(spark, output, "report").drop("path")

@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from runprism.functions.columns import named, with_columns
+from runprism.analysis.tasks import stage_quantiles
+from runprism.functions.columns import named
 from runprism.functions.units import GB, MB
-from runprism.operators.quantiles import exact_quantiles
-from runprism.plans import text
+from runprism.plans import graph, text
 from runprism.rules import executions, resources
 from runprism.rules.stages import LARGEST_FLOW
-from runprism.tables import EXECUTION, RUN, STAGE
+from runprism.tables import EXECUTION, RUN, STAGE, TASK
 from runprism.telemetry import Telemetry
 
 
@@ -62,38 +62,29 @@ def _graded(measures: DataFrame, keys: Sequence[str], bands: dict[str, Band]) ->
     return known.select(*keys, "metric", "measure", *named(grade=f"CASE metric {by_metric} END"))
 
 
-def _stacked(keys: Sequence[str], **sources: tuple[DataFrame, str]) -> DataFrame:
-    """Rows of (keys, metric, measure) from a table and an expression per metric."""
-    return reduce(
-        DataFrame.union,
-        (
-            rows.select(*keys, *named(metric=f"'{metric}'", measure=f"double({measure})"))
-            for metric, (rows, measure) in sources.items()
-        ),
-    )
+def _measures(rows: DataFrame, kept: Sequence[str], **by_metric: str) -> DataFrame:
+    """One row of (kept columns, metric, measure) for each row and named expression."""
+    pairs = ", ".join(f"'{metric}', double({measure})" for metric, measure in by_metric.items())
+    return rows.selectExpr(*kept, f"stack({len(by_metric)}, {pairs}) AS (metric, measure)")
 
 
 def of_stages(telemetry: Telemetry) -> DataFrame:
     """Skew, spill, shuffle and partition sizes of every completed stage attempt."""
     per_task = telemetry.tasks.select(
-        *STAGE, *named(duration="IF(status = 'SUCCESS', duration, NULL)", bytes=LARGEST_FLOW)
+        *TASK, *named(duration="IF(status = 'SUCCESS', duration, NULL)", bytes=LARGEST_FLOW)
     )
-    spread = exact_quantiles(per_task, STAGE, ["duration", "bytes"], {"p50": 0.5, "p95": 0.95, "max": 1})
-    measures = {
-        "task_skew": "IF(duration.p50 > 0, duration.p95 / duration.p50, NULL)",
-        "memory_spill": "IF(input_bytes IS NULL, NULL, memory_bytes_spilled)",
-        "disk_spill": "disk_bytes_spilled",
-        "shuffle_ratio": "IF(input_bytes > 0, (shuffle_read_bytes + shuffle_write_bytes) / input_bytes, NULL)",
-        "partition_size": "IF(shuffle_read_bytes > 0 AND num_tasks > 0, shuffle_read_bytes / num_tasks, NULL)",
-        "max_partition": "bytes.max",
-    }
-    by_metric = ", ".join(f"'{metric}', double({measure})" for metric, measure in measures.items())
-    long_form = (
-        telemetry.stages.where("status = 'COMPLETE'")
-        .join(spread, list(STAGE), "left")
-        .selectExpr(*STAGE, "input_bytes", f"stack({len(measures)}, {by_metric}) AS (metric, measure)")
+    spread = stage_quantiles(per_task, ["duration", "bytes"], {"p50": 0.5, "p95": 0.95, "max": 1}).per_group()
+    measures = _measures(
+        telemetry.stages.where("status = 'COMPLETE'").join(spread, list(STAGE), "left"),
+        [*STAGE, "input_bytes"],
+        task_skew="IF(duration.p50 > 0, duration.p95 / duration.p50, NULL)",
+        memory_spill="IF(input_bytes IS NULL, NULL, memory_bytes_spilled)",
+        disk_spill="disk_bytes_spilled",
+        shuffle_ratio="IF(input_bytes > 0, (shuffle_read_bytes + shuffle_write_bytes) / input_bytes, NULL)",
+        partition_size="IF(shuffle_read_bytes > 0 AND num_tasks > 0, shuffle_read_bytes / num_tasks, NULL)",
+        max_partition="bytes.max",
     )
-    return _graded(long_form, STAGE, STAGE_BANDS)
+    return _graded(measures, STAGE, STAGE_BANDS)
 
 
 def of_runs(telemetry: Telemetry) -> DataFrame:
@@ -103,29 +94,40 @@ def of_runs(telemetry: Telemetry) -> DataFrame:
         .groupBy(*RUN)
         .agg(*named(gc_ratio="sum(total_gc_time) / sum(total_duration)"))
     )
-    measures = _stacked(
-        RUN,
-        gc_ratio=(gc, "gc_ratio"),
-        memory_per_core=(resources.memory_per_core(telemetry), "gb_per_core"),
-        idle_cores=(resources.core_use(telemetry), "idle_rate"),
-        executor_memory=(resources.heap_use(telemetry, "executor"), "usage_ratio"),
-        driver_heap=(resources.heap_use(telemetry, "driver"), "usage_ratio"),
-    )
-    return _graded(measures, RUN, RUN_BANDS)
+    measures = [
+        _measures(gc, RUN, gc_ratio="gc_ratio"),
+        _measures(resources.memory_per_core(telemetry), RUN, memory_per_core="gb_per_core"),
+        _measures(resources.core_use(telemetry), RUN, idle_cores="idle_rate"),
+        _measures(resources.heap_use(telemetry, "executor"), RUN, executor_memory="usage_ratio"),
+        _measures(resources.heap_use(telemetry, "driver"), RUN, driver_heap="usage_ratio"),
+    ]
+    return _graded(reduce(DataFrame.union, measures), RUN, RUN_BANDS)
 
 
 def of_executions(telemetry: Telemetry) -> DataFrame:
     """The worst file size, broadcast, cross join, filter and table rewrite of every SQL execution."""
-    files = executions.file_reads(telemetry).unionByName(
-        executions.file_writes(telemetry), allowMissingColumns=True
+    nodes = graph.measured_nodes(
+        telemetry.sql_executions,
+        files_read=graph.FILES_READ,
+        bytes_read=graph.BYTES_READ,
+        files_written=graph.FILES_WRITTEN,
+        bytes_written=graph.BYTES_WRITTEN,
+        data_bytes=graph.DATA_SIZE,
+        removed_files=executions.REPLACE_METRICS["removed_files"],
+        total_files=executions.REPLACE_METRICS["total_files"],
     )
-    per_node = _stacked(
-        EXECUTION,
-        file_size=(files, "mean_bytes"),
-        broadcast_size=(executions.broadcasts(telemetry), "data_bytes"),
-        cross_join_rows=(executions.cross_joins(telemetry), "scanned_rows"),
-        filter_length=(text.condition_lengths(telemetry.sql_executions), "array_max(lengths)"),
-        files_replaced=(executions.table_replacements(telemetry), "file_share"),
+    file_sizes = (executions.mean_file_bytes(f"bytes_{way}", f"files_{way}") for way in ("read", "written"))
+    conditions = text.condition_lengths(telemetry.sql_executions)
+    per_node = (
+        _measures(
+            nodes,
+            EXECUTION,
+            file_size=f"least({', '.join(file_sizes)})",
+            broadcast_size=f"IF({executions.IS_BROADCAST}, data_bytes, NULL)",
+            files_replaced=f"IF({executions.IS_REPLACEMENT}, try_divide(removed_files, total_files), NULL)",
+        )
+        .union(_measures(executions.cross_joins(telemetry), EXECUTION, cross_join_rows="scanned_rows"))
+        .union(_measures(conditions, EXECUTION, filter_length="array_max(lengths)"))
     )
     worst = per_node.groupBy(*EXECUTION, "metric").agg(
         *named(measure="IF(metric = 'file_size', min(measure), max(measure))")

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 
 from runprism.analysis.settings import setting
-from runprism.analysis.tasks import DATA_FLOWS, duration_spread
+from runprism.analysis.tasks import DATA_FLOWS, duration_spread, stage_quantiles
 from runprism.functions.columns import named, total, with_columns
 from runprism.functions.units import parse_count
 from runprism.operators.joins import attach
-from runprism.operators.quantiles import exact_quantiles
 from runprism.rules import advice
 from runprism.rules.advice import recommend
 from runprism.rules.thresholds import DEFAULTS, Thresholds
-from runprism.tables import RUN, STAGE
+from runprism.tables import RUN, STAGE, TASK
 from runprism.telemetry import Telemetry
 
 LARGEST_FLOW = f"greatest({', '.join(f'{flow}_bytes' for flow in DATA_FLOWS)})"
@@ -32,8 +31,8 @@ def gc_heavy(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     ratios = telemetry.stages.where("executor_run_time > 0").select(
         *STAGE, *named(gc_ratio="try_divide(jvm_gc_time, executor_run_time)")
     )
-    pauses = telemetry.tasks.where("status = 'SUCCESS'").select(*STAGE, "jvm_gc_time")
-    spread = exact_quantiles(pauses, STAGE, ["jvm_gc_time"], {"p50": 0.5, "p95": 0.95})
+    pauses = telemetry.tasks.where("status = 'SUCCESS'").select(*TASK, "jvm_gc_time")
+    spread = stage_quantiles(pauses, ["jvm_gc_time"], {"p50": 0.5, "p95": 0.95}).per_group()
     return (
         ratios.where(f"gc_ratio > {limits.gc}")
         .join(spread, list(STAGE), "left")

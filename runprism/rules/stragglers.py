@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from runprism.analysis.tasks import BYTES_READ, IS_MEASURED
+from runprism.analysis.tasks import BYTES_READ, IS_MEASURED, stage_quantiles
 from runprism.functions.columns import named, with_columns
-from runprism.operators.fence import fence
+from runprism.operators.fence import fence, shuffled_once
 from runprism.operators.joins import attach
-from runprism.operators.quantiles import exact_quantiles
 from runprism.operators.ranking import number_rows
 from runprism.rules.thresholds import DEFAULTS, Thresholds
-from runprism.tables import RUN, STAGE, TASK
+from runprism.tables import RUN, TASK
 from runprism.telemetry import Telemetry
 
 _RATE_BANDS = 4096
@@ -18,10 +17,8 @@ _NAME_BAND_CHARACTERS = 8
 
 def _with_stage_medians(tasks: DataFrame, *columns: str) -> DataFrame:
     """Add `median_<column>`, the stage attempt's median, to every task."""
-    medians = exact_quantiles(tasks, STAGE, columns, {"p50": 0.5}).select(
-        *STAGE, *named(**{f"median_{name}": f"{name}.p50" for name in columns})
-    )
-    return attach(fence(tasks), medians, STAGE)
+    compared = stage_quantiles(tasks, columns, {"p50": 0.5}).per_row()
+    return with_columns(compared, **{f"median_{name}": f"{name}_of_group.p50" for name in columns})
 
 
 def _straggles(limits: Thresholds) -> str:
@@ -33,7 +30,7 @@ def with_causes(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFram
     measured = telemetry.tasks.where(IS_MEASURED).select(
         *TASK, "executor_id", "host", "duration", "jvm_gc_time", *named(bytes=BYTES_READ)
     )
-    stragglers = fence(
+    found = (
         _with_stage_medians(measured, "duration", "bytes")
         .where(_straggles(limits))
         .select(
@@ -49,6 +46,7 @@ def with_causes(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFram
             ),
         )
     )
+    stragglers = shuffled_once(found, TASK)
     per_host = stragglers.where("host IS NOT NULL").groupBy(*RUN, "host").agg(*named(host_stragglers="count(*)"))
     return with_columns(
         attach(stragglers, per_host, [*RUN, "host"], "left"),
@@ -62,7 +60,7 @@ def with_causes(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFram
 def by_host(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Hosts of all runs, ranked by the share of their successful tasks that straggle."""
     tasks = telemetry.tasks.where(f"({IS_MEASURED}) OR status = 'FAILED'").select(
-        *STAGE, "host", *named(duration="IF(status = 'SUCCESS', duration, NULL)")
+        *TASK, "host", *named(duration="IF(status = 'SUCCESS', duration, NULL)")
     )
     per_run = (
         _with_stage_medians(tasks, "duration")

@@ -133,9 +133,8 @@ _EXECUTION = _document(
 
 _ENVIRONMENT = _document(
     runtime=_document(**_all(TEXT, "java_version java_home scala_version")),
-    **_all(
-        ListOf(ListOf(TEXT)), "spark_properties hadoop_properties system_properties metrics_properties classpath_entries"
-    ),
+    **_all(ListOf(ListOf(TEXT)), "spark_properties hadoop_properties system_properties"),
+    **_all(ListOf(ListOf(TEXT)), "metrics_properties classpath_entries"),
 )
 
 _RDD = _document(

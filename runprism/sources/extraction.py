@@ -42,7 +42,8 @@ def _path(*parts: str) -> str:
 
 def _received(answers: DataFrame) -> DataFrame:
     """Checked responses with the number of `documents` that each brought."""
-    return with_columns(responses.checked(answers), documents="coalesce(IF(problem IS NULL, json_array_length(body), 0), 0)")
+    documents = "coalesce(IF(problem IS NULL, json_array_length(body), 0), 0)"
+    return with_columns(responses.checked(answers), documents=documents)
 
 
 def _listings(runs: DataFrame, lists: DataFrame, page_length: int) -> DataFrame:
@@ -69,13 +70,14 @@ def _up_to_first_gap(listings: DataFrame, pages: DataFrame, page_length: int) ->
     Page 0 is asked for, and so is the page after every full one. Of those, the first that is short,
     failed or unanswered ends its listing.
     """
+    page = ["url_path", "offset"]
     placed = with_columns(pages, offset=OFFSET)
-    full = placed.where(f"documents >= {page_length}").select("url_path", "offset")
-    asked = full.selectExpr("url_path", f"offset + {page_length} AS offset").union(listings.selectExpr("url_path", "0L"))
-    ends = fence(asked.join(full, ["url_path", "offset"], "left_anti").groupBy("url_path").agg(*named(offset="min(offset)")))
+    full = placed.where(f"documents >= {page_length}").select(*page)
+    asked = with_columns(full, offset=f"offset + {page_length}").union(listings.selectExpr("url_path", "0L"))
+    ends = fence(asked.join(full, page, "left_anti").groupBy("url_path").agg(*named(offset="min(offset)")))
     seen = attach(placed, ends.withColumnRenamed("offset", "last_offset"), ["url_path"]).where("offset <= last_offset")
     unanswered = (
-        ends.join(placed, ["url_path", "offset"], "left_anti")
+        ends.join(placed, page, "left_anti")
         .join(listings, "url_path")
         .select("url_path", *named(url_query=PAGE_QUERY, http_status=str(NO_ANSWER), body="string(NULL)"))
     )
@@ -116,4 +118,5 @@ def extract(
         count: total(f"IF(substring_index(resource, '/', -1) = '{resource}', documents, 0)")
         for count, resource in _COUNTED_RESOURCES.items()
     }
-    return received.groupBy("app_id").agg(*named(attempt_id="max(attempt_id)", **counts, failed_requests="count(problem)"))
+    summary = named(attempt_id="max(attempt_id)", **counts, failed_requests="count(problem)")
+    return received.groupBy("app_id").agg(*summary)

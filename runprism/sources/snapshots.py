@@ -1,13 +1,13 @@
 """Saved API responses as files, and the typed tables made from them.
 
-A file's path below the snapshot folder is the path of its request, in one of two forms:
+A file's path ends in the path of its request, in one of two forms:
 
-    api/v1/applications/<app>/jobs.json
-    api/v1/applications/<app>/sql@<fetched at, epoch µs>_<response id>_<HTTP status>_<query>.json
+    .../applications/<app>/jobs.json
+    .../applications/<app>/sql@<fetched at, epoch µs>_<response id>_<HTTP status>_<query>.json
 
 The first is what `curl -o` leaves; it counts as status 200, fetched when the file was last changed.
-The second keeps every poll, failed ones too. `api/v1/` and `_<query>` may be left out, and any part of
-the path may be percent-encoded.
+The second keeps every poll, failed ones too. `_<query>` may be left out, and any part of the path may
+be percent-encoded.
 """
 
 from functools import reduce
@@ -25,7 +25,7 @@ from runprism.store.versions import VersionedFolder
 from runprism.tables import RUN
 from runprism.telemetry import Telemetry
 
-_FILE_PATH = literal(r"(?s)\A(?:api/v1/)?(.+?)(?:@(-?\d+)_(-?\d+)_(-?\d+)(_.*)?)?\.json\z")
+_FILE_PATH = literal(r"(?s)(?:\A|/)(applications(?:/.+?)?)(?:@(-?\d+)_(-?\d+)_(-?\d+)(_.*)?)?\.json\z")
 
 # For each entity: its table, and the expressions for its id, status and headline amount.
 _INVENTORY = {
@@ -43,11 +43,11 @@ _INVENTORY = {
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `.json` files under `folder` as rows of the `api_responses` table."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json").select(
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json").select(
         *named(
             path=percent_decoded(relative_path(spark, folder)),
             changed_at="_metadata.file_modification_time",
-            body="value",
+            body="string(content)",
         )
     )
     request, fetched, response_id, status, query = (
@@ -68,7 +68,7 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 def write_tables(good: DataFrame, failed: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write one typed table per entity, and `failed_responses`, as a new version of `output`.
 
-    That version is a folder of telemetry tables, on which every analysis can run.
+    Every analysis can then run on `output`.
     """
 
     def build(name: str) -> DataFrame:
@@ -94,9 +94,8 @@ def inventory(tables: dict[str, DataFrame]) -> DataFrame:
     entities = (
         tables[table].select(
             *RUN,
-            *named(
-                entity=literal(entity), entity_id=f"string({key})", status=f"string({status})", amount=f"bigint({amount})"
-            ),
+            *named(entity=literal(entity), entity_id=f"string({key})"),
+            *named(status=f"string({status})", amount=f"bigint({amount})"),
         )
         for entity, (table, key, status, amount) in _INVENTORY.items()
     )

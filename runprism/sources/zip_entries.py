@@ -22,7 +22,7 @@ ROWS = pa.schema(
     {
         "origin": pa.string(),
         "file_path": pa.string(),
-        "line_no": pa.int64(),
+        "counter": pa.int64(),
         "line_text": pa.string(),
         "problem": pa.string(),
     }
@@ -81,7 +81,7 @@ def _entry_lines(archive: zipfile.ZipFile, entry: dict) -> Iterator[dict]:
     with archive.open(entry["file_path"]) as stored:
         plain = pa.CompressedInputStream(stored, "zstd") if entry["file_path"].endswith(".zstd") else stored
         for line_no, line in enumerate(io.BufferedReader(plain, _BUFFER_BYTES), 1):
-            yield {**entry, "line_no": line_no, "line_text": line.removesuffix(b"\n").decode(errors="replace")}
+            yield {**entry, "counter": line_no, "line_text": line.removesuffix(b"\n").decode(errors="replace")}
 
 
 def _per_archive(

@@ -38,12 +38,9 @@ class StageProgress:
             touched = touched.union(self._tasks.lookup(sightings).select(*LOG_STAGE))
             known = known.unionByName(self._tasks.lookup(touched, on=LOG_STAGE))
         states = first_rows(known, LOG_TASK, END_ELSE_START).select(*LOG_STAGE, "status")
-        revision = self._counts.versions.next_number()
-        self._counts.upsert(
-            states.unionByName(touched, allowMissingColumns=True)
-            .groupBy(*LOG_STAGE)
-            .agg(*named(**{name: f"count_if(status = '{status}')" for name, status in _COUNTS.items()}, revision=str(revision)))
-        )
+        counts = {name: f"count_if(status = '{status}')" for name, status in _COUNTS.items()}
+        per_stage = states.unionByName(touched, allowMissingColumns=True).groupBy(*LOG_STAGE)
+        self._counts.upsert(per_stage.agg(*named(**counts, revision=str(self._counts.versions.next_number()))))
         self._tasks.upsert(sightings)
 
     def read(self) -> DataFrame:

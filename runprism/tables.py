@@ -1,6 +1,10 @@
 """Schemas and keys of the input tables. Durations are milliseconds and sizes are bytes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from runprism.store.folders import exists
+from runprism.store.versions import VersionedFolder
 
 # All ids but app_id restart in every run, so every key starts with the run.
 RUN = ("app_id", "attempt_id")
@@ -21,6 +25,9 @@ POLLED_KEYS = {
     "environments": RUN,
 }
 
+# Without layouts, the two rules that need them find nothing.
+_OPTIONAL_TABLES = ("table_layouts",)
+
 SCHEMAS = {
     "applications": """
         app_id string, app_name string,
@@ -91,9 +98,24 @@ SCHEMAS = {
 }
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """`rows` with exactly the columns and types of a table. Missing columns are null; structs map by position."""
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    sources = {column: column if column in rows.columns else "NULL" for column in types}
+    return rows.selectExpr(*(f"CAST({sources[column]} AS {types[column]}) AS {column}" for column in types))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, a file or a directory, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read `<folder>/<name>.parquet`, a file or a directory, with its declared schema.
+
+    A folder that a loading job wrote holds its tables in versions, of which the latest is read.
+    """
+    path = f"{folder}/{name}.parquet"
+    if not exists(spark, path) and (versions := VersionedFolder(spark, folder).committed()):
+        path = f"{versions[-1].path}/{name}.parquet"
+    if name in _OPTIONAL_TABLES and not exists(spark, path):
+        return conform(spark.range(0), name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from runprism.functions.arrays import first_per_key
 from runprism.functions.columns import named, with_columns
 from runprism.operators.filters import matching
+from runprism.operators.joins import attach
 from runprism.operators.ranking import first_rows
-from runprism.tables import POLLED_KEYS, read_table
+from runprism.tables import POLLED_KEYS, STAGE, read_table
 
 ATTEMPT_STATUS = "IF(NOT completed, 'RUNNING', 'COMPLETED')"
 
@@ -50,11 +52,12 @@ class Telemetry:
     """Lazy, de-duplicated views of the polled tables.
 
     `source` returns a table by name, in the shape of `tables.SCHEMAS`. It may hold repeated and
-    outdated polls; the views here hold one row per key.
+    outdated polls; the views here hold one row per key. `is_current` says that the source does too.
     """
 
-    def __init__(self, source: Callable[[str], DataFrame]):
+    def __init__(self, source: Callable[[str], DataFrame], is_current: bool = False):
         self._source = source
+        self._is_current = is_current
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, app_id: str | None = None) -> Telemetry:
@@ -74,10 +77,17 @@ class Telemetry:
         def source(table: str) -> DataFrame:
             return matching(self._source(table), app_id=app_id if table in POLLED_KEYS else None)
 
-        return Telemetry(source)
+        return Telemetry(source, self._is_current)
 
-    def _current(self, table: str) -> DataFrame:
-        return current_rows(self._source(table), table)
+    def with_views(self, **views: DataFrame) -> Telemetry:
+        """A copy in which some views are replaced, for instance by stored copies of themselves."""
+        changed = copy(self)
+        vars(changed).update(views)
+        return changed
+
+    def _current(self, table: str, polls: DataFrame | None = None) -> DataFrame:
+        rows = self._source(table) if polls is None else polls
+        return rows if self._is_current else current_rows(rows, table)
 
     @cached_property
     def applications(self) -> DataFrame:
@@ -119,10 +129,18 @@ class Telemetry:
     @cached_property
     def tasks(self) -> DataFrame:
         """One row per task. Metrics are flattened first, so only those in use are read and shuffled."""
-        flat = self._source("tasks").select(
-            "*", *named(has_metrics="task_metrics IS NOT NULL", **_TASK_METRICS)
+        return self._current("tasks", self._task_polls)
+
+    def tasks_of(self, stages: DataFrame) -> DataFrame:
+        """The `tasks` of some stage attempts. The polls of all others are dropped before any is sorted."""
+        return self._current("tasks", attach(self._task_polls, stages.select(*STAGE).distinct(), STAGE, "left_semi"))
+
+    @cached_property
+    def _task_polls(self) -> DataFrame:
+        return self._source("tasks").select(
+            F.expr("* EXCEPT (attempt_id, task_metrics)"),
+            *named(attempt_id="coalesce(attempt_id, '')", has_metrics="task_metrics IS NOT NULL", **_TASK_METRICS),
         )
-        return current_rows(flat.drop("task_metrics"), "tasks")
 
     @cached_property
     def executors(self) -> DataFrame:
