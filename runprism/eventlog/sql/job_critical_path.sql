@@ -1,14 +1,12 @@
 WITH RECURSIVE listed AS (
-    SELECT log_id, job_id, opened, (info ->> 'Stage ID')::BIGINT AS stage_id, (info -> 'Parent IDs')::BIGINT[] AS parents
-    FROM (SELECT *, unnest(opening -> '$."Stage Infos"[*]') AS info,
-              generate_subscripts(opening -> '$."Stage Infos"[*]', 1) AS place FROM {{job_events}})
+    SELECT log_id, job_id, opened, stage_id, (info -> 'Parent IDs')::BIGINT[] AS parents FROM {{job_stage_infos}}
     WHERE stage_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY log_id, job_id, stage_id ORDER BY place) = 1
 ), completed AS (
-    SELECT log_id, seq, (e ->> '/Stage Info/Stage ID')::BIGINT AS stage_id,
+    SELECT log_id, seq, stage_id,
         (e ->> '/Stage Info/Completion Time')::BIGINT - (e ->> '/Stage Info/Submission Time')::BIGINT AS ms
-    FROM {{log_lines}} WHERE event_type = 'StageCompleted'
-    QUALIFY row_number() OVER (PARTITION BY log_id, stage_id, e ->> '/Stage Info/Stage Attempt ID' ORDER BY seq DESC) = 1
+    FROM {{stage_events}} WHERE event_type = 'StageCompleted'
+    QUALIFY row_number() OVER (PARTITION BY log_id, stage_id, stage_attempt_id ORDER BY seq DESC) = 1
 ), timed AS (
     SELECT log_id, job_id, stage_id, parents, coalesce(sum(ms) FILTER (ms > 0 AND seq > opened), 0)::BIGINT AS ms
     FROM listed LEFT JOIN completed USING (log_id, stage_id) GROUP BY ALL

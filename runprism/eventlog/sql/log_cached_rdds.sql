@@ -18,8 +18,10 @@ WITH copies AS (
             AND (d.rdd = split_part(block, '_', 2) OR d.executor_id = c.executor_id))
     GROUP BY ALL
 ), described AS (
-    SELECT log_id, (info ->> 'RDD ID')::BIGINT AS rdd_id, arg_max(info, seq) AS info
-    FROM (SELECT *, unnest(e -> '$."Stage Info"."RDD Info"[*]') AS info FROM {{log_lines}} WHERE event_type = 'StageSubmitted')
+    SELECT log_id, (info ->> 'RDD ID')::BIGINT AS rdd_id, arg_max(info, (seq, -place)) AS info
+    FROM (SELECT *, unnest(e -> '$."Stage Info"."RDD Info"[*]') AS info,
+              generate_subscripts(e -> '$."Stage Info"."RDD Info"[*]', 1) AS place
+          FROM {{stage_events}} WHERE event_type = 'StageSubmitted')
     GROUP BY ALL
 )
 SELECT log_id, rdd_id, info ->> 'Name' AS rdd_name, (info ->> 'Number of Partitions')::BIGINT AS num_partitions,

@@ -13,7 +13,8 @@ WITH declared AS (
     SELECT log_id, pair[1], arg_max(pair[2], (seq, place))
     FROM (SELECT log_id, seq, unnest((e -> 'accumUpdates')::BIGINT[][]) AS pair,
               generate_subscripts(e -> '$.accumUpdates[*]', 1) AS place
-          FROM {{log_lines}} WHERE event_type = 'DriverAccumUpdates')
+          FROM {{log_lines}} WHERE event_type = 'DriverAccumUpdates' AND (e ->> 'executionId') IS NOT NULL)
+    WHERE pair[2] IS NOT NULL
     GROUP BY ALL
 )
 SELECT log_id, execution_id, node_id, metric_name, node_name, metric_type, sum(amount)::BIGINT AS amount

@@ -1,5 +1,5 @@
 WITH mentions AS (
-    SELECT l.log_id, seq, event_type, closed,
+    SELECT l.log_id, seq, event_type, closed, generate_subscripts(e -> '$."Stage Infos"[*]', 1) AS place,
         unnest(if(event_type = 'JobStart', e -> '$."Stage Infos"[*]', [e -> 'Stage Info'])) AS info
     FROM {{log_lines}} l LEFT JOIN {{job_events}} j ON j.log_id = l.log_id AND j.job_id = (e ->> 'Job ID')::BIGINT
     WHERE event_type IN ('StageSubmitted', 'StageCompleted') OR (event_type = 'JobStart' AND job_id IS NOT NULL)
@@ -7,7 +7,7 @@ WITH mentions AS (
     SELECT log_id, (info ->> 'Stage ID')::BIGINT AS stage_id, (info ->> 'Stage Attempt ID')::BIGINT AS stage_attempt_id,
         arg_max(info, seq) FILTER (event_type = 'StageCompleted') AS completed,
         arg_max(info, seq) FILTER (event_type = 'StageSubmitted') AS submitted,
-        arg_max(info, seq) AS listed, bool_and(closed IS NOT NULL) AS jobs_ended
+        arg_max(info, (seq, place)) AS listed, bool_and(closed IS NOT NULL) AS jobs_ended
     FROM mentions WHERE stage_id + stage_attempt_id IS NOT NULL GROUP BY ALL
 )
 SELECT log_id, stage_id, stage_attempt_id, info ->> 'Stage Name' AS stage_name,

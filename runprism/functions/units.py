@@ -20,6 +20,7 @@ TIME_UNITS = {"ms": 1, "s": SECOND, "m": MINUTE, "h": HOUR}
 
 _TIME_TEXT = literal(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}GMT\z")
 _DIGITS = literal(r"\A\d+\z")
+_INTEGER = literal(r"\A-?\d+\z")
 _MEMORY_SIZE = literal(r"\A(\d+)([a-z]*)\z")
 _METRIC = literal(rf"\A(-?[\d,]+(?:\.\d+)?)(?: ({'|'.join([*BYTE_UNITS, *TIME_UNITS])}))?(?:\z| \()")
 
@@ -48,6 +49,11 @@ def parse_count(text: str) -> str:
     return f"IF(trim({text}) RLIKE {_DIGITS}, try_cast({text} AS bigint), NULL)"
 
 
+def parse_integer(text: str) -> str:
+    """Text that is an integer and nothing else."""
+    return f"try_cast(nullif(regexp_extract({text}, {_INTEGER}, 0), '') AS bigint)"
+
+
 def parse_memory(text: str) -> str:
     """The bytes in a memory setting such as `8g`; null if it is unreadable."""
     digits, suffix = (f"regexp_extract(lower(trim({text})), {_MEMORY_SIZE}, {group})" for group in (1, 2))

@@ -19,6 +19,6 @@ WITH stages AS (
     UNION ALL SELECT *, 'max_partition', largest AS m, m < 2 * 2 ** 30, m > 5 * 2 ** 30 FROM stages
 )
 SELECT app_id, attempt_id, stage_id, stage_attempt_id, metric, m AS measure,
-    CASE WHEN critical THEN 'Critical' WHEN ok THEN 'OK' ELSE 'Warning' END AS grade
+    CASE WHEN ok THEN 'OK' WHEN critical THEN 'Critical' ELSE 'Warning' END AS grade
 FROM measures
 WHERE m IS NOT NULL
