@@ -5,6 +5,7 @@ from runprism.functions.columns import literal
 SPLIT_SKEWED_JOINS = "Turn on spark.sql.adaptive.skewJoin.enabled so that oversized join partitions are split."
 SALT_KEYS = "Salt or pre-aggregate the most frequent keys."
 MORE_PARTITIONS = "Raise spark.sql.shuffle.partitions so that each task handles less data."
+FEWER_PARTITIONS = "Lower spark.sql.shuffle.partitions so that each task has enough data to be worth starting."
 FINER_KEYS = "Partition by keys that spread the data more finely."
 COALESCE_PARTITIONS = "Let spark.sql.adaptive.coalescePartitions.enabled merge small partitions."
 ENABLE_ADAPTIVE = "Run with spark.sql.adaptive.enabled set to true."

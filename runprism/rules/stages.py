@@ -125,6 +125,6 @@ def partition_count(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> Data
             suggested_partitions=f"ceil(shuffle_read_bytes / {limits.target_partition_bytes})",
             configured_partitions=parse_count("configured"),
             recommendation=f"""IF({too_few}, {recommend(advice.MORE_PARTITIONS)},
-                                  {recommend(advice.COALESCE_PARTITIONS)})""",
+                                  {recommend(advice.FEWER_PARTITIONS, advice.COALESCE_PARTITIONS)})""",
         ),
     )
