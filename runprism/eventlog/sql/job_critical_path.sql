@@ -17,7 +17,8 @@ WITH RECURSIVE listed AS (
     FROM chains c JOIN timed t USING (log_id, job_id)
     WHERE c.stage_id < t.stage_id AND list_contains(t.parents, c.stage_id)
 )
-SELECT log_id, job_id, count(*) FILTER (links = 1) AS stage_count, (sum(ms) FILTER (links = 1))::BIGINT AS total_stage_ms,
+SELECT log_id, job_id, count(*) FILTER (links = 1) AS stage_count,
+    (sum(ms) FILTER (links = 1))::BIGINT AS total_stage_ms,
     max(ms) AS critical_path_ms, max(links) AS chain_length
 FROM chains
 GROUP BY ALL

@@ -11,7 +11,8 @@ WITH copies AS (
     FROM {{log_lines}} WHERE event_type IN ('UnpersistRDD', 'ExecutorRemoved')
 ), held AS (
     SELECT log_id, split_part(block, '_', 2)::BIGINT AS rdd_id, count(DISTINCT block) AS cached_partitions,
-        count(DISTINCT executor_id) AS executor_count, sum(in_memory)::BIGINT AS memory_used, sum(on_disk)::BIGINT AS disk_used
+        count(DISTINCT executor_id) AS executor_count, sum(in_memory)::BIGINT AS memory_used,
+        sum(on_disk)::BIGINT AS disk_used
     FROM copies c
     WHERE (in_memory > 0 OR on_disk > 0) AND NOT EXISTS (
         FROM drops d WHERE d.log_id = c.log_id AND d.seq > c.seq

@@ -1,5 +1,6 @@
 WITH started AS (
-    SELECT *, coalesce(list_sort(list_distinct((opening -> 'Stage IDs')::BIGINT[])), []) AS stage_ids FROM {{job_events}}
+    SELECT *, coalesce(list_sort(list_distinct((opening -> 'Stage IDs')::BIGINT[])), []) AS stage_ids
+        FROM {{job_events}}
 ), infos AS (
     SELECT log_id, job_id, sum((info ->> 'Number of Tasks')::BIGINT) AS num_tasks,
         first(info ->> 'Stage Name' ORDER BY stage_id DESC, place) FILTER (stage_id IS NOT NULL) AS job_name
@@ -13,7 +14,8 @@ SELECT log_id, job_id,
     job_name,
     try_cast(regexp_extract(opening ->> '/Properties/spark.sql.execution.id', '^-?[0-9]+$') AS BIGINT) AS execution_id,
     epoch_ms((opening ->> 'Submission Time')::BIGINT) AS submission_time,
-    epoch_ms((closing ->> 'Completion Time')::BIGINT) AS completion_time, stage_ids, coalesce(num_tasks, 0)::BIGINT AS num_tasks,
+    epoch_ms((closing ->> 'Completion Time')::BIGINT) AS completion_time, stage_ids,
+    coalesce(num_tasks, 0)::BIGINT AS num_tasks,
     (SELECT count(*) FROM {{task_ends}} t
      WHERE t.log_id = j.log_id AND t.status = 'SUCCESS' AND t.seq > opened AND list_contains(stage_ids, t.stage_id))
         AS completed_tasks,

@@ -1,5 +1,6 @@
 WITH declared AS (
-    SELECT log_id, execution_id, node_id, metric ->> 'name' AS metric_name, node_name, metric ->> 'metricType' AS metric_type,
+    SELECT log_id, execution_id, node_id, metric ->> 'name' AS metric_name, node_name,
+        metric ->> 'metricType' AS metric_type,
         (metric ->> 'accumulatorId')::BIGINT AS id
     FROM (SELECT *, unnest(node -> '$.metrics[*]') AS metric, generate_subscripts(node -> '$.metrics[*]', 1) AS place
           FROM {{logged_plan_nodes}} WHERE plan_version = 'final')
@@ -7,7 +8,8 @@ WITH declared AS (
     QUALIFY row_number() OVER (PARTITION BY log_id, execution_id, node_id, metric_name ORDER BY place) = 1
 ), updates AS (
     SELECT log_id, (item ->> 'ID')::BIGINT AS id, try_cast(item ->> 'Update' AS BIGINT) AS amount
-    FROM (SELECT log_id, unnest(e -> '$."Task Info".Accumulables[*]') AS item FROM {{task_ends}} WHERE status = 'SUCCESS')
+    FROM (SELECT log_id, unnest(e -> '$."Task Info".Accumulables[*]') AS item FROM {{task_ends}}
+        WHERE status = 'SUCCESS')
     WHERE regexp_full_match(item ->> 'Update', '-?[0-9]+')
     UNION ALL
     SELECT log_id, pair[1], arg_max(pair[2], (seq, place))

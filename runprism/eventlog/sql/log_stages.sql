@@ -13,7 +13,8 @@ WITH mentions AS (
 SELECT log_id, stage_id, stage_attempt_id, info ->> 'Stage Name' AS stage_name,
     CASE WHEN (completed ->> 'Failure Reason') IS NOT NULL THEN 'FAILED' WHEN completed IS NOT NULL THEN 'COMPLETE'
          WHEN submitted IS NOT NULL THEN 'ACTIVE' WHEN jobs_ended THEN 'SKIPPED' ELSE 'PENDING' END AS status,
-    (info ->> 'Number of Tasks')::BIGINT AS num_tasks, epoch_ms((info ->> 'Submission Time')::BIGINT) AS submission_time,
+    (info ->> 'Number of Tasks')::BIGINT AS num_tasks,
+    epoch_ms((info ->> 'Submission Time')::BIGINT) AS submission_time,
     epoch_ms((info ->> 'Completion Time')::BIGINT) AS completion_time,
     count(*) FILTER (t.status = 'SUCCESS') AS complete_tasks, count(*) FILTER (t.status = 'KILLED') AS killed_tasks,
     count(*) FILTER (t.status = 'FAILED') AS failed_tasks,

@@ -10,7 +10,8 @@ SELECT log_id, task_id, stage_id, stage_attempt_id, e ->> '/Task Info/Executor I
         - {{task_metric: 'Executor Deserialize Time'}} - {{task_metric: 'Result Serialization Time'}}
         - if(fetching > 0, finished - fetching, 0)) END AS scheduler_delay_ms
 FROM (
-    SELECT *, (e ->> '/Task Info/Launch Time')::BIGINT AS launched, (e ->> '/Task Info/Finish Time')::BIGINT AS finished,
+    SELECT *, (e ->> '/Task Info/Launch Time')::BIGINT AS launched,
+        (e ->> '/Task Info/Finish Time')::BIGINT AS finished,
         (e ->> '/Task Info/Getting Result Time')::BIGINT AS fetching
     FROM {{task_events}}
 )

@@ -1,6 +1,7 @@
 WITH node_lines AS (
     SELECT app_id, attempt_id, execution_id,
-        string_agg(printf(E'  n%d [label="%s (#%d)"];\n', node_id, if(length(label) > 80, label[:77] || '...', label), node_id),
+        string_agg(printf(E'  n%d [label="%s (#%d)"];\n', node_id, if(length(label) > 80, label[:77] || '...', label),
+            node_id),
                    '' ORDER BY place) AS node_text
     FROM (SELECT *, replace(coalesce(node_name, 'node_' || node_id), '"', '\"') AS label FROM {{plan_nodes}})
     GROUP BY ALL

@@ -8,7 +8,8 @@ WITH units (suffix, factor, unit) AS (
                        '^(-?[0-9]+(?:\.[0-9]+)?)(.*)$', ['number', 'suffix']) AS total
     FROM (SELECT *, unnest(metrics) AS metric, generate_subscripts(metrics, 1) AS slot FROM {{plan_nodes}})
     WHERE metric.metric_name IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY app_id, attempt_id, execution_id, node_id, metric.metric_name ORDER BY slot) = 1
+    QUALIFY row_number() OVER (PARTITION BY app_id, attempt_id, execution_id, node_id,
+        metric.metric_name ORDER BY slot) = 1
 )
 SELECT app_id, attempt_id, execution_id, node_id, metric_name, node_name,
     round(try_cast(total.number AS DECIMAL(38, 6)) * factor)::BIGINT AS amount, unit

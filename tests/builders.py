@@ -142,4 +142,10 @@ def events(spark: SparkSession, files: dict[str, list[str]] | list[str]) -> Data
 
 def response(path: str, body: object, query: str | None = None, status: int = 200, **fields) -> dict:
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {"url_path": f"/api/v1/applications{path}", "url_query": query, "http_status": status, "body": text, **fields}
+    return {
+        "url_path": f"/api/v1/applications{path}",
+        "url_query": query,
+        "http_status": status,
+        "body": text,
+        **fields,
+    }

@@ -13,7 +13,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
-JOB_FIELDS = ("jobId", "name", "numTasks", "numCompletedTasks", "numSkippedTasks", "numCompletedStages", "numSkippedStages")
+JOB_FIELDS = (
+    "jobId",
+    "name",
+    "numTasks",
+    "numCompletedTasks",
+    "numSkippedTasks",
+    "numCompletedStages",
+    "numSkippedStages",
+)
 STAGE_FIELDS = ("stageId", "numTasks", "numCompleteTasks", "executorRunTime", "inputBytes", "shuffleReadBytes")
 
 

@@ -59,9 +59,20 @@ def test_workload_labels(spark):
 
 
 def test_the_last_complete_pair_of_a_key_is_its_setting(spark):
-    pairs = [["spark.serializer", "a.First"], ["spark.serializer", "b.Last"], ["spark.serializer"], [None, "x"], None, []]
-    data = telemetry(spark, environments=[{"spark_properties": pairs, "hadoop_properties": [["Key", ""], ["key", "1"]]}])
-    assert rows(summaries.resources(data), "serializer", "shuffle_partitions", "total_executors") == [("Last", "200", 0)]
+    pairs = [
+        ["spark.serializer", "a.First"],
+        ["spark.serializer", "b.Last"],
+        ["spark.serializer"],
+        [None, "x"],
+        None,
+        [],
+    ]
+    data = telemetry(
+        spark, environments=[{"spark_properties": pairs, "hadoop_properties": [["Key", ""], ["key", "1"]]}]
+    )
+    assert rows(summaries.resources(data), "serializer", "shuffle_partitions", "total_executors") == [
+        ("Last", "200", 0)
+    ]
     assert rows(settings.properties(data, ["spark", "Hadoop"]), "property_key", "property_value") == [
         ("Key", ""),
         ("key", "1"),
@@ -138,7 +149,9 @@ def test_time_shares_rank_ties_by_stage_and_survive_a_run_without_time(spark):
 def test_task_quantiles_are_not_interpolated_and_can_be_chosen(spark):
     data = telemetry(spark, tasks=[*map(task, range(1, 21)), task(999, "FAILED"), task(None)]).tasks
     usual = tasks.row_per_metric(tasks.metric_distributions(data))
-    assert rows(usual, "metric", "value_count", "p5", "p25", "p50", "p75", "p95") == [("duration", 20, 2, 6, 11, 16, 20)]
+    assert rows(usual, "metric", "value_count", "p5", "p25", "p50", "p75", "p95") == [
+        ("duration", 20, 2, 6, 11, 16, 20)
+    ]
     chosen = tasks.row_per_metric(tasks.metric_distributions(data, [0.999, 0, 0.99]))
     assert rows(chosen, "p0", "p99", "p99_9") == [(1, 20, 20)]
 
@@ -159,7 +172,9 @@ def test_task_summaries_hide_flows_without_bytes(spark):
 
 def test_approximate_quantiles_are_within_a_hundredth_of_their_rank(spark, sample):
     durations = defaultdict(list)
-    for *run, duration in rows(Telemetry.read(spark, sample).tasks.where(tasks.IS_MEASURED), "app_id", "attempt_id", "duration"):
+    for *run, duration in rows(
+        Telemetry.read(spark, sample).tasks.where(tasks.IS_MEASURED), "app_id", "attempt_id", "duration"
+    ):
         durations[tuple(run)].append(duration)
     found = queries.approx_run_task_quantiles(spark, sample).collect()
     assert len(found) == len(durations)

@@ -16,7 +16,9 @@ def ran(app_id: str, description: str | None, seconds: float, status: str = "COM
 
 
 def asking(spark, *app_pairs: tuple):
-    return table(spark, "comparison_requests", [{"baseline_app_id": old, "candidate_app_id": new} for old, new in app_pairs])
+    return table(
+        spark, "comparison_requests", [{"baseline_app_id": old, "candidate_app_id": new} for old, new in app_pairs]
+    )
 
 
 def test_query_names_are_whole_words(spark):
@@ -28,7 +30,9 @@ def test_query_names_are_whole_words(spark):
 def test_queries_are_matched_by_name_and_ordered_by_signed_delta(spark):
     timings = {"q67": (72, 85), "q1": (61, 45), "q2": (105, 100), "q3": (95, 100)}
     executions = [ran("old", "q1", 1, "FAILED"), ran("old", "q1", 0), ran("old", "q9", 5)]
-    executions += [ran(app, name, both[side]) for name, both in timings.items() for side, app in enumerate(["old", "new"])]
+    executions += [
+        ran(app, name, both[side]) for name, both in timings.items() for side, app in enumerate(["old", "new"])
+    ]
     data = telemetry(spark, applications=APPLICATIONS, sql_executions=[*executions, ran("new", "q67", 36)])
     requests = asking(spark, ("old", "new"), ("old", None), ("old", "unknown"))
 
@@ -54,7 +58,10 @@ def test_reruns_are_paired_across_days(spark):
 
     others = [run("x", 2, "ETL"), run("y", 2, None), run("z", 3, None), run("live", 50, completed=False)]
     data = telemetry(spark, applications=[run("b", 1, duration=10), run("a", 1), run("c", 100, duration=5), *others])
-    assert rows(pairs.consecutive(data), "baseline_app_id", "candidate_app_id", "speedup") == [("a", "b", None), ("b", "c", 2)]
+    assert rows(pairs.consecutive(data), "baseline_app_id", "candidate_app_id", "speedup") == [
+        ("a", "b", None),
+        ("b", "c", 2),
+    ]
 
 
 def test_configurations_are_compared_as_written(spark):

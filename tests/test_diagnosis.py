@@ -65,7 +65,9 @@ def test_other_runs_do_not_change_a_diagnosis(spark, sample, problems):
 
 
 def test_performance_reports(spark, sample, levels, tmp_path):
-    summaries = {row["app_id"]: row for row in run_sql(sql_definitions.statement("application_summary"), sample).to_pylist()}
+    summaries = {
+        row["app_id"]: row for row in run_sql(sql_definitions.statement("application_summary"), sample).to_pylist()
+    }
     reports = queries.performance_report(spark, sample, str(tmp_path)).collect()
     assert sorted(row.app_id for row in reports) == sorted(summaries)
     for app_id, attempt_id, rule_names, finding_count, text in reports:
@@ -75,8 +77,12 @@ def test_performance_reports(spark, sample, levels, tmp_path):
         assert text.startswith("# Spark Performance Report\n")
         headings = ["Executive Summary", "Application Overview", "Findings", "Recommendations"]
         assert re.findall("^## (.*)", text, re.M) == headings
-        assert all(summaries[app_id][name] in text for name in ("app_id", "status", "jobs_label", "stages_label", "sql_label"))
-        findings = re.findall(r"^### Finding (\d+): .+\n.*Severity.*: (\w+)\n.*Evidence.+\n.*Recommendation.+", text, re.M)
+        assert all(
+            summaries[app_id][name] in text for name in ("app_id", "status", "jobs_label", "stages_label", "sql_label")
+        )
+        findings = re.findall(
+            r"^### Finding (\d+): .+\n.*Severity.*: (\w+)\n.*Evidence.+\n.*Recommendation.+", text, re.M
+        )
         assert [int(number) for number, _ in findings] == list(range(1, len(own) + 1))
         assert findings == sorted(findings, key=lambda finding: SEVERITIES.index(finding[1]))
         advice = re.findall(r"^\d+\. (.*)", text, re.M)

@@ -11,7 +11,9 @@ def submitted(stage_id: int, **more) -> str:
 
 
 def completed(stage_id: int, attempt: int = 0, ms: int = 10, **more) -> str:
-    return event("StageCompleted", {"Stage Info": {**stage_info(stage_id, attempt, submission=0, completion=ms), **more}})
+    return event(
+        "StageCompleted", {"Stage Info": {**stage_info(stage_id, attempt, submission=0, completion=ms), **more}}
+    )
 
 
 def tree(name: object, *children: dict, metrics: list[tuple] = ()) -> dict:
@@ -22,9 +24,18 @@ def tree(name: object, *children: dict, metrics: list[tuple] = ()) -> dict:
 def test_lines_are_events_blank_or_rejected_with_a_reason(spark):
     # The broken lines are corrupted on purpose.
     good = ['{"Event": "a.b.SparkListenerSQLExecutionEnd"}', ' {"x": 1, "Event": "Audit"} \r']
-    broken = ["WARN stalled", '[{"Event": "A"}]', '{"Event": "A", "x": ', '{"Event": "A"}{"Event": "B"}', '{"Event": 5}']
+    broken = [
+        "WARN stalled",
+        '[{"Event": "A"}]',
+        '{"Event": "A", "x": ',
+        '{"Event": "A"}{"Event": "B"}',
+        '{"Event": 5}',
+    ]
     lines = events(spark, [*good, "", "   ", *broken]).distinct()
-    assert rows(lines.where("event_type IS NOT NULL"), "line_no", "event_type") == [(1, "SQLExecutionEnd"), (2, "Audit")]
+    assert rows(lines.where("event_type IS NOT NULL"), "line_no", "event_type") == [
+        (1, "SQLExecutionEnd"),
+        (2, "Audit"),
+    ]
     assert rows(rejected(lines), "line_no", "reason") == [
         (5, "not a JSON object"),
         (6, "not a JSON object"),
@@ -51,7 +62,11 @@ def test_rolled_files_are_ordered_by_number_and_the_last_start_names_the_run(spa
 def test_the_last_environment_replaces_earlier_ones_and_repeated_keys(spark):
     last = '{"Event": "SparkListenerEnvironmentUpdate", "Spark Properties": {"k": "1", "K": " ", "k": "2", "n": null}}'
     lines = events(spark, [event("EnvironmentUpdate", {"JVM Information": {"gone": "x"}}), last])
-    assert rows(application.properties(lines), "property_key", "property_value") == [("K", " "), ("k", "2"), ("n", None)]
+    assert rows(application.properties(lines), "property_key", "property_value") == [
+        ("K", " "),
+        ("k", "2"),
+        ("n", None),
+    ]
 
 
 def test_profiles_and_processes(spark):
@@ -86,7 +101,9 @@ def test_tasks_take_their_first_real_end(spark):
         task_end(3, reason="TaskKilled", metrics={"Executor Run Time": 500}),
         task_end("no number"),
     ]
-    assert rows(tasks.table(events(spark, lines)), "task_id", "status", "duration_ms", "gc_ms", "scheduler_delay_ms") == [
+    assert rows(
+        tasks.table(events(spark, lines)), "task_id", "status", "duration_ms", "gc_ms", "scheduler_delay_ms"
+    ) == [
         (0, "SUCCESS", 100, 0, 25),
         (1, "RUNNING", None, None, None),
         (2, "FAILED", 100, None, None),
@@ -145,7 +162,10 @@ def test_critical_paths_equal_a_search_of_all_chains(spark):
     draw = random.Random(5)
     parents = {stage: draw.sample(range(45), 3) for stage in range(40)}
     times = {stage: draw.randrange(-20, 100) for stage in parents}
-    lines = [completed(0, attempt=7, ms=10**6), job_start(0, [stage_info(key, parents=ids) for key, ids in parents.items()])]
+    lines = [
+        completed(0, attempt=7, ms=10**6),
+        job_start(0, [stage_info(key, parents=ids) for key, ids in parents.items()]),
+    ]
     lines += [completed(stage, attempt, ms) for stage, ms in times.items() for attempt in (0, 1)]
     lines += [job_start(1, [stage_info(key, parents=[key - 1]) for key in range(500)]), job_start(2, [])]
 
@@ -173,7 +193,15 @@ def test_executors(spark):
         task_end(0),
         task_end(1, reason="TaskKilled"),
     ]
-    columns = ("executor_id", "host", "is_active", "total_cores", "failed_tasks", "total_duration_ms", "peak_heap_bytes")
+    columns = (
+        "executor_id",
+        "host",
+        "is_active",
+        "total_cores",
+        "failed_tasks",
+        "total_duration_ms",
+        "peak_heap_bytes",
+    )
     assert rows(executors.table(events(spark, lines)), *columns) == [
         ("1", "first", True, 4, 0, 200, 70),
         ("2", None, False, 0, 0, 0, None),
@@ -254,7 +282,13 @@ def test_node_metrics_add_successful_updates_to_the_last_direct_value(spark):
     def updates(*pairs: tuple) -> dict:
         return {"Accumulables": [{"ID": number, "Update": value, "Value": "999"} for number, value in pairs]}
 
-    declared = [("rows", 1, "sum"), ("rows", 2, "sum"), ("mean", 1, "average"), ("size", 3, "size"), ("idle", 4, "timing")]
+    declared = [
+        ("rows", 1, "sum"),
+        ("rows", 2, "sum"),
+        ("mean", 1, "average"),
+        ("size", 3, "size"),
+        ("idle", 4, "timing"),
+    ]
     lines = [
         event("SQLExecutionStart", executionId=0, sparkPlanInfo=tree("Scan", metrics=declared)),
         task_end(0, info=updates((1, "5"), (2, "100"), (4, "1.5"))),
@@ -271,4 +305,8 @@ def test_problems_are_found_only_in_logs_that_name_their_run(spark):
     work = [task_end(0), task_end(1), task_end(2, ms=1001, metrics={"Executor Run Time": 10, "JVM GC Time": 2})]
     work.append(task_end(3, reason="TaskKilled", metrics={"Memory Bytes Spilled": 8}))
     found = stages.problems(events(spark, {"named": [app_start(), *work], "headless": work}))
-    assert rows(found, "problem", "measure", "severe") == [("gc", 0.2, False), ("skew", 10.01, True), ("spill", 8, False)]
+    assert rows(found, "problem", "measure", "severe") == [
+        ("gc", 0.2, False),
+        ("skew", 10.01, True),
+        ("spill", 8, False),
+    ]

@@ -1,6 +1,7 @@
 import io
 import json
 import zipfile
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
@@ -58,12 +59,45 @@ def test_log_folders_of_every_kind_are_loaded_with_exact_line_numbers(spark, tmp
     assert rows(stored.where("event_type = 'TaskEnd'"), "line_no", "line_text") == list(enumerate(long, 1))
 
 
+def compressed_by_spark(spark, codec: str, content: bytes) -> bytes:
+    context = spark.sparkContext
+    buffer = context._jvm.java.io.ByteArrayOutputStream()
+    codec_class = getattr(context._jvm.org.apache.spark.io, f"{codec}CompressionCodec")
+    stream = codec_class(context._jsc.sc().conf()).compressedOutputStream(buffer)
+    stream.write(content)
+    stream.close()
+    return bytes(buffer.toByteArray())
+
+
+def test_sparks_codecs_are_read_and_a_damaged_file_keeps_its_beginning(spark, tmp_path):
+    lines = [task_end(number) for number in range(3000)]
+    files = {
+        f"log.{codec.lower()}": compressed_by_spark(spark, codec, text_of(*lines))
+        for codec in ("ZStd", "LZ4", "Snappy")
+    }
+    # These files are damaged on purpose.
+    cut = {f"cut-{name}.inprogress": content[: len(content) // 2] for name, content in files.items()}
+    unreadable = {"junk.zstd": b"not compressed", "log.lzf": b"ZV"}
+    ingest_log_folder(spark, folder_of(tmp_path / "logs", {**files, **cut, **unreadable}), str(tmp_path / "out"))
+
+    store = EventStore(spark, str(tmp_path / "out"))
+    stored = defaultdict(list)
+    for name, _, text in rows(store.events(), "log_id", "line_no", "line_text"):
+        stored[name].append(text)
+    assert all(stored[name] == lines for name in files)
+    assert all(len(stored[name]) > 500 and stored[name] == lines[: len(stored[name])] for name in cut)
+    assert rows(store.rejects(), "log_id") == sorted(cut)
+    assert rows(store.quarantine(), "origin") == sorted([*cut, *unreadable])
+
+
 def test_loading_a_log_again_replaces_it_and_keeps_the_others(spark, tmp_path):
     output = str(tmp_path / "out")
     cut = {"a": text_of(app_start("a"), task_end(0)[:30]), "b": text_of(app_start("b"))}
     ingest_log_folder(spark, folder_of(tmp_path / "first", cut), output)
     (tmp_path / "out/v000002-delta/events").mkdir(parents=True)
-    census = ingest_log_folder(spark, folder_of(tmp_path / "again", {"a": text_of(app_start("a"), task_end(0))}), output)
+    census = ingest_log_folder(
+        spark, folder_of(tmp_path / "again", {"a": text_of(app_start("a"), task_end(0))}), output
+    )
     assert rows(census, "log_id", "event_type", "line_count") == [
         ("a", "ApplicationStart", 1),
         ("a", "TaskEnd", 1),
@@ -73,12 +107,20 @@ def test_loading_a_log_again_replaces_it_and_keeps_the_others(spark, tmp_path):
 
 def test_broken_archives_are_quarantined_whole_and_harm_no_other(spark, tmp_path):
     start, end = text_of(app_start("a"), "", "junk"), text_of(event("ApplicationEnd"))
-    rolling = {"r/": b"", "r/appstatus_a": b"", "r/events_1_a": start, "r/events_2_a.zstd": zstd(end), "r/events_3_a": b""}
+    rolling = {
+        "r/": b"",
+        "r/appstatus_a": b"",
+        "r/events_1_a": start,
+        "r/events_2_a.zstd": zstd(end),
+        "r/events_3_a": b"",
+    }
     # These downloads are damaged on purpose.
     broken = {
         "cut.zip": zipped(rolling)[:-30],
         "empty.zip": b"",
-        "flipped.zip": zipped({"fine": start, "log": end}, zipfile.ZIP_STORED).replace(b"ApplicationEnd", b"ApplicationXXX"),
+        "flipped.zip": zipped({"fine": start, "log": end}, zipfile.ZIP_STORED).replace(
+            b"ApplicationEnd", b"ApplicationXXX"
+        ),
         "frame.zip": zipped({"fine": start, "log.zstd": zstd(start)[:-5]}),
         "hollow.zip": zipped({"r/": b"", "r/appstatus_a": b""}),
         "page.zip": b"<html>try again later, please</html>",

@@ -16,7 +16,9 @@ LEVELS = {"max": 1, "p50": 0.5, "min": 0, "p95": 0.95, "p29": 0.29}
 
 def by_sorting(values: list[int | None]) -> dict:
     known = sorted(value for value in values if value is not None)
-    picks = {name: known[min(math.floor(q * len(known)), len(known) - 1)] if known else None for name, q in LEVELS.items()}
+    picks = {
+        name: known[min(math.floor(q * len(known)), len(known) - 1)] if known else None for name, q in LEVELS.items()
+    }
     return {"count": len(known), **picks}
 
 
@@ -33,7 +35,9 @@ def measurements() -> list[tuple]:
         "single": [3],
     }
     return [
-        (name, number, value, draw.randrange(10)) for name, values in groups.items() for number, value in enumerate(values)
+        (name, number, value, draw.randrange(10))
+        for name, values in groups.items()
+        for number, value in enumerate(values)
     ]
 
 

@@ -33,8 +33,15 @@ def described(spark, *texts: str | None):
 
 def test_only_markers_at_the_start_of_a_line_open_sections(spark):
     plans = described(spark, ADAPTIVE, "Scan", None, "== final plan ==\n==\nFinal Plan ==")
-    assert rows(text.sections(plans), "kind", "ordinal", "line_count") == [("final", 1, 5), ("final", 2, 2), ("initial", 1, 4)]
-    assert rows(text.sections(plans, nested=True).where("kind = 'initial'"), "ordinal", "line_count") == [(1, 2), (2, 4)]
+    assert rows(text.sections(plans), "kind", "ordinal", "line_count") == [
+        ("final", 1, 5),
+        ("final", 2, 2),
+        ("initial", 1, 4),
+    ]
+    assert rows(text.sections(plans, nested=True).where("kind = 'initial'"), "ordinal", "line_count") == [
+        (1, 2),
+        (2, 4),
+    ]
 
 
 def test_views_fall_back_to_the_whole_text(spark):
@@ -74,7 +81,11 @@ def test_join_sides_come_from_the_nearest_node_that_reports_them(spark):
 
 
 def test_the_search_below_a_join_has_no_depth_limit(spark):
-    chain = [node(0, "BroadcastHashJoin"), *(node(key, "Project") for key in range(1, 600)), node(600, "Scan", {SIZE: 9})]
+    chain = [
+        node(0, "BroadcastHashJoin"),
+        *(node(key, "Project") for key in range(1, 600)),
+        node(600, "Scan", {SIZE: 9}),
+    ]
     deep = plan(chain, [(child, parent) for parent, child in pairwise(range(601))])
     assert rows(graph.join_sides(executions(spark, deep)), "input_bytes") == [9]
 

@@ -28,7 +28,11 @@ def test_straggler_causes_and_hosts(spark):
     def slow(host: str | None, gc_ms: int = 0, read: int = 10, ms: int = 1000) -> dict:
         return task(ms, metrics={"jvm_gc_time": gc_ms, "input_metrics": {"bytes_read": read}}, host=host)
 
-    usual = [slow("calm", ms=100)] * 8 + [slow("calm", ms=500), task(1, "FAILED", host="a"), task(1, "FAILED", host="z")]
+    usual = [slow("calm", ms=100)] * 8 + [
+        slow("calm", ms=500),
+        task(1, "FAILED", host="a"),
+        task(1, "FAILED", host="z"),
+    ]
     late = [slow("a", gc_ms=900, read=31), slow("b", gc_ms=201, read=30), slow("a", gc_ms=200), slow("c"), slow(None)]
     data = telemetry(spark, tasks=late + usual)
     assert rows(stragglers.with_causes(data), "task_id", "cause", "host_stragglers") == [
@@ -56,7 +60,12 @@ def test_garbage_collection_and_fetch_wait(spark):
             for key, (part, whole) in enumerate(parts)
         ],
         tasks=[
-            task(1, "FAILED", {"executor_run_time": whole, "shuffle_read_metrics": {"fetch_wait_time": part}}, stage_id=key)
+            task(
+                1,
+                "FAILED",
+                {"executor_run_time": whole, "shuffle_read_metrics": {"fetch_wait_time": part}},
+                stage_id=key,
+            )
             for key, (part, whole) in enumerate(parts)
         ],
     )
@@ -75,7 +84,9 @@ def test_shuffle_heavy(spark):
 
 def test_spill(spark):
     spills = [(0, 0), (1, None), (None, 1), (None, None)]
-    data = telemetry(spark, stages=[{"memory_bytes_spilled": held, "disk_bytes_spilled": disk} for held, disk in spills])
+    data = telemetry(
+        spark, stages=[{"memory_bytes_spilled": held, "disk_bytes_spilled": disk} for held, disk in spills]
+    )
     assert rows(stages.spill(data), "stage_id", "level") == [(1, "pressure"), (2, "severe")]
 
 
@@ -106,9 +117,17 @@ def test_partition_count(spark):
 
 
 def test_executor_sizing(spark):
-    sizes = {"a": ("8g", "2"), "b": ("8191", "2"), "c": ("16g", "1"), "d": ("17G ", "1"), "e": ("8g", "0"), "f": ("x", "1")}
+    sizes = {
+        "a": ("8g", "2"),
+        "b": ("8191", "2"),
+        "c": ("16g", "1"),
+        "d": ("17G ", "1"),
+        "e": ("8g", "0"),
+        "f": ("x", "1"),
+    }
     configured = [
-        environment({"executor.memory": memory, "executor.cores": cores}, app_id=key) for key, (memory, cores) in sizes.items()
+        environment({"executor.memory": memory, "executor.cores": cores}, app_id=key)
+        for key, (memory, cores) in sizes.items()
     ]
     data = telemetry(
         spark,
@@ -124,7 +143,9 @@ def test_executor_sizing(spark):
 
 def test_serializer(spark):
     names = {"a": "x.JavaSerializer", "b": "JavaSerializer", "c": "x.MyJavaSerializer", "d": "x.KryoSerializer"}
-    data = telemetry(spark, environments=[{}, *(environment({"serializer": name}, app_id=key) for key, name in names.items())])
+    data = telemetry(
+        spark, environments=[{}, *(environment({"serializer": name}, app_id=key) for key, name in names.items())]
+    )
     assert rows(resources.java_serializer(data), "app_id", "is_default") == [("a", False), ("app", True), ("b", False)]
 
 
@@ -155,7 +176,9 @@ def test_cores_are_held_until_removal_or_the_last_update(spark):
             {**added, "executor_id": "1", "app_id": "unlisted"},
         ],
     )
-    assert rows(resources.wasted_cores(data), "core_ms", "busy_ms", "idle_rate", "allocation") == [(10_000, 2000, 0.8, "static")]
+    assert rows(resources.wasted_cores(data), "core_ms", "busy_ms", "idle_rate", "allocation") == [
+        (10_000, 2000, 0.8, "static")
+    ]
 
 
 def test_heap_sizes(spark):
@@ -167,7 +190,9 @@ def test_heap_sizes(spark):
             for peak in peaks
             for key in ("driver", "1")
         ],
-        environments=[environment({"executor.memory": "1000b", "driver.memory": "1000b"}, app_id=str(peak)) for peak in peaks],
+        environments=[
+            environment({"executor.memory": "1000b", "driver.memory": "1000b"}, app_id=str(peak)) for peak in peaks
+        ],
     )
     assert rows(resources.executor_memory(data), "peak_bytes", "level", "suggested_bytes") == [
         (699, "over_provisioned", pytest.approx(838.8)),
@@ -183,7 +208,9 @@ def test_adaptive_opportunities(spark):
     data = telemetry(
         spark,
         environments=[environment({"sql.adaptive.enabled": "False"}), {"app_id": "default"}],
-        sql_executions=[join_of("SortMergeJoin", graph.DATA_SIZE, *sizes) for sizes in [(1, 2), (1, None), (10 * MB, GB)]],
+        sql_executions=[
+            join_of("SortMergeJoin", graph.DATA_SIZE, *sizes) for sizes in [(1, 2), (1, None), (10 * MB, GB)]
+        ],
         stages=[{"status": "COMPLETE", "num_tasks": count, "shuffle_read_bytes": size} for count, size in shapes],
     )
     assert rows(resources.adaptive_opportunities(data), "reason", "case_count") == [
@@ -199,9 +226,13 @@ def test_small_files(spark):
         return {**read, graph.FILES_WRITTEN: count, graph.BYTES_WRITTEN: size, graph.PARTITIONS_WRITTEN: partitions}
 
     shapes = [(100, 1, 0), (101, 303 * MB, 0), (101, 303 * MB - 1, 0), (200, 0, 8), (200, None, 0), (0, 0, 0)]
-    data = telemetry(spark, sql_executions=[plan([node(key, "Scan", files(*shape)) for key, shape in enumerate(shapes)])])
+    data = telemetry(
+        spark, sql_executions=[plan([node(key, "Scan", files(*shape)) for key, shape in enumerate(shapes)])]
+    )
     assert rows(executions.small_files_read(data), "node_id") == [2, 3]
-    assert rows(executions.small_files_written(data), "node_id", "files_per_partition", "remedy", "suggested_files") == [
+    assert rows(
+        executions.small_files_written(data), "node_id", "files_per_partition", "remedy", "suggested_files"
+    ) == [
         (2, None, "repartition_to_count", 3),
         (3, 25, "repartition_by_key", 1),
     ]
@@ -229,7 +260,11 @@ def test_cross_joins_beyond_64_bits(spark):
 
 def test_long_filters_count_distinct_conditions_of_the_final_plan(spark):
     long = f"   +- *(1) Filter {'🙂' * 1001}"
-    texts = [f"Filter {'🙂' * 1000}", f"{long}\n{long}\nFiltered {'x' * 2000}", f"== Final Plan ==\n== Initial Plan ==\n{long}"]
+    texts = [
+        f"Filter {'🙂' * 1000}",
+        f"{long}\n{long}\nFiltered {'x' * 2000}",
+        f"== Final Plan ==\n== Initial Plan ==\n{long}",
+    ]
     data = telemetry(spark, sql_executions=[{"plan_description": text} for text in texts])
     assert rows(executions.long_filters(data), "execution_id", "long_conditions", "max_chars") == [(1, 1, 1001)]
 
@@ -262,7 +297,9 @@ def test_table_replacements(spark):
 def test_fallbacks_count_in_accelerated_runs_only(spark):
     names = ["Sort", "Window ", "VeloxColumnarToRow", "WholeStageCodegen (1)", "AQEShuffleRead", None]
     on_jvm = [node(key, name) for key, name in enumerate(names)]
-    data = telemetry(spark, sql_executions=[plan(on_jvm), plan([node(0, "SortExecTransformer")]), plan(on_jvm, app_id="b")])
+    data = telemetry(
+        spark, sql_executions=[plan(on_jvm), plan([node(0, "SortExecTransformer")]), plan(on_jvm, app_id="b")]
+    )
     assert rows(executions.offload_fallbacks(data), "node_name", "expected_native") == [
         ("Sort", "SortExecTransformer"),
         ("Window ", None),

@@ -59,7 +59,9 @@ def test_an_interrupted_stream_of_shuffled_repeats_ends_with_the_batch_result(
 
 
 def test_counts_are_published_after_every_delivery(spark, tmp_path):
-    lines = log_lines({"log.inprogress": [task_start(0), task_start(1, 5), task_end(0, reason="TaskKilled"), task_end(1)]})
+    lines = log_lines(
+        {"log.inprogress": [task_start(0), task_start(1, 5), task_end(0, reason="TaskKilled"), task_end(1)]}
+    )
     late_first_end = log_lines({"log.inprogress": ["", "", "", "", task_end(0)]})[-1]
     expected_after = [
         ([lines[1], late_first_end], [(0, 0, 1, 0), (5, 1, 0, 0)]),
@@ -73,7 +75,9 @@ def test_counts_are_published_after_every_delivery(spark, tmp_path):
 
 
 def test_the_journal_takes_closed_files_once_and_keeps_their_rejects(spark, tmp_path):
-    lines = arrow_table("event_log_lines", log_lines({"open.inprogress": [task_end(0)], "closed": ["junk", " ", task_end(0)]}))
+    lines = arrow_table(
+        "event_log_lines", log_lines({"open.inprogress": [task_end(0)], "closed": ["junk", " ", task_end(0)]})
+    )
     for _ in range(2):
         deliver(tmp_path, "event_log_lines", lines)
         stored = queries.stream_ingest_event_logs(spark, str(tmp_path), str(tmp_path / "out"))
