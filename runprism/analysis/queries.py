@@ -110,9 +110,15 @@ def slowest_stage(spark: SparkSession, folder: str, app_id: str | None = None, c
     return stages.slowest(Telemetry.read(spark, folder, app_id), count)
 
 
-def failed_stage_details(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
-    """Every failed stage attempt with its tasks nested and its first error."""
-    return stages.with_tasks(Telemetry.read(spark, folder, app_id), status="failed")
+def failed_stage_details(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    status: str | None = "failed",
+    stage_id: int | None = None,
+) -> DataFrame:
+    """Every failed stage attempt, or those of another status, with its tasks nested and its first error."""
+    return stages.with_tasks(Telemetry.read(spark, folder, app_id), status, stage_id)
 
 
 def time_breakdown(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:

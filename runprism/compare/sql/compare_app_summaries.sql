@@ -9,7 +9,8 @@ WITH counts AS (
     FROM {{configured_sides}} LEFT JOIN {{property_delta}} USING (request_id, side) GROUP BY ALL
 )
 SELECT request_id, side, app_id, attempt_id IS NOT NULL AS found, app_name, duration AS duration_ms,
-    if(found, coalesce(jobs, 0), NULL)::BIGINT AS job_count, if(found, coalesce(stages, 0), NULL)::BIGINT AS stage_count,
+    if(found, coalesce(jobs, 0), NULL)::BIGINT AS job_count,
+    if(found, coalesce(stages, 0), NULL)::BIGINT AS stage_count,
     if(found, coalesce(tasks, 0), NULL)::BIGINT AS task_count,
     if(found, coalesce(executions, 0), NULL)::BIGINT AS sql_count, own_settings
 FROM {{request_sides}}

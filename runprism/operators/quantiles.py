@@ -120,7 +120,8 @@ class GroupQuantiles:
         distinct = (
             self._row_per_column(slices, "wanted")
             .selectExpr("*", "explode(filter(wanted, bucket -> bucket.owner = column_no)) AS bucket")
-            .selectExpr("*", "explode(filter(sorted, value -> value >= bucket.low AND value <= bucket.high)) AS value")
+            .selectExpr("*", "explode(sorted) AS value")
+            .where("value >= bucket.low AND value <= bucket.high")
             .groupBy(*self._keys, "bucket", "value")
             .count()
         )

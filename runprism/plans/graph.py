@@ -1,9 +1,11 @@
 """The graph form of plans: nodes, their metrics, and edges that run from child to parent."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from runprism.functions.arrays import first_per_key, or_empty
-from runprism.functions.columns import let, literal, literals, named, with_columns
+from runprism.functions.columns import literal, literals, named, with_columns
 from runprism.functions.units import metric_amount, metric_unit
 from runprism.operators.fence import fence
 from runprism.tables import EXECUTION, NODE
@@ -41,8 +43,8 @@ def nodes(executions: DataFrame) -> DataFrame:
 
 def metric(metrics: str, name: str) -> str:
     """An expression for the number that the first metric of that name shows."""
-    text = f"get(filter({metrics}, metric -> metric.metric_name = {literal(name)}), 0).metric_value"
-    return let("text", text, metric_amount("text"))
+    place = f"int(array_position({metrics}.metric_name, {literal(name)}))"
+    return metric_amount(f"get({metrics}, {place} - 1).metric_value")
 
 
 def measured_nodes(executions: DataFrame, **metric_names: str) -> DataFrame:
@@ -86,24 +88,24 @@ def _nearest(known: str) -> str:
         search -> search.amount)"""
 
 
-def joins(executions: DataFrame, test: str = IS_JOIN) -> DataFrame:
+def joins(executions: DataFrame, test: str, flows: Sequence[str]) -> DataFrame:
     """One row per node that passes `test`, an expression over `node`, with what flows into it.
 
-    `sides` lists (child_id, input_rows, input_bytes) by child id. Sorts and projections report no
-    sizes, so each comes from the nearest node below that does.
+    `sides` lists the children by id, each with its `child_id` and the wanted `flows`: `input_rows`,
+    `input_bytes` or both. Sorts and projections report neither, so each comes from the nearest node below
+    that does.
     """
-    size = f"coalesce({metric('node.metrics', DATA_SIZE)}, {metric('node.metrics', BYTES_READ)})"
+    amounts = {
+        "input_rows": metric("node.metrics", OUTPUT_ROWS),
+        "input_bytes": f"coalesce({metric('node.metrics', DATA_SIZE)}, {metric('node.metrics', BYTES_READ)})",
+    }
     measured = graphs(executions.where(f"exists(nodes, node -> {test})")).select(
         *EXECUTION,
         "edges",
-        *named(
-            row_counts=_known_by_node(metric("node.metrics", OUTPUT_ROWS)),
-            sizes=_known_by_node(size),
-            chosen=f"filter(nodes, node -> {test})",
-        ),
+        *named(chosen=f"filter(nodes, node -> {test})", **{flow: _known_by_node(amounts[flow]) for flow in flows}),
     )
     children = "sort_array(filter(edges, edge -> edge.to_id = node_id).from_id)"
-    side = f"struct(child_id, {_nearest('row_counts')} AS input_rows, {_nearest('sizes')} AS input_bytes)"
+    side = f"struct(child_id, {', '.join(f'{_nearest(flow)} AS {flow}' for flow in flows)})"
     return fence(
         measured.selectExpr("*", "inline(chosen)").select(
             *NODE, "node_name", *named(sides=f"transform({children}, child_id -> {side})")
@@ -114,7 +116,7 @@ def joins(executions: DataFrame, test: str = IS_JOIN) -> DataFrame:
 def join_sides(executions: DataFrame) -> DataFrame:
     """One row per join and side."""
     return (
-        joins(executions)
+        joins(executions, IS_JOIN, ["input_rows", "input_bytes"])
         .selectExpr("*", "posexplode(sides) AS (place, side)")
         .selectExpr(
             *NODE, "side.child_id", "node_name", "place + 1L AS side_no", "side.input_rows", "side.input_bytes"

@@ -90,7 +90,7 @@ def broadcast_candidates(telemetry: Telemetry, limits: Thresholds = DEFAULTS) ->
         *(f"small_bytes < {small} AND large_bytes > {large}" for small, large in limits.lopsided_joins),
     ]
     sized = (
-        graph.joins(telemetry.sql_executions, IS_MERGE_JOIN)
+        graph.joins(telemetry.sql_executions, IS_MERGE_JOIN, ["input_bytes"])
         .where("size(sides) = 2 AND forall(sides, side -> side.input_bytes IS NOT NULL)")
         .select(*NODE, *named(small_bytes="array_min(sides.input_bytes)", large_bytes="array_max(sides.input_bytes)"))
     )
@@ -106,7 +106,7 @@ def broadcast_candidates(telemetry: Telemetry, limits: Thresholds = DEFAULTS) ->
 def cross_joins(telemetry: Telemetry) -> DataFrame:
     """Row pairs are counted in a double because they can exceed 64 bits."""
     sides = (
-        graph.joins(telemetry.sql_executions, IS_CROSS_JOIN)
+        graph.joins(telemetry.sql_executions, IS_CROSS_JOIN, ["input_rows"])
         .where("size(sides) = 2")
         .select(*NODE, "node_name", *named(left_rows="get(sides, 0).input_rows", right_rows="get(sides, 1).input_rows"))
     )

@@ -170,7 +170,7 @@ def adaptive_opportunities(telemetry: Telemetry, limits: Thresholds = DEFAULTS)
     """Per run, how often adaptive execution was off or left a small join side or tiny partitions alone."""
     flags = telemetry.environments.select(*RUN, *named(flag=setting("spark.sql.adaptive.enabled")))
     disabled = flags.where(f"NOT {parse_flag('flag')}")
-    small_sides = graph.joins(telemetry.sql_executions, IS_MERGE_JOIN).where(
+    small_sides = graph.joins(telemetry.sql_executions, IS_MERGE_JOIN, ["input_bytes"]).where(
         f"array_min(sides.input_bytes) < {limits.tiny_join_side_bytes}"
     )
     tiny_partitions = shuffle_readers(telemetry).where(

@@ -169,6 +169,5 @@ ENDPOINTS = {
         ("process_id",),
         derived={"process_id": "coalesce(nullif(process_id, ''), id, '')"},
     ),
+    "task_summaries": Endpoint(r"stages/\d+/\d+/taskSummary", _TASK_SUMMARY, tuple(_STAGE_OF_PATH), _STAGE_OF_PATH),
 }
-
-TASK_SUMMARIES = Endpoint(r"stages/\d+/\d+/taskSummary", _TASK_SUMMARY, tuple(_STAGE_OF_PATH), _STAGE_OF_PATH)

@@ -1,8 +1,8 @@
 """Bulk extraction of every application's latest attempt from the monitoring API.
 
 Requests go out in three waves, each built from the answers to the one before: applications, their
-lists, and the pages of SQL executions and tasks. Every wave is written down before it is used, so a
-lost executor never makes the server answer twice, or differently.
+lists, and the pages of SQL executions and tasks. Every wave is written down before it is used, so
+later steps never send its requests again, even if an executor is lost.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from runprism.functions.columns import literal, literals, named, total, with_columns
-from runprism.operators.fence import fence
 from runprism.operators.joins import attach
 from runprism.sources import responses, snapshots
-from runprism.sources.api_shapes import ENDPOINTS
 from runprism.sources.http_client import NO_ANSWER, RESPONSES
 from runprism.sources.servers import OFFSET, PAGE_QUERY, Server
 from runprism.store.folders import materialize
@@ -46,10 +44,25 @@ def _received(answers: DataFrame) -> DataFrame:
     return with_columns(responses.checked(answers), documents=documents)
 
 
-def _listings(runs: DataFrame, lists: DataFrame, page_length: int) -> DataFrame:
+def _list_requests(applications: DataFrame, resources: Sequence[str]) -> DataFrame:
+    """The unpaged requests below each latest attempt. An application that did not answer has no attempt id."""
+    described = responses.documents(applications.where("problem IS NULL"), "applications").where("place = 0")
+    return (
+        applications.select("app_id")
+        .join(described, "app_id", "left")
+        .selectExpr(
+            "app_id",
+            "get(array_compact(attempts), 0).attempt_id AS attempt_id",
+            f"explode(array({literals(dict.fromkeys(resources))})) AS name",
+        )
+        .select(*named(url_path=_path("name")))
+    )
+
+
+def _listings(lists: DataFrame, page_length: int) -> DataFrame:
     """The paged requests: every run's SQL executions, and the tasks of every stage attempt that ran."""
     stages = (
-        responses.documents(lists.where("problem IS NULL"), ENDPOINTS["stages"])
+        responses.documents(lists.where("problem IS NULL"), "stages")
         .where("(status IN ('SKIPPED', 'PENDING')) IS NOT TRUE")
         .groupBy(*STAGE)
         .agg(*named(expected="coalesce(max(num_tasks), 0L)"))
@@ -61,6 +74,7 @@ def _listings(runs: DataFrame, lists: DataFrame, page_length: int) -> DataFrame:
             expected="expected",
         )
     )
+    runs = lists.select(*RUN).distinct()
     return task_lists.union(runs.selectExpr(_path("'sql'"), literal(_SQL_QUERY.format(length=page_length)), "0L"))
 
 
@@ -74,7 +88,7 @@ def _up_to_first_gap(listings: DataFrame, pages: DataFrame, page_length: int) ->
     placed = with_columns(pages, offset=OFFSET)
     full = placed.where(f"documents >= {page_length}").select(*page)
     asked = with_columns(full, offset=f"offset + {page_length}").union(listings.selectExpr("url_path", "0L"))
-    ends = fence(asked.join(full, page, "left_anti").groupBy("url_path").agg(*named(offset="min(offset)")))
+    ends = materialize(asked.join(full, page, "left_anti").groupBy("url_path").agg(*named(offset="min(offset)")))
     seen = attach(placed, ends.withColumnRenamed("offset", "last_offset"), ["url_path"]).where("offset <= last_offset")
     unanswered = (
         ends.join(placed, page, "left_anti")
@@ -97,21 +111,12 @@ def extract(
     """
     wanted = server.app_ids() if app_ids is None else app_ids.select("app_id").distinct()
     lookups = wanted.select(*named(url_path=f"concat({literal(responses.API_ROOT)}, '/', app_id)"))
-    applications = materialize(_received(server.get(lookups)))
+    applications = responses.stored(_received(server.get(lookups)))
+    lists = responses.stored(_received(server.get(_list_requests(applications, [*CORE_RESOURCES, *also]))))
+    listings = materialize(_listings(lists, page_length))
+    pages = responses.stored(_received(server.get_pages(listings, page_length)))
 
-    latest = responses.documents(applications.where("problem IS NULL"), ENDPOINTS["applications"]).where("place = 0")
-    runs = applications.select("app_id").join(latest, "app_id", "left").selectExpr(
-        "app_id", "coalesce(get(array_compact(attempts), 0).attempt_id, '') AS attempt_id"
-    )
-    resources = runs.selectExpr(*RUN, f"explode(array({literals(dict.fromkeys([*CORE_RESOURCES, *also]))})) AS name")
-    lists = materialize(_received(server.get(resources.select(*named(url_path=_path("name"))))))
-
-    listings = materialize(_listings(lists.select(*RUN).distinct(), lists, page_length))
-    pages = materialize(_received(server.get_pages(listings, page_length)))
-
-    received = materialize(
-        applications.unionByName(lists).unionByName(_up_to_first_gap(listings, pages, page_length))
-    )
+    received = applications.unionByName(lists).unionByName(_up_to_first_gap(listings, pages, page_length))
     failed = received.where("problem IS NOT NULL").select(*RESPONSES.names, *RUN, "problem")
     snapshots.write_tables(received.where("problem IS NULL"), failed, output)
     counts = {

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from runprism.functions.columns import literal, named, with_columns
 from runprism.functions.json_shapes import RAW_JSON, ListOf, parse, parse_complete
 from runprism.operators.ranking import first_rows
-from runprism.sources.api_shapes import ENDPOINTS, TASK_SUMMARIES, Endpoint
+from runprism.sources.api_shapes import ENDPOINTS
+from runprism.store.folders import materialize
 from runprism.tables import RUN, STAGE, read_table
 
 API_ROOT = "/api/v1/applications"
@@ -43,24 +44,32 @@ _SUMMARY_METRICS = {
 }
 
 
+def _endpoint_name() -> str:
+    """A path that ends at an attempt has no resource, like that of an application, but is no endpoint."""
+    patterns = {name: literal(rf"\A(?:{endpoint.resource})\z") for name, endpoint in ENDPOINTS.items()}
+    by_resource = " ".join(f"WHEN resource RLIKE {pattern} THEN '{name}'" for name, pattern in patterns.items())
+    return f"CASE WHEN url_path NOT RLIKE {_PATH} OR (resource = '' AND attempt_id != '') THEN NULL {by_resource} END"
+
+
 def checked(responses: DataFrame) -> DataFrame:
-    """Add the run, the `resource` below it, and the `problem` of each response that is not good."""
+    """Add the run, the `resource` below it, its `endpoint` if known, and the `problem` of a failed response."""
     problem = f"""CASE WHEN http_status = 0 THEN 'no answer'
                        WHEN http_status != 200 THEN concat('HTTP ', http_status)
                        WHEN (body RLIKE {_OPENS_DOCUMENT}) IS NOT TRUE THEN 'not a JSON object or array'
                        WHEN {parse_complete("body", RAW_JSON)} IS NULL THEN 'cut off or malformed JSON' END"""
     app_id, attempt_id, resource = (f"regexp_extract(url_path, {_PATH}, {group})" for group in (1, 2, 3))
-    return with_columns(
-        responses.selectExpr("*", f"explode(array({problem})) AS problem"),
-        app_id=f"nullif({app_id}, '')",
-        attempt_id=attempt_id,
-        resource=f"IF(url_path RLIKE {_PATH} AND ({resource} != '' OR {attempt_id} = ''), {resource}, NULL)",
-    )
+    located = with_columns(responses, app_id=f"nullif({app_id}, '')", attempt_id=attempt_id, resource=resource)
+    return with_columns(located, endpoint=_endpoint_name()).selectExpr("*", f"explode(array({problem})) AS problem")
+
+
+def stored(checked_responses: DataFrame) -> DataFrame:
+    """A stored copy, sorted so that reading one endpoint skips the bodies of the others."""
+    return materialize(checked_responses.sortWithinPartitions("endpoint"))
 
 
 def newest_good(checked_responses: DataFrame) -> DataFrame:
-    """One response per request. A filter on `resource` still reaches the scan."""
-    request = ["resource", "url_path", "url_query"]
+    """One response per request. A filter on `endpoint` still reaches the scan."""
+    request = ["endpoint", "url_path", "url_query"]
     return first_rows(checked_responses.where("problem IS NULL"), request, NEWEST_FIRST)
 
 
@@ -69,12 +78,12 @@ def recorded(spark: SparkSession, folder: str) -> DataFrame:
     return newest_good(checked(read_table(spark, folder, "api_responses")))
 
 
-def documents(good: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """One typed row per document, with its `place` in its response. A lone object is a list of one."""
+def documents(good: DataFrame, name: str) -> DataFrame:
+    """One typed row per document of an endpoint, with its `place` in its response. A lone object is a list of one."""
     kept = [*RUN, "resource", "fetched_at", "response_id"]
-    whole_resource = literal(rf"\A(?:{endpoint.resource})\z")
+    endpoint = ENDPOINTS[name]
     typed = (
-        good.where(f"resource RLIKE {whole_resource}")
+        good.where(f"endpoint = {literal(name)}")
         .selectExpr(*kept, f"posexplode({parse('body', ListOf(endpoint.document))}) AS (place, document)")
         .where("document IS NOT NULL")
         .select(*kept, "place", *named(**endpoint.document.columns("document")))
@@ -84,14 +93,13 @@ def documents(good: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def entity_table(good: DataFrame, name: str) -> DataFrame:
     """One row per run and id: from the newest response that has it, and there its first document."""
-    endpoint = ENDPOINTS[name]
-    chosen = first_rows(documents(good, endpoint), [*RUN, *endpoint.ids], f"{NEWEST_FIRST}, place")
+    chosen = first_rows(documents(good, name), [*RUN, *ENDPOINTS[name].ids], f"{NEWEST_FIRST}, place")
     return chosen.drop("response_id", "place")
 
 
 def task_summaries(good: DataFrame) -> DataFrame:
     """The server's own task quantiles as rows of (metric, quantile, metric_value)."""
-    per_quantile = documents(good, TASK_SUMMARIES).selectExpr("*", "posexplode(quantiles) AS (slot, quantile)")
+    per_quantile = documents(good, "task_summaries").selectExpr("*", "posexplode(quantiles) AS (slot, quantile)")
     values = per_quantile.where("quantile IS NOT NULL").select(
         *STAGE,
         *("quantile", "fetched_at", "response_id", "slot"),

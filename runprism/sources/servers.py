@@ -14,7 +14,6 @@ from runprism.functions.columns import literal, named, with_columns
 from runprism.operators.joins import attach
 from runprism.operators.ranking import first_rows
 from runprism.sources import responses
-from runprism.sources.api_shapes import ENDPOINTS
 from runprism.sources.http_client import NO_ANSWER, RESPONSES, HttpClient
 from runprism.store.folders import materialize
 
@@ -50,7 +49,7 @@ class LiveServer:
         listing = materialize(responses.checked(self.get(request)))
         if problem := listing.select("problem").first().problem:
             raise ConnectionError(f"{self.client.address} did not list its applications: {problem}")
-        return responses.documents(listing, ENDPOINTS["applications"]).select("app_id").distinct()
+        return responses.documents(listing, "applications").select("app_id").distinct()
 
     def get(self, requests: DataFrame) -> DataFrame:
         spread = requests.select("url_path").repartition(self.connections, "url_path")

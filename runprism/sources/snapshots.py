@@ -19,7 +19,7 @@ from runprism.sources import responses
 from runprism.sources.api_shapes import ENDPOINTS
 from runprism.sources.files import percent_decoded, relative_path
 from runprism.store.concurrent import run_each
-from runprism.store.folders import materialize, write_and_reopen
+from runprism.store.folders import write_and_reopen
 from runprism.store.polled import with_timestamps
 from runprism.store.versions import VersionedFolder
 from runprism.tables import RUN
@@ -81,7 +81,7 @@ def write_tables(good: DataFrame, failed: DataFrame, output: str) -> dict[str, D
             return with_timestamps(Telemetry(build).attempts)
         return with_timestamps(responses.entity_table(good, name))
 
-    names = [*ENDPOINTS, "attempts", "task_summaries", "failed_responses"]
+    names = [*ENDPOINTS, "attempts", "failed_responses"]
     with VersionedFolder(good.sparkSession, output).writing() as version:
         written = run_each(
             good.sparkSession, lambda name: write_and_reopen(build(name), f"{version.path}/{name}.parquet"), names
@@ -104,5 +104,5 @@ def inventory(tables: dict[str, DataFrame]) -> DataFrame:
 
 def load_snapshot_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of saved API responses into typed tables at `output`, and return their inventory."""
-    saved = materialize(responses.checked(read_snapshot_files(spark, folder)).hint("rebalance"))
+    saved = responses.stored(responses.checked(read_snapshot_files(spark, folder)).hint("rebalance"))
     return inventory(write_tables(responses.newest_good(saved), saved.where("problem IS NOT NULL"), output))

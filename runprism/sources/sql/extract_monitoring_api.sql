@@ -8,10 +8,12 @@ WITH RECURSIVE runs AS (
     FROM (SELECT *, unnest(['jobs', 'stages', 'allexecutors']) AS kind FROM runs) r
     LEFT JOIN {{good_responses}} g ON g.url_path = r.base || '/' || r.kind AND g.url_query IS NULL
 ), listings AS (
-    SELECT app_id, 'sql' AS kind, base || '/sql' AS path, 'details=true&planDescription=true&offset=%d&length=20' AS query
+    SELECT app_id, 'sql' AS kind, base || '/sql' AS path,
+        'details=true&planDescription=true&offset=%d&length=20' AS query
     FROM runs
     UNION
-    SELECT app_id, 'tasks', base || '/stages/' || (stage ->> 'stageId') || '/' || (stage ->> 'attemptId') || '/taskList',
+    SELECT app_id, 'tasks', base || '/stages/' || (stage ->> 'stageId') || '/' || (stage ->> 'attemptId')
+        || '/taskList',
         'offset=%d&length=20&sortBy=ID'
     FROM (SELECT *, unnest(body -> '$[*]') AS stage FROM lists WHERE kind = 'stages')
     WHERE coalesce(stage ->> 'status', '') NOT IN ('SKIPPED', 'PENDING')

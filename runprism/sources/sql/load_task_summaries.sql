@@ -10,12 +10,15 @@ WITH spellings (metric, paths) AS (
         ('shuffleWriteBytes', ['shuffleWriteMetrics.writeBytes', 'shuffleWriteMetrics.bytesWritten']),
         ('shuffleWriteRecords', ['shuffleWriteMetrics.writeRecords', 'shuffleWriteMetrics.recordsWritten'])
 ), listed AS (
-    SELECT *, split_part(resource, '/', 2)::BIGINT AS stage_id, split_part(resource, '/', 3)::BIGINT AS stage_attempt_id,
-        unnest((body -> 'quantiles')::DOUBLE[]) AS quantile, generate_subscripts(body -> '$.quantiles[*]', 1) - 1 AS slot
+    SELECT *, split_part(resource, '/', 2)::BIGINT AS stage_id,
+        split_part(resource, '/', 3)::BIGINT AS stage_attempt_id,
+        unnest((body -> 'quantiles')::DOUBLE[]) AS quantile,
+        generate_subscripts(body -> '$.quantiles[*]', 1) - 1 AS slot
     FROM {{good_responses}} WHERE resource LIKE '%/taskSummary'
 ), chosen AS (
     SELECT * FROM listed WHERE quantile IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY app_id, attempt_id, stage_id, stage_attempt_id, quantile ORDER BY age, slot) = 1
+    QUALIFY row_number() OVER (PARTITION BY app_id, attempt_id, stage_id, stage_attempt_id, quantile ORDER BY age,
+        slot) = 1
 ), spelled AS (
     SELECT *, [path FOR path IN paths IF json_exists(body, '$.' || path)][1] AS path FROM chosen, spellings
 )

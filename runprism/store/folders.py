@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ROWS_PER_PAGE = 1000
+
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -45,7 +47,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="runprism-"))
         shared = context.getCheckpointDir()
@@ -56,12 +58,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def write_and_reopen(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a new Parquet table and return it as read from there."""
-    frame.write.partitionBy(*partition_by).parquet(path)
+def write_table(frame: DataFrame, path: str) -> None:
+    """Write a new Parquet table. Its pages are short, so a filter on a sorted column skips nearly all others."""
+    frame.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+
+
+def write_and_reopen(frame: DataFrame, path: str) -> DataFrame:
+    write_table(frame, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into shared scratch space, where it outlives any executor."""
-    return write_and_reopen(frame, f"{scratch_folder(frame.sparkSession, 'stage')}/rows", *partition_by)
+    return write_and_reopen(frame, f"{scratch_folder(frame.sparkSession, 'stage')}/rows")

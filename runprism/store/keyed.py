@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runprism.functions.columns import literals, with_columns
 from runprism.operators.joins import attach
 from runprism.operators.ranking import first_rows
+from runprism.store.folders import write_table
 from runprism.store.versions import VersionedFolder
 
 _PUSHED_DOWN_VALUES = 1000
@@ -72,4 +73,4 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, is_delta: bool) -> None:
         with self.versions.writing(is_delta) as version:
-            rows.sortWithinPartitions(*self.keys).write.parquet(version.path)
+            write_table(rows.sortWithinPartitions(*self.keys), version.path)

@@ -9,6 +9,7 @@ from runprism.eventlog.events import LINE_COLUMNS, by_type, classify, rejected
 from runprism.functions.columns import with_columns
 from runprism.operators.ranking import first_rows
 from runprism.store.concurrent import run_each
+from runprism.store.folders import write_table
 from runprism.store.versions import Version, VersionedFolder
 from runprism.streaming import runner
 
@@ -30,17 +31,19 @@ class EventJournal:
     def append(self, classified: DataFrame) -> None:
         """Append the lines that the journal does not hold yet."""
         files = classified.select("file_path").distinct()
-        new = first_rows(classified, _LINE, "event_type")
-        if earlier := self._versions_holding(files):
-            held = self._read("events", earlier).select(*_LINE).union(self._read("rejects", earlier).select(*_LINE))
-            new = new.join(held, _LINE, "left_anti")
+        earlier = self._versions_holding(files)
+
+        def new(lines: DataFrame, name: str) -> DataFrame:
+            distinct = first_rows(lines, _LINE, "line_no")
+            return distinct.join(self._read(name, earlier), _LINE, "left_anti") if earlier else distinct
+
         with self._folder.writing(is_delta=True) as version:
             tables = {
-                "events": by_type(new.where("event_type IS NOT NULL")),
-                "rejects": rejected(new),
+                "events": by_type(new(classified.where("event_type IS NOT NULL"), "events")),
+                "rejects": new(rejected(classified), "rejects"),
                 "files": with_columns(files, version_no=str(version.number)),
             }
-            run_each(self.spark, lambda name: tables[name].write.parquet(f"{version.path}/{name}"), tables)
+            run_each(self.spark, lambda name: write_table(tables[name], f"{version.path}/{name}"), tables)
 
     def events(self) -> DataFrame:
         return self._read("events", self._folder.live() or [self._folder.latest()])

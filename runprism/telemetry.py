@@ -14,7 +14,7 @@ from runprism.functions.columns import named, with_columns
 from runprism.operators.filters import matching
 from runprism.operators.joins import attach
 from runprism.operators.ranking import first_rows
-from runprism.tables import POLLED_KEYS, STAGE, read_table
+from runprism.tables import POLLED_KEYS, RUN, STAGE, read_table
 
 ATTEMPT_STATUS = "IF(NOT completed, 'RUNNING', 'COMPLETED')"
 
@@ -69,13 +69,26 @@ class Telemetry:
         """DataFrames from anywhere, such as a catalog. Only the tables that a job reads are needed."""
         return cls(tables.__getitem__)
 
-    def only(self, app_id: str | None) -> Telemetry:
-        """Narrow every table to one application. The filter reaches the scans."""
-        if app_id is None:
-            return self
+    def only(self, app_id: str | None, attempt_id: str | None = None) -> Telemetry:
+        """Narrow the tables to one application, and those of runs to one attempt. The filters reach the scans."""
 
         def source(table: str) -> DataFrame:
-            return matching(self._source(table), app_id=app_id if table in POLLED_KEYS else None)
+            keys = POLLED_KEYS.get(table, ())
+            rows = matching(self._source(table), app_id=app_id if keys else None)
+            if attempt_id is not None and "attempt_id" in keys:
+                return rows.where(F.coalesce("attempt_id", F.lit("")) == attempt_id)
+            return rows
+
+        return Telemetry(source, self._is_current)
+
+    def only_latest_attempts(self) -> Telemetry:
+        """Narrow the tables of runs to every application's latest attempt."""
+
+        def source(table: str) -> DataFrame:
+            if "attempt_id" not in POLLED_KEYS.get(table, ()):
+                return self._source(table)
+            rows = with_columns(self._source(table), attempt_id="coalesce(attempt_id, '')")
+            return attach(rows, self.latest_attempts, RUN, "left_semi")
 
         return Telemetry(source, self._is_current)
 

@@ -28,6 +28,17 @@ def test_null_and_repeated_attempts_are_ignored(spark):
     assert rows(runs.attempts(data.only("a"), attempt_id=""), "list_position") == [2]
 
 
+def test_telemetry_can_be_narrowed_to_an_attempt(spark):
+    data = telemetry(
+        spark,
+        applications=[{"attempts": [{"attempt_id": "2"}, {"attempt_id": "1"}]}, {"app_id": "local"}],
+        jobs=[{"attempt_id": "1"}, {"attempt_id": "2"}, {"app_id": "local"}, {"app_id": "unlisted"}],
+    )
+    assert rows(data.only("app", "1").jobs, "job_id") == [0]
+    assert rows(data.only("local", "").jobs, "job_id") == [2]
+    assert rows(data.only_latest_attempts().jobs, "job_id") == [1, 2]
+
+
 def test_search_bounds_are_optional_and_inclusive(spark):
     over = {"attempt_id": "1", "start_time_epoch": NOON_MS, "end_time_epoch": NOON_MS + 12 * HOUR}
     running = {"attempt_id": "2", "start_time_epoch": NOON_MS + 1, "end_time_epoch": -1, "completed": False}
