@@ -12,10 +12,13 @@ from runprism.store.versions import VersionedFolder
 from runprism.tables import POLLED_KEYS, read_table
 
 
-def load_run_store(spark: SparkSession, event_store: str, output: str) -> DataFrame:
-    """Derive the entity tables of all logs in an event store, and load them into the run store at `output`."""
+def load_run_store(spark: SparkSession, event_store: str, output: str, last_load_only: bool = False) -> DataFrame:
+    """Derive the entity tables of the logs in an event store, and load them into the run store at `output`.
+
+    Run it with `last_load_only` after each ingestion, and only the logs that just came in are parsed.
+    """
     store = RunStore(spark, output)
-    store.load(EventStore(spark, event_store).events())
+    store.load(EventStore(spark, event_store).events(last_load_only))
     return store.inventory()
 
 

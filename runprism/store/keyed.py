@@ -36,7 +36,7 @@ class KeyedTable:
         return bool(self.versions.committed())
 
     def read(self) -> DataFrame:
-        base, *deltas = self.versions.live() or [self.versions.latest()]
+        base, *deltas = self.versions.readable()
         rows = self.spark.read.parquet(base.path)
         if not deltas:
             return rows

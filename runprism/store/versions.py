@@ -54,11 +54,14 @@ class VersionedFolder:
         versions = self.committed()
         return versions[: len(versions) - len(self.live())]
 
+    def readable(self) -> list[Version]:
+        """Like `live`, but it is an error if there are none."""
+        if versions := self.live():
+            return versions
+        raise FileNotFoundError(f"nothing has been written to {self.path} yet")
+
     def latest(self) -> Version:
-        versions = self.committed()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-        return versions[-1]
+        return self.readable()[-1]
 
     def next_number(self) -> int:
         """One more than any version so far, finished or not."""

@@ -46,10 +46,10 @@ class EventJournal:
             run_each(self.spark, lambda name: write_table(tables[name], f"{version.path}/{name}"), tables)
 
     def events(self) -> DataFrame:
-        return self._read("events", self._folder.live() or [self._folder.latest()])
+        return self._read("events", self._folder.readable())
 
     def rejects(self) -> DataFrame:
-        return self._read("rejects", self._folder.live() or [self._folder.latest()])
+        return self._read("rejects", self._folder.readable())
 
     @property
     def _folder(self) -> VersionedFolder:

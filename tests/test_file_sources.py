@@ -87,13 +87,14 @@ def test_sparks_codecs_are_read_and_a_damaged_file_keeps_its_beginning(spark, tm
     assert all(stored[name] == lines for name in files)
     assert all(len(stored[name]) > 500 and stored[name] == lines[: len(stored[name])] for name in cut)
     assert rows(store.rejects(), "log_id") == sorted(cut)
-    assert rows(store.quarantine(), "origin") == sorted([*cut, *unreadable])
+    assert rows(store.quarantine(), "log_id") == sorted([*cut, *unreadable])
 
 
 def test_loading_a_log_again_replaces_it_and_keeps_the_others(spark, tmp_path):
     output = str(tmp_path / "out")
-    cut = {"a": text_of(app_start("a"), task_end(0)[:30]), "b": text_of(app_start("b"))}
+    cut = {"a.inprogress": text_of(app_start("a"), task_end(0)[:30]), "b": text_of(app_start("b"))}
     ingest_log_folder(spark, folder_of(tmp_path / "first", cut), output)
+    # What a load leaves behind when it stops half way.
     (tmp_path / "out/v000002-delta/events").mkdir(parents=True)
     census = ingest_log_folder(
         spark, folder_of(tmp_path / "again", {"a": text_of(app_start("a"), task_end(0))}), output
@@ -103,6 +104,7 @@ def test_loading_a_log_again_replaces_it_and_keeps_the_others(spark, tmp_path):
         ("a", "TaskEnd", 1),
         ("b", "ApplicationStart", 1),
     ]
+    assert rows(EventStore(spark, output).events(last_load_only=True), "log_id") == ["a", "a"]
 
 
 def test_broken_archives_are_quarantined_whole_and_harm_no_other(spark, tmp_path):
