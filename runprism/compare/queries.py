@@ -100,9 +100,9 @@ def explain_regressions(
 
 
 def comparison_report(
-    spark: SparkSession, folder: str, output: str | None = None, requests: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, requests: str | None = None, explained: bool = False
 ) -> DataFrame:
     """Write a Markdown report on every comparison to `output`, or to scratch space, and return the reports."""
     output = output or scratch_folder(spark, "comparisons")
-    report.write(report.render(*_inputs(spark, folder, requests)), output)
+    report.write(report.render(*_inputs(spark, folder, requests), explained), output)
     return read_documents(spark, output, "report").drop("path")

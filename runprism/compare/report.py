@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from runprism.compare import benchmark, config, drilldown, pairs
+from runprism.compare import benchmark, causes, config, drilldown, pairs
 from runprism.compare.benchmark import IMPROVED_ABOVE, REGRESSED_BELOW, TOP_CHANGES
 from runprism.functions.arrays import or_empty
 from runprism.functions.columns import literal, lookup, named, template, with_columns
@@ -85,18 +85,21 @@ _OVERVIEW = """- **Baseline**: {}
 
 _TOP_QUERY = """### {}: {} ({})
 - **Duration**: {} → {}
-- **Plan**: {}"""
+- **Plan**: {}{}"""
 
 
-def _digest(telemetry: Telemetry, requests: DataFrame) -> DataFrame:
+def _digest(telemetry: Telemetry, requests: DataFrame, explained: bool = False) -> DataFrame:
     """One row per compared request: its totals, its `queries` in table order, relevant `changes` and `advice`."""
     comparison = benchmark.compare(telemetry, requests)
     plan_changes = drilldown.plan_change_lists(telemetry, benchmark.top_changes(comparison))
+    described = with_columns(comparison.join(plan_changes, list(drilldown.QUERY), "left"), cause="string(NULL)")
+    if explained:
+        found = with_columns(causes.explain(telemetry, requests), cause=template("{}. {}", "cause", "evidence"))
+        described = described.drop("cause").join(found.select(*drilldown.QUERY, "cause"), list(drilldown.QUERY), "left")
     query = """struct(row_no, change_no, query_name, status, speedup, delta_seconds,
-                      baseline.ms AS baseline_ms, candidate.ms AS candidate_ms, plan_changes)"""
+                      baseline.ms AS baseline_ms, candidate.ms AS candidate_ms, plan_changes, cause)"""
     per_request = (
-        comparison.join(plan_changes, list(drilldown.QUERY), "left")
-        .groupBy("request_id")
+        described.groupBy("request_id")
         .agg(*named(**benchmark.TOTALS, queries=f"sort_array(collect_list({query}))"))
         .join(config.change_lists(telemetry, requests), "request_id", "left")
     )
@@ -145,12 +148,16 @@ def _top_section(queries: str) -> str:
         _seconds("query.baseline_ms"),
         _seconds("query.candidate_ms"),
         plan,
+        f"coalesce('\\n- **Likely cause**: ' || {inline('query.cause')}, '')",
     )
     return blocks(f"transform({queries}, query -> {entry})", "None.")
 
 
-def render(telemetry: Telemetry, requests: DataFrame) -> DataFrame:
-    """The `report` of every request that has a query on both sides, with the query names it features."""
+def render(telemetry: Telemetry, requests: DataFrame, explained: bool = False) -> DataFrame:
+    """The `report` of every request that has a query on both sides, with the query names it features.
+
+    If `explained`, it names the likely cause of each top change, for which jobs, stages and tasks are read too.
+    """
     run = template("{} ({}), {}", inline("app_id"), inline("app_name"), duration_text("duration_ms"))
     runs = pairs.side_by_side(pairs.sides(telemetry, requests), ["request_id"], run)
     overview = template(
@@ -189,7 +196,7 @@ def render(telemetry: Telemetry, requests: DataFrame) -> DataFrame:
         numbered_list(f"transform(advice, item -> {inline('item.recommendation')})", "Nothing needs to change."),
     )
     featured = with_columns(
-        _digest(telemetry, requests).join(runs, "request_id"),
+        _digest(telemetry, requests, explained).join(runs, "request_id"),
         regressions=_top("REGRESSED"),
         improvements=_top("IMPROVED"),
     )

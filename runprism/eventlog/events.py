@@ -18,6 +18,9 @@ LINE_COLUMNS = ("log_id", "roll_no", "file_path", "line_no", "event_type", "line
 POSITION = "struct(roll_no, file_path, line_no)"
 LINES_PER_STRETCH = 1024
 
+# Spark renames a log when it closes it. Stores let the closed log replace what was loaded while it was open.
+CLOSED_LOG_ID = "regexp_replace(log_id, '[.]inprogress$', '')"
+
 IS_REJECTED = "event_type IS NULL AND trim(line_text) != ''"
 
 _ENVELOPE = Record(event_name=("Event", TEXT))

@@ -8,14 +8,14 @@ from runprism import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's time zone is deliberately not UTC, to show that no result depends on it."""
+    """The session's time zone is deliberately not UTC, to show that no result depends on it. Tasks get a retry."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -142,8 +142,9 @@ def test_advice_follows_from_totals_settings_and_plans(spark, sample, defined):
     assert rows(advice, "request_id", "priority", "situation", "subjects") == sorted(expected)
 
 
-def test_comparison_reports(spark, sample, defined, tmp_path):
-    reports = queries.comparison_report(spark, sample, str(tmp_path)).collect()
+@pytest.mark.parametrize("explained", [False, True])
+def test_comparison_reports(spark, sample, defined, tmp_path, explained):
+    reports = queries.comparison_report(spark, sample, str(tmp_path), explained=explained).collect()
     assert len(reports) == len(defined("compare_totals"))
     for key, order, regressions, improvements, text in reports:
         assert (tmp_path / f"files/request_id={key}.md").read_text(encoding="utf-8") == text
@@ -156,5 +157,6 @@ def test_comparison_reports(spark, sample, defined, tmp_path):
         ]
         assert re.findall(r"^### (\w+)", text, re.M) == regressions + improvements
         assert re.findall(r"^\| (q\w+) ", text, re.M) == order
+        assert text.count("\n- **Likely cause**") == explained * len(regressions + improvements)
         changed = sorted(row["property_key"] for row in defined("compare_config", request_id=key, relevant=True))
         assert re.findall(r"^\| (spark\S+) ", text, re.M) == changed

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 
 from runprism import Telemetry
+from runprism.sources import unpacking
 from runprism.sources.archives import ingest_archive_folder
 from runprism.sources.event_store import EventStore
 from runprism.sources.log_files import ingest_log_folder
@@ -69,7 +70,8 @@ def compressed_by_spark(spark, codec: str, content: bytes) -> bytes:
     return bytes(buffer.toByteArray())
 
 
-def test_sparks_codecs_are_read_and_a_damaged_file_keeps_its_beginning(spark, tmp_path):
+def test_sparks_codecs_are_read_and_a_damaged_file_keeps_its_beginning(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(unpacking, "LARGE_FILE_BYTES", 10_000)
     lines = [task_end(number) for number in range(3000)]
     files = {
         f"log.{codec.lower()}": compressed_by_spark(spark, codec, text_of(*lines))
@@ -147,6 +149,14 @@ def test_broken_archives_are_quarantined_whole_and_harm_no_other(spark, tmp_path
     assert rows(store.quarantine(), "origin") == sorted(broken.keys() - {"cut.zip"})
 
 
+def test_a_large_entry_is_spread_over_tasks_and_keeps_its_line_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(unpacking, "LARGE_FILE_BYTES", 10_000)
+    lines = [event("Tick", n=number) for number in range(40_000)]
+    folder = folder_of(tmp_path / "zips", {"a.zip": zipped({"log": text_of(*lines)})})
+    ingest_archive_folder(spark, folder, str(tmp_path / "out"))
+    assert rows(EventStore(spark, str(tmp_path / "out")).events(), "line_no", "line_text") == list(enumerate(lines, 1))
+
+
 def test_saved_responses_become_tables_that_analyses_read(spark, tmp_path):
     def body(document: object) -> bytes:
         return json.dumps(document, indent=2).encode()

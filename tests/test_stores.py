@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from runprism import Telemetry, loading
@@ -79,7 +80,7 @@ def test_reloading_a_grown_log_gives_the_store_of_a_single_load(spark, tmp_path)
 
     at_once, in_steps = RunStore(spark, str(tmp_path / "once")), RunStore(spark, str(tmp_path / "steps"))
     at_once.load(events(spark, {**grown, **others}))
-    in_steps.load(events(spark, {"a1": beginning, **others}))
+    in_steps.load(events(spark, {"a1.inprogress": beginning, **others}))
     in_steps.load(events(spark, grown))
 
     for name in ENTITY_TABLES:
@@ -113,3 +114,14 @@ def test_documents_are_replaced_in_place_whatever_their_names(spark, tmp_path):
         write_documents(with_columns(documents, path=path_segment("name")), "text", str(tmp_path))
     assert rows(read_documents(spark, str(tmp_path)), "text") == ["long", "new"]
     assert (tmp_path / "files/name=a%2Fb").read_text() == "new"
+
+
+def test_a_task_that_dies_while_writing_documents_leaves_each_once_and_whole(spark, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("executor lost")
+
+    documents = spark.range(0, 40, numPartitions=2).selectExpr("string(id) AS path", "repeat('x', id) AS text")
+    write_documents(documents.mapInArrow(dying_once, documents.schema), "text", str(tmp_path))
+    assert_same_rows(read_documents(spark, str(tmp_path)), documents)
