@@ -12,6 +12,15 @@ from runprism.store.versions import VersionedFolder
 from runprism.tables import POLLED_KEYS, read_table
 
 
+def ingestion_problems(spark: SparkSession, event_store: str) -> DataFrame:
+    """What an event store set aside: rejected lines by reason, and the logs and archives that were damaged."""
+    store = EventStore(spark, event_store)
+    rejects = store.rejects().groupBy("origin", "log_id", "reason").count()
+    return rejects.toDF("origin", "log_id", "problem", "line_count").unionByName(
+        store.quarantine(), allowMissingColumns=True
+    )
+
+
 def load_run_store(spark: SparkSession, event_store: str, output: str, last_load_only: bool = False) -> DataFrame:
     """Derive the entity tables of the logs in an event store, and load them into the run store at `output`.
 

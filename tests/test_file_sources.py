@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 
-from runprism import Telemetry
+from runprism import Telemetry, loading
 from runprism.sources import unpacking
 from runprism.sources.archives import ingest_archive_folder
 from runprism.sources.event_store import EventStore
@@ -90,6 +90,11 @@ def test_sparks_codecs_are_read_and_a_damaged_file_keeps_its_beginning(spark, tm
     assert all(len(stored[name]) > 500 and stored[name] == lines[: len(stored[name])] for name in cut)
     assert rows(store.rejects(), "log_id") == sorted(cut)
     assert rows(store.quarantine(), "log_id") == sorted([*cut, *unreadable])
+    problems = loading.ingestion_problems(spark, str(tmp_path / "out")).where("origin = 'cut-log.lz4'")
+    assert rows(problems, "problem", "line_count") == [
+        ("EOFError: the file is cut off", None),
+        ("cut off or malformed JSON", 1),
+    ]
 
 
 def test_loading_a_log_again_replaces_it_and_keeps_the_others(spark, tmp_path):

@@ -1,6 +1,7 @@
 from dataclasses import replace
 from itertools import permutations
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -25,6 +26,12 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark, "test")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(Mock(sparkContext=context, conf={}), "test")
+
+
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2])
 def test_the_order_and_replay_of_deliveries_do_not_matter(spark, tmp_path, order):
     deliveries = [
