@@ -58,8 +58,12 @@ class EntriesOf:
         return f"map<string, {self.value.ddl}>"
 
     def read(self, value: str) -> str:
+        entries = f"map_entries({value})"
+        if isinstance(self.value, Text):
+            is_text_or_null = "coalesce(schema_of_variant(entry.value), 'VOID') IN ('STRING', 'VOID')"
+            entries = f"filter({entries}, entry -> {is_text_or_null})"
         entry = f"named_struct('key', entry.key, 'value', {self.value.read('entry.value')})"
-        return f"transform(map_entries({value}), entry -> {entry})"
+        return f"transform({entries}, entry -> {entry})"
 
 
 class Record:

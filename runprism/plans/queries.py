@@ -11,6 +11,7 @@ from runprism.functions.columns import named
 from runprism.operators.filters import matching
 from runprism.plans import export, graph, offload, text
 from runprism.sinks import documents, exports
+from runprism.store.concurrent import run_each
 from runprism.store.folders import scratch_folder
 from runprism.tables import EXECUTION
 from runprism.telemetry import Telemetry
@@ -59,8 +60,8 @@ def export_sql_plans(
     """Write the full, initial and final plan of every SQL execution as text files and as JSON."""
     output = output or scratch_folder(spark, "plans")
     executions = matching(Telemetry.read(spark, folder, app_id).sql_executions, execution_id=execution_id)
-    export.write_texts(executions, f"{output}/text", views)
-    export.write_json(executions, f"{output}/json", views)
+    forms = {"text": export.write_texts, "json": export.write_json}
+    run_each(spark, lambda form: forms[form](executions, f"{output}/{form}", views), forms)
     return documents.read_documents(spark, f"{output}/text", "plan_text").select(
         *EXECUTION, "plan_view", "plan_text", "section_count", "is_adaptive"
     )

@@ -60,7 +60,8 @@ def test_rolled_files_are_ordered_by_number_and_the_last_start_names_the_run(spa
 
 
 def test_the_last_environment_replaces_earlier_ones_and_repeated_keys(spark):
-    last = '{"Event": "SparkListenerEnvironmentUpdate", "Spark Properties": {"k": "1", "K": " ", "k": "2", "n": null}}'
+    properties = '{"k": "1", "K": " ", "k": "2", "n": null, "wrong type": 5}'
+    last = f'{{"Event": "SparkListenerEnvironmentUpdate", "Spark Properties": {properties}}}'
     lines = events(spark, [event("EnvironmentUpdate", {"JVM Information": {"gone": "x"}}), last])
     assert rows(application.properties(lines), "property_key", "property_value") == [
         ("K", " "),
@@ -259,6 +260,7 @@ def test_plans_are_numbered_in_pre_order_without_their_wrappers(spark):
         event("SQLAdaptiveExecutionUpdate", executionId=0, sparkPlanInfo=final),
         event("SQLExecutionStart", executionId=1, sparkPlanInfo="not a tree"),
         event("SQLAdaptiveExecutionUpdate", executionId=2, sparkPlanInfo=final),
+        '{"Event": "SparkListenerSQLExecutionStart", "executionId": 3, "sparkPlanInfo": {}, "sparkPlanInfo": 1}',
     ]
     assert rows(executions.plan_nodes(events(spark, lines)), "plan_version", "node_id", "node_name", "parent_id") == [
         ("final", 0, "WholeStageCodegen (1)", None),
