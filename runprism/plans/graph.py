@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from runprism.functions.arrays import first_per_key, or_empty
-from runprism.functions.columns import literal, literals, named, with_columns
+from runprism.functions.columns import let, literal, literals, named, with_columns
 from runprism.functions.units import metric_amount, metric_unit
 from runprism.operators.fence import fence
 from runprism.tables import EXECUTION, NODE
@@ -73,13 +73,26 @@ def _known_by_node(amount: str) -> str:
     return f"map_from_entries(filter({entries}, entry -> entry.amount IS NOT NULL))"
 
 
+def _children_by_node() -> str:
+    """A map from node id to the ids of its children, ascending. Each list is one stretch of the sorted edges."""
+    links = "sort_array(transform(edges, edge -> struct(edge.to_id, edge.from_id)))"
+    starts = "transform(links, (link, place) -> IF(link.to_id <=> get(links, place - 1).to_id, NULL, place))"
+    stretch = "slice(links, start + 1, coalesce(get(starts, number + 1), size(links)) - start)"
+    entries = f"transform(starts, (start, number) -> struct(links[start].to_id, {stretch}.from_id))"
+    return f"map_from_entries({let('links', links, let('starts', f'array_compact({starts})', entries))})"
+
+
+def _children_of(node_id: str) -> str:
+    return or_empty(f"try_element_at(children, {node_id})")
+
+
 def _nearest(known: str) -> str:
     """The value in map `known` of the node nearest at or below `child_id`, ties to the lowest id.
 
     The search goes down one level per step. No path has more steps than the plan has edges.
     """
-    found = f"try_element_at({known}, array_min(array_intersect(search.level, map_keys({known}))))"
-    below = "array_distinct(filter(edges, edge -> array_contains(search.level, edge.to_id)).from_id)"
+    found = f"get(array_compact(transform(search.level, id -> try_element_at({known}, id))), 0)"
+    below = f"sort_array(array_distinct(flatten(transform(search.level, id -> {_children_of('id')}))))"
     return f"""aggregate(
         edges,
         struct(array(child_id) AS level, bigint(NULL) AS amount),
@@ -102,13 +115,13 @@ def joins(executions: DataFrame, test: str, flows: Sequence[str]) -> DataFrame:
     measured = graphs(executions.where(f"exists(nodes, node -> {test})")).select(
         *EXECUTION,
         "edges",
-        *named(chosen=f"filter(nodes, node -> {test})", **{flow: _known_by_node(amounts[flow]) for flow in flows}),
+        *named(chosen=f"filter(nodes, node -> {test})", children=_children_by_node()),
+        *named(**{flow: _known_by_node(amounts[flow]) for flow in flows}),
     )
-    children = "sort_array(filter(edges, edge -> edge.to_id = node_id).from_id)"
     side = f"struct(child_id, {', '.join(f'{_nearest(flow)} AS {flow}' for flow in flows)})"
     return fence(
         measured.selectExpr("*", "inline(chosen)").select(
-            *NODE, "node_name", *named(sides=f"transform({children}, child_id -> {side})")
+            *NODE, "node_name", *named(sides=f"transform({_children_of('node_id')}, child_id -> {side})")
         )
     )
 
