@@ -12,7 +12,10 @@ from tests.sessions import plan_text, settings
 GLOBAL_RANKINGS = {"recent_applications", "straggler_hosts"}
 FLATTEN_PLAN_TREES = {"log_plan_graph", "log_node_metrics"}
 
-READ_ONLY_JOBS = [name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters]
+# The jobs that read a telemetry folder and write nothing.
+READ_ONLY_JOBS = [
+    name for name, job in JOBS.items() if inspect.signature(job).parameters.keys() & {"folder", "output"} == {"folder"}
+]
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
