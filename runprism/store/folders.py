@@ -1,5 +1,6 @@
 """Folders on whichever file system Spark is configured for, and scratch space among them."""
 
+import re
 import tempfile
 import uuid
 
@@ -47,11 +48,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="runprism-"))
-        shared = context.getCheckpointDir()
-    folder = f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        shared = f"file:{tempfile.gettempdir()}"
+    folder = f"{shared.rstrip('/')}/runprism-{purpose}-{uuid.uuid4().hex}"
     file_system, hadoop_path = _locate(spark, folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
