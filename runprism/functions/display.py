@@ -17,7 +17,8 @@ STATUS_ICONS = {
     "UNKNOWN": "?",
 }
 
-_END_OF_YEAR_9999_MS = 253_402_300_799_999
+# The calendar repeats after 400 years. Counting those apart gives a date to epochs that no timestamp can hold.
+_CALENDAR_CYCLE_MS = 146_097 * 24 * HOUR
 
 
 def decimals(number: str, places: int) -> str:
@@ -49,9 +50,10 @@ def duration_text(ms: str) -> str:
 
 
 def epoch_text(epoch_ms: str) -> str:
-    """`2026-03-05 17:13:28 UTC`; `N/A` for the -1 of a running attempt and other non-dates."""
-    is_date = f"{epoch_ms} BETWEEN 1 AND {_END_OF_YEAR_9999_MS}"
-    return f"IF({is_date}, concat({utc_clock(epoch_ms)}, ' UTC'), 'N/A')"
+    """`2026-03-05 17:13:28 UTC`; `N/A` for the -1 of a running attempt and whatever else is not positive."""
+    clock = utc_clock(f"{epoch_ms} % {_CALENDAR_CYCLE_MS}")
+    year = f"int(left({clock}, 4)) + {epoch_ms} DIV {_CALENDAR_CYCLE_MS} * 400"
+    return f"IF({epoch_ms} > 0, concat({year}, substring({clock}, 5), ' UTC'), 'N/A')"
 
 
 def short_time(time_text: str) -> str:

@@ -1,18 +1,22 @@
 """Declared shapes of JSON documents.
 
 A shape gives `from_json` its schema and then renames the fields, so the names that Spark uses in
-event logs and API responses are written down once. A value of the wrong type reads as null.
+event logs and API responses are written down once. A value of the wrong type reads as null, and
+so does a whole list of numbers that holds anything else.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
-from runprism.functions.columns import let, literals
+from runprism.functions.columns import let, literal, literals
 
 # Standard JSON only, and nested as deeply as recorded query plans are.
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNestingDepth": "100000"}
 _OPTIONS = f"map({', '.join(literals(option) for option in _READ_OPTIONS.items())})"
+_END_MARKER = uuid.uuid4().hex
 
 
 @dataclass(frozen=True)
@@ -110,11 +114,16 @@ def parse(text: str, shape: Shape) -> str:
     return f"from_json({text}, '{shape.ddl}', {_OPTIONS})"
 
 
-def parse_complete(text: str, shape: Shape) -> str:
+def parse_complete(text: str, shape: Record | Value) -> str:
     """Like `parse`, but null unless `text` is exactly one complete JSON value.
 
-    `from_json` ignores whatever follows the first value. Parsing the text as the first of two list
-    elements makes trailing and missing characters break the list.
+    `from_json` ignores whatever follows the first value. Parsing the text as the first of two list elements
+    makes trailing and missing characters break the list. The second is a marker that no text can know. The
+    shape has to be able to hold it, so it is RAW_JSON or a record that starts with a text field.
     """
-    pair = parse(f"concat('[', {text}, ',null]')", ListOf(shape))
-    return let("pair", pair, "IF(array_size(pair) = 2 AND get(pair, 1) IS NULL, get(pair, 0), NULL)")
+    marker, echo = _END_MARKER, "get(pair, 1)"
+    if isinstance(shape, Record):
+        name, (member, _) = next(iter(shape.fields.items()))
+        marker, echo = {member: marker}, shape.columns(echo)[name]
+    pair = parse(f"concat('[', {text}, {literal(f',{json.dumps(marker)}]')})", ListOf(shape))
+    return let("pair", pair, f"IF(array_size(pair) = 2 AND {echo} = '{_END_MARKER}', get(pair, 0), NULL)")

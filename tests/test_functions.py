@@ -29,8 +29,9 @@ def test_seconds_round_like_python_for_every_duration(spark):
 
 
 def test_times_are_shown_in_utc(spark):
-    not_dates = dict.fromkeys([None, -1, 0, 2**62], "N/A")
-    check(spark, display.epoch_text("x"), "bigint", {1_772_937_000_999: "2026-03-08 02:30:00 UTC", **not_dates})
+    not_dates = dict.fromkeys([None, -1, 0], "N/A")
+    dates = {1_772_937_000_999: "2026-03-08 02:30:00 UTC", 253_402_300_800_000: "10000-01-01 00:00:00 UTC"}
+    check(spark, display.epoch_text("x"), "bigint", {**dates, 2**63 - 1: "292278994-08-17 07:12:55 UTC", **not_dates})
     shortened = {"2026-03-05T17:13:28.071GMT": "2026-03-05 17:13:28", "v1.2": "v1.2", "": "N/A", None: "N/A"}
     check(spark, display.short_time("x"), "string", shortened)
 
@@ -86,4 +87,5 @@ def test_only_complete_json_is_parsed_and_wrong_types_are_absent(spark):
     whole = {'{"Name": "a", "Info": {"Size": 1}, "More": [1]}': ("a", 1), '{"Name": 5, "Info": []}': (None, None)}
     # Deliberately broken documents.
     broken = dict.fromkeys(['{"Name": "a"', '{"Name": "a"} x', "{},{}", "{}]", "{'Name': 'a'}", "[]", "null", ""])
+    broken |= dict.fromkeys(['{"Name": "a"},null]garbage', '{"Name": "a"},{"Name": "b"}]'])
     check(spark, shape.read(parse_complete("x", shape)), "string", {**whole, **broken})
