@@ -18,8 +18,8 @@ LINE_COLUMNS = ("log_id", "roll_no", "file_path", "line_no", "event_type", "line
 POSITION = "struct(roll_no, file_path, line_no)"
 LINES_PER_STRETCH = 1024
 
-# Spark renames a log when it closes it. Stores let the closed log replace what was loaded while it was open.
-CLOSED_LOG_ID = "regexp_replace(log_id, '[.]inprogress$', '')"
+# Stored in this order, Parquet statistics let a scan for one type of event skip the others.
+STORED_ORDER = ("event_type", "file_path", "line_no")
 
 IS_REJECTED = "event_type IS NULL AND trim(line_text) != ''"
 
@@ -45,11 +45,6 @@ def classify(lines: DataFrame) -> DataFrame:
     )
 
 
-def by_type(classified: DataFrame, line_order: str = "line_no") -> DataFrame:
-    """Sort lines for storage, so that Parquet statistics let a scan for one type skip the others."""
-    return classified.sortWithinPartitions("event_type", "file_path", line_order)
-
-
 def rejected(classified: DataFrame) -> DataFrame:
     """The lines that are neither events nor blank, with the `reason`."""
     reason = f"""CASE WHEN NOT startswith(ltrim(line_text), '{{') THEN 'not a JSON object'

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runprism.eventlog import application, executions, executors, jobs, stages, tasks
-from runprism.eventlog.as_telemetry import PolledView
-from runprism.eventlog.events import LINE_COLUMNS, by_type, classify
+from runprism.eventlog.as_telemetry import PolledView, progress_counters
+from runprism.eventlog.events import classify
 from runprism.eventlog.run_store import RunStore
 from runprism.rules import diagnosis
-from runprism.store.folders import materialize, scratch_folder
+from runprism.store.folders import scratch_folder
 from runprism.tables import read_table
 
 
@@ -37,7 +37,7 @@ def log_processes(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs with their status, times, stages, task progress and owning SQL execution."""
-    return jobs.table(_events(spark, folder)).drop("description")
+    return jobs.table(_events(spark, folder)).drop("description", "skipped_tasks")
 
 
 def job_critical_path(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def log_node_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def _loaded_store(spark: SparkSession, folder: str, output: str | None) -> RunStore:
     store = RunStore(spark, output or scratch_folder(spark, "runs"))
-    store.load(materialize(by_type(_events(spark, folder).select(*LINE_COLUMNS))))
+    store.add(_events(spark, folder))
     return store
 
 
@@ -112,6 +112,13 @@ def build_run_store(spark: SparkSession, folder: str, output: str | None = None)
     return _loaded_store(spark, folder, output).inventory()
 
 
+def logs_to_polled_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the logs to `output` as telemetry tables, and return the progress counters that they had to be given."""
+    output = output or scratch_folder(spark, "tables")
+    PolledView(_loaded_store(spark, folder, None)).publish(output)
+    return progress_counters(spark, output)
+
+
 def diagnose_run_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the logs into a run store and apply every rule to it, listing each run's problems by severity."""
     view = PolledView(_loaded_store(spark, folder, output), read_table(spark, folder, "table_layouts"))

@@ -6,9 +6,7 @@ from runprism.eventlog.as_telemetry import PolledView
 from runprism.eventlog.run_store import RunStore
 from runprism.operators.filters import one_of
 from runprism.sources.event_store import EventStore
-from runprism.store.concurrent import run_each
 from runprism.store.polled import merge_polls, polled_table
-from runprism.store.versions import VersionedFolder
 from runprism.tables import POLLED_KEYS, read_table
 
 
@@ -24,19 +22,16 @@ def ingestion_problems(spark: SparkSession, event_store: str) -> DataFrame:
 def load_run_store(spark: SparkSession, event_store: str, output: str, last_load_only: bool = False) -> DataFrame:
     """Derive the entity tables of the logs in an event store, and load them into the run store at `output`.
 
-    Run it with `last_load_only` after each ingestion, and only the logs that just came in are parsed.
+    Run it with `last_load_only` after each ingestion, and only the logs that just grew are parsed.
     """
     store = RunStore(spark, output)
-    store.load(EventStore(spark, event_store).events(last_load_only))
+    store.load(EventStore(spark, event_store).whole_logs(last_load_only))
     return store.inventory()
 
 
 def publish_run_store(spark: SparkSession, run_store: str, output: str) -> DataFrame:
     """Write a run store to `output` as telemetry tables, on which every analysis runs; return its applications."""
-    view = PolledView(RunStore(spark, run_store))
-    tables = {name: view.table(name) for name in POLLED_KEYS}
-    with VersionedFolder(spark, output).writing() as version:
-        run_each(spark, lambda name: tables[name].write.parquet(f"{version.path}/{name}.parquet"), tables)
+    PolledView(RunStore(spark, run_store)).publish(output)
     return read_table(spark, output, "applications")
 
 

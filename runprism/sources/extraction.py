@@ -6,6 +6,7 @@ later steps never send its requests again, even if an executor is lost.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -98,18 +99,16 @@ def _up_to_first_gap(listings: DataFrame, pages: DataFrame, page_length: int) ->
     return seen.select(*pages.columns).unionByName(_received(unanswered), allowMissingColumns=True)
 
 
-def extract(
-    server: Server,
-    output: str,
-    app_ids: DataFrame | None = None,
-    page_length: int = PAGE_LENGTH,
-    also: Sequence[str] = (),
-) -> DataFrame:
-    """Write typed tables and the failed requests to `output`, and return what arrived per application.
+class Extraction(NamedTuple):
+    """The good and the failed responses, and a summary of what arrived per application."""
 
-    `also` names any of `OTHER_RESOURCES` to fetch as well. A failed request stops nothing else.
-    """
-    wanted = server.app_ids() if app_ids is None else app_ids.select("app_id").distinct()
+    good: DataFrame
+    failed: DataFrame
+    summary: DataFrame
+
+
+def fetch(server: Server, wanted: DataFrame, page_length: int = PAGE_LENGTH, also: Sequence[str] = ()) -> Extraction:
+    """Request the distinct `app_id`s in `wanted`, and `also` any of OTHER_RESOURCES. A failure stops nothing else."""
     lookups = wanted.select(*named(url_path=f"concat({literal(responses.API_ROOT)}, '/', app_id)"))
     applications = responses.stored(_received(server.get(lookups)))
     lists = responses.stored(_received(server.get(_list_requests(applications, [*CORE_RESOURCES, *also]))))
@@ -118,10 +117,23 @@ def extract(
 
     received = applications.unionByName(lists).unionByName(_up_to_first_gap(listings, pages, page_length))
     failed = received.where("problem IS NOT NULL").select(*RESPONSES.names, *RUN, "problem")
-    snapshots.write_tables(received.where("problem IS NULL"), failed, output)
     counts = {
         count: total(f"IF(substring_index(resource, '/', -1) = '{resource}', documents, 0)")
         for count, resource in _COUNTED_RESOURCES.items()
     }
     summary = named(attempt_id="max(attempt_id)", **counts, failed_requests="count(problem)")
-    return received.groupBy("app_id").agg(*summary)
+    return Extraction(received.where("problem IS NULL"), failed, received.groupBy("app_id").agg(*summary))
+
+
+def extract(
+    server: Server,
+    output: str,
+    app_ids: DataFrame | None = None,
+    page_length: int = PAGE_LENGTH,
+    also: Sequence[str] = (),
+) -> DataFrame:
+    """Write typed tables and the failed requests to `output`, and return what arrived per application."""
+    wanted = server.app_ids() if app_ids is None else app_ids.select("app_id").distinct()
+    good, failed, summary = fetch(server, wanted, page_length, also)
+    snapshots.write_tables(good, failed, output)
+    return summary

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runprism.analysis.applications import Moment
 from runprism.sources import extraction, responses
 from runprism.sources.http_client import HttpClient
 from runprism.sources.servers import LiveServer, RecordedServer
+from runprism.sources.sync import SyncedStore
 from runprism.store.folders import scratch_folder
 from runprism.tables import read_table
 
@@ -32,3 +34,25 @@ def extract_from_server(
     """Extract every application's latest attempt from a running history server into typed tables."""
     server = LiveServer(spark, HttpClient(address, credentials, timeout), connections)
     return extraction.extract(server, output, page_length=page_length, also=extraction.OTHER_RESOURCES)
+
+
+def sync_from_server(
+    spark: SparkSession,
+    address: str,
+    store: str,
+    sync_no: int,
+    status: str | None = None,
+    min_start: Moment | None = None,
+    max_start: Moment | None = None,
+    min_end: Moment | None = None,
+    max_end: Moment | None = None,
+    credentials: tuple[str, str] | None = None,
+    timeout: float = 30,
+    connections: int = 16,
+) -> DataFrame:
+    """Bring `store` up to date with a history server's new, running and incompletely fetched applications."""
+    server = LiveServer(spark, HttpClient(address, credentials, timeout), connections)
+    synced = SyncedStore(spark, store)
+    bounds = {"min_start": min_start, "max_start": max_start, "min_end": min_end, "max_end": max_end}
+    synced.sync(server, sync_no, status, extraction.OTHER_RESOURCES, **bounds)
+    return synced.state()

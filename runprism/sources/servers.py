@@ -25,6 +25,9 @@ class Server(Protocol):
     def app_ids(self) -> DataFrame:
         """The `app_id` of every application that the server knows."""
 
+    def applications(self) -> DataFrame:
+        """The applications that the server lists, each with its `attempts`."""
+
     def get(self, requests: DataFrame) -> DataFrame:
         """One response for each `url_path`."""
 
@@ -45,11 +48,14 @@ class LiveServer:
     pages_per_task: int = 50
 
     def app_ids(self) -> DataFrame:
+        return self.applications().select("app_id").distinct()
+
+    def applications(self) -> DataFrame:
         request = self.spark.range(1).select(*named(url_path=literal(responses.API_ROOT)))
         listing = materialize(responses.checked(self.get(request)))
         if problem := listing.select("problem").first().problem:
             raise ConnectionError(f"{self.client.address} did not list its applications: {problem}")
-        return responses.documents(listing, "applications").select("app_id").distinct()
+        return responses.documents(listing, "applications")
 
     def get(self, requests: DataFrame) -> DataFrame:
         spread = requests.select("url_path").repartition(self.connections, "url_path")
@@ -79,6 +85,12 @@ class RecordedServer:
     def app_ids(self) -> DataFrame:
         return self._recording.select("app_id").dropna().distinct()
 
+    def applications(self) -> DataFrame:
+        """Those whose own document was recorded."""
+        own = self._recording.where("endpoint = 'applications' AND url_query IS NULL AND problem IS NULL")
+        described = responses.documents(own, "applications").where("place = 0")
+        return own.select("app_id").dropna().join(described, "app_id", "left")
+
     def get(self, requests: DataFrame) -> DataFrame:
         answers = requests.select("url_path").join(self._recording.where("url_query IS NULL"), "url_path", "left")
         return answers.fillna({"http_status": NO_ANSWER}).select(*RESPONSES.names)

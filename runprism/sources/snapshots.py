@@ -10,14 +10,14 @@ The second keeps every poll, failed ones too. `_<query>` may be left out, and an
 be percent-encoded.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runprism.functions.columns import literal, named, with_columns
 from runprism.sources import responses
 from runprism.sources.api_shapes import ENDPOINTS
-from runprism.sources.files import percent_decoded, relative_path
+from runprism.sources.files import list_files, with_contents
 from runprism.store.concurrent import run_each
 from runprism.store.folders import write_and_reopen
 from runprism.store.polled import with_timestamps
@@ -25,6 +25,8 @@ from runprism.store.versions import VersionedFolder
 from runprism.tables import RUN
 from runprism.telemetry import Telemetry
 
+TABLES = (*ENDPOINTS, "attempts", "failed_responses")
+
 _FILE_PATH = literal(r"(?s)(?:\A|/)(applications(?:/.+?)?)(?:@(-?\d+)_(-?\d+)_(-?\d+)(_.*)?)?\.json\z")
 
 # For each entity: its table, and the expressions for its id, status and headline amount.
@@ -41,14 +43,15 @@ _INVENTORY = {
 }
 
 
+def _percent_decoded(text: str) -> str:
+    """`%20` and the like resolved. A plus stays a plus, and text with a stray percent sign stays as it is."""
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+
+
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `.json` files under `folder` as rows of the `api_responses` table."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json").select(
-        *named(
-            path=percent_decoded(relative_path(spark, folder)),
-            changed_at="_metadata.file_modification_time",
-            body="string(content)",
-        )
+    files = with_contents(list_files(spark, folder).where("endswith(path, '.json')"), folder).select(
+        "changed_at", *named(path=_percent_decoded("path"), body="string(content)")
     )
     request, fetched, response_id, status, query = (
         f"nullif(regexp_extract(path, {_FILE_PATH}, {group}), '')" for group in range(1, 6)
@@ -65,28 +68,26 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def typed_table(good: DataFrame, failed: DataFrame, name: str) -> DataFrame:
+    """One of the TABLES, from the good and the failed responses."""
+    if name == "failed_responses":
+        message = "coalesce(get_json_object(body, '$.message'), body)"
+        return with_columns(failed, message=message).drop("body", "resource")
+    if name == "task_summaries":
+        return responses.task_summaries(good)
+    if name == "attempts":
+        return with_timestamps(Telemetry(partial(typed_table, good, failed)).attempts)
+    return with_timestamps(responses.entity_table(good, name))
+
+
 def write_tables(good: DataFrame, failed: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write one typed table per entity, and `failed_responses`, as a new version of `output`.
-
-    Every analysis can then run on `output`.
-    """
-
-    def build(name: str) -> DataFrame:
-        if name == "failed_responses":
-            message = "coalesce(get_json_object(body, '$.message'), body)"
-            return with_columns(failed, message=message).drop("body", "resource")
-        if name == "task_summaries":
-            return responses.task_summaries(good)
-        if name == "attempts":
-            return with_timestamps(Telemetry(build).attempts)
-        return with_timestamps(responses.entity_table(good, name))
-
-    names = [*ENDPOINTS, "attempts", "failed_responses"]
+    """Write all TABLES as a new version of `output`, on which every analysis can then run."""
+
+    def write(name: str) -> DataFrame:
+        return write_and_reopen(typed_table(good, failed, name), f"{version.path}/{name}.parquet")
+
     with VersionedFolder(good.sparkSession, output).writing() as version:
-        written = run_each(
-            good.sparkSession, lambda name: write_and_reopen(build(name), f"{version.path}/{name}.parquet"), names
-        )
-    return dict(zip(names, written, strict=True))
+        return dict(zip(TABLES, run_each(good.sparkSession, write, TABLES), strict=True))
 
 
 def inventory(tables: dict[str, DataFrame]) -> DataFrame:
@@ -104,5 +105,5 @@ def inventory(tables: dict[str, DataFrame]) -> DataFrame:
 
 def load_snapshot_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of saved API responses into typed tables at `output`, and return their inventory."""
-    saved = responses.stored(responses.checked(read_snapshot_files(spark, folder)).hint("rebalance"))
+    saved = responses.stored(responses.checked(read_snapshot_files(spark, folder)))
     return inventory(write_tables(responses.newest_good(saved), saved.where("problem IS NOT NULL"), output))

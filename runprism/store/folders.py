@@ -1,12 +1,18 @@
 """Folders on whichever file system Spark is configured for, and scratch space among them."""
 
+import json
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _ROWS_PER_PAGE = 1000
+_SCHEMA_FILE = "_schema.json"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -58,9 +64,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def write_table(frame: DataFrame, path: str) -> None:
+def write_table(frame: DataFrame, path: str, partition: str | None = None) -> None:
     """Write a new Parquet table. Its pages are short, so a filter on a sorted column skips nearly all others."""
-    frame.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+    frame.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path, partitionBy=partition)
+
+
+def write_arranged(frame: DataFrame, path: str, order: Sequence[str] = (), partition: str | None = None) -> None:
+    """Write a table in sorted files, perhaps with a folder per value of `partition`, and note its schema.
+
+    A value's rows are brought together in few files, but a frequent value is spread over several tasks.
+    """
+    if partition:
+        frame, order = frame.hint("rebalance", partition), [partition, *order]
+    write_table(frame.sortWithinPartitions(*order) if order else frame, path, partition)
+    file_system, schema_path = _locate(frame.sparkSession, f"{path}/{_SCHEMA_FILE}")
+    with closing(file_system.create(schema_path, False)) as file:
+        file.write(frame.schema.json().encode())
+
+
+def read_arranged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The rows of several tables of one schema from `write_arranged`. A filter on the partition skips folders."""
+    file_system, schema_path = _locate(spark, f"{paths[-1]}/{_SCHEMA_FILE}")
+    with closing(file_system.open(schema_path)) as file:
+        schema = StructType.fromJson(json.loads(file.readAllBytes()))
+    return reduce(DataFrame.unionByName, map(spark.read.schema(schema).parquet, paths)).select(schema.names)
 
 
 def write_and_reopen(frame: DataFrame, path: str) -> DataFrame:

@@ -3,30 +3,29 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runprism.functions.columns import literals, with_columns
+from runprism.functions.columns import with_columns
 from runprism.operators.joins import attach
 from runprism.operators.ranking import first_rows
-from runprism.store.folders import write_table
-from runprism.store.versions import VersionedFolder
-
-_PUSHED_DOWN_VALUES = 1000
+from runprism.store.folders import read_arranged, write_arranged
+from runprism.store.versions import DELTA, Version, VersionedFolder
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Of all rows ever delivered for a key, the table holds the first by the ORDER BY text `precedence`.
 
-    The order of deliveries and replays of them therefore make no difference. An upsert writes only
-    the rows that change; after `max_deltas` of those it rewrites the table in one piece.
+    The order of deliveries and replays of them therefore make no difference. An upsert writes only the rows
+    that change. Files are partitioned into `buckets` by the leading key and sorted by all keys.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     precedence: str
-    max_deltas: int = 32
+    buckets: int = 16
 
     @property
     def versions(self) -> VersionedFolder:
@@ -36,41 +35,54 @@ class KeyedTable:
         return bool(self.versions.committed())
 
     def read(self) -> DataFrame:
-        base, *deltas = self.versions.readable()
-        rows = self.spark.read.parquet(base.path)
-        if not deltas:
+        oldest, *newer = self.versions.readable()
+        rows = self._rows([oldest]).drop(self._partition)
+        if not newer:
             return rows
-        changed = self.spark.read.schema(rows.schema).parquet(*(delta.path for delta in deltas))
+        changed = self._rows(newer).drop(self._partition)
         unchanged = rows.join(changed, list(self.keys), "left_anti")
         return unchanged.unionByName(self._winners(changed)).select(*rows.columns)
 
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that match `wanted` in the keys, or in the columns `on`, which include the leading key.
+        """The stored rows that match `wanted` in the keys, or in their leading part `on`.
 
-        Files are sorted by key. When `wanted` has few values of the leading key, they are pushed down
-        as a filter and the scan skips the row groups of all others.
+        Only the buckets of the wanted rows are read, and in those only the pages within the range of their keys.
         """
-        stored, leading = self.read(), self.keys[0]
-        values = wanted.select(leading).distinct().take(_PUSHED_DOWN_VALUES + 1)
-        if 0 < len(values) <= _PUSHED_DOWN_VALUES:
-            stored = stored.where(f"{leading} IN ({literals(row[leading] for row in values)})")
-        return attach(stored, wanted.select(*(on or self.keys)).distinct(), on or self.keys, "left_semi")
+        on = on or self.keys
+        ranges = (F.struct(F.min(key), F.max(key)) for key in on)
+        buckets, *bounds = wanted.agg(F.collect_set(self._bucket), *ranges).first()
+        stored = self._rows(self.versions.readable()).where(F.col(self._partition).isin(buckets))
+        for key, (low, high) in zip(on, bounds, strict=True):
+            stored = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+        return self._winners(attach(stored.drop(self._partition), wanted.select(*on), on, "left_semi"))
 
     def upsert(self, delivery: DataFrame) -> None:
         """Insert new keys and replace the rows that `delivery` outranks, creating the table if need be."""
-        live = self.versions.live()
-        if not live:
-            self._commit(self._winners(delivery), is_delta=False)
-            return
-        is_delta = len(live) <= self.max_deltas
-        stored = self.lookup(delivery) if is_delta else self.read()
-        contenders = with_columns(stored, _is_new="false").unionByName(with_columns(delivery, _is_new="true"))
-        winners = first_rows(contenders, self.keys, f"{self.precedence}, _is_new")
-        self._commit((winners.where("_is_new") if is_delta else winners).drop("_is_new"), is_delta)
+        contenders = with_columns(delivery, _is_new="true")
+        if self.exists():
+            contenders = contenders.unionByName(with_columns(self.lookup(delivery), _is_new="false"))
+        self.put(first_rows(contenders, self.keys, f"{self.precedence}, _is_new").where("_is_new").drop("_is_new"))
+
+    def put(self, winners: DataFrame) -> None:
+        """Store one row per key, for a caller who knows that each outranks the stored one."""
+        with self.versions.writing(DELTA) as version:
+            self._write(winners, version)
+        self.versions.compact(lambda deltas, merged: self._write(self._winners(self._rows(deltas)), merged))
+
+    @property
+    def _partition(self) -> str:
+        """The name holds the number of buckets, so that opening the table with another number fails."""
+        return f"bucket_of_{self.buckets}"
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.keys[0]).cast("string")), F.lit(self.buckets))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_rows(rows, self.keys, self.precedence)
 
-    def _commit(self, rows: DataFrame, is_delta: bool) -> None:
-        with self.versions.writing(is_delta) as version:
-            write_table(rows.sortWithinPartitions(*self.keys), version.path)
+    def _rows(self, versions: Sequence[Version]) -> DataFrame:
+        return read_arranged(self.spark, [version.path for version in versions])
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        write_arranged(rows.withColumn(self._partition, self._bucket), version.path, self.keys, self._partition)

@@ -6,8 +6,9 @@ number. Nothing is renamed or deleted, which also makes this safe on object stor
 one writer at a time.
 """
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,44 +16,49 @@ from pyspark.sql import SparkSession
 
 from runprism.store.folders import create_marker, list_names
 
-_NAME = re.compile(r"v(?P<number>\d+)(?P<delta>-delta)?(?P<done>\.done)?")
+DELTA, FULL = 0, math.inf
+DELTAS_PER_MERGE = 4
+
+_NAME = re.compile(r"(?P<folder>v(?P<number>\d+)(?:-delta(?P<tier>\d*))?)(?P<done>\.done)?")
 
 
 @dataclass(frozen=True, order=True)
 class Version:
+    """A version replaces those of lower `tier` just before it: a FULL one all, a new DELTA none."""
+
     number: int
     path: str
-    is_delta: bool
+    tier: float
 
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """A full version replaces everything before it; a delta adds to what is there."""
-
     spark: SparkSession
     path: str
 
     def _names(self) -> list[re.Match]:
         return [match for name in list_names(self.spark, self.path) if (match := _NAME.fullmatch(name))]
 
-    def _version(self, number: int, is_delta: bool) -> Version:
-        return Version(number, f"{self.path}/v{number:06d}{'-delta' if is_delta else ''}", is_delta)
+    def _version(self, name: re.Match) -> Version:
+        tier = FULL if name["tier"] is None else int(name["tier"] or DELTA)
+        return Version(int(name["number"]), f"{self.path}/{name['folder']}", tier)
 
     def committed(self) -> list[Version]:
         """All finished versions, oldest first."""
-        done = (name for name in self._names() if name["done"])
-        return sorted(self._version(int(name["number"]), bool(name["delta"])) for name in done)
+        return sorted(self._version(name) for name in self._names() if name["done"])
 
     def live(self) -> list[Version]:
-        """The versions that make up the table now: the newest full one and the deltas after it."""
-        versions = self.committed()
-        start = max((version.number for version in versions if not version.is_delta), default=0)
-        return [version for version in versions if version.number >= start]
+        """The versions that make up the table now, oldest first."""
+        live: list[Version] = []
+        for version in self.committed():
+            while live and (live[-1].tier < version.tier or version.tier == FULL):
+                live.pop()
+            live.append(version)
+        return live
 
     def superseded(self) -> list[Version]:
         """Versions that no new reader needs, for a retention policy to remove."""
-        versions = self.committed()
-        return versions[: len(versions) - len(self.live())]
+        return sorted(set(self.committed()) - set(self.live()))
 
     def readable(self) -> list[Version]:
         """Like `live`, but it is an error if there are none."""
@@ -63,13 +69,23 @@ class VersionedFolder:
     def latest(self) -> Version:
         return self.readable()[-1]
 
-    def next_number(self) -> int:
-        """One more than any version so far, finished or not."""
-        return max((int(name["number"]) for name in self._names()), default=0) + 1
-
     @contextmanager
-    def writing(self, is_delta: bool = False) -> Iterator[Version]:
+    def writing(self, tier: float = FULL) -> Iterator[Version]:
         """A new version to fill. It is committed only if the block ends without an error."""
-        version = self._version(self.next_number(), is_delta)
+        number = max((int(name["number"]) for name in self._names()), default=0) + 1
+        suffix = "" if tier == FULL else f"-delta{tier or ''}"
+        version = Version(number, f"{self.path}/v{number:06d}{suffix}", tier)
         yield version
         create_marker(self.spark, f"{version.path}.done")
+
+    def compact(self, merge: Callable[[list[Version], Version], None]) -> None:
+        """Whenever the newest tier is full, have `merge` write its versions into one of the next tier.
+
+        After n deltas, only about log n versions are live, and no row has been rewritten more often than that.
+        """
+        while live := self.live():
+            newest = [version for version in live if version.tier == live[-1].tier]
+            if len(newest) < DELTAS_PER_MERGE:
+                return
+            with self.writing(newest[0].tier + 1) as merged:
+                merge(newest, merged)

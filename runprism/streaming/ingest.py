@@ -1,24 +1,29 @@
 """Appending the lines of closed log files to an event table, each exactly once."""
 
+from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runprism.eventlog.events import LINE_COLUMNS, by_type, classify, rejected
+from runprism.eventlog.events import LINE_COLUMNS, STORED_ORDER, classify, rejected
 from runprism.functions.columns import with_columns
 from runprism.operators.ranking import first_rows
 from runprism.store.concurrent import run_each
-from runprism.store.folders import write_table
-from runprism.store.versions import Version, VersionedFolder
+from runprism.store.folders import read_arranged, write_arranged
+from runprism.store.keyed import KeyedTable
+from runprism.store.versions import DELTA, Version, VersionedFolder
 from runprism.streaming import runner
 
 _LINE = ["file_path", "line_no"]
+_TABLES = ("events", "rejects")
 
 
 @dataclass(frozen=True)
 class EventJournal:
-    """Each batch adds one version with its new `events`, its new `rejects` and the `files` they came from."""
+    """Each batch adds a version with its new `events` and `rejects`, and a keyed table says where each file went."""
 
     spark: SparkSession
     path: str
@@ -29,40 +34,53 @@ class EventJournal:
         return runner.start(classify(closed).select(*LINE_COLUMNS), self.append, self.path, interval)
 
     def append(self, classified: DataFrame) -> None:
-        """Append the lines that the journal does not hold yet."""
+        """Append the lines that the journal does not hold yet.
+
+        Files are noted before their lines are committed. A stop in between only makes the replay look for repeats.
+        """
         files = classified.select("file_path").distinct()
         earlier = self._versions_holding(files)
+        arrived = {"events": classified.where("event_type IS NOT NULL"), "rejects": rejected(classified)}
 
-        def new(lines: DataFrame, name: str) -> DataFrame:
-            distinct = first_rows(lines, _LINE, "line_no")
-            return distinct.join(self._read(name, earlier), _LINE, "left_anti") if earlier else distinct
+        def write(name: str) -> None:
+            new = first_rows(arrived[name], _LINE, "line_no")
+            if earlier:
+                new = new.join(self._read(name, earlier).join(files, "file_path", "left_semi"), _LINE, "left_anti")
+            self._write(new, name, version)
 
-        with self._folder.writing(is_delta=True) as version:
-            tables = {
-                "events": by_type(new(classified.where("event_type IS NOT NULL"), "events")),
-                "rejects": new(rejected(classified), "rejects"),
-                "files": with_columns(files, version_no=str(version.number)),
-            }
-            run_each(self.spark, lambda name: write_table(tables[name], f"{version.path}/{name}"), tables)
+        with self.versions.writing(DELTA) as version:
+            run_each(self.spark, write, _TABLES)
+            self._seen_files.put(with_columns(files, version_no=str(version.number)))
+        self.versions.compact(self._merge)
 
     def events(self) -> DataFrame:
-        return self._read("events", self._folder.readable())
+        return self._read("events", self.versions.readable())
 
     def rejects(self) -> DataFrame:
-        return self._read("rejects", self._folder.readable())
+        return self._read("rejects", self.versions.readable())
 
     @property
-    def _folder(self) -> VersionedFolder:
+    def versions(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path)
 
-    def _read(self, name: str, versions: list[Version]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{version.path}/{name}" for version in versions))
+    @property
+    def _seen_files(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/files", ["file_path", "version_no"], "version_no")
+
+    def _read(self, name: str, versions: Sequence[Version]) -> DataFrame:
+        return read_arranged(self.spark, [f"{version.path}/{name}" for version in versions])
+
+    def _write(self, lines: DataFrame, name: str, version: Version) -> None:
+        write_arranged(lines, f"{version.path}/{name}", STORED_ORDER if name == "events" else _LINE)
+
+    def _merge(self, deltas: list[Version], merged: Version) -> None:
+        run_each(self.spark, lambda name: self._write(self._read(name, deltas), name, merged), _TABLES)
 
     def _versions_holding(self, files: DataFrame) -> list[Version]:
         """Only these versions can hold repeats. Usually there are none, and no stored line is read at all."""
-        versions = self._folder.live()
-        if not versions:
+        if not (live := self.versions.live()):
             return []
-        overlap = self._read("files", versions).join(files, "file_path", "left_semi")
-        numbers = {row.version_no for row in overlap.select("version_no").distinct().take(len(versions))}
-        return [version for version in versions if version.number in numbers]
+        seen = self._seen_files.lookup(files, ["file_path"])
+        first, last = seen.agg(F.min("version_no"), F.max("version_no")).first()
+        numbers = [version.number for version in live]
+        return [] if first is None else live[bisect_left(numbers, first) : bisect_left(numbers, last) + 1]

@@ -98,11 +98,11 @@ SCHEMAS = {
 }
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
-    """`rows` with exactly the columns and types of a table. Missing columns are null; structs map by position."""
+def conform(rows: DataFrame, name: str, *kept: str) -> DataFrame:
+    """`rows` with the columns and types of a table, and any `kept`. Missing ones are null; structs map by position."""
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
     sources = {column: column if column in rows.columns else "NULL" for column in types}
-    return rows.selectExpr(*(f"CAST({sources[column]} AS {types[column]}) AS {column}" for column in types))
+    return rows.selectExpr(*(f"CAST({sources[column]} AS {types[column]}) AS {column}" for column in types), *kept)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

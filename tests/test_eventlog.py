@@ -312,3 +312,20 @@ def test_problems_are_found_only_in_logs_that_name_their_run(spark):
         ("skew", 10.01, True),
         ("spill", 8, False),
     ]
+
+
+def test_a_list_of_ids_with_anything_else_in_it_is_absent(spark):
+    started = event("JobStart", {"Job ID": 0, "Stage IDs": [1, "x", 2]})
+    assert rows(jobs.table(events(spark, [started])), "job_id", "stage_ids") == [(0, [])]
+
+
+def test_a_job_counts_only_what_happens_in_its_stages_after_its_start(spark):
+    lines = [job_start(0, [stage_info(0)]), submitted(0), task_end(0, reason="Lost"), task_end(1)]
+    lines += [completed(0), job_end(0)]
+    lines += [job_start(1, [stage_info(0, tasks=7), stage_info(1)]), submitted(1), task_start(2, 1)]
+    lines += [task_end(3, 1, reason="TaskKilled"), job_end(1)]
+    counted = jobs.table(events(spark, lines), counters=jobs.COUNTERS)
+    assert rows(counted, "job_id", *jobs.COUNTERS, "skipped_tasks") == [
+        (0, 0, 1, 1, 0, 0, 1, 0, 0),
+        (1, 1, 0, 0, 1, 1, 0, 0, 7),
+    ]

@@ -5,15 +5,15 @@ from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from runprism import Telemetry, loading
-from runprism.sources import unpacking
 from runprism.sources.archives import ingest_archive_folder
 from runprism.sources.event_store import EventStore
 from runprism.sources.log_files import ingest_log_folder
 from runprism.sources.snapshots import load_snapshot_folder
 from tests.builders import NOON_MS, app_start, event, rows, task_end
-from tests.sessions import settings
+from tests.comparing import assert_same_rows
 
 
 def text_of(*lines: str) -> bytes:
@@ -39,7 +39,9 @@ def folder_of(root: Path, files: dict[str, bytes]) -> str:
     return str(root)
 
 
-def test_log_folders_of_every_kind_are_loaded_with_exact_line_numbers(spark, tmp_path):
+@pytest.mark.parametrize("part_bytes", [97, 10_000])
+def test_log_folders_of_every_kind_are_loaded_with_exact_line_numbers(spark, tmp_path, monkeypatch, part_bytes):
+    monkeypatch.setattr("runprism.sources.log_files.PART_BYTES", part_bytes)
     long = [task_end(number) for number in range(300)]
     files = {
         "a b+ü%/events_10_x.zstd": zstd(text_of("", event("ApplicationEnd"), "")),
@@ -47,8 +49,7 @@ def test_log_folders_of_every_kind_are_loaded_with_exact_line_numbers(spark, tmp
         "a b+ü%/appstatus_x": b"",
         "plain.inprogress": text_of(*long, long[0][:40]),
     }
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10kb"}):
-        census = ingest_log_folder(spark, folder_of(tmp_path / "my logs", files), str(tmp_path / "out"))
+    census = ingest_log_folder(spark, folder_of(tmp_path / "my logs", files), str(tmp_path / "out"))
     assert rows(census, "log_id", "event_type", "app_id", "line_count", "first_position") == [
         ("a b+ü%", "(rejected)", "rolled", 1, 1),
         ("a b+ü%", "ApplicationEnd", "rolled", 1, 3),
@@ -71,7 +72,7 @@ def compressed_by_spark(spark, codec: str, content: bytes) -> bytes:
 
 
 def test_sparks_codecs_are_read_and_a_damaged_file_keeps_its_beginning(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(unpacking, "LARGE_FILE_BYTES", 10_000)
+    monkeypatch.setattr("runprism.sources.log_files.PART_BYTES", 100_000)
     lines = [task_end(number) for number in range(3000)]
     files = {
         f"log.{codec.lower()}": compressed_by_spark(spark, codec, text_of(*lines))
@@ -90,19 +91,26 @@ def test_sparks_codecs_are_read_and_a_damaged_file_keeps_its_beginning(spark, tm
     assert all(len(stored[name]) > 500 and stored[name] == lines[: len(stored[name])] for name in cut)
     assert rows(store.rejects(), "log_id") == sorted(cut)
     assert rows(store.quarantine(), "log_id") == sorted([*cut, *unreadable])
-    problems = loading.ingestion_problems(spark, str(tmp_path / "out")).where("origin = 'cut-log.lz4'")
+    problems = loading.ingestion_problems(spark, str(tmp_path / "out")).where("origin = 'cut-log.lz4.inprogress'")
     assert rows(problems, "problem", "line_count") == [
         ("EOFError: the file is cut off", None),
         ("cut off or malformed JSON", 1),
     ]
 
 
-def test_loading_a_log_again_replaces_it_and_keeps_the_others(spark, tmp_path):
+def test_no_name_hides_a_log(spark, tmp_path):
+    names = ["_old/c", "logs/.d", "logs/_b", "logs/a"]
+    files = {**{name: text_of(app_start(name)) for name in names}, "logs/.a.crc": b"crc"}
+    census = ingest_log_folder(spark, folder_of(tmp_path / "_in", files), str(tmp_path / "out"))
+    assert rows(census, "log_id", "app_id") == [(name, name) for name in names]
+
+
+def test_loading_a_file_again_replaces_it_and_keeps_the_others(spark, tmp_path):
     output = str(tmp_path / "out")
-    cut = {"a.inprogress": text_of(app_start("a"), task_end(0)[:30]), "b": text_of(app_start("b"))}
+    cut = {"a": text_of(app_start("a"), task_end(0)[:30]), "b": text_of(app_start("b"))}
     ingest_log_folder(spark, folder_of(tmp_path / "first", cut), output)
     # What a load leaves behind when it stops half way.
-    (tmp_path / "out/v000002-delta/events").mkdir(parents=True)
+    (tmp_path / "out/v000002-delta/lines").mkdir(parents=True)
     census = ingest_log_folder(
         spark, folder_of(tmp_path / "again", {"a": text_of(app_start("a"), task_end(0))}), output
     )
@@ -111,7 +119,29 @@ def test_loading_a_log_again_replaces_it_and_keeps_the_others(spark, tmp_path):
         ("a", "TaskEnd", 1),
         ("b", "ApplicationStart", 1),
     ]
-    assert rows(EventStore(spark, output).events(last_load_only=True), "log_id") == ["a", "a"]
+    assert rows(EventStore(spark, output).whole_logs(last_load_only=True), "log_id") == ["a", "a"]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_rolled_open_and_closed_files_in_any_order_equal_one_load(spark, tmp_path, step):
+    closed = [app_start("a"), task_end(0), task_end(1), event("ApplicationEnd")]
+    deliveries = [
+        {"roll/events_1_x": text_of(app_start("rolled"), "junk"), "a.inprogress": text_of(closed[0])},
+        {"a.inprogress": text_of(*closed[:2])},
+        {"a": text_of(*closed)},
+        {"roll/events_2_x": text_of(task_end(0))},
+    ]
+    for number, files in enumerate(deliveries[::step]):
+        in_steps = ingest_log_folder(spark, folder_of(tmp_path / f"in{number}", files), str(tmp_path / "steps"))
+    everything = {name: content for files in deliveries for name, content in files.items()}
+    at_once = ingest_log_folder(spark, folder_of(tmp_path / "all", everything), str(tmp_path / "once"))
+    assert_same_rows(in_steps, at_once)
+
+    store = EventStore(spark, str(tmp_path / "steps"))
+    assert_same_rows(store.events(), EventStore(spark, str(tmp_path / "once")).events())
+    assert rows(store.events().where("log_id = 'roll'"), "roll_no", "app_id") == [(1, "rolled"), (2, "rolled")]
+    assert rows(store.whole_logs(last_load_only=True).where("log_id = 'roll'"), "roll_no") == [1, 2]
+    assert spark.read.parquet(str(tmp_path / "steps/v000005-delta1/lines")).where("line_no > 0").count() == 9
 
 
 def test_broken_archives_are_quarantined_whole_and_harm_no_other(spark, tmp_path):
@@ -134,7 +164,7 @@ def test_broken_archives_are_quarantined_whole_and_harm_no_other(spark, tmp_path
         "hollow.zip": zipped({"r/": b"", "r/appstatus_a": b""}),
         "page.zip": b"<html>try again later, please</html>",
     }
-    good = {"one.zip": zipped(rolling), "two.zip": zipped({"r/events_1_a": text_of(app_start("b")), "blank": b"\n"})}
+    good = {"one.zip": zipped(rolling), ".x.zip": zipped({"r/events_1_a": text_of(app_start("b")), "blank": b"\n"})}
     output = str(tmp_path / "out")
     loaded = ingest_archive_folder(spark, folder_of(tmp_path / "zips", {**broken, **good}), output)
 
@@ -142,21 +172,22 @@ def test_broken_archives_are_quarantined_whole_and_harm_no_other(spark, tmp_path
         [
             *((name, "", "UNREADABLE", 0, 0, 0, None, None) for name in broken),
             ("one.zip", "r", "OK", 3, 2, 1, "a", True),
-            ("two.zip", "blank", "OK", 1, 0, 0, None, False),
-            ("two.zip", "r", "OK", 1, 1, 0, "b", False),
+            (".x.zip", "blank", "OK", 1, 0, 0, None, False),
+            (".x.zip", "r", "OK", 1, 1, 0, "b", False),
         ]
     )
     store = EventStore(spark, output)
-    assert rows(store.events(), "origin", "app_id") == [("one.zip", "a"), ("one.zip", "a"), ("two.zip", "b")]
+    assert rows(store.events(), "origin", "app_id") == [(".x.zip", "b"), ("one.zip", "a"), ("one.zip", "a")]
     assert rows(store.rejects(), "file_path", "line_no", "line_text") == [("r/events_1_a", 3, "junk")]
 
-    ingest_archive_folder(spark, folder_of(tmp_path / "retry", {"cut.zip": zipped(rolling)}), output)
+    again = {"cut.zip": zipped(rolling), "one.zip": broken["cut.zip"]}
+    ingest_archive_folder(spark, folder_of(tmp_path / "retry", again), output)
     assert rows(store.quarantine(), "origin") == sorted(broken.keys() - {"cut.zip"})
 
 
 def test_a_large_entry_is_spread_over_tasks_and_keeps_its_line_numbers(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(unpacking, "LARGE_FILE_BYTES", 10_000)
-    lines = [event("Tick", n=number) for number in range(40_000)]
+    monkeypatch.setattr("runprism.sources.log_files.PART_BYTES", 1_000_000)
+    lines = [event("Tick", n=number) for number in range(90_000)]
     folder = folder_of(tmp_path / "zips", {"a.zip": zipped({"log": text_of(*lines)})})
     ingest_archive_folder(spark, folder, str(tmp_path / "out"))
     assert rows(EventStore(spark, str(tmp_path / "out")).events(), "line_no", "line_text") == list(enumerate(lines, 1))
@@ -168,7 +199,7 @@ def test_saved_responses_become_tables_that_analyses_read(spark, tmp_path):
 
     job = {"jobId": 1, "status": "RUNNING", "numTasks": 4, "submissionTime": "2026-03-05T12:00:00.000GMT", "new": [1]}
     files = {
-        "api/v1/applications/a.json": body({"attempts": [{"attemptId": "2", "duration": 5}, {"duration": 6}]}),
+        "_old/v1/applications/a.json": body({"attempts": [{"attemptId": "2", "duration": 5}, {"duration": 6}]}),
         "applications/a/2/jobs@10_1_200.json": body([{"jobId": 9}]),
         "applications/a/2/jobs@20_2_200.json": body([job, {**job, "numTasks": 8}, {"status": "no id"}]),
         "applications/a/2/jobs@30_3_200.json": body([job])[:-9],

@@ -1,4 +1,4 @@
-from dataclasses import replace
+import re
 from itertools import permutations
 from pathlib import Path
 from unittest.mock import Mock
@@ -17,9 +17,10 @@ from runprism.sinks.exports import export, read_export
 from runprism.store.folders import scratch_folder
 from runprism.store.keyed import KeyedTable
 from runprism.store.polled import merge_polls, polled_table
-from runprism.store.versions import VersionedFolder
+from runprism.store.versions import DELTA, VersionedFolder
 from tests.builders import app_start, event, events, job_start, later, rows, stage_info, table, task_end, task_start
 from tests.comparing import assert_same_rows
+from tests.sessions import plan_text
 
 
 def test_scratch_space_is_in_the_shared_folder(spark):
@@ -65,9 +66,38 @@ def test_upserts_write_only_changes_until_they_are_compacted(spark, tmp_path):
     keyed.upsert(spark.range(100).selectExpr("id", "1 AS version"))
     keyed.upsert(spark.range(100).selectExpr("id", "IF(id = 7, 2, 1) AS version"))
     assert rows(spark.read.parquet(keyed.versions.latest().path), "id") == [7]
-    replace(keyed, max_deltas=1).upsert(spark.range(100, 101).selectExpr("id", "1 AS version"))
-    assert [version.number for version in keyed.versions.superseded()] == [1, 2]
-    assert rows(keyed.read(), "count(*)", "sum(version)") == [(101, 102)]
+    for new_id in (100, 101):
+        keyed.upsert(spark.range(new_id, new_id + 1).selectExpr("id", "1 AS version"))
+    assert [version.number for version in keyed.versions.superseded()] == [1, 2, 3, 4]
+    assert rows(keyed.read(), "count(*)", "sum(version)") == [(102, 103)]
+
+
+def test_merging_by_tiers_keeps_few_versions_live_and_rewrites_little(spark, tmp_path):
+    folder, held, rewritten = VersionedFolder(spark, str(tmp_path)), {}, []
+
+    def merge(deltas, merged):
+        held[merged] = [batch for delta in deltas for batch in held[delta]]
+        rewritten.extend(held[merged])
+
+    for batch in range(64):
+        with folder.writing(DELTA) as version:
+            held[version] = [batch]
+        folder.compact(merge)
+        live = folder.live()
+        assert [each for version in live for each in held[version]] == list(range(batch + 1)) and len(live) <= 9
+    assert len(live) == 1 and len(rewritten) == 3 * 64
+
+
+def test_the_files_that_a_lookup_reads_stop_growing(spark, tmp_path):
+    keyed, files_read = KeyedTable(spark, str(tmp_path), ["log", "id"], "id", buckets=2), {}
+    for batch in range(1, 41):
+        keyed.put(spark.range(0, 8, numPartitions=1).selectExpr("id AS log", f"{batch}L AS id"))
+        if batch % 10 == 0:
+            found = keyed.lookup(spark.range(3, 4).toDF("log"), ["log"])
+            assert len(found.collect()) == batch
+            (bucket,) = set(re.findall(r"PartitionFilters: \[.*?bucket_of_2#\d+ = (\d)", plan_text(found)))
+            files_read[batch] = sum(f"bucket_of_2={bucket}" in file for file in found.inputFiles())
+    assert files_read == {10: 4, 20: 2, 30: 6, 40: 4}
 
 
 def test_any_polled_table_can_be_merged_from_a_folder(spark, sample, tmp_path):
@@ -75,29 +105,36 @@ def test_any_polled_table_can_be_merged_from_a_folder(spark, sample, tmp_path):
     assert_same_rows(merged, Telemetry.read(spark, sample).stages)
 
 
-def test_reloading_a_grown_log_gives_the_store_of_a_single_load(spark, tmp_path):
+@pytest.mark.parametrize("step", [1, -1])
+def test_grown_rolled_open_and_closed_files_in_any_order_give_the_store_of_one_load(spark, tmp_path, step):
     beginning = [
         app_start("a", "1", at=1),
         event("EnvironmentUpdate", {"Spark Properties": {"dropped later": "x"}}),
         job_start(0, [stage_info(0)]),
         task_start(0),
     ]
-    grown = {"a1": [*beginning, task_end(0), task_start(1), event("EnvironmentUpdate"), event("ApplicationEnd")]}
-    others = {"a2": [app_start("a", "2", at=2), task_start(0)], "a1 copy": beginning, "headless": [task_end(0)]}
-
+    early = {"a1": beginning, "a1.inprogress": beginning, "a2/events_1_x": [app_start("a", "2")]}
+    late = {
+        "headless": [task_end(0)],
+        "a1": [*beginning, task_end(0), task_start(1), event("EnvironmentUpdate"), event("ApplicationEnd")],
+        "a2/events_2_x": [task_start(0)],
+    }
     at_once, in_steps = RunStore(spark, str(tmp_path / "once")), RunStore(spark, str(tmp_path / "steps"))
-    at_once.load(events(spark, {**grown, **others}))
-    in_steps.load(events(spark, {"a1.inprogress": beginning, **others}))
-    in_steps.load(events(spark, grown))
+    at_once.add(events(spark, early | late))
+    for files in [early, late][::step]:
+        in_steps.add(events(spark, files))
 
     for name in ENTITY_TABLES:
         assert_same_rows(in_steps.table(name), at_once.table(name))
-    assert rows(in_steps.inventory(), "log_id", "task_count") == [("a1", 2), ("a1 copy", 1), ("a2", 1)]
+    assert rows(in_steps.inventory(), "log_id", "task_count") == [("a1", 2), ("a1.inprogress", 1), ("a2", 1)]
     assert rows(in_steps.attempts().where("is_latest"), "log_id") == ["a2"]
     assert rows(in_steps.set_aside(), "log_id") == ["headless"]
-    data = PolledView(in_steps).telemetry()
-    assert rows(data.applications, "attempts.attempt_id", "attempts.completed") == [(["2", "1"], [False, True])]
-    assert rows(data.tasks, "attempt_id", "status") == [("1", "RUNNING"), ("1", "SUCCESS"), ("2", "RUNNING")]
+    assert (tmp_path / "once/v000001-delta/tasks/start_date=2026-03-05").is_dir()
+    view = PolledView(in_steps)
+    view.publish(str(tmp_path / "tables"))
+    for data in (view.telemetry(), Telemetry.read(spark, str(tmp_path / "tables"))):
+        assert rows(data.applications, "attempts.attempt_id", "attempts.completed") == [(["2", "1"], [False, True])]
+        assert rows(data.tasks, "attempt_id", "status") == [("1", "RUNNING"), ("1", "SUCCESS"), ("2", "RUNNING")]
 
 
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
@@ -115,12 +152,19 @@ def test_reading_before_anything_was_written_says_so(spark, tmp_path):
         VersionedFolder(spark, str(tmp_path)).latest()
 
 
-def test_documents_are_replaced_in_place_whatever_their_names(spark, tmp_path):
-    for texts in ([("a/b", "old"), ("gone", "old")], [("a/b", "new"), ("x" * 300, "long")]):
-        documents = spark.createDataFrame(texts, "name string, text string")
-        write_documents(with_columns(documents, path=path_segment("name")), "text", str(tmp_path))
-    assert rows(read_documents(spark, str(tmp_path)), "text") == ["long", "new"]
-    assert (tmp_path / "files/name=a%2Fb").read_text() == "new"
+def test_a_rerun_replaces_the_whole_set_of_documents_and_a_stopped_one_nothing(spark, tmp_path):
+    for texts in ([("a/b", "old"), *((f"gone {n}", "old") for n in range(10))], [("a/b", "new"), ("x" * 300, "long")]):
+        documents = with_columns(spark.createDataFrame(texts, "name string, text string"), path=path_segment("name"))
+        write_documents(documents, "text", str(tmp_path))
+    failing = with_columns(documents, text="IF(text = 'new', '', raise_error('stopped'))")
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
+        write_documents(failing, "text", str(tmp_path))
+
+    current = Path(VersionedFolder(spark, str(tmp_path)).latest().path, "files")
+    assert len(list(current.iterdir())) == 2 and (current / "name=a%2Fb").read_text() == "new"
+    read_back = read_documents(spark, str(tmp_path))
+    assert rows(read_back, "text") == ["long", "new"]
+    assert "RoundRobinPartitioning" in plan_text(read_back)
 
 
 def test_a_task_that_dies_while_writing_documents_leaves_each_once_and_whole(spark, tmp_path):

@@ -38,7 +38,7 @@ def stop_before_commit(monkeypatch, number: int) -> None:
 @pytest.mark.parametrize(
     ("job", "name", "failing_commit"),
     [
-        (queries.stream_ingest_event_logs, "event_log_lines", 2),
+        (queries.stream_ingest_event_logs, "event_log_lines", 4),
         (queries.stream_stage_progress, "event_log_lines", 4),
         (queries.stream_application_status, "applications", 2),
     ],
@@ -78,8 +78,9 @@ def test_the_journal_takes_closed_files_once_and_keeps_their_rejects(spark, tmp_
     lines = arrow_table(
         "event_log_lines", log_lines({"open.inprogress": [task_end(0)], "closed": ["junk", " ", task_end(0)]})
     )
-    for _ in range(2):
+    for _ in range(5):
         deliver(tmp_path, "event_log_lines", lines)
         stored = queries.stream_ingest_event_logs(spark, str(tmp_path), str(tmp_path / "out"))
     assert rows(stored, "file_path", "line_no") == [("closed", 3)]
     assert rows(EventJournal(spark, str(tmp_path / "out")).rejects(), "line_no", "reason") == [(1, "not a JSON object")]
+    assert [version.tier for version in EventJournal(spark, str(tmp_path / "out")).versions.live()] == [1, 0]
