@@ -1,4 +1,7 @@
-"""Entry points that run the analyses on a folder of telemetry tables, for all applications or for `app_id`."""
+"""Entry points that run the analyses on a folder of telemetry tables, for all applications or for `app_id`.
+
+A job's `attempt_id` narrows it to that attempt, or with `latest` to each application's latest one.
+"""
 
 from collections.abc import Sequence
 
@@ -14,13 +17,13 @@ from runprism.telemetry import Telemetry
 def find_applications(
     spark: SparkSession,
     folder: str,
-    status: str | None = "completed",
-    min_start: Moment | None = "2026-03-03",
-    max_start: Moment | None = "2026-03-21",
-    min_end: Moment | None = "2026-03-04",
-    max_end: Moment | None = "2026-03-22",
+    status: str | None = None,
+    min_start: Moment | None = None,
+    max_start: Moment | None = None,
+    min_end: Moment | None = None,
+    max_end: Moment | None = None,
 ) -> DataFrame:
-    """Search applications by status and by start and end range; None lifts a condition."""
+    """Search applications by status and by start and end range. Without conditions, all are found."""
     return applications.search(Telemetry.read(spark, folder), status, min_start, max_start, min_end, max_end)
 
 
@@ -39,37 +42,48 @@ def application_summary(spark: SparkSession, folder: str, app_id: str | None = N
     return summaries.overview(Telemetry.read(spark, folder, app_id))
 
 
-def status_counts(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def status_counts(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """How many jobs, stage attempts and SQL executions every run has in each status."""
-    counts = summaries.status_counts(Telemetry.read(spark, folder, app_id))
+    counts = summaries.status_counts(Telemetry.read(spark, folder, app_id, attempt_id))
     return counts.select(*RUN, "entity", "status", "row_count")
 
 
-def resource_summary(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def resource_summary(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Memory and core settings, runtime versions and executor counts of every run."""
-    return summaries.resources(Telemetry.read(spark, folder, app_id))
+    return summaries.resources(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
 def run_properties(
     spark: SparkSession,
     folder: str,
     app_id: str | None = None,
+    attempt_id: str | None = None,
     sections: Sequence[str] = tuple(settings.SECTIONS),
 ) -> DataFrame:
     """Every run's whole configuration as uncut rows by section."""
-    return settings.properties(Telemetry.read(spark, folder, app_id), sections)
+    return settings.properties(Telemetry.read(spark, folder, app_id, attempt_id), sections)
 
 
-def executor_balance(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def executor_balance(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Executor churn and uneven load in every run."""
-    return summaries.executor_load(Telemetry.read(spark, folder, app_id))
+    return summaries.executor_load(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
 def job_stages(
-    spark: SparkSession, folder: str, app_id: str | None = None, job_id: int | None = None
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    job_id: int | None = None,
 ) -> DataFrame:
     """The stages of every job, with every attempt of each."""
-    telemetry = Telemetry.read(spark, folder, app_id)
+    telemetry = Telemetry.read(spark, folder, app_id, attempt_id)
     return links.stages_of(matching(telemetry.jobs, job_id=job_id), telemetry.stages).selectExpr(
         *JOB,
         "stage_id",
@@ -84,53 +98,79 @@ def job_stages(
     )
 
 
-def sql_job_ids(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def sql_job_ids(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """The ids of all jobs that every SQL execution started, whatever became of them."""
-    return links.job_ids(Telemetry.read(spark, folder, app_id).sql_executions)
+    return links.job_ids(Telemetry.read(spark, folder, app_id, attempt_id).sql_executions)
 
 
 def sql_jobs(
-    spark: SparkSession, folder: str, app_id: str | None = None, execution_id: int | None = None
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    execution_id: int | None = None,
 ) -> DataFrame:
     """The jobs of every SQL execution."""
-    telemetry = Telemetry.read(spark, folder, app_id)
+    telemetry = Telemetry.read(spark, folder, app_id, attempt_id)
     executions = matching(telemetry.sql_executions, execution_id=execution_id)
     return links.jobs_of(executions, telemetry.jobs).selectExpr(
         *EXECUTION, "job_id", "job_name", "status AS job_status", "num_tasks", "num_completed_tasks"
     )
 
 
-def link_coverage(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def link_coverage(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Which jobs and SQL executions name stages or jobs that the server has forgotten."""
-    return links.coverage(Telemetry.read(spark, folder, app_id))
+    return links.coverage(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def slowest_stage(spark: SparkSession, folder: str, app_id: str | None = None, count: int = 1) -> DataFrame:
+def slowest_stage(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None, count: int = 1
+) -> DataFrame:
     """The completed stage that used the most executor time in every run."""
-    return stages.slowest(Telemetry.read(spark, folder, app_id), count)
+    return stages.slowest(Telemetry.read(spark, folder, app_id, attempt_id), count)
 
 
 def failed_stage_details(
     spark: SparkSession,
     folder: str,
     app_id: str | None = None,
+    attempt_id: str | None = None,
     status: str | None = "failed",
     stage_id: int | None = None,
 ) -> DataFrame:
     """Every failed stage attempt, or those of another status, with its tasks nested and its first error."""
-    return stages.with_tasks(Telemetry.read(spark, folder, app_id), status, stage_id)
+    return stages.with_tasks(Telemetry.read(spark, folder, app_id, attempt_id), status, stage_id)
+
+
+def failed_stage_tasks(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
+    """Every task of every failed stage attempt, showing whether failures follow one partition or one host."""
+    return stages.task_failures(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def time_breakdown(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def time_breakdown(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Every stage's share of its run's executor time: garbage collection, shuffle wait and other work."""
-    return stages.time_shares(Telemetry.read(spark, folder, app_id))
+    return stages.time_shares(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def sql_drilldown(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def sql_drilldown(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    execution_id: int | None = None,
+) -> DataFrame:
     """Where every SQL execution spent its time: jobs, stages, the slowest stage and its task spread."""
-    telemetry = Telemetry.read(spark, folder, app_id)
-    totals = stages.execution_totals(telemetry, telemetry.sql_executions)
-    return stages.with_slowest_spread(totals, telemetry.tasks).selectExpr(
+    telemetry = Telemetry.read(spark, folder, app_id, attempt_id)
+    totals = stages.execution_totals(telemetry, matching(telemetry.sql_executions, execution_id=execution_id))
+    return stages.with_slowest_spread(totals, telemetry).selectExpr(
         *EXECUTION,
         "job_count",
         "stage_count",
@@ -150,18 +190,23 @@ def task_quantiles(
     spark: SparkSession,
     folder: str,
     app_id: str | None = None,
+    attempt_id: str | None = None,
     quantiles: Sequence[float] = tasks.DEFAULT_QUANTILES,
 ) -> DataFrame:
     """Exact quantiles of 17 task metrics for every stage attempt."""
-    distributions = tasks.metric_distributions(Telemetry.read(spark, folder, app_id).tasks, quantiles)
-    return tasks.row_per_metric(distributions)
+    telemetry = Telemetry.read(spark, folder, app_id, attempt_id)
+    return tasks.row_per_metric(tasks.metric_distributions(telemetry.tasks, quantiles, telemetry.task_polls))
 
 
-def approx_run_task_quantiles(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def approx_run_task_quantiles(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Approximate quantiles of every run's task durations, for screening a fleet in one pass."""
-    return tasks.approximate_run_quantiles(Telemetry.read(spark, folder, app_id).tasks)
+    return tasks.approximate_run_quantiles(Telemetry.read(spark, folder, app_id, attempt_id).tasks)
 
 
-def task_time_fit(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def task_time_fit(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """How task duration grows with data read in every stage, to tell data skew from other slowness."""
-    return tasks.duration_by_size(Telemetry.read(spark, folder, app_id).tasks)
+    return tasks.duration_by_size(Telemetry.read(spark, folder, app_id, attempt_id).tasks)

@@ -10,7 +10,8 @@ from runprism.operators.fence import fence
 from runprism.operators.filters import matching, one_of
 from runprism.operators.joins import attach
 from runprism.operators.ranking import magnitude, number_rows, top_rows
-from runprism.tables import EXECUTION, RUN, STAGE
+from runprism.store.folders import materialize
+from runprism.tables import EXECUTION, RUN, STAGE, TASK
 from runprism.telemetry import Telemetry
 
 STAGE_STATUSES = ("ACTIVE", "COMPLETE", "PENDING", "FAILED")
@@ -18,6 +19,7 @@ STAGE_STATUSES = ("ACTIVE", "COMPLETE", "PENDING", "FAILED")
 SLOWEST_FIRST = "-coalesce(executor_run_time, 0), stage_id, stage_attempt_id"
 
 _IDS_PER_BAND = 4096
+_TASK_BAND = f"task_id DIV {_IDS_PER_BAND}"
 
 
 def slowest(telemetry: Telemetry, count: int = 1) -> DataFrame:
@@ -43,7 +45,8 @@ def with_tasks(
 ) -> DataFrame:
     """The chosen stage attempts with all their tasks nested, their first error and whether they were retried.
 
-    A row holds four short fields per task of its stage. Read `Telemetry.tasks` for stages too large for that.
+    Tasks are sorted in bands of ids, but a row still holds four short fields for each task of its stage.
+    `task_failures` has no such limit.
     """
     stages = telemetry.stages
     chosen = matching(
@@ -52,14 +55,17 @@ def with_tasks(
         stage_id=stage_id,
         stage_attempt_id=stage_attempt_id,
     )
+    in_order = "sort_array(collect_list(struct(task_id, status, executor_id, duration)))"
+    first_error = "min(struct(task_id, error_message)) FILTER (WHERE status = 'FAILED' AND error_message IS NOT NULL)"
     nested = (
         telemetry.tasks_of(chosen)
+        .groupBy(*STAGE, *named(band=_TASK_BAND))
+        .agg(*named(tasks=in_order, error=first_error))
         .groupBy(*STAGE)
         .agg(
             *named(
-                task_list="sort_array(collect_list(struct(task_id, status, executor_id, duration)))",
-                first_error="""min_by(error_message, task_id)
-                               FILTER (WHERE status = 'FAILED' AND error_message IS NOT NULL)""",
+                task_list="flatten(sort_array(collect_list(struct(band, tasks))).tasks)",
+                first_error="min(error).error_message",
             )
         )
     )
@@ -78,6 +84,18 @@ def with_tasks(
     )
 
 
+def task_failures(telemetry: Telemetry) -> DataFrame:
+    """Every task of every failed stage attempt, with how many tasks of its partition and of its host failed there."""
+    columns = ["task_index", "status", "executor_id", "host", "duration AS duration_ms", "error_message"]
+    tasks = materialize(telemetry.tasks_of(telemetry.stages.where("status = 'FAILED'")).selectExpr(*TASK, *columns))
+    listed = number_rows(tasks, STAGE, "task_id", _TASK_BAND).select(*TASK, "row_no", *tasks.drop(*TASK).columns)
+    for name, shared in (("index_failures", "task_index"), ("host_failures", "host")):
+        failures = tasks.where("status = 'FAILED'").groupBy(*STAGE, shared).agg(*named(**{name: "count(*)"}))
+        counted = attach(listed, failures, [*STAGE, shared], "left")
+        listed = with_columns(counted, **{name: f"IF({shared} IS NULL, NULL, coalesce({name}, 0))"})
+    return listed
+
+
 def time_shares(telemetry: Telemetry) -> DataFrame:
     """Every stage attempt's share of its run's executor time, split into collection, waiting and the rest."""
     sums = named(run_ms=total("executor_run_time"), gc_ms=total("jvm_gc_time"), fetch_wait_ms=total("fetch_wait_time"))
@@ -121,7 +139,10 @@ def execution_totals(telemetry: Telemetry, executions: DataFrame) -> DataFrame:
     )
 
 
-def with_slowest_spread(totals: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Add the ids and the `duration_spread` of each slowest stage attempt to `execution_totals`."""
-    located = with_columns(totals, stage_id="slowest.stage_id", stage_attempt_id="slowest.stage_attempt_id")
-    return attach(located, duration_spread(tasks), STAGE, "left")
+def with_slowest_spread(totals: DataFrame, telemetry: Telemetry) -> DataFrame:
+    """Add the ids and the `duration_spread` of each slowest stage attempt to `execution_totals`.
+
+    Those stages are written down first, so that only their tasks are shuffled.
+    """
+    located = materialize(totals.select("*", "slowest.stage_id", "slowest.stage_attempt_id"))
+    return attach(located, duration_spread(telemetry.tasks_of(located), telemetry.task_polls), STAGE, "left")

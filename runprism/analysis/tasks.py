@@ -1,13 +1,13 @@
 """How task metrics are distributed within stages and runs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
 from runprism.functions.columns import literals, named
 from runprism.functions.units import MB
-from runprism.operators.quantiles import GroupQuantiles
+from runprism.operators.quantiles import group_quantiles
 from runprism.tables import RUN, STAGE, TASK
 
 DEFAULT_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -30,20 +30,30 @@ TASK_METRICS = (
 IS_MEASURED = "status = 'SUCCESS' AND duration IS NOT NULL"
 BYTES_READ = "coalesce(input_bytes, 0) + coalesce(shuffle_read_bytes, 0)"
 
+DURATION_LEVELS = {"p50": 0.5, "p95": 0.95, "max": 1}
+DURATION_SPREAD = {
+    "task_count": "duration.count",
+    "p50_ms": "duration.p50",
+    "p95_ms": "duration.p95",
+    "max_ms": "duration.max",
+    "skew_ratio": "IF(duration.p50 > 0, duration.p95 / duration.p50, NULL)",
+}
+
 
 def level_names(quantiles: Sequence[float]) -> dict[str, float]:
     """Column names for quantiles: `p95` for 0.95 and `p99_9` for 0.999."""
     return {f"p{(Decimal(str(q)) * 100).normalize():f}".replace(".", "_"): q for q in sorted(quantiles)}
 
 
-def stage_quantiles(tasks: DataFrame, columns: Sequence[str], levels: Mapping[str, float]) -> GroupQuantiles:
-    return GroupQuantiles(tasks, STAGE, "task_id", columns, levels)
-
+def metric_distributions(
+    tasks: DataFrame, quantiles: Sequence[float] = DEFAULT_QUANTILES, polls: DataFrame | None = None
+) -> DataFrame:
+    """One row per stage attempt, with a struct of exact quantiles for each metric of its successful tasks.
 
-def metric_distributions(tasks: DataFrame, quantiles: Sequence[float] = DEFAULT_QUANTILES) -> DataFrame:
-    """One row per stage attempt, with a struct of exact quantiles for each metric of its successful tasks."""
+    Given the `polls` that the tasks come from, very large stages are found with less work.
+    """
     succeeded = tasks.where("status = 'SUCCESS'").select(*TASK, *TASK_METRICS)
-    return stage_quantiles(succeeded, TASK_METRICS, level_names(quantiles)).per_group()
+    return group_quantiles(succeeded, STAGE, "task_id", TASK_METRICS, level_names(quantiles), sized_by=polls)
 
 
 def row_per_metric(distributions: DataFrame) -> DataFrame:
@@ -57,20 +67,11 @@ def row_per_metric(distributions: DataFrame) -> DataFrame:
     )
 
 
-def duration_spread(tasks: DataFrame) -> DataFrame:
+def duration_spread(tasks: DataFrame, polls: DataFrame | None = None) -> DataFrame:
     """The typical, slow and slowest duration of every stage attempt's successful tasks."""
     durations = tasks.where(IS_MEASURED).select(*TASK, "duration")
-    spread = stage_quantiles(durations, ["duration"], {"p50": 0.5, "p95": 0.95, "max": 1})
-    return spread.per_group().select(
-        *STAGE,
-        *named(
-            task_count="duration.count",
-            p50_ms="duration.p50",
-            p95_ms="duration.p95",
-            max_ms="duration.max",
-            skew_ratio="IF(duration.p50 > 0, duration.p95 / duration.p50, NULL)",
-        ),
-    )
+    spread = group_quantiles(durations, STAGE, "task_id", ["duration"], DURATION_LEVELS, sized_by=polls)
+    return spread.select(*STAGE, *named(**DURATION_SPREAD))
 
 
 def approximate_run_quantiles(

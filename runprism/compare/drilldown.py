@@ -11,7 +11,6 @@ from runprism.functions.arrays import length
 from runprism.functions.columns import named
 from runprism.operators.joins import attach
 from runprism.plans import graph
-from runprism.store.folders import materialize
 from runprism.tables import EXECUTION
 from runprism.telemetry import Telemetry
 
@@ -46,14 +45,9 @@ def plan_changes(telemetry: Telemetry, changed: DataFrame) -> DataFrame:
 
 
 def stage_profiles(telemetry: Telemetry, changed: DataFrame, *kept: str) -> DataFrame:
-    """One row per query and side, with the execution's stage totals and the spread of its slowest stage.
-
-    The few stages of interest are written down first, so that only their tasks are shuffled.
-    """
+    """One row per query and side, with the execution's stage totals and the spread of its slowest stage."""
     totals = stages.execution_totals(telemetry, telemetry.sql_executions)
-    per_side = materialize(attach(pairs.one_per_side(changed, *QUERY, *kept), totals, EXECUTION))
-    slowest = per_side.select("app_id", "attempt_id", "slowest.stage_id", "slowest.stage_attempt_id")
-    return stages.with_slowest_spread(per_side, telemetry.tasks_of(slowest))
+    return stages.with_slowest_spread(attach(pairs.one_per_side(changed, *QUERY, *kept), totals, EXECUTION), telemetry)
 
 
 def slowest_stages(telemetry: Telemetry, changed: DataFrame) -> DataFrame:

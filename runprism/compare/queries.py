@@ -106,3 +106,10 @@ def comparison_report(
     output = output or scratch_folder(spark, "comparisons")
     report.write(report.render(*_inputs(spark, folder, requests), explained), output)
     return read_documents(spark, output, "report").drop("path")
+
+
+def explained_comparison_report(
+    spark: SparkSession, folder: str, output: str | None = None, requests: str | None = None
+) -> DataFrame:
+    """The comparison reports, with the likely cause of every top regression and improvement."""
+    return comparison_report(spark, folder, output, requests, explained=True)

@@ -1,4 +1,7 @@
-"""Entry points that list a folder of telemetry tables, for all applications or for `app_id`."""
+"""Entry points that list a folder of telemetry tables, for all applications or for `app_id`.
+
+A job's `attempt_id` narrows it to that attempt, or with `latest` to each application's latest one.
+"""
 
 from collections.abc import Sequence
 
@@ -24,23 +27,29 @@ def attempt_report(
 
 
 def executor_report(
-    spark: SparkSession, folder: str, app_id: str | None = None, active_only: bool = False
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    active_only: bool = False,
 ) -> DataFrame:
     """Executors with their cores, tasks and storage, removed ones included."""
-    return runs.executors(Telemetry.read(spark, folder, app_id), active_only)
+    return runs.executors(Telemetry.read(spark, folder, app_id, attempt_id), active_only)
 
 
 def environment_report(
-    spark: SparkSession, folder: str, app_id: str | None = None, section: str | None = None
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    section: str | None = None,
 ) -> DataFrame:
     """Runtime versions and Spark properties of every run, or any one section of its configuration."""
     sections = ["runtime", "spark"] if section is None else [section]
-    return runs.environments(Telemetry.read(spark, folder, app_id), sections)
+    return runs.environments(Telemetry.read(spark, folder, app_id, attempt_id), sections)
 
 
-def rdd_report(
-    spark: SparkSession, folder: str, app_id: str | None = None, rdd_id: int | None = None
-) -> DataFrame:
+def rdd_report(spark: SparkSession, folder: str, app_id: str | None = None, rdd_id: int | None = None) -> DataFrame:
     """Cached RDDs, from recorded storage responses."""
     rdds = responses.entity_table(responses.recorded(spark, folder), "rdds")
     return runs.cached_rdds(matching(rdds, app_id=app_id), rdd_id)
@@ -56,31 +65,34 @@ def job_report(
     spark: SparkSession,
     folder: str,
     app_id: str | None = None,
+    attempt_id: str | None = None,
     status: str | None = None,
     job_id: int | None = None,
     detail: bool = False,
 ) -> DataFrame:
     """Jobs with their status and their stage and task progress."""
-    return work.jobs(Telemetry.read(spark, folder, app_id), status, job_id, detail)
+    return work.jobs(Telemetry.read(spark, folder, app_id, attempt_id), status, job_id, detail)
 
 
 def stage_report(
     spark: SparkSession,
     folder: str,
     app_id: str | None = None,
+    attempt_id: str | None = None,
     status: str | None = None,
     stage_id: int | None = None,
     stage_attempt_id: int | None = None,
     detail: bool = False,
 ) -> DataFrame:
     """Stage attempts with their progress, data volumes and run time."""
-    return work.stages(Telemetry.read(spark, folder, app_id), status, stage_id, stage_attempt_id, detail)
+    return work.stages(Telemetry.read(spark, folder, app_id, attempt_id), status, stage_id, stage_attempt_id, detail)
 
 
 def slowest_tasks_report(
     spark: SparkSession,
     folder: str,
     app_id: str | None = None,
+    attempt_id: str | None = None,
     stage_id: int | None = None,
     stage_attempt_id: int | None = None,
     sort_by: str = "-runtime",
@@ -89,7 +101,7 @@ def slowest_tasks_report(
     detail: bool = False,
 ) -> DataFrame:
     """The longest-running tasks of every stage attempt, or any other page of its tasks."""
-    tasks = Telemetry.read(spark, folder, app_id).tasks
+    tasks = Telemetry.read(spark, folder, app_id, attempt_id).tasks
     chosen = matching(tasks, stage_id=stage_id, stage_attempt_id=stage_attempt_id)
     return work.task_page(chosen, sort_by, offset, length, detail)
 
@@ -98,12 +110,13 @@ def task_summary_report(
     spark: SparkSession,
     folder: str,
     app_id: str | None = None,
+    attempt_id: str | None = None,
     stage_id: int | None = None,
     stage_attempt_id: int | None = None,
     quantiles: Sequence[float] = DEFAULT_QUANTILES,
 ) -> DataFrame:
     """Every stage attempt's task quantiles, without the data flows that it does not have."""
-    tasks = Telemetry.read(spark, folder, app_id).tasks
+    tasks = Telemetry.read(spark, folder, app_id, attempt_id).tasks
     return work.task_summaries(matching(tasks, stage_id=stage_id, stage_attempt_id=stage_attempt_id), quantiles)
 
 
@@ -111,6 +124,7 @@ def sql_report(
     spark: SparkSession,
     folder: str,
     app_id: str | None = None,
+    attempt_id: str | None = None,
     execution_id: int | None = None,
     offset: int = 0,
     length: int | None = None,
@@ -119,5 +133,5 @@ def sql_report(
     plan_text: bool = False,
 ) -> DataFrame:
     """Every run's SQL executions, in pages."""
-    telemetry = Telemetry.read(spark, folder, app_id)
+    telemetry = Telemetry.read(spark, folder, app_id, attempt_id)
     return work.sql_executions(telemetry, execution_id, offset, length, detail, plan_graph, plan_text)

@@ -18,7 +18,7 @@ from runprism.functions.display import (
     status_label,
 )
 from runprism.operators.filters import matching, one_of
-from runprism.operators.ranking import number_rows, top_rows
+from runprism.operators.ranking import amount_band, number_rows, top_rows
 from runprism.tables import EXECUTION, JOB, RUN, STAGE, TASK
 from runprism.telemetry import Telemetry
 
@@ -26,14 +26,15 @@ PAGE_LENGTH = 20
 
 JOB_STATUSES = ("RUNNING", "SUCCEEDED", "FAILED", "UNKNOWN")
 
+_IDS_PER_BAND = 4096
+
+# Each order of tasks, and the bands in which a stage is sorted for a page far from its start.
 TASK_ORDERS = {
-    "ID": "task_id",
-    "runtime": "executor_run_time ASC NULLS LAST, task_id",
-    "-runtime": "executor_run_time DESC NULLS LAST, task_id",
+    "ID": ("task_id", f"task_id DIV {_IDS_PER_BAND}"),
+    "runtime": ("executor_run_time ASC NULLS LAST, task_id", amount_band("executor_run_time", "task_id")),
+    "-runtime": ("executor_run_time DESC NULLS LAST, task_id", amount_band("-executor_run_time", "task_id")),
 }
 
-_IDS_PER_BAND = 4096
-
 
 def _check_page(offset: int, page_length: int | None) -> None:
     if offset < 0 or (page_length is not None and page_length < 1):
@@ -118,8 +119,8 @@ def task_page(
 ) -> DataFrame:
     """One page of every stage attempt's tasks. Runtime is executor run time, not duration."""
     _check_page(offset, page_length)
-    order = TASK_ORDERS[one_of(sort_by, TASK_ORDERS, "order")]
-    page = top_rows(tasks, STAGE, order, offset + page_length).where(f"row_no > {offset:d}")
+    order, band = TASK_ORDERS[one_of(sort_by, TASK_ORDERS, "order")]
+    page = top_rows(tasks, STAGE, order, offset + page_length, band).where(f"row_no > {offset:d}")
     return page.select(
         *TASK,
         "row_no",

@@ -4,11 +4,9 @@ Quantile q of n sorted values is the one at zero-based position min(floor(q * n)
 Spark's own stage pages. None of the built-in percentile functions picks that value, and the exact
 ones hold a whole group in one task's memory.
 
-Here a group is cut into slices of consecutive row ids, and the values of each slice are sorted into
-an array of bounded length. Most groups are a single slice, whose array holds the answer. The slices of
-the others are never brought together: a histogram finds the narrow bucket that holds each wanted
-position, and only the distinct values in those buckets are put in order. Without such groups, adaptive
-execution drops that branch.
+A count tells first which groups are large. The values of any other group are sorted into an array of bounded
+length, which holds the answer. Those of a large group are never brought together: a histogram finds the
+narrow bucket that holds each wanted position, and only the distinct values in those buckets are put in order.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,58 +15,69 @@ from pyspark.sql import DataFrame
 
 from runprism.functions.columns import literal, named, with_columns
 from runprism.operators.fence import shuffled_once
+from runprism.operators.joins import attach
 from runprism.operators.ranking import magnitude, over, sum_before
 
-IDS_PER_SLICE = 32_768
+MAX_SORTED_ROWS = 32_768
 
 
-class GroupQuantiles:
-    """Quantiles of the bigint `columns` of `rows`, whose `row_id` is a number that is unique in its group.
+def group_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    columns: Sequence[str],
+    levels: Mapping[str, float],
+    totals: Mapping[str, str] | None = None,
+    sized_by: DataFrame | None = None,
+    max_sorted_rows: int = MAX_SORTED_ROWS,
+) -> DataFrame:
+    """One row per group, with quantiles of the bigint `columns` and any aggregates `totals` of other columns.
 
     Each column is summarised in a struct of `count`, the number of non-null values, and one field per
-    entry of `levels`, null if there are no values. Level 1 is the maximum. All columns of `rows` are
-    shuffled, so pass only those that are needed.
+    entry of `levels`, null if there are no values. Level 1 is the maximum. `row_id` is unique in its group.
+    `sized_by` may be a table that is cheaper to count than `rows`, and has at least as many in every group.
     """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        row_id: str,
-        columns: Sequence[str],
-        levels: Mapping[str, float],
-        ids_per_slice: int = IDS_PER_SLICE,
-    ):
-        if not levels or not all(0 <= level <= 1 for level in levels.values()):
-            raise ValueError(f"expected quantiles between 0 and 1, got {list(levels.values())}")
+    if not levels or not all(0 <= level <= 1 for level in levels.values()):
+        raise ValueError(f"expected quantiles between 0 and 1, got {list(levels.values())}")
+    quantiles, totals = _Quantiles(keys, columns, levels), totals or {}
+    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+    large = sizes.selectExpr(*keys, f"ceil(count / {max_sorted_rows:d}) AS _slices").where("_slices > 1")
+    if large.isEmpty():
+        return quantiles.by_sorting(rows, keys, totals)
+
+    sliced = with_columns(attach(rows, large, keys, "left"), _slice=f"coalesce(pmod(xxhash64({row_id}), _slices), -1)")
+    spread = shuffled_once(sliced, [*keys, "_slice"])
+    of_small = quantiles.by_sorting(spread.where("_slices IS NULL"), [*keys, "_slice"], totals)
+    return of_small.unionByName(quantiles.by_histogram(spread.where("_slices IS NOT NULL"), totals))
+
+
+class _Quantiles:
+    def __init__(self, keys: Sequence[str], columns: Sequence[str], levels: Mapping[str, float]):
         self._levels = dict(sorted(levels.items(), key=lambda entry: entry[1]))
         self._columns = list(columns)
         self._keys = list(keys)
-        self._slice_keys = [*keys, "_slice"]
-
-        self._rows = shuffled_once(with_columns(rows, _slice=f"{row_id} DIV {ids_per_slice:d}"), self._slice_keys)
-        arrays = named(**{name: f"sort_array(collect_list({name}))" for name in columns})
-        # With the keys in the same order Spark would skip this shuffle, and every pass would sort again.
-        slices = shuffled_once(self._rows.groupBy(*self._slice_keys).agg(*arrays), ["_slice", *keys])
-        counted = slices.select(*self._slice_keys, *named(_slices=f"count(*) {over(keys)}"))
-        self._split = counted.where("_slices > 1")
+        self._series = [*keys, "column_no"]
 
-        self._of_whole = self._read_off(slices.join(self._split, self._slice_keys, "left").where("_slices IS NULL"))
-        buckets = self._wanted_buckets(slices.join(self._split, self._slice_keys))
-        self._of_split = self._within_buckets(slices.join(self._per_slice(buckets), self._slice_keys))
+    def by_sorting(self, rows: DataFrame, grouping: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+        def summary(values: str) -> str:
+            count = f"size({values})"
+            return self._summary(count, [f"get({values}, int({position}))" for position in self._positions(count)])
 
-    def per_group(self) -> DataFrame:
-        """One row per group, with each column's summary under the column's name."""
-        return self._of_whole.drop("_slice").unionByName(self._of_split)
+        arrays = {name: f"sort_array(collect_list({name}))" for name in self._columns}
+        grouped = rows.groupBy(*grouping).agg(*named(**totals, **arrays))
+        return grouped.select(*self._keys, *named(**{name: summary(name) for name in self._columns}), *totals)
 
-    def per_row(self) -> DataFrame:
-        """The rows, with their group's summaries in `<column>_of_group`. They are not shuffled again."""
-        summaries = self._of_whole.unionByName(self._per_slice(self._of_split))
-        renamed = summaries.withColumnsRenamed({name: f"{name}_of_group" for name in self._columns})
-        return self._rows.join(renamed, self._slice_keys).drop("_slice")
+    def by_histogram(self, rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+        def summary(column_no: int, name: str) -> str:
+            own = f"filter(picks, pick -> pick.column_no = {column_no})"
+            return self._summary(name, [f"get({own}, {place}).value" for place in range(len(self._levels))])
 
-    def _per_slice(self, of_split_groups: DataFrame) -> DataFrame:
-        return self._split.drop("_slices").join(of_split_groups, self._keys)
+        by_column = f"posexplode(array({', '.join(self._columns)})) AS (column_no, value)"
+        values = rows.selectExpr(*self._keys, by_column).where("value IS NOT NULL")
+        counted = rows.groupBy(*self._keys).agg(*named(**totals, **{name: f"count({name})" for name in self._columns}))
+        picks = self._within_buckets(attach(values, self._wanted_buckets(values), self._series))
+        summaries = {name: summary(column_no, name) for column_no, name in enumerate(self._columns)}
+        return counted.join(picks, self._keys, "left").select(*self._keys, *named(**summaries), *totals)
 
     def _positions(self, count: str) -> list[str]:
         return [f"least(floor({literal(float(q))} * {count}), {count} - 1)" for q in self._levels.values()]
@@ -82,55 +91,21 @@ class GroupQuantiles:
         fields = ", ".join(f"{literal(name)}, {value}" for name, value in zip(self._levels, values, strict=True))
         return f"named_struct('count', bigint({count}), {fields})"
 
-    def _read_off(self, slices: DataFrame) -> DataFrame:
-        def summary(values: str) -> str:
-            count = f"size({values})"
-            return self._summary(count, [f"get({values}, int({position}))" for position in self._positions(count)])
-
-        return slices.select(*self._slice_keys, *named(**{name: summary(name) for name in self._columns}))
-
-    def _row_per_column(self, slices: DataFrame, *kept: str) -> DataFrame:
-        arrays = f"posexplode(array({', '.join(self._columns)})) AS (column_no, sorted)"
-        return slices.selectExpr(*self._keys, *kept, arrays)
-
-    def _wanted_buckets(self, slices: DataFrame) -> DataFrame:
-        """Per group, the list of buckets that hold a wanted position: at most one per column and level."""
-        series = [*self._keys, "column_no"]
-        histogram = (
-            self._row_per_column(slices)
-            .selectExpr(*series, "explode(sorted) AS value")
-            .groupBy(*series, *named(bucket=magnitude("value")))
-            .agg(*named(count="count(*)", low="min(value)", high="max(value)"))
-        )
-        placed = with_columns(
-            histogram, below=sum_before("count", series, "bucket"), total=f"sum(count) {over(series)}"
-        )
-        return (
-            placed.where(f"size({self._positions_held()}) > 0")
-            .groupBy(*self._keys)
-            .agg(*named(wanted="collect_list(struct(column_no AS owner, low, high, below, total))"))
+    def _wanted_buckets(self, values: DataFrame) -> DataFrame:
+        """The buckets that hold a wanted position: at most one per group, column and level."""
+        histogram = values.groupBy(*self._series, *named(bucket=magnitude("value"))).agg(
+            *named(count="count(*)", low="min(value)", high="max(value)")
         )
+        below, total = sum_before("count", self._series, "bucket"), f"sum(count) {over(self._series)}"
+        return with_columns(histogram, below=below, total=total).where(f"size({self._positions_held()}) > 0")
 
-    def _within_buckets(self, slices: DataFrame) -> DataFrame:
-        def summary(column_no: int) -> str:
-            own = f"filter(picks, pick -> pick.owner = {column_no})"
-            values = [f"get({own}, {place}).value" for place in range(len(self._levels))]
-            return self._summary(f"coalesce(get({own}, 0).total, 0)", values)
-
-        distinct = (
-            self._row_per_column(slices, "wanted")
-            .selectExpr("*", "explode(filter(wanted, bucket -> bucket.owner = column_no)) AS bucket")
-            .selectExpr("*", "explode(sorted) AS value")
-            .where("value >= bucket.low AND value <= bucket.high")
-            .groupBy(*self._keys, "bucket", "value")
-            .count()
-        )
-        earlier = sum_before("count", [*self._keys, "bucket"], "value")
-        picks = (
-            with_columns(distinct, below=f"bucket.below + {earlier}", total="bucket.total")
+    def _within_buckets(self, values: DataFrame) -> DataFrame:
+        """Per group, the `picks`: the value at each wanted position, in order of column and position."""
+        bucket = [*self._series, "below", "total"]
+        distinct = values.where("value >= low AND value <= high").groupBy(*bucket, "value").count()
+        return (
+            with_columns(distinct, below=f"below + {sum_before('count', bucket, 'value')}")
             .selectExpr("*", f"explode({self._positions_held()}) AS position")
             .groupBy(*self._keys)
-            .agg(*named(picks="sort_array(collect_list(struct(bucket.owner, position, value, total)))"))
+            .agg(*named(picks="sort_array(collect_list(struct(column_no, position, value)))"))
         )
-        summaries = {name: summary(column_no) for column_no, name in enumerate(self._columns)}
-        return picks.select(*self._keys, *named(**summaries))

@@ -12,6 +12,7 @@ from runprism.functions.columns import named, with_columns
 from runprism.operators.fence import fence
 
 _BUCKETS_PER_E_FOLD = 4096
+_IDS_PER_BAND = 4096
 
 
 def magnitude(number: str) -> str:
@@ -19,6 +20,15 @@ def magnitude(number: str) -> str:
     return f"floor(signum({number}) * log1p(abs(double({number}))) * {_BUCKETS_PER_E_FOLD})"
 
 
+def amount_band(amount: str, row_id: str) -> str:
+    """A band for the order `amount ASC NULLS LAST, row_id` of whole numbers.
+
+    Many rows tie at null or at a small amount. Each of those has a `magnitude` to itself, which the ids cut further.
+    """
+    ties = f"IF(abs({amount}) >= {_BUCKETS_PER_E_FOLD // 2}, 0, {row_id} DIV {_IDS_PER_BAND})"
+    return f"struct({amount} IS NULL, coalesce({magnitude(amount)}, 0), {ties})"
+
+
 def over(keys: Sequence[str], order: str | None = None, frame: str = "") -> str:
     """An OVER clause."""
     partitioning = f"PARTITION BY {', '.join(keys)}" if keys else ""
@@ -30,12 +40,14 @@ def sum_before(amount: str, keys: Sequence[str], order: str) -> str:
     return f"coalesce(sum({amount}) {over(keys, order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}, 0)"
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int, band: str | None = None) -> DataFrame:
     """The first `count` rows of every group, numbered from 1 in `row_no`.
 
     Up to `spark.sql.optimizer.windowGroupLimitThreshold` (1000), Spark applies the limit before the
-    shuffle too, so no map task sends more than `count` rows of a group.
+    shuffle too, so no map task sends more than `count` rows of a group. For more rows, give a `band`.
     """
+    if band and count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return number_rows(rows, keys, order, band).where(f"row_no <= {count:d}")
     ranked = rows.selectExpr("*", f"row_number() {over(keys, order)} AS row_no").where(f"row_no <= {count:d}")
     return with_columns(ranked, row_no="bigint(row_no)")
 

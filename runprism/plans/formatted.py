@@ -9,28 +9,43 @@ from runprism.functions.columns import let, literal
 _DETAILS_NUMBER = literal(r"\A\n*\((\d+)\) ")
 _TREE_LINE = literal(r"\A([ :+-]*+)(?:[*^] )?(.*?) \((\d+)\)(?:, Statistics\(.*)?\z")
 _PUSHED_COLUMN = literal(r"(?U)\((\w+)[,)]")
+_SOURCE_FILTERS = literal(r"(?d)\[filters=.*")
 
 
-def _detail(label: str) -> str:
+def _detail(label: str, paragraph: str = "step.details") -> str:
     pattern = literal(rf"(?md)^{label} ?: (.*)")
-    return f"coalesce(regexp_extract(paragraph, {pattern}), '')"
+    return f"coalesce(regexp_extract({paragraph}, {pattern}), '')"
 
 
-def with_inline_details(text: str) -> str:
-    """An expression for `text` with conditions and scan filters on their plan lines. Other modes are unchanged."""
-    indent, node, number = (f"regexp_extract(line, {_TREE_LINE}, {group})" for group in (1, 2, 3))
+def _data_filters() -> str:
+    """A scan's paragraph shows only the filters that were pushed down. The others are in the Filter above it."""
+    above = "get(steps, place - IF(endswith(get(steps, place - 1).node, 'ColumnarToRow'), 2, 1))"
+    condition = f"IF(startswith(above.node, 'Filter'), {_detail('(?:Condition|Arguments)', 'above.details')}, NULL)"
     pushed = f"transform(regexp_extract_all({_detail('PushedFilters')}, {_PUSHED_COLUMN}), name -> name || '#')"
+    return f"translate(concat_ws(', ', {pushed}, {let('above', above, condition)}), '[]', '()')"
+
+
+def with_inline_details(text: str) -> str:
+    """An expression for `text` with details on the lines of filters, scans and exchanges.
+
+    A text without numbered paragraphs has them there already, and stays as it is.
+    """
     described = f"""CASE
-        WHEN node = 'Filter' THEN concat('Filter ', {_detail("Condition")})
-        WHEN node = 'FilterExecTransformer' THEN concat(node, ' ', {_detail("Arguments")})
-        WHEN split_part(node, ' ', 1) IN ('Scan', 'ScanTransformer') THEN concat(
-            'File', node, '[] DataFilters: [', array_join({pushed}, ', '),
-            '], PartitionFilters: [', replace(replace({_detail("PartitionFilters")}, '['), ']'), ']')
-        ELSE node END"""
-    paragraph = f"get(paragraphs, int(array_position(numbers, {number})) - 1)"
-    line = f"IF({number} = '', line, {indent} || {let('node', node, let('paragraph', paragraph, described))})"
-    trees = "array_join(filter(paragraphs, (part, place) -> numbers[place] = ''), '\\n')"
-    rewritten = f"array_join(transform(split({trees}, '\\n'), line -> {line}), '\\n')"
+        WHEN step.node = 'Filter' THEN concat('Filter ', {_detail("Condition")})
+        WHEN step.node IN ('FilterExecTransformer', 'Exchange', 'ColumnarExchange')
+            THEN concat(step.node, ' ', {_detail("Arguments")})
+        WHEN split_part(step.node, ' ', 1) IN ('Scan', 'ScanTransformer') THEN concat(
+            'File', step.node, '[] DataFilters: [', {_data_filters()},
+            '], PartitionFilters: [', translate({_detail("PartitionFilters")}, '[]', ''), ']')
+        WHEN startswith(step.node, 'BatchScan ')
+            THEN concat_ws(' ', step.node || '[]', regexp_extract(step.details, {_SOURCE_FILTERS}, 0))
+        ELSE step.node END"""
+    indent, node, number = (f"regexp_extract(line, {_TREE_LINE}, {group})" for group in (1, 2, 3))
+    details = f"get(paragraphs, int(array_position(numbers, {number})) - 1)"
+    trees = "split(array_join(filter(paragraphs, (part, place) -> numbers[place] = ''), '\\n'), '\\n')"
+    step = f"struct(line AS line, {indent} AS indent, {node} AS node, {details} AS details)"
+    steps = f"transform({trees}, line -> {step})"
+    lines = f"transform(steps, (step, place) -> IF(step.node = '', step.line, step.indent || {described}))"
     numbers = f"transform(paragraphs, part -> regexp_extract(part, {_DETAILS_NUMBER}))"
-    inlined = let("paragraphs", f"split({text}, '\\n\\n')", let("numbers", numbers, rewritten))
-    return f"IF(contains({text}, '\\n\\n(1) '), {inlined}, {text})"
+    inlined = let("paragraphs", f"split({text}, '\\n\\n')", let("numbers", numbers, let("steps", steps, lines)))
+    return f"IF(contains({text}, '\\n\\n(1) '), array_join({inlined}, '\\n'), {text})"

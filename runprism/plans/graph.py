@@ -1,13 +1,13 @@
 """The graph form of plans: nodes, their metrics, and edges that run from child to parent."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runprism.functions.arrays import first_per_key, or_empty
-from runprism.functions.columns import let, literal, literals, named, with_columns
+from runprism.functions.columns import literal, literals, named, with_columns
 from runprism.functions.units import metric_amount, metric_unit
 from runprism.operators.fence import fence
+from runprism.plans.flows import sides_of_joins
 from runprism.tables import EXECUTION, NODE
 
 # Spark's names for the node metrics that analyses look at.
@@ -67,69 +67,27 @@ def node_metrics(executions: DataFrame) -> DataFrame:
     )
 
 
-def _known_by_node(amount: str) -> str:
-    """A map from node id to `amount`, an expression over `node`, for the nodes where it is known."""
-    entries = f"transform(nodes, node -> struct(node.node_id, {amount} AS amount))"
-    return f"map_from_entries(filter({entries}, entry -> entry.amount IS NOT NULL))"
-
-
-def _children_by_node() -> str:
-    """A map from node id to the ids of its children, ascending. Each list is one stretch of the sorted edges."""
-    links = "sort_array(transform(edges, edge -> struct(edge.to_id, edge.from_id)))"
-    starts = "transform(links, (link, place) -> IF(link.to_id <=> get(links, place - 1).to_id, NULL, place))"
-    stretch = "slice(links, start + 1, coalesce(get(starts, number + 1), size(links)) - start)"
-    entries = f"transform(starts, (start, number) -> struct(links[start].to_id, {stretch}.from_id))"
-    return f"map_from_entries({let('links', links, let('starts', f'array_compact({starts})', entries))})"
-
-
-def _children_of(node_id: str) -> str:
-    return or_empty(f"try_element_at(children, {node_id})")
-
+def joins(executions: DataFrame) -> DataFrame:
+    """One row per join node, with its `sides`: the `child_id`, `input_rows` and `input_bytes` of each child, by id.
 
-def _nearest(known: str) -> str:
-    """The value in map `known` of the node nearest at or below `child_id`, ties to the lowest id.
-
-    The search goes down one level per step. No path has more steps than the plan has edges.
-    """
-    found = f"get(array_compact(transform(search.level, id -> try_element_at({known}, id))), 0)"
-    below = f"sort_array(array_distinct(flatten(transform(search.level, id -> {_children_of('id')}))))"
-    return f"""aggregate(
-        edges,
-        struct(array(child_id) AS level, bigint(NULL) AS amount),
-        (search, step) -> IF(search.amount IS NULL AND size(search.level) > 0,
-                             struct({below} AS level, {found} AS amount), search),
-        search -> search.amount)"""
-
-
-def joins(executions: DataFrame, test: str, flows: Sequence[str]) -> DataFrame:
-    """One row per node that passes `test`, an expression over `node`, with what flows into it.
-
-    `sides` lists the children by id, each with its `child_id` and the wanted `flows`: `input_rows`,
-    `input_bytes` or both. Sorts and projections report neither, so each comes from the nearest node below
-    that does.
+    Sorts and projections report neither rows nor bytes, so each comes from the nearest node below that does.
     """
-    amounts = {
-        "input_rows": metric("node.metrics", OUTPUT_ROWS),
-        "input_bytes": f"coalesce({metric('node.metrics', DATA_SIZE)}, {metric('node.metrics', BYTES_READ)})",
-    }
-    measured = graphs(executions.where(f"exists(nodes, node -> {test})")).select(
-        *EXECUTION,
-        "edges",
-        *named(chosen=f"filter(nodes, node -> {test})", children=_children_by_node()),
-        *named(**{flow: _known_by_node(amounts[flow]) for flow in flows}),
-    )
-    side = f"struct(child_id, {', '.join(f'{_nearest(flow)} AS {flow}' for flow in flows)})"
-    return fence(
-        measured.selectExpr("*", "inline(chosen)").select(
-            *NODE, "node_name", *named(sides=f"transform({_children_of('node_id')}, child_id -> {side})")
-        )
+    byte_count = f"coalesce({metric('node.metrics', DATA_SIZE)}, {metric('node.metrics', BYTES_READ)})"
+    amounts = (f"transform(nodes, node -> {amount})" for amount in (metric("node.metrics", OUTPUT_ROWS), byte_count))
+    chosen = f"transform(filter(nodes, node -> {IS_JOIN}), node -> struct(node.node_id, node.node_name))"
+    with_joins = executions.where(f"exists(nodes, node -> {IS_JOIN})")
+    plans = with_columns(fence(with_joins.select(*EXECUTION, "edges", *named(nodes=DISTINCT_NODES))), chosen=chosen)
+    sides = sides_of_joins("chosen.node_id", "nodes.node_id", "edges.from_id", "edges.to_id", *amounts)
+    return (
+        plans.select(*EXECUTION, "chosen", F.posexplode(sides).alias("place", "sides"))
+        .selectExpr(*EXECUTION, "chosen[place].node_id AS node_id", "chosen[place].node_name AS node_name", "sides")
     )
 
 
 def join_sides(executions: DataFrame) -> DataFrame:
     """One row per join and side."""
     return (
-        joins(executions, IS_JOIN, ["input_rows", "input_bytes"])
+        joins(executions)
         .selectExpr("*", "posexplode(sides) AS (place, side)")
         .selectExpr(
             *NODE, "side.child_id", "node_name", "place + 1L AS side_no", "side.input_rows", "side.input_bytes"

@@ -17,36 +17,69 @@ from runprism.tables import EXECUTION
 from runprism.telemetry import Telemetry
 
 
+def _executions(
+    spark: SparkSession, folder: str, app_id: str | None, attempt_id: str | None, execution_id: int | None
+) -> DataFrame:
+    return matching(Telemetry.read(spark, folder, app_id, attempt_id).sql_executions, execution_id=execution_id)
+
+
 def plan_sections(
-    spark: SparkSession, folder: str, app_id: str | None = None, nested: bool = False
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    execution_id: int | None = None,
+    nested: bool = False,
 ) -> DataFrame:
     """Every plan text split into its initial and final sections."""
-    return text.sections(Telemetry.read(spark, folder, app_id).sql_executions, nested)
+    return text.sections(_executions(spark, folder, app_id, attempt_id, execution_id), nested)
 
 
-def aqe_effect(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def aqe_effect(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    formatted_plans: bool = False,
+) -> DataFrame:
     """What adaptive execution changed between every query's initial and final plan."""
-    return text.adaptive_changes(Telemetry.read(spark, folder, app_id).sql_executions)
+    return text.adaptive_changes(Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans).plan_texts)
 
 
-def plan_node_metrics(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def plan_node_metrics(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    execution_id: int | None = None,
+) -> DataFrame:
     """The display texts of plan node metrics as numbers with units."""
-    return graph.node_metrics(Telemetry.read(spark, folder, app_id).sql_executions)
+    return graph.node_metrics(_executions(spark, folder, app_id, attempt_id, execution_id))
 
 
-def join_inputs(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def join_inputs(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    execution_id: int | None = None,
+) -> DataFrame:
     """The rows and bytes that enter each side of every join."""
-    return graph.join_sides(Telemetry.read(spark, folder, app_id).sql_executions)
+    return graph.join_sides(_executions(spark, folder, app_id, attempt_id, execution_id))
 
 
-def offload_coverage(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def offload_coverage(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """How much of every query runs natively, and how often it converts between rows and columns."""
-    return offload.coverage(Telemetry.read(spark, folder, app_id).sql_executions)
+    return offload.coverage(Telemetry.read(spark, folder, app_id, attempt_id).sql_executions)
 
 
-def native_segments(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def native_segments(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """The stretches of unbroken native execution in every plan."""
-    return offload.segments(Telemetry.read(spark, folder, app_id).sql_executions)
+    return offload.segments(Telemetry.read(spark, folder, app_id, attempt_id).sql_executions)
 
 
 def export_sql_plans(
@@ -54,12 +87,13 @@ def export_sql_plans(
     folder: str,
     output: str | None = None,
     app_id: str | None = None,
+    attempt_id: str | None = None,
     execution_id: int | None = None,
     views: Sequence[str] = text.VIEWS,
 ) -> DataFrame:
     """Write the full, initial and final plan of every SQL execution as text files and as JSON."""
     output = output or scratch_folder(spark, "plans")
-    executions = matching(Telemetry.read(spark, folder, app_id).sql_executions, execution_id=execution_id)
+    executions = _executions(spark, folder, app_id, attempt_id, execution_id)
     forms = {"text": export.write_texts, "json": export.write_json}
     run_each(spark, lambda form: forms[form](executions, f"{output}/{form}", views), forms)
     return documents.read_documents(spark, f"{output}/text", "plan_text").select(
@@ -72,21 +106,26 @@ def export_plan_dot(
     folder: str,
     output: str | None = None,
     app_id: str | None = None,
+    attempt_id: str | None = None,
     execution_id: int | None = None,
 ) -> DataFrame:
     """Write every SQL execution's plan graph as a Graphviz document."""
     output = output or scratch_folder(spark, "graphs")
-    executions = matching(Telemetry.read(spark, folder, app_id).sql_executions, execution_id=execution_id)
+    executions = _executions(spark, folder, app_id, attempt_id, execution_id)
     export.write_dot(executions, output)
     return documents.read_documents(spark, output, "dot_text").drop("path")
 
 
 def export_sql_json(
-    spark: SparkSession, folder: str, output: str | None = None, app_id: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
 ) -> DataFrame:
     """Write every SQL execution, plan and metrics included, as a JSON document that loads back unchanged."""
     output = output or scratch_folder(spark, "executions")
-    executions = Telemetry.read(spark, folder, app_id).sql_executions
+    executions = Telemetry.read(spark, folder, app_id, attempt_id).sql_executions
     exports.export(executions, output, "json")
     return exports.read_export(spark, output, "json", executions.schema).select(
         *EXECUTION,

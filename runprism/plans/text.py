@@ -1,14 +1,13 @@
-"""The printed form of plans: adaptive sections, operators, filter conditions and file scans."""
+"""The printed form of plans: adaptive sections, operators, filter conditions, scans and shuffles."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from runprism.functions.arrays import length
-from runprism.functions.columns import literal, literals, named, with_columns
+from runprism.functions.columns import let, literal, literals, named, with_columns
 from runprism.operators.fence import fence
 from runprism.operators.filters import one_of
-from runprism.plans.formatted import with_inline_details
 from runprism.tables import EXECUTION
 
 VIEWS = ("full", "initial", "final")
@@ -26,6 +25,12 @@ _CONDITION = literal(rf"{_LINE_START}Filter(?:ExecTransformer)? (.*)")
 _SCAN = literal(rf"{_LINE_START}FileScan(?:Transformer)? [^ \n]+ ([^\[\n]*\[.*)")
 _FILTER_LIST = literal(r"(?:Data|Partition)Filters: \[([^\]]*)")
 _COLUMN = literal(r"(?U)(?<!\w)(\w++)#")
+_BATCH_SCAN = literal(rf"{_LINE_START}BatchScan (.*)")
+_SOURCE_FILTERS = literal(r"(?d)\[filters=(.*?), groupedBy=")
+_QUOTED_TEXT = literal("'[^']*'")
+_ICEBERG_WRITE = literal(r"IcebergWrite\(table=([^,]*),")
+_WHOLE_LINE = literal(rf"(?md)^({_ANY_INDENT})(?:\*\(\d+\) )?([A-Za-z0-9]+)(.*)")
+_SHUFFLE_KEYS = literal(r"(?d)\A hashpartitioning\((.*), \d+\)")
 
 
 def _with_sections(executions: DataFrame, nested: bool = False) -> DataFrame:
@@ -38,10 +43,6 @@ def _with_sections(executions: DataFrame, nested: bool = False) -> DataFrame:
     return fence(with_columns(texts, sections=f"filter({pieces}, piece -> piece.kind != '')"))
 
 
-def _for_analysis(executions: DataFrame) -> DataFrame:
-    return _with_sections(with_columns(executions, plan_description=with_inline_details("plan_description")))
-
-
 def _of_kind(kind: str) -> str:
     return f"filter(sections, section -> section.kind = {kind}).text"
 
@@ -107,7 +108,7 @@ def adaptive_changes(executions: DataFrame) -> DataFrame:
         for kind in ("initial", "final")
     }
     counted = (
-        _for_analysis(executions)
+        _with_sections(executions)
         .where("array_contains(sections.kind, 'initial') AND array_contains(sections.kind, 'final')")
         .select(*EXECUTION, *named(initial=operators("initial"), final=operators("final")))
         .select(
@@ -130,14 +131,14 @@ def _in_final_text(pattern: str) -> str:
 def condition_lengths(executions: DataFrame) -> DataFrame:
     """Per execution, the `lengths` of the distinct filter conditions in its final plan."""
     lengths = f"transform(array_distinct({_in_final_text(_CONDITION)}), condition -> bigint(length(condition)))"
-    return fence(_for_analysis(executions).select(*EXECUTION, *named(lengths=lengths)))
+    return fence(_with_sections(executions).select(*EXECUTION, *named(lengths=lengths)))
 
 
 def file_scans(executions: DataFrame) -> DataFrame:
     """One row per file scan in a final plan, with its table and the lower-cased columns it filters on."""
     filters = f"lower(array_join(regexp_extract_all(scan, {_FILTER_LIST}), ' '))"
     return (
-        _for_analysis(executions)
+        _with_sections(executions)
         .selectExpr(*EXECUTION, f"explode({_in_final_text(_SCAN)}) AS scan")
         .select(
             *EXECUTION,
@@ -147,3 +148,58 @@ def file_scans(executions: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def batch_scans(executions: DataFrame) -> DataFrame:
+    """Like `file_scans`, for the scans of V2 tables that print their filters. Quoted text names no column."""
+    runtime_filters = f"regexp_extract(scan, {literal('(?d)RuntimeFilters:(.*)')})"
+    unquoted = (
+        f"regexp_replace({filters}, {_QUOTED_TEXT}, ' ')"
+        for filters in (f"regexp_extract(scan, {_SOURCE_FILTERS})", runtime_filters)
+    )
+    words = f"regexp_extract_all(concat_ws(' ', {', '.join(unquoted)}), '([A-Za-z0-9_]+)')"
+    return (
+        _with_sections(executions)
+        .selectExpr(*EXECUTION, f"explode({_in_final_text(_BATCH_SCAN)}) AS scan")
+        .where(f"scan RLIKE {_SOURCE_FILTERS}")
+        .select(
+            *EXECUTION,
+            *named(table_name="substring_index(scan, '[', 1)", filter_columns=f"transform({words}, w -> lower(w))"),
+        )
+    )
+
+
+def rewritten_tables(executions: DataFrame) -> DataFrame:
+    """Per execution, the `table_name` of its first Iceberg write, or ''."""
+    name = f"regexp_extract({_view_text(literal('final'))}, {_ICEBERG_WRITE})"
+    return _with_sections(executions).select(*EXECUTION, *named(table_name=name))
+
+
+def hash_shuffles(executions: DataFrame) -> DataFrame:
+    """One row per shuffle by `shuffle_keys` in a final plan.
+
+    It `is_redundant` if a shuffle of the same keys feeds it with no other exchange in between.
+    One pass over a section's lines keeps the exchanges that lie `above` the present line.
+    """
+    depth, operator, detail = (f"regexp_extract(line, {_WHOLE_LINE}, {group})" for group in (1, 2, 3))
+    keys = f"""IF({operator} IN ('Exchange', 'ColumnarExchange') AND {detail} RLIKE {_SHUFFLE_KEYS},
+                  regexp_extract({detail}, {_SHUFFLE_KEYS}), NULL)"""
+    steps = f"""transform(regexp_extract_all(section, {_WHOLE_LINE}, 0), (line, place) -> struct(
+        place AS place, length({depth}) AS depth, endswith({operator}, 'Exchange') AS is_exchange, {keys} AS keys))"""
+    visit = let(
+        "above",
+        "filter(walk.above, other -> other.depth < step.depth)",
+        """struct(IF(step.is_exchange, array_prepend(above, step), above) AS above,
+                  IF(get(above, 0).keys = step.keys, array_append(walk.found, above[0].place), walk.found) AS found)""",
+    )
+    start = "struct(filter(steps, step -> false) AS above, CAST(array() AS array<int>) AS found)"
+    before_marker = literal(rf"\n(?={_TOP_LEVEL_INDENT}{_MARKER})")
+    step_type = "array<struct<place: int, depth: int, is_exchange: boolean, keys: string>>"
+    return (
+        _with_sections(executions.where("contains(plan_description, ' hashpartitioning(')"))
+        .selectExpr(*EXECUTION, f"explode(split({_view_text(literal('final'))}, {before_marker})) AS section")
+        .selectExpr(*EXECUTION, f"explode(array(CAST({steps} AS {step_type}))) AS steps")
+        .selectExpr("*", f"aggregate(steps, {start}, (walk, step) -> {visit}).found AS redundant")
+        .selectExpr(*EXECUTION, "redundant", "inline(filter(steps, step -> step.keys IS NOT NULL))")
+        .select(*EXECUTION, *named(shuffle_keys="keys", is_redundant="array_contains(redundant, place)"))
+    )

@@ -10,6 +10,7 @@ FINER_KEYS = "Partition by keys that spread the data more finely."
 COALESCE_PARTITIONS = "Let spark.sql.adaptive.coalescePartitions.enabled merge small partitions."
 ENABLE_ADAPTIVE = "Run with spark.sql.adaptive.enabled set to true."
 SHUFFLE_LESS = "Filter and aggregate before exchanges so that less data is shuffled."
+KEEP_PARTITIONING = "Keep the earlier partitioning: drop the second repartition, or give both the same count."
 SPECULATE = "Set spark.speculation to true so that slow tasks are tried again elsewhere."
 INSPECT_HOSTS = "Inspect hosts with several stragglers for faulty hardware or competing workloads."
 

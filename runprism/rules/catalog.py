@@ -15,16 +15,9 @@ from runprism.functions.display import decimals, duration_text, percent_text, si
 from runprism.rules import advice, executions, resources, stages, stragglers
 from runprism.rules.advice import recommend
 from runprism.rules.thresholds import DEFAULTS, Thresholds
-from runprism.tables import RUN, TASK
+from runprism.tables import RUN
 from runprism.telemetry import Telemetry
 
-# The columns of `Telemetry.tasks` that some rule reads.
-TASK_COLUMNS = (
-    *TASK,
-    *("status", "executor_id", "host", "duration", "executor_run_time", "jvm_gc_time", "fetch_wait_time"),
-    *("input_bytes", "output_bytes", "shuffle_read_bytes", "shuffle_write_bytes"),
-)
-
 HIGH, MEDIUM, LOW = "'High'", "'Medium'", "'Low'"
 BY_LEVEL = "IF(level = 'severe', 'High', 'Medium')"
 
@@ -38,6 +31,10 @@ _ENTITIES = {
     "table": "concat('table ', table_name)",
 }
 
+# The ids that tie a finding of some scopes to a stage attempt or to an execution.
+_STAGE_IDS, _EXECUTION_IDS = ("stage_id", "stage_attempt_id"), ("execution_id",)
+LOCATIONS = {"stage": _STAGE_IDS, "task": _STAGE_IDS, "execution": _EXECUTION_IDS, "node": _EXECUTION_IDS}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -54,6 +51,8 @@ class Rule:
     recommendation: str = "recommendation"
 
     def findings(self, telemetry: Telemetry) -> DataFrame:
+        known = LOCATIONS.get(self.scope, ())
+        ids = (f"bigint({name if name in known else 'NULL'}) AS {name}" for name in (*_STAGE_IDS, *_EXECUTION_IDS))
         return self.detect(telemetry).select(
             *RUN,
             *named(
@@ -61,6 +60,7 @@ class Rule:
                 title=literal(self.title),
                 scope=literal(self.scope),
                 entity=_ENTITIES[self.scope],
+                location=f"struct({', '.join(ids)})",
                 measure=f"double({self.measure})",
                 threshold=f"double({self.threshold})",
                 severity=self.severity,

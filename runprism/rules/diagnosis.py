@@ -6,31 +6,27 @@ from pyspark.sql import DataFrame
 
 from runprism.functions.columns import literals, named, template, with_columns
 from runprism.operators.ranking import over
-from runprism.rules import advice
-from runprism.rules.catalog import TASK_COLUMNS, Rule, all_rules
+from runprism.rules import advice, profiles
+from runprism.rules.catalog import Rule, all_rules
 from runprism.store.concurrent import run_each
-from runprism.store.folders import materialize
 from runprism.store.versions import VersionedFolder
 from runprism.tables import RUN
 from runprism.telemetry import Telemetry
 
 SEVERITIES = ("High", "Medium", "Low")
 
-
-def _with_large_views_stored(telemetry: Telemetry) -> Telemetry:
-    """Sixteen rules read tasks or executions, so their current rows are worked out once."""
-    views = {"tasks": telemetry.tasks.select(*TASK_COLUMNS), "sql_executions": telemetry.sql_executions}
-    stored = run_each(telemetry.tasks.sparkSession, materialize, views.values())
-    return telemetry.with_views(**dict(zip(views, stored, strict=True)))
+# An aggregate for the most severe finding, and of those the farthest from its threshold.
+WORST_FINDING = f"""min(struct(array_position(array({literals(SEVERITIES)}), severity) AS rank,
+                              -abs(log1p(abs(measure)) - log1p(abs(threshold))),
+                              entity, evidence, severity, recommendation))"""
 
 
 def write_findings(telemetry: Telemetry, folder: str, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Write every single finding of `rules`, by default of all, to one table, and return that table.
 
-    The rules run as separate jobs side by side, each filling its own partition of the table.
+    The profiles that rules share are computed once. The rules then run side by side, each filling its own partition.
     """
-    shared = _with_large_views_stored(telemetry)
-    spark = shared.tasks.sparkSession
+    shared, spark = profiles.stored(telemetry), telemetry.sql_executions.sparkSession
     with VersionedFolder(spark, folder).writing() as version:
 
         def write(rule: Rule) -> None:
@@ -41,14 +37,8 @@ def write_findings(telemetry: Telemetry, folder: str, rules: Sequence[Rule] | No
 
 
 def problems(found: DataFrame) -> DataFrame:
-    """One row per run and rule with findings, numbered by `priority`.
-
-    Evidence and advice come from the worst finding: the most severe, then the farthest from its threshold.
-    """
-    distance = "abs(log1p(abs(measure)) - log1p(abs(threshold)))"
-    worst = f"""min(struct(array_position(array({literals(SEVERITIES)}), severity) AS rank, -{distance},
-                           entity, evidence, severity, recommendation))"""
-    per_rule = found.groupBy(*RUN, "rule_name", "title").agg(*named(finding_count="count(*)", worst=worst))
+    """One row per run and rule with findings, numbered by `priority`, with the worst one's evidence and advice."""
+    per_rule = found.groupBy(*RUN, "rule_name", "title").agg(*named(finding_count="count(*)", worst=WORST_FINDING))
     lead = "IF(finding_count = 1, '1 finding, in', concat(finding_count, ' findings, the worst in'))"
     return per_rule.select(
         *RUN,

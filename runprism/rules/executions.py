@@ -8,14 +8,14 @@ from runprism.functions.arrays import length
 from runprism.functions.columns import lookup, named, with_columns
 from runprism.operators.joins import attach
 from runprism.plans import graph, offload, text
-from runprism.rules import advice
+from runprism.rules import advice, profiles
 from runprism.rules.advice import recommend
 from runprism.rules.thresholds import DEFAULTS, Thresholds
 from runprism.tables import EXECUTION, NODE, RUN
 from runprism.telemetry import Telemetry
 
-IS_MERGE_JOIN = "node.node_name = 'SortMergeJoin'"
-IS_CROSS_JOIN = "node.node_name IN ('BroadcastNestedLoopJoin', 'CartesianProduct')"
+IS_MERGE_JOIN = "node_name = 'SortMergeJoin'"
+IS_CROSS_JOIN = "node_name IN ('BroadcastNestedLoopJoin', 'CartesianProduct')"
 
 # The native operator that replaces each Spark operator when offloading works.
 NATIVE_FORMS = {
@@ -24,14 +24,6 @@ NATIVE_FORMS = {
     "Sort": "SortExecTransformer",
 }
 
-# The commit metrics of a ReplaceData node. Their names depend on the table format and its version.
-REPLACE_METRICS = {
-    "removed_files": "number of removed data files",
-    "total_files": "number of total data files",
-    "changed_records": "number of changed records",
-    "total_records": "number of total records",
-}
-
 LAYOUT_KINDS = ("partition", "clustering", "zorder")
 
 IS_BROADCAST = "node_name IN ('BroadcastExchange', 'ColumnarBroadcastExchange')"
@@ -42,26 +34,21 @@ def mean_file_bytes(total_bytes: str, file_count: str) -> str:
     return f"IF({file_count} > 0, {total_bytes} / {file_count}, NULL)"
 
 
-def _many_small(files: DataFrame, limits: Thresholds) -> DataFrame:
+def _many_small(telemetry: Telemetry, way: str, limits: Thresholds) -> DataFrame:
+    files = with_columns(profiles.node_measures(telemetry), file_count=f"files_{way}", total_bytes=f"bytes_{way}")
     sized = with_columns(files, mean_bytes=mean_file_bytes("total_bytes", "file_count"))
     return sized.where(f"file_count > {limits.many_files} AND mean_bytes < {limits.small_file_bytes}")
 
 
 def small_files_read(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Scans of many small files."""
-    scans = graph.measured_nodes(telemetry.sql_executions, file_count=graph.FILES_READ, total_bytes=graph.BYTES_READ)
-    return with_columns(_many_small(scans, limits), recommendation=recommend(advice.COMPACT_SOURCE))
+    scans = _many_small(telemetry, "read", limits).select(*NODE, "node_name", "file_count", "total_bytes", "mean_bytes")
+    return with_columns(scans, recommendation=recommend(advice.COMPACT_SOURCE))
 
 
 def small_files_written(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Writes of many small files, with the way to repartition and the file count to aim for."""
-    writes = graph.measured_nodes(
-        telemetry.sql_executions,
-        file_count=graph.FILES_WRITTEN,
-        total_bytes=graph.BYTES_WRITTEN,
-        partitions=graph.PARTITIONS_WRITTEN,
-    )
-    return _many_small(writes, limits).select(
+    return _many_small(telemetry, "written", limits).select(
         *NODE,
         "file_count",
         "total_bytes",
@@ -76,7 +63,7 @@ def small_files_written(telemetry: Telemetry, limits: Thresholds = DEFAULTS) ->
 
 def large_broadcasts(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Broadcasts large enough to strain the memory of every executor."""
-    sized = graph.measured_nodes(telemetry.sql_executions, data_bytes=graph.DATA_SIZE)
+    sized = profiles.node_measures(telemetry).select(*NODE, "node_name", "data_bytes")
     return with_columns(
         sized.where(f"{IS_BROADCAST} AND data_bytes > {limits.broadcast_bytes}"),
         recommendation=recommend(advice.BROADCAST_LESS),
@@ -90,8 +77,8 @@ def broadcast_candidates(telemetry: Telemetry, limits: Thresholds = DEFAULTS) ->
         *(f"small_bytes < {small} AND large_bytes > {large}" for small, large in limits.lopsided_joins),
     ]
     sized = (
-        graph.joins(telemetry.sql_executions, IS_MERGE_JOIN, ["input_bytes"])
-        .where("size(sides) = 2 AND forall(sides, side -> side.input_bytes IS NOT NULL)")
+        profiles.join_flows(telemetry)
+        .where(f"{IS_MERGE_JOIN} AND size(sides) = 2 AND forall(sides, side -> side.input_bytes IS NOT NULL)")
         .select(*NODE, *named(small_bytes="array_min(sides.input_bytes)", large_bytes="array_max(sides.input_bytes)"))
     )
     return with_columns(
@@ -106,8 +93,8 @@ def broadcast_candidates(telemetry: Telemetry, limits: Thresholds = DEFAULTS) ->
 def cross_joins(telemetry: Telemetry) -> DataFrame:
     """Row pairs are counted in a double because they can exceed 64 bits."""
     sides = (
-        graph.joins(telemetry.sql_executions, IS_CROSS_JOIN, ["input_rows"])
-        .where("size(sides) = 2")
+        profiles.join_flows(telemetry)
+        .where(f"{IS_CROSS_JOIN} AND size(sides) = 2")
         .select(*NODE, "node_name", *named(left_rows="get(sides, 0).input_rows", right_rows="get(sides, 1).input_rows"))
     )
     return with_columns(sides, scanned_rows="double(left_rows) * right_rows")
@@ -124,7 +111,7 @@ def large_cross_joins(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> Da
 def long_filters(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Executions with very long filter conditions, which are usually generated lists of values."""
     return (
-        text.condition_lengths(telemetry.sql_executions)
+        text.condition_lengths(telemetry.plan_texts)
         .where(f"array_max(lengths) > {limits.filter_characters}")
         .select(
             *EXECUTION,
@@ -137,25 +124,41 @@ def long_filters(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFra
     )
 
 
-def full_scans(telemetry: Telemetry) -> DataFrame:
-    """Scans that filter on none of the columns by which their table is laid out."""
+def _ignoring_layouts(scans: DataFrame, telemetry: Telemetry) -> DataFrame:
     by_kind = ", ".join(f"'{kind}', array_compact({kind}_columns)" for kind in LAYOUT_KINDS)
     layouts = telemetry.table_layouts.selectExpr(
         "table_name", f"stack({len(LAYOUT_KINDS)}, {by_kind}) AS (layout_kind, layout_columns)"
     ).where("size(layout_columns) > 0")
     return (
-        attach(text.file_scans(telemetry.sql_executions), layouts, ["table_name"])
+        attach(scans, layouts, ["table_name"])
         .where("NOT exists(layout_columns, name -> array_contains(filter_columns, lower(name)))")
         .groupBy(*EXECUTION, "table_name", "layout_kind")
         .agg(*named(scan_count="count(*)", recommendation=recommend(advice.FILTER_ON_LAYOUT)))
     )
 
 
+def full_scans(telemetry: Telemetry) -> DataFrame:
+    """File scans that filter on none of the columns by which their table is laid out."""
+    return _ignoring_layouts(profiles.file_scans(telemetry), telemetry)
+
+
+def full_batch_scans(telemetry: Telemetry) -> DataFrame:
+    """The same for Iceberg and other V2 tables, for which filters found at run time count too."""
+    return _ignoring_layouts(text.batch_scans(telemetry.plan_texts), telemetry)
+
+
+def redundant_shuffles(telemetry: Telemetry) -> DataFrame:
+    """Per execution, the keys by which it shuffles data that it has already shuffled by them."""
+    counts = named(shuffle_count="count(*)", redundant_count="count_if(is_redundant)")
+    counted = text.hash_shuffles(telemetry.plan_texts).groupBy(*EXECUTION, "shuffle_keys").agg(*counts)
+    return with_columns(counted.where("redundant_count > 0"), recommendation=recommend(advice.KEEP_PARTITIONING))
+
+
 def missing_statistics(telemetry: Telemetry) -> DataFrame:
     """Per run, the scanned tables that are known to have no statistics."""
     unanalysed = telemetry.table_layouts.where("NOT has_statistics").select("table_name", "table_format")
     return (
-        attach(text.file_scans(telemetry.sql_executions), unanalysed, ["table_name"])
+        attach(profiles.file_scans(telemetry), unanalysed, ["table_name"])
         .groupBy(*RUN, "table_name")
         .agg(
             *named(
@@ -168,10 +171,16 @@ def missing_statistics(telemetry: Telemetry) -> DataFrame:
 
 
 def wasteful_replacements(
-    telemetry: Telemetry, limits: Thresholds = DEFAULTS, metric_names: Mapping[str, str] = REPLACE_METRICS
+    telemetry: Telemetry, limits: Thresholds = DEFAULTS, metric_names: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Table updates that rewrite many files for few records (`inefficient`) or most of the table (`bulk`)."""
-    commits = graph.measured_nodes(telemetry.sql_executions, **{**REPLACE_METRICS, **metric_names})
+    """Table updates that rewrite many files for few records (`inefficient`) or most of the table (`bulk`).
+
+    `metric_names` overrides any of the `profiles.REPLACE_METRICS`.
+    """
+    if metric_names:
+        commits = graph.measured_nodes(telemetry.sql_executions, **{**profiles.REPLACE_METRICS, **metric_names})
+    else:
+        commits = profiles.node_measures(telemetry)
     shares = commits.where(IS_REPLACEMENT).select(
         *NODE,
         *named(

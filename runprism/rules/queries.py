@@ -1,177 +1,309 @@
 """Entry points that diagnose a folder of telemetry tables, for all applications or for `app_id`.
 
+A job's `attempt_id` narrows it to that attempt, or with `latest` to each application's latest one.
+`formatted_plans` also reads plans printed in Spark's `formatted` mode, as those from event logs usually are.
 Jobs that write do so to `output`, or to scratch space without one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runprism.analysis import summaries
-from runprism.rules import diagnosis, executions, report, resources, scorecards, stages, stragglers
+from runprism.operators.filters import matching
+from runprism.rules import (
+    diagnosis,
+    execution_diagnosis,
+    executions,
+    maintenance,
+    report,
+    resources,
+    scorecards,
+    stages,
+    stragglers,
+    tuning,
+)
 from runprism.sinks.documents import read_documents
 from runprism.sinks.exports import export
-from runprism.store.folders import scratch_folder
-from runprism.telemetry import Telemetry
+from runprism.store.folders import materialize, scratch_folder
+from runprism.telemetry import LATEST, Telemetry
 
 
-def rule_task_skew(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_task_skew(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Stages whose slow tasks take many times as long as the typical task."""
-    return stages.task_skew(Telemetry.read(spark, folder, app_id))
+    return stages.task_skew(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_stragglers(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_stragglers(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Tasks far slower than their stage's median, with the likely cause of each."""
-    return stragglers.with_causes(Telemetry.read(spark, folder, app_id))
+    return stragglers.with_causes(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_stage_gc(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_stage_gc(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Stages with heavy garbage collection, and how it is spread over their tasks."""
-    return stages.gc_heavy(Telemetry.read(spark, folder, app_id))
+    return stages.gc_spread(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_shuffle_heavy(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_shuffle_heavy(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Stages that shuffle more than twice what they read as input."""
-    return stages.shuffle_heavy(Telemetry.read(spark, folder, app_id))
+    return stages.shuffle_heavy(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_fetch_wait(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_fetch_wait(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Stages whose tasks spend much of their time waiting for shuffle data."""
-    return stages.fetch_wait(Telemetry.read(spark, folder, app_id))
+    return stages.fetch_wait(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_spill(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_spill(spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None) -> DataFrame:
     """Stages that spill from memory or to disk."""
-    return stages.spill(Telemetry.read(spark, folder, app_id))
+    return stages.spill(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_large_partition(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_large_partition(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Stages in which a single task reads or writes more than 5 GB."""
-    return stages.large_partitions(Telemetry.read(spark, folder, app_id))
+    return stages.large_partitions(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_shuffle_partitions(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_shuffle_partitions(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Shuffle stages whose partitions are far from 128 MB, with a better partition count."""
-    return stages.partition_count(Telemetry.read(spark, folder, app_id))
+    return stages.partition_count(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_gc_pressure(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_gc_pressure(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Executors that spend too much of their task time on garbage collection."""
-    return resources.gc_pressure(Telemetry.read(spark, folder, app_id))
+    return resources.gc_pressure(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_executor_sizing(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_executor_sizing(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Runs with too little or too much executor memory per core."""
-    return resources.executor_sizing(Telemetry.read(spark, folder, app_id))
+    return resources.executor_sizing(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_serializer(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_serializer(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Runs that use the slow default serializer."""
-    return resources.java_serializer(Telemetry.read(spark, folder, app_id))
+    return resources.java_serializer(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_idle_executors(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_idle_executors(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Runs in which most executors never ran a task, beside their dynamic allocation setting."""
-    return resources.idle_executors(Telemetry.read(spark, folder, app_id))
+    return resources.idle_executors(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_wasted_cores(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_wasted_cores(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Runs whose cores stood idle more than half the time."""
-    return resources.wasted_cores(Telemetry.read(spark, folder, app_id))
+    return resources.wasted_cores(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_executor_memory(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_executor_memory(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Runs whose executors have far too much or barely enough heap, with a size to try."""
-    return resources.executor_memory(Telemetry.read(spark, folder, app_id))
+    return resources.executor_memory(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_driver_memory(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_driver_memory(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Runs whose Spark driver came close to running out of heap."""
-    return resources.driver_memory(Telemetry.read(spark, folder, app_id))
+    return resources.driver_memory(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_aqe_opportunity(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_aqe_opportunity(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Runs where adaptive execution is off or left small join sides and tiny partitions alone."""
-    return resources.adaptive_opportunities(Telemetry.read(spark, folder, app_id))
+    return resources.adaptive_opportunities(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_small_files_read(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_small_files_read(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Scans that read many small files."""
-    return executions.small_files_read(Telemetry.read(spark, folder, app_id))
+    return executions.small_files_read(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_small_files_written(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_small_files_written(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Writes that produce many small files, with the way to repartition them."""
-    return executions.small_files_written(Telemetry.read(spark, folder, app_id))
+    return executions.small_files_written(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_large_broadcast(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_large_broadcast(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Broadcasts of more than 1 GB."""
-    return executions.large_broadcasts(Telemetry.read(spark, folder, app_id))
+    return executions.large_broadcasts(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_broadcast_candidate(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_broadcast_candidate(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Sort-merge joins with a side small enough to broadcast."""
-    return executions.broadcast_candidates(Telemetry.read(spark, folder, app_id))
+    return executions.broadcast_candidates(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_large_cross_join(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_large_cross_join(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Cross joins that examine more than ten billion row pairs."""
-    return executions.large_cross_joins(Telemetry.read(spark, folder, app_id))
+    return executions.large_cross_joins(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_long_filter(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_long_filter(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    formatted_plans: bool = False,
+) -> DataFrame:
     """Queries with filter conditions of more than 1000 characters."""
-    return executions.long_filters(Telemetry.read(spark, folder, app_id))
+    return executions.long_filters(Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans))
 
 
-def rule_full_scan(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_full_scan(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    formatted_plans: bool = False,
+) -> DataFrame:
     """Scans with no filter on a table's partition, clustering or z-order columns."""
-    return executions.full_scans(Telemetry.read(spark, folder, app_id))
+    return executions.full_scans(Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans))
 
 
-def rule_missing_statistics(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_missing_statistics(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    formatted_plans: bool = False,
+) -> DataFrame:
     """Runs that scan tables without statistics."""
-    return executions.missing_statistics(Telemetry.read(spark, folder, app_id))
+    return executions.missing_statistics(Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans))
 
 
-def rule_table_replace(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_table_replace(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Table updates that rewrite many files for few records, or most of the table."""
-    return executions.wasteful_replacements(Telemetry.read(spark, folder, app_id))
+    return executions.wasteful_replacements(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def rule_offload_fallbacks(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def rule_offload_fallbacks(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Operators that fell back from the native engine in accelerated runs."""
-    return executions.offload_fallbacks(Telemetry.read(spark, folder, app_id))
+    return executions.offload_fallbacks(Telemetry.read(spark, folder, app_id, attempt_id))
+
+
+def v2_full_scans(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    formatted_plans: bool = False,
+) -> DataFrame:
+    """Scans of Iceberg and other V2 tables with no filter on their partition, clustering or z-order columns."""
+    return executions.full_batch_scans(Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans))
+
+
+def redundant_shuffles(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    formatted_plans: bool = False,
+) -> DataFrame:
+    """Plans that shuffle data again by the keys that it was already shuffled by."""
+    return executions.redundant_shuffles(Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans))
+
+
+def table_maintenance_plan(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    formatted_plans: bool = False,
+) -> DataFrame:
+    """Which tables need compaction, merge-on-read or statistics, with the remedy that fits each one's format."""
+    return maintenance.plan(Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans))
 
 
-def straggler_hosts(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def straggler_hosts(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Hosts ranked by how often their tasks straggle, to find bad hardware and noisy neighbours."""
-    return stragglers.by_host(Telemetry.read(spark, folder, app_id))
+    return stragglers.by_host(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def stage_scorecard(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def stage_scorecard(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Every completed stage graded on skew, spill, shuffle and partition sizes."""
-    return scorecards.of_stages(Telemetry.read(spark, folder, app_id))
+    return scorecards.of_stages(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def run_scorecard(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def run_scorecard(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
     """Every run graded on garbage collection, sizing, idle cores and heap use."""
-    return scorecards.of_runs(Telemetry.read(spark, folder, app_id))
+    return scorecards.of_runs(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
-def sql_scorecard(spark: SparkSession, folder: str, app_id: str | None = None) -> DataFrame:
+def sql_scorecard(
+    spark: SparkSession,
+    folder: str,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    formatted_plans: bool = False,
+) -> DataFrame:
     """Every SQL execution graded on file sizes, broadcasts, cross joins, filters and rewrites."""
-    return scorecards.of_executions(Telemetry.read(spark, folder, app_id))
+    return scorecards.of_executions(Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans))
 
 
 def all_findings(
-    spark: SparkSession, folder: str, output: str | None = None, app_id: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    formatted_plans: bool = False,
 ) -> DataFrame:
     """Write every finding of every rule to one table, with its entity, measure, threshold and severity."""
-    return diagnosis.write_findings(Telemetry.read(spark, folder, app_id), output or scratch_folder(spark, "findings"))
+    telemetry = Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans)
+    return diagnosis.write_findings(telemetry, output or scratch_folder(spark, "findings"))
 
 
 def diagnose_runs(
-    spark: SparkSession, folder: str, output: str | None = None, app_id: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    app_id: str | None = None,
+    attempt_id: str | None = None,
+    formatted_plans: bool = False,
 ) -> DataFrame:
     """Apply every rule and list each run's problems by severity, with evidence and advice.
 
@@ -179,16 +311,45 @@ def diagnose_runs(
     `<output>/actions`.
     """
     output = output or scratch_folder(spark, "diagnosis")
-    problems = diagnosis.problems(all_findings(spark, folder, f"{output}/findings", app_id))
+    telemetry = Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans)
+    problems = materialize(diagnosis.problems(diagnosis.write_findings(telemetry, f"{output}/findings")))
     export(diagnosis.actions(problems), f"{output}/actions")
     return problems.drop("title")
 
 
 def performance_report(
-    spark: SparkSession, folder: str, output: str | None = None, app_id: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    app_id: str | None = None,
+    formatted_plans: bool = False,
 ) -> DataFrame:
     """Write a Markdown report on every application's latest attempt, and return the reports."""
     output = output or scratch_folder(spark, "reports")
-    problems = diagnosis.problems(all_findings(spark, folder, app_id=app_id))
+    problems = diagnosis.problems(all_findings(spark, folder, app_id=app_id, formatted_plans=formatted_plans))
     report.write(report.render(summaries.overview(Telemetry.read(spark, folder, app_id)), problems), output)
     return read_documents(spark, output, "report").drop("path")
+
+
+def diagnose_sql_executions(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    app_id: str | None = None,
+    attempt_id: str = LATEST,
+    execution_id: int | None = None,
+    formatted_plans: bool = False,
+) -> DataFrame:
+    """Write and return why each SQL execution is slow, with its plans, joins, jobs and slowest tasks beside it."""
+    telemetry = Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans)
+    chosen = matching(telemetry.sql_executions, execution_id=execution_id)
+    return execution_diagnosis.write(telemetry, chosen, output or scratch_folder(spark, "executions"))
+
+
+def recommend_settings(
+    spark: SparkSession, folder: str, output: str | None = None, app_id: str | None = None, attempt_id: str = LATEST
+) -> DataFrame:
+    """Turn each application's findings into Spark properties for its next run, and write them as files."""
+    suggested = materialize(tuning.suggestions(Telemetry.read(spark, folder, app_id, attempt_id)))
+    tuning.write_properties(suggested, output or scratch_folder(spark, "settings"))
+    return suggested

@@ -9,10 +9,10 @@ from runprism.analysis.settings import setting
 from runprism.functions.columns import literal, lookup, named, with_columns
 from runprism.functions.units import GB, parse_count, parse_flag, parse_memory, parse_time
 from runprism.operators.joins import attach
-from runprism.plans import graph
 from runprism.rules import advice
 from runprism.rules.advice import recommend
 from runprism.rules.executions import IS_MERGE_JOIN
+from runprism.rules.profiles import join_flows
 from runprism.rules.stages import shuffle_readers
 from runprism.rules.thresholds import DEFAULTS, Thresholds
 from runprism.tables import EXECUTOR, RUN
@@ -170,8 +170,8 @@ def adaptive_opportunities(telemetry: Telemetry, limits: Thresholds = DEFAULTS)
     """Per run, how often adaptive execution was off or left a small join side or tiny partitions alone."""
     flags = telemetry.environments.select(*RUN, *named(flag=setting("spark.sql.adaptive.enabled")))
     disabled = flags.where(f"NOT {parse_flag('flag')}")
-    small_sides = graph.joins(telemetry.sql_executions, IS_MERGE_JOIN, ["input_bytes"]).where(
-        f"array_min(sides.input_bytes) < {limits.tiny_join_side_bytes}"
+    small_sides = join_flows(telemetry).where(
+        f"{IS_MERGE_JOIN} AND array_min(sides.input_bytes) < {limits.tiny_join_side_bytes}"
     )
     tiny_partitions = shuffle_readers(telemetry).where(
         f"num_tasks > {limits.many_partitions} AND mean_bytes < {limits.tiny_partition_bytes}"

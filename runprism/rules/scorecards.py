@@ -10,13 +10,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from runprism.analysis.tasks import stage_quantiles
 from runprism.functions.columns import named
 from runprism.functions.units import GB, MB
-from runprism.plans import graph, text
-from runprism.rules import executions, resources
-from runprism.rules.stages import LARGEST_FLOW
-from runprism.tables import EXECUTION, RUN, STAGE, TASK
+from runprism.plans import text
+from runprism.rules import executions, profiles, resources
+from runprism.tables import EXECUTION, RUN, STAGE
 from runprism.telemetry import Telemetry
 
 
@@ -70,19 +68,15 @@ def _measures(rows: DataFrame, kept: Sequence[str], **by_metric: str) -> DataFra
 
 def of_stages(telemetry: Telemetry) -> DataFrame:
     """Skew, spill, shuffle and partition sizes of every completed stage attempt."""
-    per_task = telemetry.tasks.select(
-        *TASK, *named(duration="IF(status = 'SUCCESS', duration, NULL)", bytes=LARGEST_FLOW)
-    )
-    spread = stage_quantiles(per_task, ["duration", "bytes"], {"p50": 0.5, "p95": 0.95, "max": 1}).per_group()
     measures = _measures(
-        telemetry.stages.where("status = 'COMPLETE'").join(spread, list(STAGE), "left"),
+        telemetry.stages.where("status = 'COMPLETE'").join(profiles.stage_profiles(telemetry), list(STAGE), "left"),
         [*STAGE, "input_bytes"],
-        task_skew="IF(duration.p50 > 0, duration.p95 / duration.p50, NULL)",
+        task_skew="skew_ratio",
         memory_spill="IF(input_bytes IS NULL, NULL, memory_bytes_spilled)",
         disk_spill="disk_bytes_spilled",
         shuffle_ratio="IF(input_bytes > 0, (shuffle_read_bytes + shuffle_write_bytes) / input_bytes, NULL)",
         partition_size="IF(shuffle_read_bytes > 0 AND num_tasks > 0, shuffle_read_bytes / num_tasks, NULL)",
-        max_partition="bytes.max",
+        max_partition="max_flow_bytes",
     )
     return _graded(measures, STAGE, STAGE_BANDS)
 
@@ -106,21 +100,11 @@ def of_runs(telemetry: Telemetry) -> DataFrame:
 
 def of_executions(telemetry: Telemetry) -> DataFrame:
     """The worst file size, broadcast, cross join, filter and table rewrite of every SQL execution."""
-    nodes = graph.measured_nodes(
-        telemetry.sql_executions,
-        files_read=graph.FILES_READ,
-        bytes_read=graph.BYTES_READ,
-        files_written=graph.FILES_WRITTEN,
-        bytes_written=graph.BYTES_WRITTEN,
-        data_bytes=graph.DATA_SIZE,
-        removed_files=executions.REPLACE_METRICS["removed_files"],
-        total_files=executions.REPLACE_METRICS["total_files"],
-    )
     file_sizes = (executions.mean_file_bytes(f"bytes_{way}", f"files_{way}") for way in ("read", "written"))
-    conditions = text.condition_lengths(telemetry.sql_executions)
+    conditions = text.condition_lengths(telemetry.plan_texts)
     per_node = (
         _measures(
-            nodes,
+            profiles.node_measures(telemetry),
             EXECUTION,
             file_size=f"least({', '.join(file_sizes)})",
             broadcast_size=f"IF({executions.IS_BROADCAST}, data_bytes, NULL)",

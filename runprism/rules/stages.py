@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame
 
 from runprism.analysis.settings import setting
-from runprism.analysis.tasks import DATA_FLOWS, duration_spread, stage_quantiles
-from runprism.functions.columns import named, total, with_columns
+from runprism.analysis.tasks import DATA_FLOWS, DURATION_SPREAD
+from runprism.functions.columns import named, with_columns
 from runprism.functions.units import parse_count
 from runprism.operators.joins import attach
+from runprism.operators.quantiles import group_quantiles
 from runprism.rules import advice
 from runprism.rules.advice import recommend
+from runprism.rules.profiles import LARGEST_FLOW, stage_profiles
 from runprism.rules.thresholds import DEFAULTS, Thresholds
+from runprism.store.folders import materialize
 from runprism.tables import RUN, STAGE, TASK
 from runprism.telemetry import Telemetry
 
-LARGEST_FLOW = f"greatest({', '.join(f'{flow}_bytes' for flow in DATA_FLOWS)})"
-
 
 def task_skew(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Stage attempts whose 95th percentile task takes many times as long as the median one."""
     return with_columns(
-        duration_spread(telemetry.tasks).where(f"skew_ratio > {limits.skew}"),
+        stage_profiles(telemetry).where(f"skew_ratio > {limits.skew}").select(*STAGE, *DURATION_SPREAD),
         max_ratio="max_ms / p50_ms",
         level=f"IF(skew_ratio > {limits.severe_skew}, 'severe', 'moderate')",
         recommendation=recommend(advice.SPLIT_SKEWED_JOINS, advice.MORE_PARTITIONS, advice.SALT_KEYS),
@@ -27,24 +28,25 @@ def task_skew(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
 
 
 def gc_heavy(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
-    """Stage attempts that spend much of their run time collecting garbage, with its spread over tasks."""
+    """Stage attempts that spend much of their run time collecting garbage."""
     ratios = telemetry.stages.where("executor_run_time > 0").select(
         *STAGE, *named(gc_ratio="try_divide(jvm_gc_time, executor_run_time)")
     )
-    pauses = telemetry.tasks.where("status = 'SUCCESS'").select(*TASK, "jvm_gc_time")
-    spread = stage_quantiles(pauses, ["jvm_gc_time"], {"p50": 0.5, "p95": 0.95}).per_group()
-    return (
-        ratios.where(f"gc_ratio > {limits.gc}")
-        .join(spread, list(STAGE), "left")
-        .select(
-            *ratios.columns,
-            *named(
-                level=f"IF(gc_ratio > {limits.severe_gc}, 'severe', 'concern')",
-                gc_p50_ms="jvm_gc_time.p50",
-                gc_p95_ms="jvm_gc_time.p95",
-                recommendation=recommend(advice.FEWER_CORES, advice.MORE_EXECUTOR_MEMORY, advice.MORE_PARTITIONS),
-            ),
-        )
+    return with_columns(
+        ratios.where(f"gc_ratio > {limits.gc}"),
+        level=f"IF(gc_ratio > {limits.severe_gc}, 'severe', 'concern')",
+        recommendation=recommend(advice.FEWER_CORES, advice.MORE_EXECUTOR_MEMORY, advice.MORE_PARTITIONS),
+    )
+
+
+def gc_spread(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
+    """The `gc_heavy` stage attempts with the collection time of their tasks. Other stages' tasks are left alone."""
+    heavy = materialize(gc_heavy(telemetry, limits))
+    pauses = telemetry.tasks_of(heavy).where("status = 'SUCCESS'").select(*TASK, "jvm_gc_time")
+    levels = {"p50": 0.5, "p95": 0.95}
+    spread = group_quantiles(pauses, STAGE, "task_id", ["jvm_gc_time"], levels, sized_by=telemetry.task_polls)
+    return heavy.join(spread, list(STAGE), "left").select(
+        *STAGE, "gc_ratio", "level", *named(gc_p50_ms="jvm_gc_time.p50", gc_p95_ms="jvm_gc_time.p95"), "recommendation"
     )
 
 
@@ -62,11 +64,8 @@ def shuffle_heavy(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFr
 
 def fetch_wait(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Stage attempts whose tasks spend much of their run time waiting for shuffle data."""
-    sums = telemetry.tasks.groupBy(*STAGE).agg(
-        *named(fetch_wait_ms=total("fetch_wait_time"), run_ms=total("executor_run_time"))
-    )
     waits = with_columns(
-        sums,
+        stage_profiles(telemetry).select(*STAGE, "fetch_wait_ms", "run_ms"),
         wait_ratio="try_divide(fetch_wait_ms, run_ms)",
         recommendation=recommend(advice.SHUFFLE_LESS, advice.BROADCAST_MORE),
     )
@@ -90,7 +89,8 @@ def spill(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
 def large_partitions(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Stage attempts in which one data flow of a single task is huge, with the largest such task."""
     flow = f"CASE bytes {' '.join(f'WHEN {flow}_bytes THEN {flow!r}' for flow in DATA_FLOWS)} END"
-    large = with_columns(telemetry.tasks, bytes=LARGEST_FLOW).where(f"bytes > {limits.huge_partition_bytes}")
+    suspects = telemetry.tasks_of(stage_profiles(telemetry).where(f"max_flow_bytes > {limits.huge_partition_bytes}"))
+    large = with_columns(suspects, bytes=LARGEST_FLOW).where(f"bytes > {limits.huge_partition_bytes}")
     largest = f"min(struct(-bytes, task_id, {flow} AS flow))"
     return large.groupBy(*STAGE).agg(
         *named(

@@ -2,36 +2,35 @@
 
 from pyspark.sql import DataFrame
 
-from runprism.analysis.tasks import BYTES_READ, IS_MEASURED, stage_quantiles
+from runprism.analysis.tasks import BYTES_READ, IS_MEASURED
 from runprism.functions.columns import named, with_columns
 from runprism.operators.fence import fence, shuffled_once
 from runprism.operators.joins import attach
 from runprism.operators.ranking import number_rows
+from runprism.rules.profiles import stage_profiles
 from runprism.rules.thresholds import DEFAULTS, Thresholds
-from runprism.tables import RUN, TASK
+from runprism.store.folders import materialize
+from runprism.tables import RUN, STAGE, TASK
 from runprism.telemetry import Telemetry
 
 _RATE_BANDS = 4096
 _NAME_BAND_CHARACTERS = 8
 
 
-def _with_stage_medians(tasks: DataFrame, *columns: str) -> DataFrame:
-    """Add `median_<column>`, the stage attempt's median, to every task."""
-    compared = stage_quantiles(tasks, columns, {"p50": 0.5}).per_row()
-    return with_columns(compared, **{f"median_{name}": f"{name}_of_group.p50" for name in columns})
-
-
-def _straggles(limits: Thresholds) -> str:
-    return f"median_duration > 0 AND duration > {limits.straggler} * median_duration"
+def _straggles(limits: Thresholds, duration: str = "duration") -> str:
+    return f"p50_ms > 0 AND {duration} > {limits.straggler} * p50_ms"
 
 
 def with_causes(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
-    """Every straggler, checked for extra input, garbage collection and a host shared with others."""
-    measured = telemetry.tasks.where(IS_MEASURED).select(
-        *TASK, "executor_id", "host", "duration", "jvm_gc_time", *named(bytes=BYTES_READ)
-    )
+    """Every straggler, checked for extra input, garbage collection and a host shared with others.
+
+    Only the tasks of those stages are looked at whose longest task is one.
+    """
+    affected = stage_profiles(telemetry).where(_straggles(limits, "max_ms"))
+    medians = materialize(affected.select(*STAGE, "p50_ms", "median_bytes"))
+    measured = with_columns(telemetry.tasks_of(medians).where(IS_MEASURED), bytes=BYTES_READ)
     found = (
-        _with_stage_medians(measured, "duration", "bytes")
+        attach(measured, medians, STAGE)
         .where(_straggles(limits))
         .select(
             *TASK,
@@ -39,8 +38,8 @@ def with_causes(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFram
             "host",
             *named(
                 duration_ms="duration",
-                median_ms="median_duration",
-                slowdown="duration / median_duration",
+                median_ms="p50_ms",
+                slowdown="duration / p50_ms",
                 more_input=f"bytes > {limits.straggler_input} * median_bytes",
                 high_gc=f"coalesce(jvm_gc_time, 0) / duration > {limits.severe_gc}",
             ),
@@ -63,7 +62,7 @@ def by_host(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
         *TASK, "host", *named(duration="IF(status = 'SUCCESS', duration, NULL)")
     )
     per_run = (
-        _with_stage_medians(tasks, "duration")
+        attach(tasks, stage_profiles(telemetry).select(*STAGE, "p50_ms"), STAGE)
         .groupBy("host", *RUN)
         .agg(
             *named(

@@ -14,8 +14,13 @@ from runprism.functions.columns import named, with_columns
 from runprism.operators.filters import matching
 from runprism.operators.joins import attach
 from runprism.operators.ranking import first_rows
+from runprism.plans.formatted import with_inline_details
+from runprism.store.folders import materialize
 from runprism.tables import POLLED_KEYS, RUN, STAGE, read_table
 
+# Stands for each application's own latest attempt wherever an attempt id is asked for.
+LATEST = "latest"
+
 ATTEMPT_STATUS = "IF(NOT completed, 'RUNNING', 'COMPLETED')"
 
 _SHUFFLE_READ = "task_metrics.shuffle_read_metrics"
@@ -53,16 +58,25 @@ class Telemetry:
 
     `source` returns a table by name, in the shape of `tables.SCHEMAS`. It may hold repeated and
     outdated polls; the views here hold one row per key. `is_current` says that the source does too.
+    `formatted_plans` has the analyses of plan texts read Spark's `formatted` mode as well.
     """
 
-    def __init__(self, source: Callable[[str], DataFrame], is_current: bool = False):
+    def __init__(self, source: Callable[[str], DataFrame], is_current: bool = False, formatted_plans: bool = False):
         self._source = source
         self._is_current = is_current
+        self._formatted_plans = formatted_plans
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, app_id: str | None = None) -> Telemetry:
-        """The Parquet tables in `folder`, for all applications or for one."""
-        return cls(partial(read_table, spark, folder)).only(app_id)
+    def read(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        app_id: str | None = None,
+        attempt_id: str | None = None,
+        formatted_plans: bool = False,
+    ) -> Telemetry:
+        """The Parquet tables in `folder`: of all applications or one, and of all attempts, one, or the LATEST."""
+        return cls(partial(read_table, spark, folder), formatted_plans=formatted_plans).only(app_id, attempt_id)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Telemetry:
@@ -71,29 +85,32 @@ class Telemetry:
 
     def only(self, app_id: str | None, attempt_id: str | None = None) -> Telemetry:
         """Narrow the tables to one application, and those of runs to one attempt. The filters reach the scans."""
+        if attempt_id == LATEST:
+            return self.only(app_id).only_latest_attempts()
 
         def source(table: str) -> DataFrame:
             keys = POLLED_KEYS.get(table, ())
             rows = matching(self._source(table), app_id=app_id if keys else None)
             if attempt_id is not None and "attempt_id" in keys:
-                return rows.where(F.coalesce("attempt_id", F.lit("")) == attempt_id)
+                return matching(rows, attempt_id=attempt_id) if attempt_id else rows.where("nvl(attempt_id, '') = ''")
             return rows
 
-        return Telemetry(source, self._is_current)
+        return Telemetry(source, self._is_current, self._formatted_plans)
 
     def only_latest_attempts(self) -> Telemetry:
         """Narrow the tables of runs to every application's latest attempt."""
+        runs = materialize(self.latest_attempts.select(*RUN))
 
         def source(table: str) -> DataFrame:
             if "attempt_id" not in POLLED_KEYS.get(table, ()):
                 return self._source(table)
             rows = with_columns(self._source(table), attempt_id="coalesce(attempt_id, '')")
-            return attach(rows, self.latest_attempts, RUN, "left_semi")
+            return attach(rows, runs, RUN, "left_semi")
 
-        return Telemetry(source, self._is_current)
+        return Telemetry(source, self._is_current, self._formatted_plans)
 
     def with_views(self, **views: DataFrame) -> Telemetry:
-        """A copy in which some views are replaced, for instance by stored copies of themselves."""
+        """A copy in which some views are added or replaced, for instance by stored copies of themselves."""
         changed = copy(self)
         vars(changed).update(views)
         return changed
@@ -142,14 +159,15 @@ class Telemetry:
     @cached_property
     def tasks(self) -> DataFrame:
         """One row per task. Metrics are flattened first, so only those in use are read and shuffled."""
-        return self._current("tasks", self._task_polls)
+        return self._current("tasks", self.task_polls)
 
     def tasks_of(self, stages: DataFrame) -> DataFrame:
         """The `tasks` of some stage attempts. The polls of all others are dropped before any is sorted."""
-        return self._current("tasks", attach(self._task_polls, stages.select(*STAGE).distinct(), STAGE, "left_semi"))
+        return self._current("tasks", attach(self.task_polls, stages.select(*STAGE).distinct(), STAGE, "left_semi"))
 
     @cached_property
-    def _task_polls(self) -> DataFrame:
+    def task_polls(self) -> DataFrame:
+        """Every poll of every task. They are cheap to count, and at least as many as the tasks."""
         return self._source("tasks").select(
             F.expr("* EXCEPT (attempt_id, task_metrics)"),
             *named(attempt_id="coalesce(attempt_id, '')", has_metrics="task_metrics IS NOT NULL", **_TASK_METRICS),
@@ -163,6 +181,13 @@ class Telemetry:
     def sql_executions(self) -> DataFrame:
         return self._current("sql_executions")
 
+    @cached_property
+    def plan_texts(self) -> DataFrame:
+        """The executions as the analyses of plan texts read them, with each operator's details on its own line."""
+        if not self._formatted_plans:
+            return self.sql_executions
+        return with_columns(self.sql_executions, plan_description=with_inline_details("plan_description"))
+
     @cached_property
     def environments(self) -> DataFrame:
         return self._current("environments")

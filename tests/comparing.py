@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from runprism.tables import SCHEMAS
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str, elsewhere: dict[str, str] | None = None) -> pa.Table:
+    paths = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} | (elsewhere or {})
     with duckdb.connect() as db:
-        for name in SCHEMAS:
-            db.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for name, path in paths.items():
+            db.execute(f"CREATE VIEW {name} AS FROM '{path}'")
         return db.sql(sql).to_arrow_table()
 
 

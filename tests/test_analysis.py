@@ -7,6 +7,7 @@ from runprism import Telemetry
 from runprism.analysis import applications, links, queries, settings, stages, summaries, tasks
 from runprism.functions.units import HOUR, MB
 from runprism.listings import runs, work
+from runprism.telemetry import LATEST
 from tests.builders import NOON_MS, environment, later, rows, task, telemetry
 
 
@@ -36,7 +37,7 @@ def test_telemetry_can_be_narrowed_to_an_attempt(spark):
     )
     assert rows(data.only("app", "1").jobs, "job_id") == [0]
     assert rows(data.only("local", "").jobs, "job_id") == [2]
-    assert rows(data.only_latest_attempts().jobs, "job_id") == [1, 2]
+    assert rows(data.only(None, LATEST).jobs, "job_id") == [1, 2]
 
 
 def test_search_bounds_are_optional_and_inclusive(spark):
@@ -242,3 +243,39 @@ def test_sql_pages(spark):
     assert rows(work.sql_executions(data, offset=40, page_length=2), "execution_id") == [40_000, 41_000]
     one = work.sql_executions(data, execution_id=20_000, plan_graph=True, plan_text=True)
     assert rows(one, "page_no", "failed_jobs", "nodes", "plan_description") == [(2, "None", None, None)]
+
+
+def test_a_search_without_conditions_finds_every_application(spark, sample):
+    assert queries.find_applications(spark, sample).count() == Telemetry.read(spark, sample).applications.count()
+
+
+def test_applications_that_started_together_are_listed_by_id(spark):
+    starts = {"c": 9, "b": 9, "a": 1, "d": 10, "undated": None}
+    listed = [{"app_id": app, "attempts": [{"start_time_epoch": at}]} for app, at in starts.items()]
+    recent = applications.most_recent(telemetry(spark, applications=listed), count=2)
+    assert rows(recent, "row_no", "app_id") == [(1, "d"), (2, "b")]
+
+
+def test_executor_load_leaves_out_the_spark_driver_and_ties_go_to_the_first_id(spark):
+    loads = [("driver", 900, True), ("2", 60, False), ("10", 60, True), ("3", None, None)]
+    executors = [{"executor_id": key, "total_duration": ms, "is_active": active} for key, ms, active in loads]
+    balance = summaries.executor_load(telemetry(spark, executors=[*executors, {"app_id": "idle", "executor_id": "1"}]))
+    assert rows(balance, "added_count", "removed_count", "busiest_executor_id", "mean_ms", "load_skew") == [
+        (1, 0, "1", 0, None),
+        (3, 1, "10", 40, 1.5),
+    ]
+
+
+def test_the_slowest_stage_is_the_first_completed_one_with_the_most_time(spark):
+    timed = [("FAILED", 9000), ("COMPLETE", None), ("COMPLETE", 2500), ("COMPLETE", 2500)]
+    records = [{"status": status, "executor_run_time": ms, "input_bytes": 3 * MB} for status, ms in timed]
+    slowest = stages.slowest(telemetry(spark, stages=records))
+    assert rows(slowest, "stage_id", "stage_name", "executor_seconds", "input_mb") == [(2, "N/A", 2.5, 3)]
+
+
+def test_failures_are_counted_by_partition_and_by_host(spark):
+    placed = [("FAILED", 0, "a"), ("FAILED", 0, "b"), ("SUCCESS", 1, "a"), ("KILLED", 2, "A"), ("FAILED", None, None)]
+    own = [task(1, status, task_index=index, host=host) for status, index, host in placed]
+    data = telemetry(spark, stages=[{"status": "FAILED"}, {}], tasks=[*own, {**own[0], "stage_id": 1}])
+    found = rows(stages.task_failures(data), "row_no", "index_failures", "host_failures")
+    assert found == [(1, 2, 1), (2, 2, 1), (3, 0, 1), (4, 0, 0), (5, None, None)]

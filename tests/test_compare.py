@@ -3,12 +3,13 @@ import re
 import pytest
 
 from runprism import sql_definitions
-from runprism.compare import benchmark, causes, config, pairs, queries, report
+from runprism.compare import benchmark, causes, config, drilldown, pairs, queries, report
 from runprism.functions.units import HOUR
 from tests.builders import environment, node, plan, rows, table, task, telemetry
 from tests.comparing import run_sql
 
 APPLICATIONS = [{"app_id": "old"}, {"app_id": "new"}]
+OPERATORS = ["BroadcastHashJoin", "SortExecTransformer"]
 
 
 def ran(app_id: str, description: str | None, seconds: float, status: str = "COMPLETED", **fields) -> dict:
@@ -79,6 +80,12 @@ def test_configurations_are_compared_as_written(spark):
         ("spark.executor.memory", "changed", True),
         ("spark.sql.adaptive.enabled", "added", True),
     ]
+    assert rows(config.one_sided_settings(data, requests), "side", "property_key", "property_value") == [
+        ("baseline", "spark.app.name", "x"),
+        ("baseline", "spark.executor.memory", "8g"),
+        ("candidate", "spark.executor.memory", "8G"),
+        ("candidate", "spark.sql.adaptive.enabled", ""),
+    ]
     assert rows(config.workloads(data, requests), "request_id", "found", "job_count", "own_settings") == [
         *[(0, True, 0, 2)] * 2,
         *[(1, True, 0, 0)] * 2,
@@ -87,35 +94,82 @@ def test_configurations_are_compared_as_written(spark):
     ]
 
 
-def test_each_planted_cause_is_named_for_the_regression_and_for_its_reverse(spark):
+def slowed_down(spark, changes: list[dict], **more_tables):
+    """Two runs with one query per change, which takes twice as long in the new one."""
     healthy = {"executor_run_time": 1000, "jvm_gc_time": 10, "input_bytes": 100, "shuffle_read_bytes": 50}
-    operators = ["BroadcastHashJoin", "SortExecTransformer"]
+    tables = {"sql_executions": [], "jobs": [], "stages": [], "tasks": []}
+    for key, change in enumerate(changes):
+        for app_id, seconds, facts in (("old", 10, {}), ("new", 20, change)):
+            nodes = [node(place, name) for place, name in enumerate(facts.get("operators", OPERATORS))]
+            stage = {"app_id": app_id, "stage_id": key}
+            tables["sql_executions"].append(ran(app_id, f"q{key}", seconds, success_job_ids=[key], **plan(nodes)))
+            tables["jobs"].append({"app_id": app_id, "job_id": key, "stage_ids": [key]})
+            tables["stages"].append({**stage, "status": "COMPLETE", **healthy, **facts})
+            tables["stages"] += [{**stage, "stage_attempt_id": 1, "status": "FAILED"}] * facts.get("retries", 0)
+            tables["tasks"] += [task(ms, **stage) for ms in (90, 90, facts.get("slowest_task", 99))]
+    return telemetry(spark, applications=APPLICATIONS, **tables, **more_tables)
+
+
+def test_each_planted_cause_is_named_for_the_regression_and_for_its_reverse(spark):
     planted = {
         "join_strategy": {"operators": ["SortMergeJoin", "SortExecTransformer"]},
         "native_offload": {"operators": ["BroadcastHashJoin", "Sort"]},
         "data_volume": {"input_bytes": 200, "shuffle_read_bytes": 100},
         "garbage_collection": {"executor_run_time": 2000, "jvm_gc_time": 1000},
         "task_skew": {"slowest_task": 900},
+        "stage_retries": {"retries": 1},
         "spill": {"disk_bytes_spilled": 10**9},
         "shuffle_volume": {"shuffle_read_bytes": 500},
+        "exchanges": {"operators": [*OPERATORS, "Exchange", "SortExecTransformer"]},
         "unexplained": {},
     }
-    tables = {"sql_executions": [], "jobs": [], "stages": [], "tasks": []}
-    for key, change in enumerate(planted.values()):
-        for app_id, seconds, facts in (("old", 10, {}), ("new", 20, change)):
-            nodes = [node(place, name) for place, name in enumerate(facts.get("operators", operators))]
-            tables["sql_executions"].append(ran(app_id, f"q{key}", seconds, success_job_ids=[key], **plan(nodes)))
-            tables["jobs"].append({"app_id": app_id, "job_id": key, "stage_ids": [key]})
-            tables["stages"].append({"app_id": app_id, "stage_id": key, "status": "COMPLETE", **healthy, **facts})
-            tables["tasks"] += [task(ms, app_id=app_id, stage_id=key) for ms in (90, 90, facts.get("slowest_task", 99))]
-
-    data = telemetry(spark, applications=APPLICATIONS, **tables)
+    data = slowed_down(spark, list(planted.values()))
     explained = causes.explain(data, asking(spark, ("old", "new"), ("new", "old")), count=len(planted))
     assert rows(explained.where("evidence != '' AND recommendation != ''"), "status", "query_name", "cause") == [
         (status, f"q{key}", cause) for status in ("IMPROVED", "REGRESSED") for key, cause in enumerate(planted)
     ]
 
 
+def test_competing_causes_are_weighed_and_a_changed_setting_stands_behind_all(spark):
+    """Growth of 20% and 90% accounts for 0.26 and 0.93 of a doubling. Spill weighs 0.6, the setting 0.63."""
+    changes = [{}, {"input_bytes": 120, "disk_bytes_spilled": 1}, {"input_bytes": 190, "retries": 1}]
+    environments = [environment({"executor.memory": size}, app_id=app) for app, size in (("old", "8g"), ("new", "4g"))]
+    explained = causes.explain(slowed_down(spark, changes, environments=environments), asking(spark, ("old", "new")))
+    assert rows(explained, "query_name", "cause", "round(weight, 2)", "other_causes") == [
+        ("q0", "configuration", 0.63, []),
+        ("q1", "configuration", 0.63, ["spill", "data_volume"]),
+        ("q2", "data_volume", 0.93, ["stage_retries", "configuration"]),
+    ]
+
+
+def test_plans_and_slowest_stages_of_a_regression_side_by_side(spark):
+    change = {"operators": ["SortMergeJoin", "Sort", "Sort x", "WholeStageCodegen (1)", "SortExecTransformer"]}
+    data = slowed_down(spark, [{**change, "jvm_gc_time": 70, "slowest_task": 450}])
+    changed = benchmark.top_changes(benchmark.compare(data, asking(spark, ("old", "new"))), 1)
+    assert rows(drilldown.plan_changes(data, changed), "operator_name", "baseline_count", "count_change") == [
+        ("BroadcastHashJoin", 1, -1),
+        ("Sort", 0, 2),
+        ("SortMergeJoin", 0, 1),
+    ]
+    assert rows(drilldown.slowest_stages(data, changed), "side", "run_ms", "gc_ms", "skew_ratio") == [
+        ("baseline", 1000, 10, 1.1),
+        ("candidate", 1000, 70, 5),
+    ]
+
+
+def test_each_run_is_compared_with_the_one_before(spark, tmp_path):
+    seconds = {"first": (8, 8), "second": (2, 8), "third": (8, 32)}
+    runs = [{"app_id": app, "app_name": "b", "attempts": [{"start_time_epoch": at}]} for at, app in enumerate(seconds)]
+    executions = [ran(app, f"q{key}", own) for app, both in seconds.items() for key, own in enumerate(both)]
+    for name, records in (("applications", runs), ("sql_executions", executions)):
+        table(spark, name, records).write.parquet(str(tmp_path / f"{name}.parquet"))
+    compared = queries.compare_consecutive_runs(spark, str(tmp_path))
+    assert rows(compared, "baseline_app_id", "overall_speedup", "round(geomean_speedup, 9)") == [
+        ("first", 1.6, 2),
+        ("second", 0.25, 0.25),
+    ]
+
+
 @pytest.fixture(scope="module")
 def defined(sample):
     """The rows that the SQL definition of some result has for one request."""
@@ -147,7 +201,7 @@ def test_comparison_reports(spark, sample, defined, tmp_path, explained):
     reports = queries.comparison_report(spark, sample, str(tmp_path), explained=explained).collect()
     assert len(reports) == len(defined("compare_totals"))
     for key, order, regressions, improvements, text in reports:
-        assert (tmp_path / f"files/request_id={key}.md").read_text(encoding="utf-8") == text
+        assert (tmp_path / f"v000001/files/request_id={key}.md").read_text(encoding="utf-8") == text
         assert order == [row["query_name"] for row in defined("compare_benchmark_runs", request_id=key)]
         for names, status in ((regressions, "REGRESSED"), (improvements, "IMPROVED")):
             assert names == [row["query_name"] for row in defined("top_query_changes", request_id=key, status=status)]

@@ -3,11 +3,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from runprism import sql_definitions
+from runprism import loading, sql_definitions
 from runprism.eventlog import queries as eventlog
 from runprism.jobs import JOBS
 from runprism.rules import queries
-from runprism.rules.catalog import all_rules
+from runprism.rules.catalog import Rule, all_rules
 from runprism.rules.diagnosis import SEVERITIES
 from runprism.sinks.exports import read_export
 from tests.builders import rows
@@ -15,12 +15,16 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.test_sql_definitions import ADVISING_RULES
 
 
+def definition_of(rule: Rule) -> str:
+    return sql_definitions.statement(ADVISING_RULES.get(rule.name, rule.name))
+
+
 @pytest.fixture(scope="module")
 def levels(sample) -> dict[tuple, list]:
     """The level of every finding by run and rule, according to the rules' SQL definitions."""
     found = defaultdict(list)
     for rule in all_rules():
-        for row in run_sql(sql_definitions.statement(ADVISING_RULES.get(rule.name, rule.name)), sample).to_pylist():
+        for row in run_sql(definition_of(rule), sample).to_pylist():
             found[row["app_id"], row["attempt_id"], rule.name].append(row.get("level"))
     return found
 
@@ -73,7 +77,7 @@ def test_performance_reports(spark, sample, levels, tmp_path):
     for app_id, attempt_id, rule_names, finding_count, text in reports:
         own = {key[2]: value for key, value in levels.items() if key[:2] == (app_id, attempt_id)}
         assert (rule_names, finding_count) == (sorted(own), sum(map(len, own.values())))
-        assert (tmp_path / f"files/app_id={app_id}.md").read_text(encoding="utf-8") == text
+        assert (tmp_path / f"v000001/files/app_id={app_id}.md").read_text(encoding="utf-8") == text
         assert text.startswith("# Spark Performance Report\n")
         headings = ["Executive Summary", "Application Overview", "Findings", "Recommendations"]
         assert re.findall("^## (.*)", text, re.M) == headings
@@ -89,9 +93,17 @@ def test_performance_reports(spark, sample, levels, tmp_path):
         assert len(advice) == len(set(advice))
 
 
-def test_rules_on_a_run_store_agree_with_the_direct_look_at_logs(spark, sample):
+def test_rules_on_a_run_store_agree_with_the_logs_and_with_all_their_definitions(spark, sample, tmp_path):
     rule_of = {"skew": "rule_task_skew", "gc": "rule_stage_gc", "spill": "rule_spill"}
     direct = run_sql(sql_definitions.statement("diagnose_from_logs"), sample).to_pylist()
     expected = Counter((row["app_id"], row["attempt_id"], rule_of[row["problem"]]) for row in direct)
-    stored = eventlog.diagnose_run_store(spark, sample).collect()
+    stored = eventlog.diagnose_run_store(spark, sample, str(tmp_path / "runs")).collect()
     assert {tuple(row[:3]): row.finding_count for row in stored if row.rule_name in rule_of.values()} == expected
+
+    loading.publish_run_store(spark, str(tmp_path / "runs"), str(tmp_path / "tables"))
+    published = {folder.stem: f"{folder}/*.parquet" for folder in (tmp_path / "tables/v000001").iterdir()}
+    assert {tuple(row[:3]): row.finding_count for row in stored} == Counter(
+        (row["app_id"], row["attempt_id"], rule.name)
+        for rule in all_rules()
+        for row in run_sql(definition_of(rule), sample, published).to_pylist()
+    )

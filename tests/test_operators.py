@@ -6,8 +6,8 @@ import pytest
 
 from runprism.operators.filters import one_of
 from runprism.operators.joins import attach
-from runprism.operators.quantiles import GroupQuantiles
-from runprism.operators.ranking import first_rows, magnitude, number_rows, top_rows, with_previous
+from runprism.operators.quantiles import group_quantiles
+from runprism.operators.ranking import amount_band, first_rows, magnitude, number_rows, top_rows, with_previous
 from tests.builders import rows
 from tests.sessions import final_plan, settings
 
@@ -41,31 +41,31 @@ def measurements() -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("ids_per_slice", [1, 16, 100_000])
-def test_quantiles_equal_those_of_a_plain_sort(spark, measurements, ids_per_slice):
+@pytest.mark.parametrize("max_sorted_rows", [1, 16, 250, 100_000])
+def test_quantiles_equal_those_of_a_plain_sort(spark, measurements, max_sorted_rows):
     frame = spark.createDataFrame(measurements, "name string, id bigint, a bigint, b bigint")
-    quantiles = GroupQuantiles(frame, ["name"], "id", ["a", "b"], LEVELS, ids_per_slice)
+    quantiles = group_quantiles(frame, ["name"], "id", ["a", "b"], LEVELS, {"size": "count(*)"}, None, max_sorted_rows)
     columns = defaultdict(list)
     for name, _, *values in measurements:
         columns[name].append(values)
     expected = {name: [by_sorting(column) for column in zip(*values, strict=True)] for name, values in columns.items()}
 
-    assert {row.name: [row.a.asDict(), row.b.asDict()] for row in quantiles.per_group().collect()} == expected
-    assert rows(quantiles.per_row(), "name", "id", "a_of_group.p50") == sorted(
-        (name, number, expected[name][0]["p50"]) for name, number, *_ in measurements
-    )
+    found = quantiles.collect()
+    assert {row.name: [row.a.asDict(), row.b.asDict()] for row in found} == expected
+    assert sorted((row.name, row["size"]) for row in found) == sorted((name, len(own)) for name, own in columns.items())
 
 
 def test_quantiles_scan_their_input_once(spark):
     frame = spark.range(200_000).selectExpr("least(id % 90, 60) AS name", "id", "id * id % 1009 AS a")
-    plan = final_plan(GroupQuantiles(frame, ["name"], "id", ["a"], LEVELS).per_group())
+    names = spark.range(200_001).selectExpr("least(id % 90, 60) AS name")
+    plan = final_plan(group_quantiles(frame, ["name"], "id", ["a"], LEVELS, sized_by=names))
     assert plan.count("Range (0, 200000") == 1
 
 
 @pytest.mark.parametrize("levels", [{}, {"p": 1.5}, {"p": -0.1}])
 def test_impossible_quantiles_are_rejected(spark, levels):
     with pytest.raises(ValueError, match="between 0 and 1"):
-        GroupQuantiles(spark.range(1), [], "id", ["id"], levels)
+        group_quantiles(spark.range(1), [], "id", ["id"], levels)
 
 
 def test_banded_numbering_and_lag_equal_plain_windows(spark):
@@ -104,3 +104,12 @@ def test_choices_ignore_case_and_reject_the_rest():
     assert one_of(None, ["RUNNING"], "status") is None
     with pytest.raises(ValueError, match="unknown status 'done'"):
         one_of("done", ["RUNNING"], "status")
+
+
+def test_a_deep_top_is_sorted_in_bands_and_equals_a_plain_window(spark):
+    amount = "nullif(pmod(hash(id), 9) * (id % 3) * 700, 700) AS amount"
+    frame = spark.range(12_000).selectExpr("id", "0 AS key", amount)
+    order = "amount DESC NULLS LAST, id"
+    deep = top_rows(frame, ["key"], order, 11_900, amount_band("-amount", "id"))
+    assert rows(deep, "row_no", "id") == rows(frame, f"row_number() OVER (ORDER BY {order})", "id")[:11_900]
+    assert "_band" in final_plan(deep)

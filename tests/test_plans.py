@@ -90,6 +90,12 @@ def test_the_search_below_a_join_has_no_depth_limit(spark):
     assert rows(graph.join_sides(executions(spark, deep)), "input_bytes") == [9]
 
 
+def test_thousands_of_joins_above_one_measured_node(spark):
+    chain = [*(node(key, "SortMergeJoin") for key in range(4000)), node(4000, "Scan", {SIZE: 9})]
+    deep = plan(chain, [(child, parent) for parent, child in pairwise(range(4001))])
+    assert rows(graph.join_sides(executions(spark, deep)), "input_bytes") == [9] * 4000
+
+
 def test_native_segments_end_at_fallbacks(spark):
     names = ["SortExecTransformer", "ColumnarExchange", "ScanTransformer parquet", "Window", "AQEShuffleRead", "Sort"]
     nodes = [*(node(key, name) for key, name in enumerate(names)), node(6, "FilterExecTransformer"), node(7, None)]
@@ -123,7 +129,7 @@ def test_dot_labels_are_escaped_and_then_cut(spark):
 def test_plans_are_written_where_a_person_would_look(spark, tmp_path):
     plans = executions(spark, {"plan_description": "ünï\r\n", "app_id": "../up", "attempt_id": "1"}, {})
     export.write_texts(plans, str(tmp_path / "text"), ["full"])
-    assert (tmp_path / "text/files/app_id=..%2Fup/attempt_id=1/0-full.txt").read_bytes() == "ünï\r\n".encode()
+    assert (tmp_path / "text/v000001/files/app_id=..%2Fup/attempt_id=1/0-full.txt").read_bytes() == "ünï\r\n".encode()
     assert rows(read_documents(spark, str(tmp_path / "text")), "execution_id", "text") == [(0, "ünï\r\n"), (1, "")]
 
 

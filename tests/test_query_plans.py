@@ -10,7 +10,10 @@ from tests.sessions import plan_text, settings
 
 # These rank their ten results, or a bounded number of bands, in one task.
 GLOBAL_RANKINGS = {"recent_applications", "straggler_hosts"}
-FLATTEN_PLAN_TREES = {"log_plan_graph", "log_node_metrics"}
+WALK_PLAN_TREES = {
+    *("log_plan_graph", "log_node_metrics", "join_inputs", "sql_scorecard"),
+    *("rule_aqe_opportunity", "rule_broadcast_candidate", "rule_large_cross_join"),
+}
 
 # The jobs that read a telemetry folder and write nothing.
 READ_ONLY_JOBS = [
@@ -24,7 +27,7 @@ def test_no_job_pairs_all_rows_forces_a_broadcast_or_funnels_into_one_task(spark
         plan = plan_text(JOBS[name](spark, sample))
     operators = set(re.findall(r"^[ :+-]*(\w+)", plan, re.M))
     assert not operators & {"CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "BatchEvalPython"}
-    assert ("ArrowEvalPython" in operators) == (name in FLATTEN_PLAN_TREES)
+    assert ("ArrowEvalPython" in operators) == (name in WALK_PLAN_TREES)
     assert "SinglePartition" not in plan or name in GLOBAL_RANKINGS
 
 
@@ -42,3 +45,16 @@ def test_summaries_of_one_application_skip_plans_and_other_applications(spark, s
 
 def test_a_task_line_is_checked_once_and_parsed_once(spark, sample):
     assert plan_text(JOBS["log_tasks"](spark, sample)).count("from_json") == 2
+
+
+@pytest.mark.parametrize("name", ["task_quantiles", "rule_task_skew", "rule_fetch_wait"])
+def test_measures_of_ordinary_stages_take_one_scan_and_two_shuffles(spark, sample, name):
+    plan = plan_text(JOBS[name](spark, sample))
+    assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, 2)
+    assert ("collect_list" in plan) == (name != "rule_fetch_wait")
+
+
+def test_an_attempt_and_an_execution_reach_the_scan(spark, sample):
+    plan = plan_text(JOBS["plan_sections"](spark, sample, attempt_id="7", execution_id=3), "formatted")
+    (pushed,) = re.findall("PushedFilters: (.*)", plan)
+    assert "EqualTo(attempt_id,7)" in pushed and "EqualTo(execution_id,3)" in pushed

@@ -70,7 +70,7 @@ def test_garbage_collection_and_fetch_wait(spark):
         ],
     )
     expected = [(1, "concern"), (2, "concern"), (3, "severe")]
-    assert rows(stages.gc_heavy(data).where("gc_p50_ms IS NULL"), "stage_id", "level") == expected
+    assert rows(stages.gc_spread(data).where("gc_p50_ms IS NULL"), "stage_id", "level") == expected
     assert rows(resources.gc_pressure(data), "int(executor_id)", "level") == expected
     assert rows(stages.fetch_wait(data), "stage_id") == [1, 2, 3]
 
