@@ -105,6 +105,14 @@ def test_no_name_hides_a_log(spark, tmp_path):
     assert rows(census, "log_id", "app_id") == [(name, name) for name in names]
 
 
+def test_bytes_that_are_no_text_cost_only_themselves(spark, tmp_path):
+    # The first line is corrupted on purpose.
+    ingest_log_folder(spark, folder_of(tmp_path / "in", {"a": b"\xc3\n  \n" + text_of(app_start("ü"))}), str(tmp_path))
+    store = EventStore(spark, str(tmp_path))
+    assert rows(store.rejects(), "line_no", "line_text") == [(1, "\ufffd")]
+    assert rows(store.events(), "line_no", "app_id") == [(3, "ü")]
+
+
 def test_loading_a_file_again_replaces_it_and_keeps_the_others(spark, tmp_path):
     output = str(tmp_path / "out")
     cut = {"a": text_of(app_start("a"), task_end(0)[:30]), "b": text_of(app_start("b"))}
