@@ -6,7 +6,7 @@ which keeps credentials off the command line.
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -44,15 +44,15 @@ def _add_job(commands, name: str, job: Callable) -> None:
     parser.add_argument("--show", metavar="ROWS", type=int, default=20)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     parser = argparse.ArgumentParser(prog="runprism", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     name, folder, file_format, rows = (options.pop(key) for key in ("job", "save", "save_format", "show"))
 
-    result = JOBS[name](build_session(), **options)
+    result = jobs[name](build_session(), **options)
     if folder:
         print(export(result, folder, file_format))
     else:

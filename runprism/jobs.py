@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +19,18 @@ from runprism.sources.log_files import ingest_log_folder
 from runprism.sources.snapshots import load_snapshot_folder
 from runprism.streaming import queries as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    **{job.__name__: job for job in (ingest_log_folder, ingest_archive_folder, load_snapshot_folder)},
-    **{
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
+    return {
         name: job
-        for module in (sources, loading, eventlog, analysis, listings, plans, rules, compare, streaming)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-    },
+    }
+
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    **{job.__name__: job for job in (ingest_log_folder, ingest_archive_folder, load_snapshot_folder)},
+    **jobs_in(sources, loading, eventlog, analysis, listings, plans, rules, compare, streaming),
 }
