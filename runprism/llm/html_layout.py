@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 # Elements by their part in the layout of HTML.
 _UNRENDERED = "script|style|title|textarea|noscript|iframe|noframes|noembed"
@@ -104,13 +105,20 @@ class Container:
     @property
     def may_be_article(self) -> bool:
         """Some sites wrap all of a page in what looks like furniture. In there, it takes a title or a telling name."""
-        return not self.is_furniture and (self.trust == 1 or self.has_title or self.boost > 1)
+        signs = self.has_title + (self.boost > 1)
+        return signs >= self.is_furniture + (self.trust < 1)
 
     @property
     def score(self) -> float:
         return self.prose * self.boost * self.trust * (2 if self.has_title and self.parent else 1)
 
 
+class _Block(NamedTuple):
+    container: Container
+    tag: str
+    text: str
+
+
 class Page:
     """`containers` and `blocks` are in page order, and the first container is the page itself."""
 
@@ -119,7 +127,7 @@ class Page:
 
     def __init__(self, html: str):
         self.containers = [Container(None, "body", (), ("body",), is_furniture=False, boost=1.0, trust=1.0)]
-        self.blocks: list[tuple[Container, str]] = []
+        self.blocks: list[_Block] = []
         # For each open element: its tag, the innermost block tag and container, and whether its text is hidden.
         self._open = [("", "", self.containers[0], False)]
         self._open_tags: Counter[str] = Counter()
@@ -149,7 +157,9 @@ class Page:
 
     def _end_block(self) -> None:
         if self._pieces:
-            self.blocks.append((self._open[-1][2], "".join(self._pieces)))
+            _, tag, container, _ = self._open[-1]
+            if (text := "".join(self._pieces)).strip():
+                self.blocks.append(_Block(container, tag, text))
             self._pieces = []
 
     def _start(self, tag: str, attribute_text: str) -> None:
@@ -165,6 +175,8 @@ class Page:
                 self._close(self._open[-1][1])
         elif tag == "a":
             self._close("a")
+            if "href" not in attribute_text.lower():
+                return
         _, block, container, is_hidden = self._open[-1]
         container.links += tag == "a"
         container.has_title |= tag == "h1"
@@ -204,11 +216,17 @@ class Page:
                 inner.parent.links += inner.links
 
     def text_of(self, chosen: Container) -> str:
-        """The blocks in `chosen`, and in its siblings of the very same name, without the furniture among them."""
+        """The blocks in `chosen`, and in its siblings of the very same name, without the furniture among them.
+
+        A title just before them belongs to them.
+        """
         inside = {chosen}
         for each in self.containers:
             is_twin = each.names and (each.parent, each.tag, each.names) == (chosen.parent, chosen.tag, chosen.names)
             if (is_twin or each.parent in inside) and not each.is_furniture:
                 inside.add(each)
-        blocks = (" ".join(text.split()) for container, text in self.blocks if container in inside)
-        return "\n".join(filter(None, blocks))
+        blocks = [block for block in self.blocks if block.container in inside]
+        if blocks and blocks[0].tag != "h1":
+            before = self.blocks[: self.blocks.index(blocks[0])][-1:]
+            blocks[:0] = [block for block in before if block.tag == "h1" and block.container is chosen.parent]
+        return "\n".join(" ".join(block.text.split()) for block in blocks)

@@ -35,6 +35,12 @@ SINGLE_PAGES = {
         '<div class="x"><h1>Title</h1><div class="y"><p>The body of it.</p></div></div><div class="z">Else</div>',
         "Title\nThe body of it.",
     ),
+    "a title before the content": (
+        f'<h1>Title</h1> <div class="content"><p>{LONG}</p></div><div>Else</div>',
+        f"Title\n{LONG.strip()}",
+    ),
+    "an article with a misleading class": ('<article class="comments-open"><h1>Title</h1><p>Text', "Title\nText"),
+    "an anchor that is no link": ('<a name="top"><article><p>Text</p></article>', "Text"),
     "an article in two parts": (
         f'<div class="part"><p>{LONG}</p></div><div class="q7">Buy</div><div class="part"><p>The end.</p></div>',
         f"{LONG.strip()}\nThe end.",
