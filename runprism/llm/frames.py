@@ -26,6 +26,14 @@ def settle(frame: DataFrame) -> DataFrame:
             conf.set(_RELEASE_SHUFFLE_FILES, before)
 
 
+def hashed(findings: DataFrame) -> DataFrame:
+    """The narrow side of a join with documents. It grows with them, so the plan is a hash join at every size.
+
+    Each partition of the findings becomes a hash table, past which the texts stream without being sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def spare_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in frame.columns}

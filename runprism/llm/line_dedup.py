@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runprism.llm.batches import sliced
 from runprism.llm.bloom import seen_twice, suspected
-from runprism.llm.frames import identified_texts, in_later_documents, one_row_per_id, settle, spare_name
+from runprism.llm.frames import hashed, identified_texts, in_later_documents, one_row_per_id, settle, spare_name
 
 # 32 MB of filter words.
 MAX_BROADCAST_WORDS = 2_000_000
@@ -92,7 +92,8 @@ def drop_repeated_lines(
     dropped, lines = spare_name(docs, "dropped"), spare_name(docs, "lines")
     repeats = _repeated_lines(identified_texts(docs), min_chars, max_broadcast_words)
     by_document = settle(repeats.groupBy("doc_id").agg(F.collect_list("line_no").alias(dropped)))
-    marked = docs.join(by_document, "doc_id", "left").withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
+    marked = docs.join(hashed(by_document), "doc_id", "left")
+    marked = marked.withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     shortened = F.array_join(F.transform(staying, lambda line_no: F.get(lines, line_no)), "\n")
     results = {
