@@ -23,7 +23,7 @@ from runprism.llm.batches import sliced
 from runprism.llm.components import least_reachable
 from runprism.llm.divide_skip import Member, find_links
 from runprism.llm.frames import one_row_per_id, settle
-from runprism.llm.shingles import describe_sets, possible_overlaps, shingle_sets
+from runprism.llm.shingles import bucket_entries, describe_sets, shingle_sets
 from runprism.operators.joins import attach
 from runprism.operators.ranking import top_rows
 
@@ -103,10 +103,8 @@ class JaccardJoin:
             membership.selectExpr("doc_id", "n_shingles", "coalesce(first_id, doc_id) AS representative_id")
         )
 
-        representatives = membership.where("doc_id = representative_id").drop("representative_id")
-        overlaps = possible_overlaps(texts, sets, width, shard_postings).join(representatives, "doc_id")
-        early = overlaps.where(f"max_overlap * {exact.denominator} >= n_shingles * {exact.numerator}")
-        entered = settle(early.groupBy("doc_id", "bucket", "n_shingles").agg(F.max("max_overlap").alias("max_overlap")))
+        representatives = membership.where("doc_id = representative_id")
+        entered = settle(bucket_entries(texts, sets, representatives, width, exact, shard_postings))
         # The smaller set of a pair has to share more of itself, and a bucket without such a set has no pair.
         can_be_smaller = f"max_overlap * {exact.numerator + exact.denominator} >= n_shingles * {2 * exact.numerator}"
         can_link = F.expr(f"count(*) > 1 AND any({can_be_smaller}) AS can_link")

@@ -11,6 +11,7 @@ use short hashes, and may treat the most frequent shingles separately.
 
 import math
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runprism.llm.batches import pooled, sliced
@@ -30,7 +31,10 @@ _SHARED_IN_SLICE = 4
 _MAX_FREQUENT = 1 << 18
 # In the census a frequent shingle goes by its number, and any other by 31 bits of its hash and this bit.
 _ORDINARY = 1 << 31
-_MOST_COMMON = 127
+
+# Commonness is the binary logarithm of the number of holders. One value marks the size of a whole set instead.
+_SIZE, _MOST_COMMON = 0, 127
+_COUNTS = pa.schema({"doc_id": pa.int64(), "commonness": pa.int8(), "bucket": pa.int64(), "shingles": pa.int32()})
 
 
 class _Frequent(NamedTuple):
@@ -94,32 +98,42 @@ def _most_frequent(sets: DataFrame) -> _Frequent:
     return _Frequent(top["shingle"].to_numpy(), top["bucket"].to_numpy())
 
 
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return (((hashes.view(np.uint64) >> 32) * shards) >> 32).astype(np.min_scalar_type(shards))
+
+
+def _home_shard(doc_ids: np.ndarray, shards: int) -> np.ndarray:
+    return _shard_of(scramble(doc_ids.view(np.uint64)), shards)
+
+
+def _parcels(shard: np.ndarray, rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+    """All rows for one shard travel as one, with each column packed. A posting then takes about five bytes."""
+    order = np.argsort(shard, kind="stable")
+    bounds = run_bounds(shard[order])
+    packed = {name: pack(rows[name].to_numpy()[order], bounds) for name in rows.column_names}
+    return pa.record_batch({"shard": shard[order[bounds[:-1]]].astype(np.int32), **packed})
+
+
 def _postings(batch: pa.RecordBatch, width: int, frequent: _Frequent, shards: int) -> pa.RecordBatch:
     """Each shingle of each document, addressed to a shard by its hash or, if it is frequent, by its document."""
     shingles, bounds = shingle_sets(batch["text"], width)
     doc_ids = batch["doc_id"].to_numpy()[owners(bounds)]
-    keys, addresses = shingles.astype(np.uint32) | _ORDINARY, shingles.view(np.uint64) >> 32
+    keys, shard = shingles.astype(np.uint32) | _ORDINARY, _shard_of(shingles, shards)
     held, numbers = _places_in(frequent.shingles, shingles)
-    keys[held], addresses[held] = numbers, scramble(doc_ids[held].view(np.uint64)) >> 32
-    shard = ((addresses * shards) >> 32).astype(np.min_scalar_type(shards))
+    keys[held], shard[held] = numbers, _home_shard(doc_ids[held], shards)
     return pa.record_batch({"shard": shard, "key": keys, "doc_id": doc_ids})
 
 
 def _post(
     batches: Iterator[pa.RecordBatch], width: int, frequent: _Frequent, shards: int, shard_postings: int
 ) -> Iterator[pa.RecordBatch]:
-    """Many postings travel in one row, so that each takes about five bytes of shuffle."""
     postings = (_postings(batch, width, frequent, shards) for batch in sliced(batches, "text"))
-    for pool in pooled(postings, shard_postings):
-        order = np.argsort(pool["shard"].to_numpy(), kind="stable")
-        shard, keys, doc_ids = (column.to_numpy()[order] for column in pool.columns)
-        bounds = run_bounds(shard)
-        parcels = [shard[bounds[:-1]].astype(np.int64), pack(keys, bounds), pack(doc_ids, bounds)]
-        yield pa.record_batch(parcels, ["shard", "keys", "doc_ids"])
+    return (_parcels(pool["shard"].to_numpy(), pool.drop_columns("shard")) for pool in pooled(postings, shard_postings))
 
 
-def _count_shard(parcels: pa.Table, frequent: _Frequent) -> pa.Table:
-    keys, doc_ids = unpack(parcels["keys"], np.uint32)[0], unpack(parcels["doc_ids"], np.int64)[0]
+def _count_shard(parcels: pa.Table, frequent: _Frequent, shards: int) -> pa.Table:
+    """Tell each document how many of its shingles in this shard are shared, by their commonness and bucket."""
+    keys, doc_ids = unpack(parcels["key"], np.uint32)[0], unpack(parcels["doc_id"], np.int64)[0]
     tagged = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint32)
     tagged.sort()
     keys = (tagged >> 32).astype(np.uint32)
@@ -133,21 +147,49 @@ def _count_shard(parcels: pa.Table, frequent: _Frequent) -> pa.Table:
     commonness[: len(numbers)], bucket[: len(numbers)] = _MOST_COMMON, frequent.buckets[numbers]
     own_list = owners(lists)
     shared = pa.table({"doc_id": doc_ids, "commonness": commonness[own_list], "bucket": bucket[own_list]})
-    counted = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "shingles"})
+    counts = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
+    counts = counts.rename_columns({"count_all": "shingles"}).cast(_COUNTS)
+    return pa.Table.from_batches([_parcels(_home_shard(counts["doc_id"].to_numpy(), shards), counts)])
 
 
-def possible_overlaps(texts: DataFrame, sets: DataFrame, width: int, shard_postings: int) -> DataFrame:
-    """`doc_id`, `bucket` and `max_overlap`: how many of its shingles come with or after some of that bucket's.
+def _send_sizes(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    return (_parcels(_home_shard(batch["doc_id"].to_numpy(), shards), batch) for batch in batches)
+
+
+def _early_buckets(parcels: pa.Table, threshold: Fraction) -> pa.Table:
+    """A document's counts are put in order behind its size, and summed from the far end."""
+    columns = (unpack(parcels[field.name], field.type.to_pandas_dtype())[0] for field in _COUNTS)
+    doc_id, commonness, bucket, shingles = columns
+    order = np.lexsort((bucket, commonness, doc_id))
+    doc_id, commonness, bucket, before = doc_id[order], commonness[order], bucket[order], bounds_of(shingles[order])
+    bounds = run_bounds(doc_id)
+    first, end = bounds[owners(bounds)], bounds[owners(bounds) + 1]
+    size, onwards = before[first + 1] - before[first], before[end] - before[:-1]
+    is_early = onwards * threshold.denominator >= size * threshold.numerator
+    entries = pa.table({"doc_id": doc_id, "bucket": bucket, "n_shingles": size, "max_overlap": onwards})
+    return entries.filter(is_early & (commonness[first] == _SIZE) & (commonness != _SIZE))
+
+
+def bucket_entries(
+    texts: DataFrame, sets: DataFrame, entrants: DataFrame, width: int, threshold: Fraction, shard_postings: int
+) -> DataFrame:
+    """The buckets of the `entrants`, with the `max_overlap` that their shingles from that bucket's on allow.
 
     The census is cut into shards of about `shard_postings`, however large the corpus and however common a shingle.
     """
     frequent = _most_frequent(sets)
     shards = math.ceil((sets.agg(F.sum("n_shingles")).first()[0] or 1) / shard_postings)
+    count_parcels = "shard int, " + ", ".join(f"{name} binary" for name in _COUNTS.names)
+
+    def by_shard(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(shards, "shard").groupBy("shard")
+
     post = partial(_post, width=width, frequent=frequent, shards=shards, shard_postings=shard_postings)
-    parcels = texts.mapInArrow(post, "shard bigint, keys binary, doc_ids binary")
-    shared = parcels.groupBy("shard").applyInArrow(
-        lambda shard: _count_shard(shard, frequent), "doc_id bigint, commonness tinyint, bucket bigint, shingles bigint"
+    postings = texts.mapInArrow(post, "shard int, key binary, doc_id binary")
+    counts = by_shard(postings).applyInArrow(lambda shard: _count_shard(shard, frequent, shards), count_parcels)
+    sizes = entrants.selectExpr("doc_id", f"{_SIZE}Y AS commonness", "0L AS bucket", "int(n_shingles) AS shingles")
+    entries = by_shard(counts.union(sizes.mapInArrow(partial(_send_sizes, shards=shards), count_parcels))).applyInArrow(
+        lambda shard: _early_buckets(shard, threshold),
+        "doc_id bigint, bucket bigint, n_shingles bigint, max_overlap bigint",
     )
-    onwards = "sum(shingles) OVER (PARTITION BY doc_id ORDER BY commonness DESC, bucket DESC)"
-    return shared.selectExpr("doc_id", "bucket", f"{onwards} AS max_overlap")
+    return entries.groupBy("doc_id", "bucket", "n_shingles").agg(F.max("max_overlap").alias("max_overlap"))
