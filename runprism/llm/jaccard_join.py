@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from runprism.llm.batches import sliced
 from runprism.llm.components import least_reachable
 from runprism.llm.divide_skip import Member, find_links
-from runprism.llm.frames import one_row_per_id, settle
+from runprism.llm.frames import hashed, one_row_per_id, settle
 from runprism.llm.shingles import bucket_entries, describe_sets, shingle_sets
 from runprism.operators.joins import attach
 from runprism.operators.ranking import top_rows
@@ -110,7 +110,7 @@ class JaccardJoin:
         can_link = F.expr(f"count(*) > 1 AND any({can_be_smaller}) AS can_link")
         buckets = entered.groupBy("bucket").agg(_blocks_needed(block_shingles).alias("blocks"), can_link)
         members = settle(attach(entered, buckets.where("can_link").drop("can_link"), ["bucket"]))
-        member_texts = settle(texts.join(members, "doc_id", "left_semi"))
+        member_texts = settle(texts.join(hashed(members), "doc_id", "left_semi"))
         return cls(membership, members, member_texts, width, exact, block_shingles)
 
     def _search(self, placed: DataFrame, spanning: bool) -> DataFrame:
@@ -126,7 +126,7 @@ class JaccardJoin:
         hubs = top_rows(split, ["bucket"], "max_overlap / n_shingles DESC, n_shingles DESC, doc_id", _HUBS)
         members = self.bucket_members.join(hubs.select("bucket", "doc_id", "row_no"), ["bucket", "doc_id"], "left")
         blocks = F.when(F.isnull("row_no"), F.array(_dealt_into("blocks"))).otherwise(F.expr("sequence(0, blocks - 1)"))
-        placed = members.join(self.member_texts, "doc_id").withColumn("low_block", F.explode(blocks))
+        placed = hashed(members).join(self.member_texts, "doc_id").withColumn("low_block", F.explode(blocks))
         return placed.withColumns({"high_block": F.col("low_block"), "component": F.col("doc_id")})
 
     def _across_blocks(self, members: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ class JaccardJoin:
             _blocks_needed(self.block_shingles, "is_open").alias("open_blocks"),
             _blocks_needed(self.block_shingles, "NOT is_open").alias("other_blocks"),
         )
-        sized = attach(members, counts.where("open_blocks > 0"), ["bucket"]).join(self.member_texts, "doc_id")
+        sized = hashed(attach(members, counts.where("open_blocks > 0"), ["bucket"])).join(self.member_texts, "doc_id")
         own = F.when(F.col("is_open"), _dealt_into("open_blocks"))
         own = own.otherwise(F.col("open_blocks") + _dealt_into("other_blocks"))
         partners = F.expr("sequence(0, open_blocks + IF(is_open, other_blocks, 0) - 1)")
@@ -175,4 +175,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """Of each component of the `JaccardJoin`, keep the row with the least `doc_id`. Rows without an id all stay."""
     docs = one_row_per_id(docs)
     copies = JaccardJoin.of(docs, width, threshold).components().where("doc_id != component_id")
-    return docs.join(settle(copies.select("doc_id")), "doc_id", "left_anti")
+    return docs.join(hashed(settle(copies.select("doc_id"))), "doc_id", "left_anti")
