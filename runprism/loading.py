@@ -6,7 +6,10 @@ from runprism.eventlog.as_telemetry import PolledView
 from runprism.eventlog.run_store import RunStore
 from runprism.operators.filters import one_of
 from runprism.sources.event_store import EventStore
+from runprism.sources.sync import SyncedStore
+from runprism.store.concurrent import run_each
 from runprism.store.polled import merge_polls, polled_table
+from runprism.store.versions import VersionedFolder
 from runprism.tables import POLLED_KEYS, read_table
 
 
@@ -35,6 +38,14 @@ def publish_run_store(spark: SparkSession, run_store: str, output: str) -> DataF
     return read_table(spark, output, "applications")
 
 
+def publish_synced_store(spark: SparkSession, synced_store: str, output: str) -> DataFrame:
+    """Write the present state of a synced store to `output` as telemetry tables; return its applications."""
+    store = SyncedStore(spark, synced_store)
+    with VersionedFolder(spark, output).writing() as version:
+        run_each(spark, lambda name: store.table(name).write.parquet(f"{version.path}/{name}.parquet"), POLLED_KEYS)
+    return read_table(spark, output, "applications")
+
+
 def merge_polled_table(spark: SparkSession, folder: str, output: str, table: str = "jobs") -> DataFrame:
     """Upsert one delivery, the polls of `table` in `folder`, into the stored table at `output`, and return that."""
     name = one_of(table, POLLED_KEYS, "table")
