@@ -6,9 +6,7 @@ over all of those together. Nothing is shuffled, and only the vocabulary is sent
 
 import base64
 import os
-from collections import defaultdict
 from functools import partial
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _SHARD_BYTES = 16 << 20
+_STRETCHES_AT_ONCE = 1 << 10
 _IDS_PER_SLICE = 1 << 20
 
 
@@ -38,11 +37,33 @@ def read_vocabulary(rank_file: str | Path | None = None) -> Vocabulary:
     return Vocabulary.of({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
+def _distinct_stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before each space that follows a visible ASCII character, and the bounds of the cuts by text.
+
+    No match runs across such a place, so the pattern has to see each distinct stretch only once.
+    """
+    data, text_bounds = unpack(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return pack(data, cuts).view(pa.string()).dictionary_encode(), np.searchsorted(cuts, text_bounds)
+
+
+def _joined(parts: pa.ListArray, numbers: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    """For each row of `numbers`, the parts with those numbers end to end."""
+    taken = parts.take(numbers)
+    return as_lists(taken.values, taken.offsets.to_numpy()[bounds])
+
+
 def _encode_shard(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.ListArray:
-    split, numbers = regex.compile(pattern).findall, defaultdict(count().__next__)
-    numbered = [np.fromiter(map(numbers.__getitem__, split(text.as_py() or "")), np.int32) for text in texts]
-    encoded = encode_words(pa.array(list(numbers), pa.binary()), vocabulary).take(np.concatenate(numbered))
-    return as_lists(encoded.values, encoded.offsets.to_numpy()[bounds_of([len(words) for words in numbered])])
+    cut, text_bounds = _distinct_stretches(texts)
+    split, distinct = regex.compile(pattern).findall, cut.dictionary
+    some = (distinct.slice(start, _STRETCHES_AT_ONCE) for start in range(0, len(distinct) + 1, _STRETCHES_AT_ONCE))
+    matches = pa.concat_arrays([pa.array(map(split, each.to_numpy(False)), pa.list_(pa.binary())) for each in some])
+    words = matches.values.dictionary_encode()
+    of_stretches = _joined(encode_words(words.dictionary, vocabulary), words.indices, matches.offsets.to_numpy())
+    return _joined(of_stretches, cut.indices, text_bounds)
 
 
 def _decode_slice(rows: pa.ListArray, vocabulary: Vocabulary) -> pa.BinaryArray:
@@ -60,7 +81,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     """Add `token_ids`: the whole `text`, each match of `pattern` encoded by itself, without special tokens.
 
     Null and empty texts get no ids. Rows are independent, so repeated rows stay repeated and no rows
-    give no rows. Of equal pairs in a word, the leftmost merges first.
+    give no rows. Of equal pairs in a word, the leftmost merges first. As in all of tiktoken's patterns, no
+    match may run from a visible character on into a space.
     """
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must not have capturing groups")

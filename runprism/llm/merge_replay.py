@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from runprism.llm.ragged import as_lists, bounds_of, ranges, run_bounds, unpack
+from runprism.llm.ragged import as_lists, bounds_of, owners, ranges, run_bounds, unpack
 
 # Stands for no token, and as a rank for no merge.
 _NONE = (1 << 31) - 1
@@ -60,6 +60,7 @@ class _Replay:
     def __init__(self, tokens: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary):
         blank = len(tokens)
         self.vocabulary = vocabulary
+        self.word = owners(bounds).astype(np.int32)
         self.tokens = np.append(tokens, np.int32(_NONE))
         self.after = np.arange(1, blank + 2, dtype=np.int32)
         self.before = np.arange(-1, blank, dtype=np.int32)
@@ -87,14 +88,16 @@ class _Replay:
         return at[(place - np.maximum.accumulate(place * opens_run)) % 2 == 0]
 
     def _until_outranked(self, at: np.ndarray, rank: int) -> np.ndarray:
-        """The merges up to the first one that makes a pair of lower rank, which then has to go next.
+        """The merges up to the first one that makes a pair of lower rank, which goes before the word's others.
 
         That cannot happen in a vocabulary as it was trained, but it can in one that was extended later.
         """
-        beyond = self.after[self.after[at]]
-        left = np.where(np.append(False, beyond[:-1] == at[1:]), rank, self.tokens[self.before[at]])
+        if not len(followed := np.flatnonzero(self.word[at[:-1]] == self.word[at[1:]])):
+            return at
+        before, beyond = self.before[at[followed]], self.after[self.after[at[followed]]]
+        left = np.where(before == self.after[at[followed - 1]], rank, self.tokens[before])
         made = np.minimum(self.vocabulary.merged(left, rank), self.vocabulary.merged(rank, self.tokens[beyond]))
-        outranked = np.flatnonzero(made < rank)
+        outranked = followed[made < rank]
         return at[: outranked[0] + 1] if len(outranked) else at
 
     def run(self) -> np.ndarray:
