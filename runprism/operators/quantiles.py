@@ -17,6 +17,7 @@ from runprism.functions.columns import literal, named, with_columns
 from runprism.operators.fence import shuffled_once
 from runprism.operators.joins import attach
 from runprism.operators.ranking import magnitude, over, sum_before
+from runprism.store.folders import materialize
 
 MAX_SORTED_ROWS = 32_768
 
@@ -45,7 +46,8 @@ def group_quantiles(
     if large.isEmpty():
         return quantiles.by_sorting(rows, keys, totals)
 
-    sliced = with_columns(attach(rows, large, keys, "left"), _slice=f"coalesce(pmod(xxhash64({row_id}), _slices), -1)")
+    marked = attach(rows, materialize(large), keys, "left")
+    sliced = with_columns(marked, _slice=f"coalesce(pmod(xxhash64({row_id}), _slices), -1)")
     spread = shuffled_once(sliced, [*keys, "_slice"])
     of_small = quantiles.by_sorting(spread.where("_slices IS NULL"), [*keys, "_slice"], totals)
     return of_small.unionByName(quantiles.by_histogram(spread.where("_slices IS NOT NULL"), totals))
@@ -72,10 +74,8 @@ class _Quantiles:
             own = f"filter(picks, pick -> pick.column_no = {column_no})"
             return self._summary(name, [f"get({own}, {place}).value" for place in range(len(self._levels))])
 
-        by_column = f"posexplode(array({', '.join(self._columns)})) AS (column_no, value)"
-        values = rows.selectExpr(*self._keys, by_column).where("value IS NOT NULL")
         counted = rows.groupBy(*self._keys).agg(*named(**totals, **{name: f"count({name})" for name in self._columns}))
-        picks = self._within_buckets(attach(values, self._wanted_buckets(values), self._series))
+        picks = self._within_buckets(rows, self._wanted_buckets(rows))
         summaries = {name: summary(column_no, name) for column_no, name in enumerate(self._columns)}
         return counted.join(picks, self._keys, "left").select(*self._keys, *named(**summaries), *totals)
 
@@ -91,18 +91,29 @@ class _Quantiles:
         fields = ", ".join(f"{literal(name)}, {value}" for name, value in zip(self._levels, values, strict=True))
         return f"named_struct('count', bigint({count}), {fields})"
 
-    def _wanted_buckets(self, values: DataFrame) -> DataFrame:
+    def _wanted_buckets(self, rows: DataFrame) -> DataFrame:
         """The buckets that hold a wanted position: at most one per group, column and level."""
-        histogram = values.groupBy(*self._series, *named(bucket=magnitude("value"))).agg(
-            *named(count="count(*)", low="min(value)", high="max(value)")
+        values = f"posexplode(array({', '.join(self._columns)})) AS (column_no, value)"
+        histogram = (
+            rows.selectExpr(*self._keys, "_slices", values)
+            .where("value IS NOT NULL")
+            .groupBy(*self._series, "_slices", *named(bucket=magnitude("value")))
+            .agg(*named(count="count(*)", low="min(value)", high="max(value)"))
         )
         below, total = sum_before("count", self._series, "bucket"), f"sum(count) {over(self._series)}"
         return with_columns(histogram, below=below, total=total).where(f"size({self._positions_held()}) > 0")
 
-    def _within_buckets(self, values: DataFrame) -> DataFrame:
-        """Per group, the `picks`: the value at each wanted position, in order of column and position."""
+    def _within_buckets(self, rows: DataFrame, buckets: DataFrame) -> DataFrame:
+        """Per group, the `picks`: the value at each wanted position, in order of column and position.
+
+        The buckets go to each slice of their group, so that the rows stay where they are.
+        """
+        per_slice = buckets.selectExpr("*", "explode(sequence(0L, _slices - 1)) AS _slice")
+        placed = rows.select(*self._keys, "_slice", *self._columns).join(per_slice, [*self._keys, "_slice"])
+        value = f"CASE column_no {' '.join(f'WHEN {no} THEN {name}' for no, name in enumerate(self._columns))} END"
         bucket = [*self._series, "below", "total"]
-        distinct = values.where("value >= low AND value <= high").groupBy(*bucket, "value").count()
+        held = with_columns(placed, value=value).where("value >= low AND value <= high")
+        distinct = held.groupBy(*bucket, "value").count()
         return (
             with_columns(distinct, below=f"below + {sum_before('count', bucket, 'value')}")
             .selectExpr("*", f"explode({self._positions_held()}) AS position")

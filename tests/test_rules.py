@@ -6,7 +6,7 @@ import pytest
 
 from runprism.functions.units import GB, MB, TB
 from runprism.plans import graph
-from runprism.rules import executions, resources, scorecards, stages, stragglers
+from runprism.rules import executions, profiles, resources, scorecards, stages, stragglers
 from runprism.rules.thresholds import DEFAULTS
 from tests.builders import NOON_MS, environment, node, plan, rows, task, telemetry
 
@@ -287,7 +287,7 @@ def test_full_scans_and_missing_statistics(spark):
 def test_table_replacements(spark):
     commits = [(30, 100, 1, 100), (31, 100, 29, 100), (60, 100, 30, 100), (61, 100, 1, 0), (5, 0, 1, 100)]
     nodes = [
-        node(key, "ReplaceData", dict(zip(executions.REPLACE_METRICS.values(), counts, strict=True)))
+        node(key, "ReplaceData", dict(zip(profiles.REPLACE_METRICS.values(), counts, strict=True)))
         for key, counts in enumerate(commits)
     ]
     found = executions.wasteful_replacements(telemetry(spark, sql_executions=[plan(nodes)]))
