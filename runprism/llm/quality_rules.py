@@ -35,7 +35,8 @@ RULES = {
     "word_length": Rule("word_chars / n_words", 0.5, can_be_too_low=True),
     "symbols": Rule("n_symbols / n_words", 0.04),
     "capitals": Rule("n_capital_words / n_words", 0.08),
-    "repeated_lines": Rule("n_dup_lines / n_lines", 0.1),
+    # Damped, so that a heading which comes again at the end does not condemn a text of four lines.
+    "repeated_lines": Rule("n_dup_lines / (n_lines + 5)", 0.1),
     "repeated_words": Rule("n_repeat_words / n_words", 0.1),
 }
 

@@ -52,6 +52,8 @@ def test_limits_follow_the_group_and_small_groups_borrow_theirs(spark, like_a_cl
     probes = [(-1, starred, "en", "news"), (-2, starred, "en", "rare"), (-3, starred, "xx", "rare")]
     probes += [(-4, starred, None, "rare"), (-5, prose(rng, 120).upper(), "en", "news")]
     probes += [(-6, " ".join(f"{number:030d}" for number in range(60)), "en", "news")]
+    echoes = ((-7, "Menu\n"), (-8, "".join(f"Menu\n{prose(rng, 1)}\nMenu\n" for _ in range(15))))
+    probes += [(number, f"Menu\n{prose(rng, 120).replace('\n', ' ')}\n{end}", "en", "news") for number, end in echoes]
     docs = documents(spark, plain + forum + unlabelled + probes)
     verdicts = judge_documents(docs)
     assert by_id(verdicts.where("NOT kept"), "failed_rules") == {
@@ -60,8 +62,9 @@ def test_limits_follow_the_group_and_small_groups_borrow_theirs(spark, like_a_cl
         -3: ["symbols"],
         -5: ["capitals"],
         -6: ["word_length"],
+        -8: ["repeated_lines"],
     }
-    assert keep_passing(docs, verdicts).count() == docs.count() - 5
+    assert keep_passing(docs, verdicts).count() == docs.count() - 6
 
 
 def test_odd_and_repeated_rows_other_columns_and_no_rows(spark):
