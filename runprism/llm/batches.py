@@ -44,5 +44,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], returns: str, limit: int
         for texts in batches:
             for rows in text_slices(texts, limit):
                 yield compute(texts[rows])
+        # The worker outlives the task, and would hold on to this memory while it is idle.
+        pa.default_memory_pool().release_unused()
 
     return over_slices("text")

@@ -6,7 +6,6 @@ over all of those together. Nothing is shuffled, and only the vocabulary is sent
 
 import base64
 import os
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +24,7 @@ from runprism.llm.ragged import as_lists, bounds_of, pack, stretches, unpack
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-_SHARD_BYTES = 16 << 20
+_SHARD_BYTES = 8 << 20
 _STRETCHES_AT_ONCE = 1 << 10
 _IDS_PER_SLICE = 1 << 20
 
@@ -77,25 +76,47 @@ def _lengths(rows: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(rows).fill_null(0).to_numpy()
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def _decode_rows(rows: pa.ListArray, vocabulary: Vocabulary) -> pa.BinaryArray:
+    parts = stretches(_lengths(rows), _IDS_PER_SLICE)
+    return pa.concat_arrays([_decode_slice(rows[part], vocabulary) for part in parts])
+
+
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    pattern: str = SPLIT_PATTERN,
+    packed: bool = False,
+    decode_again: bool = False,
+) -> DataFrame:
     """Add `token_ids`: the whole `text`, each match of `pattern` encoded by itself, without special tokens.
 
+    The ids are a list, or if `packed` the bytes of little-endian 32-bit numbers, as trainers map them into memory.
+    `decode_again` also adds what `decode` would, without the memory of a second Python worker per task.
+
     Null and empty texts get no ids. Rows are independent, so repeated rows stay repeated and no rows
     give no rows. Of equal pairs in a word, the leftmost merges first. As in all of tiktoken's patterns, no
-    match may run from a visible character on into a space.
+    match may run from a visible character on into a space. What is a letter follows the Unicode version of
+    the `regex` package, which can differ from tiktoken's in the characters added last.
     """
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must not have capturing groups")
-    ids = map_texts(partial(_encode_shard, vocabulary=vocabulary, pattern=pattern), "array<int>", _SHARD_BYTES)
-    return with_fields(docs, F.struct(ids.alias("token_ids")))
+
+    def of_shard(texts: pa.Array) -> pa.StructArray:
+        ids = _encode_shard(texts, vocabulary, pattern)
+        fields = {"token_ids": pack(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()) if packed else ids}
+        if decode_again:
+            fields["decoded"] = _decode_rows(ids, vocabulary)
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    returns = f"token_ids {'binary' if packed else 'array<int>'}" + (", decoded binary" if decode_again else "")
+    return with_fields(docs, map_texts(of_shard, returns, _SHARD_BYTES))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `decoded`: the bytes that `token_ids` stand for. A null list, and null or unknown ids, give no bytes."""
+    """Add `decoded`: the bytes that the list `token_ids` stands for. Null lists and null or unknown ids give none."""
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        parts = stretches(_lengths(ids), _IDS_PER_SLICE)
-        return pa.concat_arrays([_decode_slice(ids[part], vocabulary) for part in parts])
+        return _decode_rows(ids, vocabulary)
 
     return rows.withColumn("decoded", decoded("token_ids"))

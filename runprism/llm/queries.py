@@ -1,8 +1,5 @@
 """Each corpus operator applied to a whole table of a corpus folder, with rewritten texts reported as digests."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,17 +27,12 @@ def _sha256(text: Column) -> Column:
 
 def tokenize_documents(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again: its token count and digests of both results."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(rows: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows], pa.string())
-
-    vocabulary = bpe.read_vocabulary(rank_file)
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary).select(
+    docs, vocabulary = read_table(spark, folder, "documents"), bpe.read_vocabulary(rank_file)
+    return bpe.encode(docs, vocabulary, packed=True, decode_again=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -61,6 +61,13 @@ def test_tables_without_rows_or_without_text(spark, vocabulary):
     assert by_id(bpe.decode(bpe.encode(documents(spark, [(1, None)]), vocabulary), vocabulary), "decoded") == {1: b""}
 
 
+def test_packed_ids_and_decoding_in_the_same_pass(spark, vocabulary, expected_ids):
+    encoded = bpe.encode(documents(spark, enumerate(ODD_TEXTS)), vocabulary, packed=True, decode_again=True)
+    for text, ids, decoded in by_id(encoded, "text", "token_ids", "decoded").values():
+        assert [each for (each,) in struct.iter_unpack("<I", ids)] == expected_ids(text or "")
+        assert decoded == (text or "").encode()
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     rows = spark.createDataFrame([(1, None), (2, [104, None, -3, 9999, 105])], "doc_id int, token_ids array<int>")
     assert by_id(bpe.decode(rows, Vocabulary.of(BYTES)), "decoded") == {1: b"", 2: b"hi"}
