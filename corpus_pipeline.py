@@ -55,8 +55,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`. `round_trips` says that they decode to it; null counts as empty."""
-    vocabulary = bpe.read_vocabulary()
-    return bpe.decode(bpe.encode(docs.select(COLUMNS), vocabulary), vocabulary).selectExpr(
+    return bpe.encode(docs.select(COLUMNS), bpe.read_vocabulary(), decode_again=True).selectExpr(
         "doc_id",
         "lang",
         "source",
