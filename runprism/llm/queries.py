@@ -1,5 +1,7 @@
 """Each corpus operator applied to a whole table of a corpus folder, with rewritten texts reported as digests."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from runprism.llm.quality_rules import judge_documents
 from runprism.llm.substring_dedup import drop_repeated_passages
 from runprism.llm.tables import read_table
 from runprism.llm.vector_search import quantize, top_matches
-from runprism.llm.words import WHITE_SPACE
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -90,5 +91,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str, width: int = 4, thre
 def deduplicate_passages(spark: SparkSession, folder: str, min_words: int = 50) -> DataFrame:
     """How many words each document loses in passages of earlier ones, and a digest of the words that stay."""
     cleaned = drop_repeated_passages(read_table(spark, folder, "documents"), min_words)
-    single_spaced = F.trim(F.regexp_replace("text", rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]", " "))
+    # A regular expression over every text would cost as much as finding the anchors, and few texts need one.
+    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", F.col("text"))
+    single_spaced = F.expr("trim(IF(contains(text, '  '), regexp_replace(text, ' +', ' '), text))")
+    cleaned = cleaned.withColumn("text", spaced)
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))

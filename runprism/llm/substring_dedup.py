@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from runprism.llm.anchors import Contexts, extend, winnow
 from runprism.llm.batches import sliced, text_slices
-from runprism.llm.frames import identified_texts, in_later_documents, one_row_per_id, settle, spare_name, with_fields
+from runprism.llm.frames import (
+    hashed,
+    identified_texts,
+    in_later_documents,
+    one_row_per_id,
+    settle,
+    spare_name,
+    with_fields,
+)
 from runprism.llm.ragged import as_lists, bounds_of, owners, pack, ranges, reduce_rows, stretches, unpack
 from runprism.llm.words import Words, window_hashes, window_starts
 from runprism.operators.joins import attach
@@ -73,7 +81,7 @@ def _seeds(texts: DataFrame, anchor_words: int, min_words: int) -> DataFrame:
     seeds = attach(placed, totals.where("is_shared").drop("is_shared"), ["anchor"])
     seed = F.expr("struct(start, lead, anchor, place = first_place AS is_first, has_peers, length)")
     by_document = settle(seeds.groupBy("doc_id").agg(F.sort_array(F.collect_list(seed)).alias("seeds")))
-    return settle(texts.join(by_document, "doc_id").mapInArrow(_cut_contexts, _SEED))
+    return settle(texts.join(hashed(by_document), "doc_id").mapInArrow(_cut_contexts, _SEED))
 
 
 def _extend_seeds(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
@@ -173,4 +181,4 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words: i
     found = spare_name(docs, "repeats")
     repeats = _repeats(identified_texts(docs), min(anchor_words, min_words), min_words)
     by_document = settle(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(found)))
-    return with_fields(docs.join(by_document, "doc_id", "left"), cut_out("text", found)).drop(found)
+    return with_fields(docs.join(hashed(by_document), "doc_id", "left"), cut_out("text", found)).drop(found)
