@@ -24,6 +24,15 @@ from runprism.llm.ragged import as_lists, bounds_of, pack, stretches, unpack
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Code points of the letters and numbers that Unicode added after 16.0. To tiktoken they are still unassigned.
+_LATER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_LATER_CLASS = "[" + regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), _LATER_CHARACTERS) + "]"
+
 _SHARD_BYTES = 8 << 20
 _STRETCHES_AT_ONCE = 1 << 10
 _IDS_PER_SLICE = 1 << 20
@@ -55,9 +64,17 @@ def _joined(parts: pa.ListArray, numbers: np.ndarray | pa.Array, bounds: np.ndar
     return as_lists(taken.values, taken.offsets.to_numpy()[bounds])
 
 
+def _without_later_characters(pattern: str, texts: pa.Array) -> str:
+    """The pattern with tiktoken's character classes. Narrowed classes are slower, and few texts need them."""
+    if not pc.any(pc.match_substring_regex(texts, _LATER_CLASS)).as_py():
+        return pattern
+    return "(?V1)" + regex.sub(r"\\p\{[LN]\w?\}", rf"[\g<0>--{_LATER_CLASS}]", pattern)
+
+
 def _encode_shard(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.ListArray:
     cut, text_bounds = _distinct_stretches(texts)
-    split, distinct = regex.compile(pattern).findall, cut.dictionary
+    distinct = cut.dictionary
+    split = regex.compile(_without_later_characters(pattern, distinct)).findall
     some = (distinct.slice(start, _STRETCHES_AT_ONCE) for start in range(0, len(distinct) + 1, _STRETCHES_AT_ONCE))
     matches = pa.concat_arrays([pa.array(map(split, each.to_numpy(False)), pa.list_(pa.binary())) for each in some])
     words = matches.values.dictionary_encode()
@@ -95,8 +112,7 @@ def encode(
 
     Null and empty texts get no ids. Rows are independent, so repeated rows stay repeated and no rows
     give no rows. Of equal pairs in a word, the leftmost merges first. As in all of tiktoken's patterns, no
-    match may run from a visible character on into a space. What is a letter follows the Unicode version of
-    the `regex` package, which can differ from tiktoken's in the characters added last.
+    match may run from a visible character on into a space. Letters and numbers are those of Unicode 16.0.
     """
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must not have capturing groups")

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import struct
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -38,6 +39,17 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, expect
     assert result == {number: (expected_ids(text or ""), (text or "").encode()) for number, text in enumerate(texts)}
 
 
+def test_every_code_point_is_split_as_the_library_does(spark):
+    # These ranks merge `a`, `1` and `!` with the first byte of any character that is in the same match.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = BYTES | {pair: 256 + place for place, pair in enumerate(pairs)}
+    characters = (chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000)
+    texts = ["".join(f"a{each}\n1{each}\n!{each}\n" for each in some) for some in batched(characters, 4096)]
+    encoded = by_id(bpe.encode(documents(spark, enumerate(texts)), Vocabulary.of(ranks), packed=True), "token_ids")
+    expected = (struct.pack(f"<{len(ids)}I", *ids) for ids in map(library_encoder(ranks), texts))
+    assert [number for number, ids in enumerate(expected) if encoded[number] != ids] == []
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_replay_is_exact_when_a_merge_makes_a_pair_of_lower_rank(seed):
     rng = random.Random(seed)
