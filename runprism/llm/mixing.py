@@ -1,26 +1,19 @@
 """Interleaving sources so that every stretch of the training stream has the target weights.
 
-This is proportionate-fair (Pfair) scheduling of Baruah et al. (1996). Block j, from 0, of a source with weight
-w is released at slot floor(j / w) and due before slot ceil((j + 1) / w). Each slot takes the released block with
-the earliest deadline, so after t slots every source is less than one block away from its w * t.
-
-The schedule repeats with a period that depends on the weights and not on the corpus. Spark numbers the
-blocks of each source, and a join with one period gives every block its slot.
+Spark shuffles each source and numbers its blocks, and a join with the Pfair turns gives every block its slot.
+After any number of slots, every source is less than one block away from its share of them.
 """
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from fractions import Fraction
-from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runprism.llm.frames import lottery, spare_name
+from runprism.llm.frames import hashed, lottery, spare_name
+from runprism.llm.pfair import fair_turns
 
-# Weights whose exact period would be longer are rounded to multiples of 1 / MAX_PERIOD.
-MAX_PERIOD = 100_000
 MAX_SOURCES = 10_000
 
 
@@ -49,22 +42,11 @@ def tempered_weights(blocks: Mapping[str, int], exponent: float = 0.5) -> dict[s
     return {source: min(own, math.ceil(mean * (own / mean) ** exponent)) for source, own in blocks.items()}
 
 
-def _blocks_per_period(weights: Mapping[str, Fraction]) -> dict[str, int]:
-    period = min(math.lcm(*(weight.denominator for weight in weights.values())), MAX_PERIOD)
-    return {source: max(1, round(weight * period)) for source, weight in weights.items()}
-
-
-def earliest_deadline_first(shares: Mapping[str, int]) -> Iterator[tuple[str, int, int, int, int]]:
-    """Source, block, release, deadline and slot, slot after slot. Equal deadlines go by the sources' names."""
-    period = sum(shares.values())
-    unreleased, released = [(0, source, 0) for source in sorted(shares)], []
-    for slot in count():
-        while unreleased and unreleased[0][0] <= slot:
-            release, source, block = heapq.heappop(unreleased)
-            heapq.heappush(released, (-(-(block + 1) * period // shares[source]), source, block, release))
-        deadline, source, block, release = heapq.heappop(released)
-        yield source, block, release, deadline, slot
-        heapq.heappush(unreleased, ((block + 1) * period // shares[source], source, block + 1))
+def _whole_shares(weights: Mapping[str, float]) -> dict[str, int]:
+    """Whole numbers in just the proportions of the weights, as they are written."""
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    return {source: int(weight * scale) for source, weight in exact.items()}
 
 
 def _with_offsets(docs: DataFrame, offset: str, amount: Column, bands: Column, seed: int) -> DataFrame:
@@ -108,39 +90,28 @@ def mix_sources(
         raise ValueError("block_size and epochs must be at least 1")
     blocks = count_blocks(docs, block_size, size)
     given = tempered_weights(blocks) if weights is None else weights
-    wanted = {source: Fraction(str(given[source])) for source in blocks if given.get(source, 0) > 0}
-    total = sum(wanted.values())
-    targets = {source: weight / total for source, weight in wanted.items()}
-    shares = _blocks_per_period(targets)
-    period = sum(shares.values())
-    slots = min((epochs * blocks[source] // target for source, target in targets.items()), default=0)
-
-    def bounded_table(rows: list[tuple], schema: str, name: str) -> DataFrame:
-        return F.broadcast(docs.sparkSession.createDataFrame(rows, schema).select(F.struct("*").alias(name)))
+    shares = _whole_shares({source: given[source] for source in blocks if given.get(source, 0) > 0})
+    total = max(sum(shares.values()), 1)
+    slots = min((epochs * blocks[source] * total // share for source, share in shares.items()), default=0)
 
+    spark = docs.sparkSession
     plan, turn, offset, epoch = (spare_name(docs, stem) for stem in ("plan", "turn", "offset", "pass_no"))
-    plans = [(source, own, shares.get(source)) for source, own in blocks.items()]
-    plans = bounded_table(plans, "source string, blocks bigint, share bigint", plan)
-    turns = list(islice(earliest_deadline_first(shares), period))
-    turns = bounded_table(turns, "source string, block bigint, release bigint, deadline bigint, slot bigint", turn)
-
-    planned = docs.join(plans, _source() == F.col(f"{plan}.source"))
+    plans = [(source, own, shares.get(source, 0) / total) for source, own in blocks.items()]
+    plans = spark.createDataFrame(plans, "source string, blocks bigint, weight double")
+    planned = docs.join(F.broadcast(plans.select(F.struct("*").alias(plan))), _source() == F.col(f"{plan}.source"))
     placed = _with_offsets(planned, offset, _amount(size), F.ceil(F.sqrt(f"{plan}.blocks")), seed)
     repeated = placed.withColumn(epoch, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    block = f"({epoch} * {plan}.blocks + `{offset}` DIV {block_size:d})"
-    in_turn = (_source() == F.col(f"{turn}.source")) & F.expr(f"{block} % {plan}.share = {turn}.block")
-    period_start = F.expr(f"{block} DIV {plan}.share * {period}")
-    slot = period_start + F.col(f"{turn}.slot")
-    selected = F.coalesce(slot < slots, F.lit(False))
+
+    turns = fair_turns(spark, shares, slots).select(F.struct("*").alias(turn))
+    block = F.expr(f"{epoch} * {plan}.blocks + `{offset}` DIV {block_size:d}")
+    in_turn = (_source() == F.col(f"{turn}.source")) & (block == F.col(f"{turn}.block"))
     schedule = {
-        "target_weight": F.expr(f"coalesce({plan}.share / {max(period, 1)}, 0D)"),
+        "target_weight": F.col(f"{plan}.weight"),
         "epoch": F.col(epoch),
-        "block": F.expr(block),
-        "release": period_start + F.col(f"{turn}.release"),
-        "deadline": period_start + F.col(f"{turn}.deadline"),
-        "slot": F.when(selected, slot),
-        "position": F.when(selected, slot * block_size + F.col(offset) % block_size),
-        "selected": selected,
+        "block": block,
+        **{name: F.col(f"{turn}.{name}") for name in ("release", "deadline", "slot")},
+        "position": F.col(f"{turn}.slot") * block_size + F.col(offset) % block_size,
+        "selected": F.col(turn).isNotNull(),
     }
-    scheduled = repeated.join(turns, in_turn, "left").withColumns(schedule)
+    scheduled = repeated.join(hashed(turns), in_turn, "left").withColumns(schedule)
     return scheduled.where("selected OR epoch = 0").drop(plan, turn, offset, epoch)

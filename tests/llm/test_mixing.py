@@ -1,12 +1,11 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import islice
 
 import pytest
 
-from runprism.llm import mixing
-from runprism.llm.mixing import earliest_deadline_first, mix_sources, tempered_weights
+from runprism.llm.mixing import mix_sources, tempered_weights
+from runprism.llm.pfair import earliest_deadline_first, fair_turns
 from tests.llm.corpora import by_id, documents, with_clashing_columns
 
 
@@ -27,7 +26,7 @@ def largest_deviation(order: list[str], weights: dict[str, int]) -> Fraction:
 def test_no_source_is_ever_a_block_ahead_or_behind(seed):
     rng = random.Random(seed)
     shares = {"heavy": rng.randint(1, 200)} | {f"s{number}": rng.randint(1, 9) for number in range(3 * seed)}
-    schedule = list(islice(earliest_deadline_first(shares), 2 * sum(shares.values())))
+    schedule = list(earliest_deadline_first(shares, range(2 * sum(shares.values())), dict.fromkeys(shares, 0)))
     assert all(release <= slot < deadline for _, _, release, deadline, slot in schedule)
     assert largest_deviation([source for source, *_ in schedule], shares) < 1
 
@@ -62,12 +61,19 @@ def test_default_weights_cut_only_dominant_sources(spark):
     assert Counter(row.source for row in mixed.where("selected").collect()) == tempered_weights(sizes)
 
 
-def test_weights_with_a_long_period_are_rounded(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 10)
-    mixed = mix_sources(corpus(spark, {"a": 70, "b": 70}), {"a": 0.7001, "b": 0.2999}, block_size=1)
-    stream = mixed.where("selected").orderBy("position").collect()
-    assert {row.target_weight for row in stream} == {0.7, 0.3}
-    assert largest_deviation([row.source for row in stream], {"a": 7, "b": 3}) < 1
+@pytest.mark.parametrize("stretch_slots", [1, 7, 100])
+def test_stretches_laid_out_apart_equal_one_long_run(spark, stretch_slots):
+    rng = random.Random(stretch_slots)
+    shares = {f"s{number}": rng.choice([1, rng.randint(1, 9), rng.randint(1, 300)]) for number in range(20)}
+    turns = sorted(map(tuple, fair_turns(spark, shares, 3001, stretch_slots).collect()), key=lambda turn: turn[-1])
+    assert turns == list(earliest_deadline_first(shares, range(3001), dict.fromkeys(shares, 0)))
+
+
+def test_weights_with_a_long_period_hold_over_a_long_stream(spark):
+    shares = {"web": 700_000_001, "books": 299_990_003, "rare": 9_001, "rarer": 7}
+    turns = fair_turns(spark, shares, 400_000).toArrow().sort_by("slot")
+    assert turns["slot"].to_pylist() == list(range(400_000))
+    assert largest_deviation(turns["source"].to_pylist(), shares) < 1
 
 
 def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
