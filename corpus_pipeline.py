@@ -50,7 +50,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep of each source what its target weight admits, in stream order: every file written is a fair mixture."""
-    return mix_sources(docs.select(COLUMNS)).where("selected").orderBy("position").select(COLUMNS)
+    selected = settle(mix_sources(docs.select(COLUMNS)).where("selected").select(*COLUMNS, "position"))
+    return selected.orderBy("position").select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
