@@ -1,15 +1,17 @@
 """Ordering rows within groups without sending a whole group to one task.
 
-`order` is the text of an ORDER BY clause throughout. A `band` is an expression that never
+Within groups, `order` is the text of an ORDER BY clause. A `band` is an expression that never
 decreases along that order; it cuts a group into stretches that are sorted separately.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from runprism.functions.columns import named, with_columns
 from runprism.operators.fence import fence
+from runprism.store.folders import materialize
 
 _BUCKETS_PER_E_FOLD = 4096
 _IDS_PER_BAND = 4096
@@ -71,6 +73,17 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, band: str) ->
     return numbered.drop("_band", "_offset")
 
 
+def number_table(rows: DataFrame, *order: Column) -> DataFrame:
+    """Number all rows of a table from 1, in `row_no`, where nothing is known of their values to cut bands by.
+
+    Spark samples the order for ranges of even size. They are written out, so that a retry finds the same ones.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    offsets = ranged.groupBy("_range").count().select("_range", *named(_offset=sum_before("count", [], "_range")))
+    row_no = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(offsets, "_range").withColumn("row_no", row_no).drop("_range", "_offset")
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], value: str, band: str) -> DataFrame:
     """Add `previous`: the next lower `value` in the group, null for its lowest. Values must be distinct.
 

@@ -1,21 +1,19 @@
 """Tasks that are far slower than the rest of their stage, and the hosts they run on."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runprism.analysis.tasks import BYTES_READ, IS_MEASURED
 from runprism.functions.columns import named, with_columns
 from runprism.operators.fence import fence, shuffled_once
 from runprism.operators.joins import attach
-from runprism.operators.ranking import number_rows
+from runprism.operators.ranking import number_table
 from runprism.rules.profiles import stage_profiles
 from runprism.rules.thresholds import DEFAULTS, Thresholds
 from runprism.store.folders import materialize
 from runprism.tables import RUN, STAGE, TASK
 from runprism.telemetry import Telemetry
 
-_RATE_BANDS = 4096
-_NAME_BAND_CHARACTERS = 8
-
 
 def _straggles(limits: Thresholds, duration: str = "duration") -> str:
     return f"p50_ms > 0 AND {duration} > {limits.straggler} * p50_ms"
@@ -84,7 +82,4 @@ def by_host(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
         )
         .where("host IS NOT NULL AND task_count > 0")
     )
-    # Most hosts tie at a rate of 0, so those are banded by how their names begin.
-    band = f"""struct(floor(-straggler_rate * {_RATE_BANDS}),
-                      IF(straggler_rate = 0, left(host, {_NAME_BAND_CHARACTERS}), ''))"""
-    return number_rows(hosts, [], "straggler_rate DESC, host", band)
+    return number_table(hosts, F.desc("straggler_rate"), F.asc("host"))

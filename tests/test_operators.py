@@ -3,11 +3,20 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from runprism.operators.filters import one_of
 from runprism.operators.joins import attach
 from runprism.operators.quantiles import group_quantiles
-from runprism.operators.ranking import amount_band, first_rows, magnitude, number_rows, top_rows, with_previous
+from runprism.operators.ranking import (
+    amount_band,
+    first_rows,
+    magnitude,
+    number_rows,
+    number_table,
+    top_rows,
+    with_previous,
+)
 from tests.builders import rows
 from tests.sessions import final_plan, settings
 
@@ -78,6 +87,15 @@ def test_banded_numbering_and_lag_equal_plain_windows(spark):
     assert rows(paired, "id", "previous.id") == rows(frame, "id", "lag(id) OVER (PARTITION BY key ORDER BY amount, id)")
 
 
+def test_a_table_of_ties_and_like_names_is_numbered_in_even_ranges(spark):
+    frame = spark.range(8000).selectExpr("concat('ip-10-0-0-', id) AS host", "IF(id % 100 = 0, id % 7, 0) AS rate")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_table(frame, F.desc("rate"), F.asc("host"))
+    assert rows(numbered, "host", "row_no") == rows(frame, "host", "row_number() OVER (ORDER BY rate DESC, host)")
+    assert max(rows(spark.read.parquet(*numbered.inputFiles()).groupBy("_range").count(), "count")) < 2000
+    assert number_table(frame.limit(0), F.asc("host")).collect() == []
+
+
 def test_first_and_top_rows_are_limited_before_the_shuffle(spark):
     frame = spark.range(1000).selectExpr("id", "id % 2 AS key")
     assert rows(first_rows(frame, ["key"], "id DESC"), "id") == [998, 999]
