@@ -5,6 +5,7 @@ import json
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from datetime import UTC, datetime, timedelta
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote
@@ -28,6 +29,9 @@ RESPONSES = pa.schema(
 NO_ANSWER = 0
 _WORTH_RETRYING = (NO_ANSWER, 429, 502, 503, 504)
 
+_EVERY_START = (datetime(1970, 1, 1, tzinfo=UTC), datetime(3000, 1, 1, tzinfo=UTC))
+_TICK = timedelta(milliseconds=1)
+
 
 @dataclass(frozen=True)
 class HttpClient:
@@ -85,6 +89,26 @@ class HttpClient:
         pages = (page for batch in spans for span in batch.to_pylist() for page in self._pages(span, page_length))
         return record_batches(pages, RESPONSES, "body")
 
+    def _listing(self, path: str, page_length: int, first: datetime, last: datetime) -> Iterator[dict]:
+        limit = f"&limit={page_length}" if first < last else ""
+        page = self.get(path, f"minDate={_time_text(first)}&maxDate={_time_text(last)}{limit}")
+        if limit and _document_count(page) == page_length:
+            middle = first + (last - first) // (2 * _TICK) * _TICK
+            yield from self._listing(path, page_length, first, middle)
+            yield from self._listing(path, page_length, middle + _TICK, last)
+        else:
+            yield page
+
+    def get_by_start(self, requests: Iterator[pa.RecordBatch], page_length: int) -> Iterator[pa.RecordBatch]:
+        """Page through a list of applications. It has no offsets, so a period of starts that fills a page is halved."""
+        paths = (path for batch in requests for path in batch["url_path"].to_pylist())
+        pages = (page for path in paths for page in self._listing(path, page_length, *_EVERY_START))
+        return record_batches(pages, RESPONSES, "body")
+
+
+def _time_text(moment: datetime) -> str:
+    return moment.isoformat(timespec="milliseconds").replace("+00:00", "GMT")
+
 
 def _document_count(page: dict) -> int:
     try:

@@ -46,16 +46,20 @@ class LiveServer:
     client: HttpClient
     connections: int = 16
     pages_per_task: int = 50
+    applications_per_page: int = 10_000
 
     def app_ids(self) -> DataFrame:
-        return self.applications().select("app_id").distinct()
+        return self.applications().select("app_id")
 
     def applications(self) -> DataFrame:
+        """Each application once, although its attempts may put it on several pages. A failed page is an error."""
         request = self.spark.range(1).select(*named(url_path=literal(responses.API_ROOT)))
-        listing = materialize(responses.checked(self.get(request)))
-        if problem := listing.select("problem").first().problem:
-            raise ConnectionError(f"{self.client.address} did not list its applications: {problem}")
-        return responses.documents(listing, "applications")
+        get_pages = partial(self.client.get_by_start, page_length=self.applications_per_page)
+        pages = request.mapInArrow(get_pages, from_arrow_schema(RESPONSES)).repartition("url_query")
+        listing = materialize(responses.checked(pages))
+        if failed := listing.select("problem").dropna().first():
+            raise ConnectionError(f"{self.client.address} did not list its applications: {failed.problem}")
+        return first_rows(responses.documents(listing, "applications"), ["app_id"], f"{responses.NEWEST_FIRST}, place")
 
     def get(self, requests: DataFrame) -> DataFrame:
         spread = requests.select("url_path").repartition(self.connections, "url_path")
