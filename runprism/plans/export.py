@@ -32,7 +32,7 @@ def dot_documents(executions: DataFrame) -> DataFrame:
         '',
         transform(nodes, node -> concat('  n', node.node_id, ' [label="', {label}, ' (#', node.node_id, ')"];')),
         '',
-        transform(edges, edge -> concat('  n', edge.from_id, ' -> n', edge.to_id, ';')),
+        array_distinct(transform(edges, edge -> concat('  n', edge.from_id, ' -> n', edge.to_id, ';'))),
         '}}')"""
     return graph.graphs(executions).select(*EXECUTION, *named(dot_text=document))
 

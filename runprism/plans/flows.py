@@ -1,7 +1,7 @@
-"""What flows into the joins of one plan. It runs inside Spark tasks, as SQL has no hash table within a row."""
+"""Walks along the edges of one plan. They run inside Spark tasks, as SQL has no hash table within a row."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,7 +11,27 @@ from pyspark.sql.pandas.types import from_arrow_type
 from runprism.workers import send_with_tasks
 
 _SIDE = pa.struct(dict.fromkeys(["child_id", "input_rows", "input_bytes"], pa.int64()))
-_SIDES_OF_JOINS = pa.list_(pa.list_(_SIDE))
+_SEGMENT = pa.struct(dict.fromkeys(["segment_id", "node_count", "native_nodes", "boundary_edges"], pa.int64()))
+
+
+def _per_plan(walk: Callable, returns: pa.DataType, lists: Sequence[str]) -> Column:
+    @F.arrow_udf(from_arrow_type(returns))
+    def of_plans(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(walk, *(column.to_pylist() for column in columns)), returns)
+
+    return of_plans(*map(F.expr, lists))
+
+
+def _parents_and_children(
+    node_ids: Sequence[int], from_ids: Sequence[int] | None, to_ids: Sequence[int] | None
+) -> tuple[Mapping[int, set[int]], Mapping[int, set[int]]]:
+    """Each node's neighbours above and below it. Repeated edges count once, and those to unknown nodes not at all."""
+    known, parents, children = set(node_ids), defaultdict(set), defaultdict(set)
+    for child, parent in zip(from_ids or (), to_ids or (), strict=True):
+        if child in known and parent in known:
+            parents[child].add(parent)
+            children[parent].add(child)
+    return parents, children
 
 
 def _nearest(amounts: Mapping[int, int | None], parents: Mapping[int, set[int]]) -> dict[int, int]:
@@ -32,11 +52,7 @@ def _nearest(amounts: Mapping[int, int | None], parents: Mapping[int, set[int]])
 def _sides(
     join_ids: Sequence[int], node_ids: Sequence[int], from_ids: Sequence[int], to_ids: Sequence[int], *amounts: Sequence
 ) -> list[list[tuple]]:
-    known, parents, children = set(node_ids), defaultdict(set), defaultdict(set)
-    for child, parent in zip(from_ids or (), to_ids or (), strict=True):
-        if child in known and parent in known:
-            parents[child].add(parent)
-            children[parent].add(child)
+    parents, children = _parents_and_children(node_ids, from_ids, to_ids)
     flows = [_nearest(dict(zip(node_ids, of_nodes, strict=True)), parents) for of_nodes in amounts]
     return [[(child, *(flow.get(child) for flow in flows)) for child in sorted(children[join])] for join in join_ids]
 
@@ -46,12 +62,35 @@ def sides_of_joins(*lists: str) -> Column:
 
     The arguments are lists per plan: join ids, node ids, the two ends of the edges, and the nodes' rows and bytes.
     """
-
-    @F.arrow_udf(from_arrow_type(_SIDES_OF_JOINS))
-    def of_plans(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(_sides, *(column.to_pylist() for column in columns)), _SIDES_OF_JOINS)
-
-    return of_plans(*map(F.expr, lists))
+    return _per_plan(_sides, pa.list_(pa.list_(_SIDE)), lists)
+
+
+def _segments(native_ids: Sequence[int], passing_ids: Sequence[int], *plan: Sequence[int]) -> list[tuple]:
+    parents, children = _parents_and_children(*plan)
+    native, kept = set(native_ids), {*native_ids, *passing_ids}
+    segments, seen = [], set()
+    for start in native_ids:
+        if start in seen:
+            continue
+        seen.add(start)
+        members, boundary_edges = [start], 0
+        for member in members:
+            for neighbour in (*parents[member], *children[member]):
+                if neighbour not in kept:
+                    boundary_edges += 1
+                elif neighbour not in seen:
+                    seen.add(neighbour)
+                    members.append(neighbour)
+        segments.append((min(members), len(members), len(native.intersection(members)), boundary_edges))
+    return segments
+
+
+def native_stretches(*lists: str) -> Column:
+    """The connected sets of a plan's native and pass-through nodes that hold a native one, with their sizes.
+
+    The arguments are lists per plan: native ids, pass-through ids, node ids, and the two ends of the edges.
+    """
+    return _per_plan(_segments, pa.list_(_SEGMENT), lists)
 
 
 send_with_tasks(__name__)

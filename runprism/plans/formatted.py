@@ -25,6 +25,14 @@ def _data_filters() -> str:
     return f"translate(concat_ws(', ', {pushed}, {let('above', above, condition)}), '[]', '()')"
 
 
+def _details_of(number: str) -> str:
+    """Spark prints the `numbered` paragraphs in order from 1, so only a text with gaps has to be searched."""
+    in_order = "try_cast(number AS int) - 1"
+    searched = "int(array_position(numbered.number, number)) - 1"
+    place = f"IF(get(numbered, {in_order}).number = number, {in_order}, {searched})"
+    return let("number", number, f"IF(number = '', NULL, get(numbered, {place}).part)")
+
+
 def with_inline_details(text: str) -> str:
     """An expression for `text` with details on the lines of filters, scans and exchanges.
 
@@ -41,11 +49,11 @@ def with_inline_details(text: str) -> str:
             THEN concat_ws(' ', step.node || '[]', regexp_extract(step.details, {_SOURCE_FILTERS}, 0))
         ELSE step.node END"""
     indent, node, number = (f"regexp_extract(line, {_TREE_LINE}, {group})" for group in (1, 2, 3))
-    details = f"get(paragraphs, int(array_position(numbers, {number})) - 1)"
-    trees = "split(array_join(filter(paragraphs, (part, place) -> numbers[place] = ''), '\\n'), '\\n')"
-    step = f"struct(line AS line, {indent} AS indent, {node} AS node, {details} AS details)"
-    steps = f"transform({trees}, line -> {step})"
+    trees = "split(array_join(filter(paragraphs, each -> each.number = '').part, '\\n'), '\\n')"
+    step = f"struct(line AS line, {indent} AS indent, {node} AS node, {_details_of(number)} AS details)"
+    steps = let("numbered", "filter(paragraphs, each -> each.number != '')", f"transform({trees}, line -> {step})")
     lines = f"transform(steps, (step, place) -> IF(step.node = '', step.line, step.indent || {described}))"
-    numbers = f"transform(paragraphs, part -> regexp_extract(part, {_DETAILS_NUMBER}))"
-    inlined = let("paragraphs", f"split({text}, '\\n\\n')", let("numbers", numbers, let("steps", steps, lines)))
+    paragraph = f"struct(regexp_extract(part, {_DETAILS_NUMBER}) AS number, part AS part)"
+    paragraphs = f"transform(split({text}, '\\n\\n'), part -> {paragraph})"
+    inlined = let("paragraphs", paragraphs, let("steps", steps, lines))
     return f"IF(contains({text}, '\\n\\n(1) '), array_join({inlined}, '\\n'), {text})"

@@ -22,6 +22,7 @@ PARTITIONS_WRITTEN = "number of dynamic part"
 IS_JOIN = "contains(node.node_name, 'Join') OR node.node_name = 'CartesianProduct'"
 
 DISTINCT_NODES = first_per_key("nodes", "node_id")
+SHAPE = ("nodes.node_id", "edges.from_id", "edges.to_id")
 
 
 def operator_name(node_name: str) -> str:
@@ -29,11 +30,22 @@ def operator_name(node_name: str) -> str:
     return f"substring_index({node_name}, ' ', 1)"
 
 
+def plans_with(executions: DataFrame, condition: str) -> DataFrame:
+    """The distinct `nodes` and the `edges` of the executions in which some `node` meets the condition."""
+    having = executions.where(f"exists(nodes, node -> {condition})")
+    return fence(having.select(*EXECUTION, "edges", *named(nodes=DISTINCT_NODES)))
+
+
 def graphs(executions: DataFrame) -> DataFrame:
-    """Each execution's distinct `nodes`, and its distinct `edges` between those nodes."""
-    with_nodes = fence(executions.select(*EXECUTION, *named(nodes=DISTINCT_NODES, ids="nodes.node_id"), "edges"))
-    edges = "filter(edges, edge -> array_contains(ids, edge.from_id) AND array_contains(ids, edge.to_id))"
-    return fence(with_nodes.select(*EXECUTION, "nodes", *named(edges=or_empty(f"array_distinct({edges})"))))
+    """Each execution's distinct `nodes`, and the `edges` between those nodes, repeated ones included.
+
+    Edges are held against the few ids that are unknown rather than searched among all that are known.
+    """
+    unknown = "array_compact(array_except(concat(edges.from_id, edges.to_id), coalesce(nodes.node_id, array())))"
+    with_nodes = fence(executions.select(*EXECUTION, *named(nodes=DISTINCT_NODES, unknown_ids=unknown), "edges"))
+    is_loose = "array_contains(unknown_ids, edge.from_id) OR array_contains(unknown_ids, edge.to_id)"
+    edges = or_empty(f"filter(edges, edge -> NOT ({is_loose}))")
+    return fence(with_nodes.select(*EXECUTION, "nodes", *named(edges=edges)))
 
 
 def nodes(executions: DataFrame) -> DataFrame:
@@ -75,9 +87,8 @@ def joins(executions: DataFrame) -> DataFrame:
     byte_count = f"coalesce({metric('node.metrics', DATA_SIZE)}, {metric('node.metrics', BYTES_READ)})"
     amounts = (f"transform(nodes, node -> {amount})" for amount in (metric("node.metrics", OUTPUT_ROWS), byte_count))
     chosen = f"transform(filter(nodes, node -> {IS_JOIN}), node -> struct(node.node_id, node.node_name))"
-    with_joins = executions.where(f"exists(nodes, node -> {IS_JOIN})")
-    plans = with_columns(fence(with_joins.select(*EXECUTION, "edges", *named(nodes=DISTINCT_NODES))), chosen=chosen)
-    sides = sides_of_joins("chosen.node_id", "nodes.node_id", "edges.from_id", "edges.to_id", *amounts)
+    plans = with_columns(plans_with(executions, IS_JOIN), chosen=chosen)
+    sides = sides_of_joins("chosen.node_id", *SHAPE, *amounts)
     return (
         plans.select(*EXECUTION, "chosen", F.posexplode(sides).alias("place", "sides"))
         .selectExpr(*EXECUTION, "chosen[place].node_id AS node_id", "chosen[place].node_name AS node_name", "sides")

@@ -1,12 +1,12 @@
 """How much of a plan runs on a native engine such as Gluten with Velox."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runprism.functions.arrays import length
-from runprism.functions.columns import literals, named, with_columns
-from runprism.operators.fence import fence
+from runprism.functions.columns import literals, named
 from runprism.operators.joins import attach
 from runprism.plans import graph
+from runprism.plans.flows import native_stretches
 from runprism.tables import EXECUTION, RUN
 
 # Nodes that hand columnar batches from one native operator to the next.
@@ -43,31 +43,8 @@ def coverage(executions: DataFrame) -> DataFrame:
 
 
 def segments(executions: DataFrame) -> DataFrame:
-    """The connected stretches of native execution in every plan.
-
-    Each kept node starts as its own segment, and each edge between two of them merges their segments.
-    """
-    native = is_native("node.node_name")
-    kept = f"{native} OR node.node_name IN ({literals(PASS_THROUGH_NODES)})"
-    plans = graph.graphs(executions.where(f"exists(nodes, node -> {native})")).select(
-        *EXECUTION,
-        "edges",
-        *named(native=f"filter(nodes, node -> {native}).node_id", kept=f"filter(nodes, node -> {kept}).node_id"),
-    )
-    touched = "array_contains(segment, link.from_id) OR array_contains(segment, link.to_id)"
-    merged = f"""aggregate(
-        filter(edges, edge -> array_contains(kept, edge.from_id) AND array_contains(kept, edge.to_id)),
-        transform(kept, id -> array(id)),
-        (found, link) -> array_append(filter(found, segment -> NOT ({touched})),
-                                      flatten(filter(found, segment -> {touched}))))"""
-    crossing = "array_contains(members, edge.from_id) != array_contains(members, edge.to_id)"
-    described = with_columns(fence(plans), members=f"explode({merged})").select(
-        *EXECUTION,
-        *named(
-            segment_id="array_min(members)",
-            node_count=length("members"),
-            native_nodes=length("array_intersect(members, native)"),
-            boundary_edges=length(f"filter(edges, edge -> {crossing})"),
-        ),
-    )
-    return described.where("native_nodes > 0")
+    """The connected stretches of native execution in every plan, each named by its lowest node id."""
+    native, passing = is_native("node.node_name"), f"node.node_name IN ({literals(PASS_THROUGH_NODES)})"
+    chosen = (f"filter(nodes, node -> {condition}).node_id" for condition in (native, passing))
+    stretches = native_stretches(*chosen, *graph.SHAPE)
+    return graph.plans_with(executions, native).select(*EXECUTION, F.inline(stretches))

@@ -4,6 +4,7 @@ from itertools import pairwise
 import pytest
 
 from runprism.plans import export, graph, offload, text
+from runprism.plans.formatted import with_inline_details
 from runprism.sinks.documents import read_documents
 from tests.builders import node, plan, rows, telemetry
 
@@ -110,6 +111,30 @@ def test_native_segments_end_at_fallbacks(spark):
     assert rows(offload.coverage(plans), "execution_id", "coverage") == [(0, 3 / 8), (1, 0)]
 
 
+def test_native_segments_of_a_long_chain_with_loops_and_loose_edges(spark):
+    chain = [node(key, "Window" if key == 6000 else "ProjectExecTransformer") for key in range(10_000)]
+    odd_edges = [(3, 3), (0, 5999), (6000, 5999), (5999, 6000), (7, -1), (None, 7)]
+    deep = plan(chain, [*((child, parent) for parent, child in pairwise(range(10_000))), *odd_edges])
+    segments = offload.segments(executions(spark, deep, {"nodes": [node(4, "ScanTransformer")]}))
+    assert rows(segments, "segment_id", "node_count", "boundary_edges") == [(0, 6000, 2), (4, 1, 0), (6001, 3999, 1)]
+
+
+def test_dot_edges_keep_their_order_without_repeats_or_unknown_ends(spark):
+    drawn = plan([node(1, "A"), node(2, "B"), node(None, "C")], [(2, 1), (1, 9), (None, 1), (1, 2), (2, 1), (8, 2)])
+    plans = executions(spark, drawn, {"edges": drawn["edges"]})
+    documents = rows(export.dot_documents(plans), "execution_id", "dot_text")
+    arrows = [[line.strip() for line in document.split("\n") if "->" in line] for _, document in documents]
+    assert arrows == [["n2 -> n1;", "n1 -> n2;"], []]
+
+
+@pytest.mark.parametrize("numbers", [[1, 2, 3], [3, 1, 2], [1, 7, 99_999_999_999]])
+def test_formatted_details_are_found_by_their_number(spark, numbers):
+    tree = "\n".join(f"+- Filter ({number})" for number in [*sorted(numbers), 5])
+    printed = "\n\n".join([tree, *(f"({number}) Filter\nCondition : c{number}" for number in numbers)])
+    inlined = rows(spark.createDataFrame([(printed,)], "text string"), with_inline_details("text"))
+    assert inlined == ["\n".join([*(f"+- Filter c{number}" for number in sorted(numbers)), "+- Filter "])]
+
+
 def test_dot_labels_are_escaped_and_then_cut(spark):
     nodes = [node(2, 'Scan "t"'), node(1, '"' + "x" * 79), node(3, None)]
     (document,) = rows(export.dot_documents(executions(spark, plan(nodes, [(1, 2), (1, 9)]))), "dot_text")

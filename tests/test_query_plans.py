@@ -10,8 +10,8 @@ from tests.sessions import plan_text, settings
 
 # These rank their ten results, or a bounded number of bands, in one task.
 GLOBAL_RANKINGS = {"recent_applications", "straggler_hosts"}
-WALK_PLAN_TREES = {
-    *("log_plan_graph", "log_node_metrics", "join_inputs", "sql_scorecard"),
+WALK_GRAPHS = {
+    *("log_plan_graph", "log_node_metrics", "join_inputs", "sql_scorecard", "native_segments", "job_critical_path"),
     *("rule_aqe_opportunity", "rule_broadcast_candidate", "rule_large_cross_join"),
 }
 
@@ -27,7 +27,7 @@ def test_no_job_pairs_all_rows_forces_a_broadcast_or_funnels_into_one_task(spark
         plan = plan_text(JOBS[name](spark, sample))
     operators = set(re.findall(r"^[ :+-]*(\w+)", plan, re.M))
     assert not operators & {"CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "BatchEvalPython"}
-    assert ("ArrowEvalPython" in operators) == (name in WALK_PLAN_TREES)
+    assert ("ArrowEvalPython" in operators) == (name in WALK_GRAPHS)
     assert "SinglePartition" not in plan or name in GLOBAL_RANKINGS
 
 
