@@ -1,7 +1,8 @@
 """Interleaving sources so that every stretch of the training stream has the target weights.
 
-Spark shuffles each source and numbers its blocks, and a join with the Pfair turns gives every block its slot.
-After any number of slots, every source is less than one block away from its share of them.
+Each source is dealt at random into bands, which are sorted and cut into blocks separately. The Pfair turns of
+those blocks travel to the bands, so the documents are shuffled only once. After any number of slots, every source
+is less than one block away from its share of them.
 """
 
 import math
@@ -11,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runprism.llm.frames import hashed, lottery, spare_name
+from runprism.llm.frames import lottery, spare_name
 from runprism.llm.pfair import fair_turns
 
 MAX_SOURCES = 10_000
@@ -49,20 +50,49 @@ def _whole_shares(weights: Mapping[str, float]) -> dict[str, int]:
     return {source: int(weight * scale) for source, weight in exact.items()}
 
 
-def _with_offsets(docs: DataFrame, offset: str, amount: Column, bands: Column, seed: int) -> DataFrame:
-    """Shuffle each source and add `offset`: the total amount of its earlier documents.
+def _turns_by_band(tickets: DataFrame, turns: DataFrame, block_size: int, epochs: int) -> DataFrame:
+    """`band` and `turn`, for every block that reaches into the band in any epoch. Unused blocks have no slot.
 
-    A source is cut into bands that are sorted separately and then shifted by the bands before them.
+    A turn also names its band's `start`: the total amount in the earlier bands of the source.
     """
-    draw, band, start = (spare_name(docs, stem) for stem in ("draw", "band", "start"))
-    drawn = docs.withColumn(draw, lottery(F.lit(seed), "doc_id", "text"))
-    banded = drawn.withColumn(band, F.struct(_source().alias("source"), F.floor(F.col(draw) * bands).alias("number")))
-    totals = banded.groupBy(band).agg(F.sum(amount).alias(start))
-    earlier_bands = Window.partitionBy(f"{band}.source").orderBy(f"{band}.number")
-    starts = totals.select(band, (F.sum(start).over(earlier_bands) - F.col(start)).alias(start))
-    in_band = Window.partitionBy(band).orderBy(draw, "doc_id", amount).rowsBetween(Window.unboundedPreceding, 0)
-    placed = banded.join(starts, band).withColumn(offset, F.col(start) + F.sum(amount).over(in_band) - amount)
-    return placed.drop(draw, band, start)
+    totals = tickets.groupBy("band").agg(F.sum("amount").alias("amount"))
+    spans = totals.withColumn("end", F.sum("amount").over(Window.partitionBy("band.source").orderBy("band.number")))
+    reached = spans.selectExpr(
+        "band",
+        "end - amount AS start",
+        f"explode(sequence((end - amount) DIV {block_size:d}, (end - 1) DIV {block_size:d})) AS first_use",
+    )
+    uses = F.expr(f"sequence(first_use, {epochs:d} * band.blocks - 1, band.blocks)")
+    wanted = reached.select("band", "start", "band.source", F.explode(uses).alias("block"))
+    turn = F.struct("start", "block", "release", "deadline", "slot").alias("turn")
+    return wanted.join(turns, ["source", "block"], "left").select("band", turn)
+
+
+def _in_turns(docs: DataFrame, band: str, ticket: str, turns: DataFrame, block_size: int, epochs: int) -> DataFrame:
+    """Line up each band by the documents' `ticket`, and add the schedule of the block that each starts in.
+
+    A join by block would shuffle the documents again. So the turns are put among them as rows without a ticket,
+    which come first in their band, and windows inside the band pass them on.
+    """
+    turn, offset, epoch = (spare_name(docs, stem) for stem in ("turn", "offset", "pass_no"))
+    tickets = docs.select(F.col(band).alias("band"), f"{ticket}.amount")
+    band_turns = _turns_by_band(tickets, turns, block_size, epochs).toDF(band, turn)
+    together = docs.unionByName(band_turns, allowMissingColumns=True)
+
+    amount, is_document = F.col(f"{ticket}.amount"), F.col(ticket).isNotNull()
+    so_far = Window.partitionBy(band).orderBy(ticket).rowsBetween(Window.unboundedPreceding, 0)
+    placed = together.withColumn(offset, F.first(f"{turn}.start").over(so_far) + F.sum(amount).over(so_far) - amount)
+    repeated = placed.withColumn(epoch, F.explode(F.sequence(F.lit(0), F.when(is_document, epochs - 1).otherwise(0))))
+
+    block = F.expr(f"coalesce({turn}.block, {epoch} * {band}.blocks + `{offset}` DIV {block_size:d})")
+    informed = repeated.withColumn(turn, F.first(turn, ignorenulls=True).over(Window.partitionBy(band, block)))
+    schedule = {
+        "epoch": F.col(epoch),
+        **{name: F.col(f"{turn}.{name}") for name in ("block", "release", "deadline", "slot")},
+        "position": F.col(f"{turn}.slot") * block_size + F.col(offset) % block_size,
+        "selected": F.col(f"{turn}.slot").isNotNull(),
+    }
+    return informed.where(is_document).withColumns(schedule).drop(turn, offset, epoch)
 
 
 def mix_sources(
@@ -95,23 +125,18 @@ def mix_sources(
     slots = min((epochs * blocks[source] * total // share for source, share in shares.items()), default=0)
 
     spark = docs.sparkSession
-    plan, turn, offset, epoch = (spare_name(docs, stem) for stem in ("plan", "turn", "offset", "pass_no"))
+    plan, band, ticket = (spare_name(docs, stem) for stem in ("plan", "band", "ticket"))
     plans = [(source, own, shares.get(source, 0) / total) for source, own in blocks.items()]
     plans = spark.createDataFrame(plans, "source string, blocks bigint, weight double")
     planned = docs.join(F.broadcast(plans.select(F.struct("*").alias(plan))), _source() == F.col(f"{plan}.source"))
-    placed = _with_offsets(planned, offset, _amount(size), F.ceil(F.sqrt(f"{plan}.blocks")), seed)
-    repeated = placed.withColumn(epoch, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
 
-    turns = fair_turns(spark, shares, slots).select(F.struct("*").alias(turn))
-    block = F.expr(f"{epoch} * {plan}.blocks + `{offset}` DIV {block_size:d}")
-    in_turn = (_source() == F.col(f"{turn}.source")) & (block == F.col(f"{turn}.block"))
-    schedule = {
+    draw = lottery(F.lit(seed), "doc_id", "text")
+    band_number = F.floor(draw * F.ceil(F.sqrt(f"{plan}.blocks"))).alias("number")
+    dealt = {
+        band: F.struct(f"{plan}.source", f"{plan}.blocks", band_number),
+        ticket: F.struct(draw, "doc_id", _amount(size).alias("amount")),
         "target_weight": F.col(f"{plan}.weight"),
-        "epoch": F.col(epoch),
-        "block": block,
-        **{name: F.col(f"{turn}.{name}") for name in ("release", "deadline", "slot")},
-        "position": F.col(f"{turn}.slot") * block_size + F.col(offset) % block_size,
-        "selected": F.col(turn).isNotNull(),
     }
-    scheduled = repeated.join(hashed(turns), in_turn, "left").withColumns(schedule)
-    return scheduled.where("selected OR epoch = 0").drop(plan, turn, offset, epoch)
+    turns = fair_turns(spark, shares, slots)
+    scheduled = _in_turns(planned.withColumns(dealt).drop(plan), band, ticket, turns, block_size, epochs)
+    return scheduled.where("selected OR epoch = 0").drop(band, ticket)

@@ -1,12 +1,15 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 
 from runprism.llm.mixing import mix_sources, tempered_weights
 from runprism.llm.pfair import earliest_deadline_first, fair_turns
 from tests.llm.corpora import by_id, documents, with_clashing_columns
+from tests.sessions import plan_text
 
 
 def corpus(spark, sizes: dict):
@@ -54,6 +57,27 @@ def test_blocks_can_be_measured_in_characters(spark):
     assert abs(chars["a"] / 3 - chars["b"]) < 2 * 20
 
 
+def test_documents_longer_than_a_block_follow_each_other_in_every_epoch(spark, like_a_cluster):
+    docs = corpus(spark, {"a": 300, "b": 40})
+    rows = mix_sources(docs, {"a": 2, "b": 1}, block_size=4, size="n_chars", epochs=3).where("selected").collect()
+    schedule = earliest_deadline_first({"a": 2, "b": 1}, range(1000), {"a": 0, "b": 0})
+    assert {(row.source, row.block, row.release, row.deadline, row.slot) for row in rows} <= set(schedule)
+
+    scarce = sorted((row for row in rows if row.source == "b"), key=lambda row: row.position)
+    assert [row.epoch for row in scarce] == [0] * 40 + [1] * 40 + [2] * 40
+    *starts, chars = accumulate((row.n_chars for row in scarce[:40]), initial=0)
+    expected = [epoch * (chars + -chars % 4) + start for epoch in range(3) for start in starts]
+    assert [4 * row.block + row.position % 4 for row in scarce] == expected
+
+
+def test_texts_are_shuffled_once_and_only_if_they_are_wanted(spark, like_a_cluster):
+    def text_shuffles(frame) -> int:
+        return len(re.findall(r"\) Exchange\nInput .*\btext#", plan_text(frame, "formatted")))
+
+    mixed = mix_sources(corpus(spark, {"a": 40, "b": 40}))
+    assert (text_shuffles(mixed), text_shuffles(mixed.drop("text"))) == (1, 0)
+
+
 def test_default_weights_cut_only_dominant_sources(spark):
     sizes = {"hot": 360, "small": 38, "tiny": 1, None: 1}
     assert tempered_weights(sizes) == {"hot": 190, "small": 38, "tiny": 1, None: 1}
