@@ -4,7 +4,7 @@ One page can mislead, as when comments outweigh a short post. But a host's pages
 each page votes for its best container's tag-and-class path, and all are then read by the winning paths.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from runprism.llm.batches import sliced, text_slices
 from runprism.llm.frames import settle, spare_name, with_fields
 from runprism.llm.html_layout import Container, Page
-from runprism.operators.ranking import top_rows
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_BALLOT = pa.schema({"host": pa.string(), "path": pa.string(), "is_best": pa.bool_()})
+_BALLOT = pa.schema({"host": pa.string(), "digest": pa.binary(), "path": pa.string(), "is_best": pa.bool_()})
 
 
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
 
 
+def _digest() -> Column:
+    """Names a page by all that decides how it is read, since ids may be missing or repeated. Null without a host."""
+    return F.unhex(F.sha2(F.concat(_host(), F.lit("/"), "html"), 256))
+
+
 def _candidates(page: Page) -> dict[str, Container]:
     """The highest-scoring container of each path that has prose, best first. Ties go to the outer or earlier one."""
     best: dict[str, Container] = {}
@@ -32,33 +36,47 @@ def _candidates(page: Page) -> dict[str, Container]:
     return best
 
 
-def _ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cast_ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "html"):
         ballots = [
-            {"host": host, "path": path, "is_best": place == 0}
-            for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)
-            for place, path in enumerate(_candidates(Page(html)))
+            {"host": voter["host"], "digest": voter["digest"], "path": path, "is_best": place == 0}
+            for voter in batch.to_pylist()
+            for place, path in enumerate(_candidates(Page(voter["html"])))
         ]
         yield pa.RecordBatch.from_pylist(ballots, _BALLOT)
 
 
-def winning_paths(pages: DataFrame, templates_per_host: int = 16) -> DataFrame:
-    """For each `host`, its `paths` that were the best on most of the pages having them, and on two at least.
+def _ballots(pages: DataFrame) -> DataFrame:
+    """One row for each candidate path of each page that has a host."""
+    named = pages.select(_host().alias("host"), _digest().alias("digest"), "html")
+    voters = named.where("host IS NOT NULL AND html IS NOT NULL")
+    return voters.mapInArrow(_cast_ballots, "host string, digest binary, path string, is_best boolean")
 
-    They come in order of that share, discounted for small numbers, so each of a host's templates has its winner.
-    """
-    voters = pages.select(_host().alias("host"), "html").where("host IS NOT NULL AND html IS NOT NULL")
-    ballots = voters.mapInArrow(_ballots, "host string, path string, is_best boolean")
+
+def _elect(ballots: DataFrame) -> DataFrame:
     tally = ballots.groupBy("host", "path").agg(F.count_if("is_best").alias("votes"), F.count("*").alias("pages"))
-    elected = tally.where("votes >= 2 AND 2 * votes > pages")
-    ranked = top_rows(elected, ["host"], "votes / (pages + 2) DESC, path", templates_per_host)
-    return ranked.groupBy("host").agg(F.expr("sort_array(collect_list(struct(row_no, path))).path AS paths"))
+    return tally.where("votes >= 2 AND 2 * votes > pages").selectExpr("host", "path", "votes / (pages + 2) AS share")
+
+
+def winning_paths(pages: DataFrame) -> DataFrame:
+    """A row for each `path` of a `host` that was the best on most of the pages having it, and on two at least.
+
+    `share` is that part of the pages, discounted for small numbers. Each of a host's templates has its winner.
+    """
+    return _elect(_ballots(pages))
+
+
+def _corrections(ballots: DataFrame, paths: DataFrame) -> DataFrame:
+    """By `digest`, the best winning `path` that a page has, unless the page would choose it by itself."""
+    offered = ballots.join(paths.select("host", "path", "share"), ["host", "path"])
+    chosen = offered.groupBy("digest").agg(F.expr("min(struct(-share, path, is_best)) AS winner"))
+    return chosen.where("NOT winner.is_best").select("digest", "winner.path")
 
 
-def _main_text(html: str | None, host_paths: Sequence[str] | None) -> str:
+def _main_text(html: str | None, winner: str | None) -> str:
     page = Page(html or "")
     candidates = _candidates(page)
-    for path in (*(host_paths or ()), *candidates):
+    for path in (winner, *candidates):
         if path in candidates:
             return page.text_of(candidates[path])
     return ""
@@ -67,7 +85,8 @@ def _main_text(html: str | None, host_paths: Sequence[str] | None) -> str:
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Add `text`: the article in the whole `html`, one block per line, with character references decoded.
 
-    `paths` are the `winning_paths` of an earlier crawl; by default these pages vote. A page that has none of
+    `paths` are the `winning_paths` of an earlier crawl; by default these pages vote. Of its host's paths that
+    a page has, the one with the greatest share counts, and ties go to the first by name. A page that has none of
     its host's paths, or no host in its `url`, is read by its own best container. Null html and pages without
     an article give an empty text. Repeated rows each vote and are each returned; no rows give no rows.
     """
@@ -78,7 +97,11 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
             for rows in text_slices(htmls):
                 yield pa.array(map(_main_text, htmls[rows].to_pylist(), winners[rows].to_pylist()), pa.string())
 
-    host, host_paths = spare_name(pages, "host"), spare_name(pages, "paths")
-    elected = (settle(winning_paths(pages)) if paths is None else paths).select("host", "paths").toDF(host, host_paths)
-    informed = pages.join(elected, _host() == F.col(host), "left")
-    return with_fields(informed, F.struct(main_text("html", host_paths).alias("text"))).drop(host, host_paths)
+    ballots = _ballots(pages)
+    if paths is None:
+        ballots = settle(ballots)
+        paths = settle(_elect(ballots))
+    digest, winner = spare_name(pages, "digest"), spare_name(pages, "winner")
+    corrections = settle(_corrections(ballots, paths)).toDF(digest, winner)
+    informed = pages.withColumn(digest, _digest()).join(corrections, digest, "left")
+    return with_fields(informed, F.struct(main_text("html", winner).alias("text"))).drop(digest, winner)

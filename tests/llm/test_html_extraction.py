@@ -89,10 +89,28 @@ def test_the_hosts_vote_corrects_a_misleading_page(spark, like_a_cluster):
     crawl = pages(spark, [*usual, *others, (7, "https://blog.example/about", "<main>Another template.</main>")])
     extracted = texts(extract_main_text(crawl))
     assert [extracted[number] for number in (5, 6, 7)] == ["A short post.", LONG.strip(), "Another template."]
-    assert list(map(tuple, winning_paths(crawl).collect())) == [("blog.example", ["body>div.item-#.k1"])]
+    assert list(map(tuple, winning_paths(crawl).collect())) == [("blog.example", "body>div.item-#.k1", 5 / 8)]
     assert texts(extract_main_text(pages(spark, others[:1]), winning_paths(crawl))) == {5: "A short post."}
 
 
+def test_every_template_of_a_host_keeps_its_winner(spark, like_a_cluster):
+    unanimous = [f'<div class="t{template}"><p>{LONG}</p></div>' for template in range(40)] * 9
+    contested = [templated(0, "A short post.", LONG)] * 2 + [templated(0, LONG, "Nice.")] * 8
+    crawl = pages(spark, ((n, f"http://a.example/{n}", page) for n, page in enumerate(contested + unanimous)))
+    assert texts(extract_main_text(crawl)) == dict(enumerate(["A short post."] * 2 + [LONG.strip()] * 368))
+    assert winning_paths(crawl).count() == 41
+
+
+def test_a_page_is_read_by_the_best_winner_that_it_has_whatever_its_id(spark, like_a_cluster):
+    shares = {"absent": 0.9, "z": 0.8, "a": 0.6, "b": 0.6}
+    winners = [("a.example", f"body>div.{name}", share) for name, share in shares.items()]
+    paths = spark.createDataFrame(winners, "host string, path string, share double")
+    layouts = [f"<div class={best}>{LONG}</div><div class={other}>{other}</div>" for best, other in ("az", "ba", "zb")]
+    crawl = pages(spark, [(page_id, "http://a.example", page) for page in layouts for page_id in (1, 1, None)])
+    extracted = [row.text for row in extract_main_text(crawl, paths).collect()]
+    assert sorted(extracted) == sorted(["z", "a", LONG.strip()] * 3)
+
+
 def test_a_tied_vote_elects_nothing(spark):
     rows = [(n, "http://a.example", templated(n, *[LONG, "Nice."][:: 1 if n % 2 else -1])) for n in range(4)]
     assert winning_paths(pages(spark, rows)).collect() == []
