@@ -10,7 +10,7 @@ import numpy as np
 
 from runprism.llm.ragged import bounds_of, ranges, reduce_rows
 
-# Texts are parsed in lanes of this many bytes, side by side. No phrase runs on from one lane into the next.
+# Texts are parsed in lanes of this many bytes, side by side. Phrases run on across lanes, so no count depends on it.
 LANE_BYTES = 256
 # Fills the last lane of a text. It is no part of any UTF-8 text.
 PADDING = 0xFF
@@ -81,10 +81,42 @@ class Lanes:
         return cls(np.ascontiguousarray(lanes.T), bounds_of(counts))
 
     def count_phrases(self, edges: np.ndarray) -> np.ndarray:
-        """The number of phrases that each text needs. A byte that the sample lacks is a phrase by itself."""
+        """The number of phrases that each text needs. A byte that the sample lacks is a phrase by itself.
+
+        All lanes are first parsed from state 0, and then corrected for the state in which the lane before ends.
+        """
         table, symbols = _step_table(edges)
         cell, phrases = np.zeros((2, self.columns.shape[1]), np.int32)
         for column in self.columns:
             cell = table.take((cell >> 1) + symbols.take(column))
             phrases += cell & 1
+        continues = np.ones(len(cell) + 1, bool)
+        continues[self.bounds] = False
+        exits = cell >> 1
+        entries = np.where(continues[:-1], np.roll(exits, 1), 0)
+
+        # Two parses of a lane agree once they reach the same state, which mostly takes a phrase or two.
+        apart = np.flatnonzero(entries)
+        carried, fresh = entries[apart], np.zeros(len(apart), np.int32)
+        for column in self.columns:
+            if not len(apart):
+                break
+            symbol = symbols.take(column.take(apart))
+            carried, fresh = table.take(carried + symbol), table.take(fresh + symbol)
+            phrases[apart] += (carried & 1) - (fresh & 1)
+            differ = np.flatnonzero(carried >> 1 != fresh >> 1)
+            apart, carried, fresh = apart[differ], carried[differ] >> 1, fresh[differ] >> 1
+        exits[apart] = carried
+
+        # In periodic text they may never meet. The lanes after such a lane are parsed in turn, each once at most.
+        cells = memoryview(table)
+        for lane in (apart + 1).tolist():
+            while continues[lane] and entries[lane] != exits[lane - 1]:
+                entries[lane] = row = int(exits[lane - 1])
+                count = 0
+                for symbol in symbols.take(self.columns[:, lane]).tobytes():
+                    step = cells[row + symbol]
+                    row, count = step >> 1, count + (step & 1)
+                exits[lane], phrases[lane] = row, count
+                lane += 1
         return reduce_rows(np.add, phrases, self.bounds)

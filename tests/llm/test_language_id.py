@@ -17,10 +17,9 @@ SYLLABLES = {"aa": "ta re mi so lu na", "bb": "sch ung kei zu ber ö", "cc": "д
 
 def longest_match_phrases(text: bytes, sample: bytes) -> int:
     phrases = 0
-    for lane in (text[start : start + LANE_BYTES] for start in range(0, len(text), LANE_BYTES)):
-        while lane:
-            lane = lane[max(size for size in range(1, len(lane) + 1) if size == 1 or lane[:size] in sample) :]
-            phrases += 1
+    while text:
+        text = text[max(size for size in range(1, len(text) + 1) if size == 1 or text[:size] in sample) :]
+        phrases += 1
     return phrases
 
 
@@ -41,6 +40,20 @@ def test_phrases_are_the_longest_matches(seed):
     assert phrases.tolist() == [longest_match_phrases(text, sample) for text in texts]
 
 
+def test_a_match_runs_on_through_lanes_but_not_into_the_next_text():
+    sample = bytes(random.Random(1).choices(b"abc", k=5 * LANE_BYTES))
+    texts = [sample, sample[:LANE_BYTES], b"", sample[LANE_BYTES:], sample * 2, b""]
+    phrases = Lanes.of(*unpack(pa.array(texts))).count_phrases(build_edges(sample))
+    assert phrases.tolist() == [1, 1, 0, 1, 2, 0]
+
+
+@pytest.mark.parametrize("longest", [3, 7, LANE_BYTES - 1, LANE_BYTES + 1, 3 * LANE_BYTES])
+def test_a_periodic_text_keeps_its_phase_to_the_end(longest):
+    sizes = [LANE_BYTES + 1, 2 * LANE_BYTES, 100_000, 1000]
+    lanes = Lanes.of(*unpack(pa.array([b"a" * size for size in sizes])))
+    assert lanes.count_phrases(build_edges(b"a" * longest)).tolist() == [-(-size // longest) for size in sizes]
+
+
 def test_rare_languages_are_recognised_as_well_as_the_frequent_one(spark, languages):
     rng, wanted = random.Random(6), list(SYLLABLES) * 10
     docs = documents(spark, [(number, prose(rng, 12, SYLLABLES[lang]).upper()) for number, lang in enumerate(wanted)])
