@@ -14,7 +14,8 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "x", "12 345 !!!", "naïve 東
 # Names that the operators use for their results or along the way.
 CLASHING_NAMES = """anchor band block bucket component count decoded draw dropped epoch fields host kept kept_row key
     lang_pred limits lines n_lines n_words offset pass_no paths place plan position quality rank rate repeats root
-    score slot start ticket token_ids turn v vector word words _fact_key a.b""".split()
+    score slot start ticket token_ids turn v vector word words _fact_key a.b
+    a_ids audit cost digest edit fault groups origin row_id spans starts step text_hash winner""".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
@@ -24,7 +25,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
-    return frame.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
+    return frame.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES if name not in frame.columns))
 
 
 def words_of(text: str | None) -> list[str]:
