@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runprism.llm import bpe
+from runprism.llm.byte_tokenizers import TokenizerFile
+from runprism.llm.conversation_repair import audit_conversations
+from runprism.llm.decontamination import find_contamination
 from runprism.llm.html_extraction import extract_main_text
 from runprism.llm.jaccard_join import JaccardJoin
 from runprism.llm.language_id import identify_languages, learn_languages
@@ -15,6 +18,7 @@ from runprism.llm.quality_classifier import learn_quality, score_quality
 from runprism.llm.quality_rules import judge_documents
 from runprism.llm.substring_dedup import drop_repeated_passages
 from runprism.llm.tables import read_table
+from runprism.llm.token_alignment import TokenAlignment
 from runprism.llm.vector_search import quantize, top_matches
 
 
@@ -96,3 +100,34 @@ def deduplicate_passages(spark: SparkSession, folder: str, min_words: int = 50)
     single_spaced = F.expr("trim(IF(contains(text, '  '), regexp_replace(text, ' +', ' '), text))")
     cleaned = cleaned.withColumn("text", spaced)
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))
+
+
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that make its roles alternate, and a digest of the result."""
+    return audit_conversations(read_table(spark, folder, "conversations"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str, window: int = 10) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and a digest of the items they come from."""
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return find_contamination(docs, benchmark, window).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, a_file: str = "byte_bpe_50k.json", b_file: str = "piece_bpe_32k.model"
+) -> DataFrame:
+    """How two tokenizers line up in each document, how usual its links are, and a digest of its groups."""
+    files = TokenizerFile.read(a_file), TokenizerFile.read(b_file)
+    alignment = TokenAlignment.of(read_table(spark, folder, "documents"), *files)
+    groups = alignment.groups().selectExpr(
+        "row_id", "n_a", "n_b", "n_groups", "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    )
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return alignment.agreement().join(groups, "row_id").select(columns)

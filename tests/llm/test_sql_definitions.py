@@ -14,6 +14,7 @@ DEFINITIONS = {
     "quality_counts": queries.quality_verdicts,
     "near_duplicate_groups": queries.near_duplicate_groups,
     "deduplicate_passages": queries.deduplicate_passages,
+    "benchmark_contamination": queries.benchmark_contamination,
 }
 
 
