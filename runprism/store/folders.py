@@ -11,7 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_ROWS_PER_PAGE = 1000
+# With pages this short, a filter on a sorted column skips nearly all other rows.
+SHORT_PAGES = {"parquet.page.row.count.limit": 1000}
+
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -46,6 +48,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, replace)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as file:
+        return file.readAllBytes().decode()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under `spark.checkpoint.dir`, which is removed when the application ends.
 
@@ -65,8 +79,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_table(frame: DataFrame, path: str, partition: str | None = None) -> None:
-    """Write a new Parquet table. Its pages are short, so a filter on a sorted column skips nearly all others."""
-    frame.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path, partitionBy=partition)
+    frame.write.options(**SHORT_PAGES).parquet(path, partitionBy=partition)
 
 
 def write_arranged(frame: DataFrame, path: str, order: Sequence[str] = (), partition: str | None = None) -> None:
@@ -77,16 +90,12 @@ def write_arranged(frame: DataFrame, path: str, order: Sequence[str] = (), parti
     if partition:
         frame, order = frame.hint("rebalance", partition), [partition, *order]
     write_table(frame.sortWithinPartitions(*order) if order else frame, path, partition)
-    file_system, schema_path = _locate(frame.sparkSession, f"{path}/{_SCHEMA_FILE}")
-    with closing(file_system.create(schema_path, False)) as file:
-        file.write(frame.schema.json().encode())
+    write_text(frame.sparkSession, f"{path}/{_SCHEMA_FILE}", frame.schema.json())
 
 
 def read_arranged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The rows of several tables of one schema from `write_arranged`. A filter on the partition skips folders."""
-    file_system, schema_path = _locate(spark, f"{paths[-1]}/{_SCHEMA_FILE}")
-    with closing(file_system.open(schema_path)) as file:
-        schema = StructType.fromJson(json.loads(file.readAllBytes()))
+    schema = StructType.fromJson(json.loads(read_text(spark, f"{paths[-1]}/{_SCHEMA_FILE}")))
     return reduce(DataFrame.unionByName, map(spark.read.schema(schema).parquet, paths)).select(schema.names)
 
 

@@ -32,7 +32,7 @@ class KeyedTable:
         return VersionedFolder(self.spark, self.path)
 
     def exists(self) -> bool:
-        return bool(self.versions.committed())
+        return bool(self.versions.live())
 
     def read(self) -> DataFrame:
         oldest, *newer = self.versions.readable()

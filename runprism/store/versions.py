@@ -4,20 +4,28 @@ A writer fills `v000007/` and then creates the marker `v000007.done`. Readers se
 versions, so a job that stops half way leaves the table as it was, and its restart takes the next
 number. Nothing is renamed or deleted, which also makes this safe on object stores. A folder has
 one writer at a time.
+
+Before it starts, the writer notes the live versions and its own in a small pointer file. Opening the folder
+takes that file and one look for the marker, however many versions there have been. The markers alone decide:
+where the pointer is missing or half written, the folder is listed instead.
 """
 
+import json
 import math
 import re
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from runprism.store.folders import create_marker, list_names
+from runprism.store.folders import create_marker, exists, list_names, read_text, write_text
 
 DELTA, FULL = 0, math.inf
 DELTAS_PER_MERGE = 4
+POINTER = "_versions.json"
 
 _NAME = re.compile(r"(?P<folder>v(?P<number>\d+)(?:-delta(?P<tier>\d*))?)(?P<done>\.done)?")
 
@@ -31,6 +39,11 @@ class Version:
     tier: float
 
 
+def _after(live: list[Version], version: Version) -> list[Version]:
+    """The live versions once `version` is committed. Their tiers never rise from the oldest to the newest."""
+    return [*(each for each in live if each.tier >= version.tier != FULL), version]
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     spark: SparkSession
@@ -43,18 +56,27 @@ class VersionedFolder:
         tier = FULL if name["tier"] is None else int(name["tier"] or DELTA)
         return Version(int(name["number"]), f"{self.path}/{name['folder']}", tier)
 
+    def _listed(self) -> tuple[list[Version], int]:
+        return reduce(_after, self.committed(), []), max((int(name["number"]) for name in self._names()), default=0)
+
+    def _opened(self) -> tuple[list[Version], int]:
+        """The live versions, and the highest number that a writer has taken."""
+        pointer, noted = f"{self.path}/{POINTER}", []
+        if exists(self.spark, pointer):
+            with suppress(Py4JJavaError, ValueError):
+                noted = [self._version(_NAME.fullmatch(name)) for name in json.loads(read_text(self.spark, pointer))]
+        if not noted:
+            return self._listed()
+        *live, begun = noted
+        return _after(live, begun) if exists(self.spark, f"{begun.path}.done") else live, begun.number
+
     def committed(self) -> list[Version]:
-        """All finished versions, oldest first."""
+        """All finished versions, oldest first. This lists the folder."""
         return sorted(self._version(name) for name in self._names() if name["done"])
 
     def live(self) -> list[Version]:
         """The versions that make up the table now, oldest first."""
-        live: list[Version] = []
-        for version in self.committed():
-            while live and (live[-1].tier < version.tier or version.tier == FULL):
-                live.pop()
-            live.append(version)
-        return live
+        return self._opened()[0]
 
     def superseded(self) -> list[Version]:
         """Versions that no new reader needs, for a retention policy to remove."""
@@ -72,9 +94,14 @@ class VersionedFolder:
     @contextmanager
     def writing(self, tier: float = FULL) -> Iterator[Version]:
         """A new version to fill. It is committed only if the block ends without an error."""
-        number = max((int(name["number"]) for name in self._names()), default=0) + 1
         suffix = "" if tier == FULL else f"-delta{tier or ''}"
-        version = Version(number, f"{self.path}/v{number:06d}{suffix}", tier)
+        for look in (self._opened, self._listed):
+            live, taken = look()
+            version = Version(taken + 1, f"{self.path}/v{taken + 1:06d}{suffix}", tier)
+            if not exists(self.spark, version.path):
+                break
+        names = [each.path.rpartition("/")[2] for each in [*live, version]]
+        write_text(self.spark, f"{self.path}/{POINTER}", json.dumps(names), replace=True)
         yield version
         create_marker(self.spark, f"{version.path}.done")
 

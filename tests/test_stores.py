@@ -17,7 +17,7 @@ from runprism.sinks.exports import export, read_export
 from runprism.store.folders import scratch_folder
 from runprism.store.keyed import KeyedTable
 from runprism.store.polled import merge_polls, polled_table
-from runprism.store.versions import DELTA, VersionedFolder
+from runprism.store.versions import DELTA, POINTER, VersionedFolder
 from tests.builders import app_start, event, events, job_start, later, rows, stage_info, table, task_end, task_start
 from tests.comparing import assert_same_rows
 from tests.sessions import plan_text
@@ -88,6 +88,46 @@ def test_merging_by_tiers_keeps_few_versions_live_and_rewrites_little(spark, tmp
     assert len(live) == 1 and len(rewritten) == 3 * 64
 
 
+def test_opening_a_folder_takes_the_same_calls_at_any_age(spark, tmp_path, monkeypatch):
+    """The file system is reached directly here, which makes two thousand commits quick."""
+    calls = Mock()
+    calls.exists.side_effect = lambda _, path: Path(path).exists()
+    calls.list_names.side_effect = lambda _, path: [entry.name for entry in Path(path).iterdir()]
+    calls.read_text.side_effect = lambda _, path: Path(path).read_text()
+    calls.write_text.side_effect = lambda _, path, text, replace: Path(path).write_text(text)
+    calls.create_marker.side_effect = lambda _, path: Path(path).touch(exist_ok=False)
+    for name in ("exists", "list_names", "read_text", "write_text", "create_marker"):
+        monkeypatch.setattr(f"runprism.store.versions.{name}", getattr(calls, name))
+
+    folder, needed = VersionedFolder(spark, str(tmp_path)), {}
+    for commit in range(1, 2001):
+        with folder.writing(DELTA):
+            pass
+        folder.compact(lambda deltas, merged: None)
+        calls.reset_mock()
+        live = folder.live()
+        needed[commit] = [name for name, *_ in calls.method_calls]
+    assert needed[2000] == needed[20] == ["exists", "read_text", "exists"]
+    (tmp_path / POINTER).write_text("")
+    assert folder.live() == live
+
+
+@pytest.mark.parametrize("pointer", [None, "", '["v000001", "v0000'])
+def test_a_stop_while_writing_the_pointer_or_a_version_changes_nothing(spark, tmp_path, pointer):
+    folder = VersionedFolder(spark, str(tmp_path))
+    with folder.writing() as first:
+        pass
+    with pytest.raises(InterruptedError), folder.writing(DELTA) as stopped:
+        Path(stopped.path).mkdir()
+        raise InterruptedError
+    if pointer is not None:
+        (tmp_path / POINTER).write_text(pointer)
+    assert folder.live() == [first]
+    with folder.writing(DELTA) as third:
+        assert folder.live() == [first]
+    assert folder.live() == [first, third] and third.number == 3
+
+
 def test_the_files_that_a_lookup_reads_stop_growing(spark, tmp_path):
     keyed, files_read = KeyedTable(spark, str(tmp_path), ["log", "id"], "id", buckets=2), {}
     for batch in range(1, 41):
