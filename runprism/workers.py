@@ -1,7 +1,10 @@
 """Support for the few helpers that run as Python inside Spark tasks."""
 
+import posixpath
 import sys
+import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -12,6 +15,10 @@ _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 16 * 1024 * 1024
 
 
+class StorageError(Exception):
+    """A file's bytes could not be fetched or stored, which says nothing about the file."""
+
+
 def send_with_tasks(module_name: str) -> None:
     """Pickle a module's functions by value, so that executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
@@ -27,6 +34,23 @@ def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
     return file_system, root.rstrip("/") + rest.removeprefix(f"//{authority}")
 
 
+@contextmanager
+def replacing(file_system: fs.FileSystem, target: str, drafts: str | None = None) -> Iterator[pa.NativeFile]:
+    """Write a draft, by default beside `target`, that takes its name only if the block ends without an error."""
+    folder = posixpath.dirname(target)
+    draft = f"{drafts or folder}/.{uuid.uuid4().hex}"
+    for needed in {folder, drafts or folder}:
+        file_system.create_dir(needed)
+    try:
+        with file_system.open_output_stream(draft, compression=None) as file:
+            yield file
+        file_system.move(draft, target)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
+
+
 def record_batches(rows: Iterable[dict], schema: pa.Schema, text_field: str) -> Iterator[pa.RecordBatch]:
     """Cut a stream of rows into batches of bounded size, as measured by their one long field."""
     pending, characters = [], 0

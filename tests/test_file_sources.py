@@ -1,42 +1,20 @@
-import io
 import json
+import tracemalloc
 import zipfile
 from collections import defaultdict
-from pathlib import Path
 
-import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from runprism import Telemetry, loading
 from runprism.sources.archives import ingest_archive_folder
 from runprism.sources.event_store import EventStore
+from runprism.sources.files import described, entries, list_files
 from runprism.sources.log_files import ingest_log_folder
 from runprism.sources.snapshots import load_snapshot_folder
 from tests.builders import NOON_MS, app_start, event, rows, task_end
 from tests.comparing import assert_same_rows
-
-
-def text_of(*lines: str) -> bytes:
-    return "\n".join(lines).encode()
-
-
-def zstd(content: bytes) -> bytes:
-    return pa.compress(content, "zstd", asbytes=True)
-
-
-def zipped(entries: dict[str, bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", compression) as archive:
-        for name, content in entries.items():
-            archive.writestr(name, content)
-    return buffer.getvalue()
-
-
-def folder_of(root: Path, files: dict[str, bytes]) -> str:
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
-    return str(root)
+from tests.log_files import CODECS, compressed_by_spark, folder_of, text_of, zipped, zstd
 
 
 @pytest.mark.parametrize("part_bytes", [97, 10_000])
@@ -61,26 +39,13 @@ def test_log_folders_of_every_kind_are_loaded_with_exact_line_numbers(spark, tmp
     assert rows(stored.where("event_type = 'TaskEnd'"), "line_no", "line_text") == list(enumerate(long, 1))
 
 
-def compressed_by_spark(spark, codec: str, content: bytes) -> bytes:
-    context = spark.sparkContext
-    buffer = context._jvm.java.io.ByteArrayOutputStream()
-    codec_class = getattr(context._jvm.org.apache.spark.io, f"{codec}CompressionCodec")
-    stream = codec_class(context._jsc.sc().conf()).compressedOutputStream(buffer)
-    stream.write(content)
-    stream.close()
-    return bytes(buffer.toByteArray())
-
-
 def test_sparks_codecs_are_read_and_a_damaged_file_keeps_its_beginning(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("runprism.sources.log_files.PART_BYTES", 100_000)
     lines = [task_end(number) for number in range(3000)]
-    files = {
-        f"log.{codec.lower()}": compressed_by_spark(spark, codec, text_of(*lines))
-        for codec in ("ZStd", "LZ4", "Snappy")
-    }
+    files = {f"log.{codec.lower()}": compressed_by_spark(spark, codec, text_of(*lines)) for codec in CODECS}
     # These files are damaged on purpose.
     cut = {f"cut-{name}.inprogress": content[: len(content) // 2] for name, content in files.items()}
-    unreadable = {"junk.zstd": b"not compressed", "log.lzf": b"ZV"}
+    unreadable = {"junk.zstd": b"not compressed", "stub.lzf": b"ZV"}
     ingest_log_folder(spark, folder_of(tmp_path / "logs", {**files, **cut, **unreadable}), str(tmp_path / "out"))
 
     store = EventStore(spark, str(tmp_path / "out"))
@@ -105,6 +70,30 @@ def test_no_name_hides_a_log(spark, tmp_path):
     assert rows(census, "log_id", "app_id") == [(name, name) for name in names]
 
 
+def test_a_flat_folder_is_listed_without_holding_its_names_and_by_many_tasks(spark, tmp_path):
+    names = [f"{'_.x'[number % 3]}application_{number:06}" for number in range(100_000)]
+    for name in names:
+        (tmp_path / name).touch()
+    tracemalloc.start()
+    count = sum(1 for _ in entries(fs.LocalFileSystem(), str(tmp_path), "", recursive=True))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == len(names) and peak_bytes < 10 * len(names)
+
+    listed = list_files(spark, str(tmp_path))
+    assert sorted(listed.toArrow()["path"].to_pylist()) == sorted(names)
+    assert len(listed.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
+def test_other_file_systems_are_listed_alike(tmp_path):
+    folder_of(tmp_path / "logs", {"_a": b"1", "deep/er/.b": b"22", "deep/._a.crc": b"crc"})
+    local = fs.LocalFileSystem()
+    for file_system, base in [(local, f"{tmp_path}/logs"), (fs.SubTreeFileSystem(str(tmp_path), local), "logs")]:
+        found = described(file_system, base, entries(file_system, base, "", recursive=True))
+        assert {file["path"]: file["size"] for file in found} == {"_a": 1, "deep/er/.b": 2}
+        assert [each["path"] for each in entries(file_system, base, "", False) if each["is_folder"]] == ["deep"]
+
+
 def test_bytes_that_are_no_text_cost_only_themselves(spark, tmp_path):
     # The first line is corrupted on purpose.
     ingest_log_folder(spark, folder_of(tmp_path / "in", {"a": b"\xc3\n  \n" + text_of(app_start("ü"))}), str(tmp_path))
@@ -199,6 +188,7 @@ def test_a_large_entry_is_spread_over_tasks_and_keeps_its_line_numbers(spark, tm
     folder = folder_of(tmp_path / "zips", {"a.zip": zipped({"log": text_of(*lines)})})
     ingest_archive_folder(spark, folder, str(tmp_path / "out"))
     assert rows(EventStore(spark, str(tmp_path / "out")).events(), "line_no", "line_text") == list(enumerate(lines, 1))
+    assert len(list((tmp_path / "out/v000001-delta/lines").glob("*.parquet"))) > 2
 
 
 def test_saved_responses_become_tables_that_analyses_read(spark, tmp_path):
