@@ -15,6 +15,7 @@ from runprism.plans import queries as plans
 from runprism.rules import queries as rules
 from runprism.sources import queries as sources
 from runprism.sources.archives import ingest_archive_folder
+from runprism.sources.audit import audit_logs
 from runprism.sources.log_files import ingest_log_folder
 from runprism.sources.snapshots import load_snapshot_folder
 from runprism.streaming import queries as streaming
@@ -31,6 +32,6 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    **{job.__name__: job for job in (ingest_log_folder, ingest_archive_folder, load_snapshot_folder)},
+    **{job.__name__: job for job in (ingest_log_folder, ingest_archive_folder, load_snapshot_folder, audit_logs)},
     **jobs_in(sources, loading, eventlog, analysis, listings, plans, rules, compare, streaming),
 }
