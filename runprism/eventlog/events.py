@@ -28,6 +28,16 @@ _ROLLED_FILE = literal(r"\Aevents_(\d+)_")
 _UNICODE_ESCAPE = "\\u00"
 
 
+def _roll_digits(path: str) -> str:
+    return f"regexp_extract(substring_index({path}, '/', -1), {_ROLLED_FILE})"
+
+
+def log_of(path: str) -> str:
+    """The id of the log that the file at `path` belongs to."""
+    folder = f"left({path}, length({path}) - length(substring_index({path}, '/', -1)) - 1)"
+    return f"IF({_roll_digits(path)} = '', {path}, {folder})"
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Add `log_id`, `roll_no` and `event_type`.
 
@@ -36,12 +46,10 @@ def classify(lines: DataFrame) -> DataFrame:
     """
     name = let("envelope", parse_complete("line_text", _ENVELOPE), _ENVELOPE.columns("envelope")["event_name"])
     event_type = f"regexp_replace(substring_index({name}, '.', -1), '^SparkListener', '')"
-    file_name = "substring_index(file_path, '/', -1)"
-    roll_digits = f"regexp_extract({file_name}, {_ROLLED_FILE})"
     return with_columns(
         lines.selectExpr("*", f"explode(array({event_type})) AS event_type"),
-        log_id=f"IF({roll_digits} = '', file_path, left(file_path, length(file_path) - length({file_name}) - 1))",
-        roll_no=f"try_cast(concat('0', {roll_digits}) AS bigint)",
+        log_id=log_of("file_path"),
+        roll_no=f"try_cast(concat('0', {_roll_digits('file_path')}) AS bigint)",
     )
 
 

@@ -20,3 +20,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("runprism").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` with further SQL settings, which leave the caller's other jobs alone."""
+    derived = spark.newSession()
+    for key, value in (dict(spark.conf.getAll.items() - derived.conf.getAll.items()) | dict(settings)).items():
+        if key in settings or not key.startswith("spark.") or derived.conf.isModifiable(key):
+            derived.conf.set(key, value)
+    return derived

@@ -1,6 +1,6 @@
 """Following running applications with Structured Streaming.
 
-Input can arrive days late and more than once, and none may be dropped, so no watermark could ever
-release state. These jobs therefore keep none in Spark: each batch is merged into a stored table in a
-way that a replay does not change. The checkpoint only records how far the input has been read.
+Input can arrive days late and more than once, and none may be dropped, so these jobs have no watermark. The states
+of tasks and jobs are kept in Spark's state store. Each batch is then merged into stored tables in a way that a
+replay does not change.
 """

@@ -19,7 +19,7 @@ class ApplicationBoard:
 
     def follow(self, polls: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Upsert the changed applications after every batch of a stream of `applications` rows."""
-        return runner.start(polls, self.merge, self.path, interval)
+        return runner.start(polls, lambda batch, _: self.merge(batch), self.path, interval)
 
     def merge(self, polls: DataFrame) -> None:
         self._table.upsert(

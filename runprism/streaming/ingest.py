@@ -30,8 +30,8 @@ class EventJournal:
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append a stream of `event_log_lines`. Files that are still open are left for when they close."""
-        closed = lines.where("NOT endswith(file_path, '.inprogress')")
-        return runner.start(classify(closed).select(*LINE_COLUMNS), self.append, self.path, interval)
+        closed = classify(lines.where("NOT endswith(file_path, '.inprogress')")).select(*LINE_COLUMNS)
+        return runner.start(closed, lambda batch, _: self.append(batch), self.path, interval)
 
     def append(self, classified: DataFrame) -> None:
         """Append the lines that the journal does not hold yet.

@@ -5,65 +5,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from runprism.eventlog import tasks
 from runprism.eventlog.events import classify
-from runprism.eventlog.tasks import END_ELSE_START, LOG_STAGE, LOG_TASK
-from runprism.functions.columns import named, with_columns
-from runprism.operators.ranking import over
-from runprism.store.folders import materialize
-from runprism.store.keyed import KeyedTable
-from runprism.streaming import runner
-
-_COUNTS = {"active_tasks": "RUNNING", "done_tasks": "SUCCESS", "failed_tasks": "FAILED", "killed_tasks": "KILLED"}
+from runprism.eventlog.tasks import LOG_STAGE
+from runprism.store.batches import BatchTables
+from runprism.streaming import runner, tallies
 
 
 @dataclass(frozen=True)
 class StageProgress:
-    """Stores the state of every task, and corrects the counts of a stage by the states that a batch changes.
-
-    Going by states rather than adding up events keeps the counts right when events are repeated, or a
-    task's end arrives before its start. A batch looks up only its own tasks, however large their stages are.
-    """
+    """Spark's state store knows every task. A batch stores the `tallies` that it changes, and readers add them up."""
 
     spark: SparkSession
     path: str
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Publish new counts after every batch of a stream of `event_log_lines`, open files included."""
-        return runner.start(tasks.sightings(classify(lines)), self.merge, self.path, interval)
-
-    def merge(self, sightings: DataFrame) -> None:
-        """Counts are published first, stamped with the `revision` of the states that they correct.
-
-        After a stop in between, the replay of the batch finds that stamp and does not correct them again.
-        """
-        revision = max((version.number for version in self._tasks.versions.live()), default=0)
-        changes = self._changes(sightings)
-        amounts = {name: f"IF(status = '{status}', sign, 0L)" for name, status in _COUNTS.items()}
-        terms = changes.select(*LOG_STAGE, *named(**amounts, revision="-1"))
-        if self._counts.exists():
-            terms = terms.unionByName(self._counts.lookup(changes))
-        sums = {name: f"sum({name})" for name in _COUNTS}
-        counts = terms.groupBy(*LOG_STAGE).agg(*named(**sums, revision="max(revision)"))
-        self._counts.put(with_columns(counts.where(f"revision < {revision}"), revision=str(revision)))
-        self._tasks.put(changes.where("sign > 0").drop("sign"))
+        return runner.start(tallies.changed_tallies(classify(lines)), self._publish, self.path, interval)
 
     def read(self) -> DataFrame:
-        return self._counts.read().where(f"{' + '.join(_COUNTS)} > 0").drop("revision")
-
-    def _changes(self, sightings: DataFrame) -> DataFrame:
-        """The states that come into force, with a `sign` of 1, and those that they replace, with -1."""
-        states = with_columns(sightings, is_stored="0")
-        if self._tasks.exists():
-            states = states.unionByName(with_columns(self._tasks.lookup(sightings), is_stored="1"))
-        wins = f"row_number() {over(LOG_TASK, f'{END_ELSE_START}, is_stored DESC')} = 1"
-        signed = with_columns(states, sign=f"bigint({wins}) - is_stored")
-        return materialize(signed.where("sign != 0").drop("is_stored"))
+        return tallies.totals(self._tables.read("tallies"), LOG_STAGE, tallies.TASK_COUNTERS)
 
-    @property
-    def _tasks(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/tasks", LOG_TASK, END_ELSE_START)
+    def _publish(self, changed: DataFrame, batch_no: int) -> None:
+        self._tables.add(batch_no, {"tallies": changed.hint("rebalance")})
 
     @property
-    def _counts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/counts", LOG_STAGE, "revision DESC")
+    def _tables(self) -> BatchTables:
+        return BatchTables(self.spark, self.path, {"tallies": tallies.STORED})

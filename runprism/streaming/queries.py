@@ -1,4 +1,4 @@
-"""Entry points that read a table in `folder` as a stream and return the stored result once it stops.
+"""Entry points that read a table or the log files in `folder` as a stream and return the stored result once it stops.
 
 With an `interval` such as '1 minute' they run until stopped; without one they process what has
 arrived. Running again with the same `output` resumes. Without `output` they start afresh in scratch space.
@@ -6,10 +6,13 @@ arrived. Running again with the same `output` resumes. Without `output` they sta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runprism.sources.log_stream import BYTES_PER_BATCH
 from runprism.store.folders import scratch_folder
 from runprism.streaming.board import ApplicationBoard
+from runprism.streaming.follower import LogFollower
 from runprism.streaming.ingest import EventJournal
 from runprism.streaming.progress import StageProgress
+from runprism.streaming.runner import stateful_session
 from runprism.tables import stream_table
 
 FILES_PER_BATCH = 1000
@@ -39,7 +42,8 @@ def stream_stage_progress(
 ) -> DataFrame:
     """Keep counts of active, done, failed and killed tasks per stage as log events arrive."""
     progress = StageProgress(spark, output or scratch_folder(spark, "progress"))
-    progress.follow(stream_table(spark, folder, "event_log_lines", files_per_batch), interval).awaitTermination()
+    lines = stream_table(stateful_session(spark), folder, "event_log_lines", files_per_batch)
+    progress.follow(lines, interval).awaitTermination()
     return progress.read()
 
 
@@ -54,3 +58,20 @@ def stream_application_status(
     board = ApplicationBoard(spark, output or scratch_folder(spark, "board"))
     board.follow(stream_table(spark, folder, "applications", files_per_batch), interval).awaitTermination()
     return board.read()
+
+
+def follow_logs(
+    spark: SparkSession, folder: str, output: str, interval: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Store the events of a log folder while its files grow, roll and close, and keep a board of their progress."""
+    follower = LogFollower(spark, output)
+    if interval:
+        follower.follow(folder, interval, bytes_per_batch=bytes_per_batch).awaitTermination()
+    else:
+        follower.catch_up(folder, bytes_per_batch=bytes_per_batch)
+    return follower.board()
+
+
+def log_board(spark: SparkSession, output: str) -> DataFrame:
+    """The board that `follow_logs` last published to `output`. It can be read while that job runs."""
+    return LogFollower(spark, output).board()

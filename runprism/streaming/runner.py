@@ -2,21 +2,36 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from runprism.session import derived_session
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKS_DB = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep their state off the heap, and save only what a batch changes."""
+    return derived_session(spark, _ROCKS_DB)
+
 
 def start(
-    stream: DataFrame, merge: Callable[[DataFrame], None], output: str, interval: str | None
+    stream: DataFrame, merge: Callable[[DataFrame, int], None], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Call `merge` on every batch: each `interval`, such as '1 minute', or without one until the input is used up."""
+    """Call `merge` on every batch and its number: each `interval`, or without one until the input is used up."""
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
+    def process(batch: DataFrame, batch_no: int) -> None:
         try:
-            merge(batch)
+            # Spark saves the state of the partitions that are computed, and `merge` may pass over a replay.
+            batch.persist().count()
+            merge(batch, batch_no)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{output}/checkpoint")
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(process)
+    timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return timed.start(checkpointLocation=f"{output}/checkpoint")

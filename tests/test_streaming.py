@@ -10,8 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from runprism import sql_definitions
 from runprism.store import versions
-from runprism.streaming import queries
+from runprism.store.batches import BatchTables, Table
+from runprism.streaming import queries, tallies
 from runprism.streaming.ingest import EventJournal
+from runprism.streaming.progress import StageProgress
+from runprism.streaming.runner import stateful_session
+from runprism.tables import stream_table
 from tests.builders import arrow_table, log_lines, rows, task_end, task_start
 from tests.comparing import assert_same_rows, run_sql
 
@@ -39,7 +43,7 @@ def stop_before_commit(monkeypatch, number: int) -> None:
     ("job", "name", "failing_commit"),
     [
         (queries.stream_ingest_event_logs, "event_log_lines", 4),
-        (queries.stream_stage_progress, "event_log_lines", 4),
+        (queries.stream_stage_progress, "event_log_lines", 2),
         (queries.stream_application_status, "applications", 2),
     ],
 )
@@ -74,6 +78,33 @@ def test_counts_are_published_after_every_delivery(spark, tmp_path):
         assert rows(counts, "stage_id", "active_tasks", "done_tasks", "killed_tasks") == expected
 
 
+def test_a_batch_touches_only_its_own_state_and_leaves_no_scratch_folder(spark, tmp_path):
+    count = 5 * tallies.IDS_PER_BAND
+    lines = log_lines({"log": [*map(task_start, range(count)), task_end(7)]})
+    progress, scratch = StageProgress(spark, str(tmp_path / "out")), Path(spark.conf.get("spark.checkpoint.dir"))
+    before, touched = set(scratch.iterdir()), []
+    for delivery in (lines[:-1], lines[-1:]):
+        deliver(tmp_path, "event_log_lines", arrow_table("event_log_lines", delivery))
+        query = progress.follow(stream_table(stateful_session(spark), str(tmp_path), "event_log_lines"))
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        touched.append((state.numRowsTotal, state.numRowsUpdated))
+    assert touched == [(5, 5), (5, 1)]
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert rows(progress.read(), "active_tasks", "done_tasks") == [(count - 1, 1)]
+    assert set(scratch.iterdir()) == before
+
+
+def test_a_replayed_batch_is_stored_once_and_a_lost_checkpoint_is_noticed(spark, tmp_path):
+    tables = BatchTables(spark, str(tmp_path), {"numbers": Table(["id"])})
+    for batch_no in (0, 1, 1, 2, 3, 3):
+        tables.add(batch_no, {"numbers": spark.range(batch_no, batch_no + 1, numPartitions=1)})
+    assert rows(tables.read("numbers"), "id") == [0, 1, 2, 3]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        tables.add(0, {})
+
+
 def test_the_journal_takes_closed_files_once_and_keeps_their_rejects(spark, tmp_path):
     lines = arrow_table(
         "event_log_lines", log_lines({"open.inprogress": [task_end(0)], "closed": ["junk", " ", task_end(0)]})
