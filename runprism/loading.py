@@ -7,10 +7,10 @@ from runprism.eventlog.run_store import RunStore
 from runprism.operators.filters import one_of
 from runprism.sources.event_store import EventStore
 from runprism.sources.sync import SyncedStore
-from runprism.store.concurrent import run_each
+from runprism.store import published
+from runprism.store.folders import scratch_folder
 from runprism.store.polled import merge_polls, polled_table
-from runprism.store.versions import VersionedFolder
-from runprism.tables import POLLED_KEYS, read_table
+from runprism.tables import POLLED_KEYS, Origin, read_table
 
 
 def ingestion_problems(spark: SparkSession, event_store: str) -> DataFrame:
@@ -41,11 +41,25 @@ def publish_run_store(spark: SparkSession, run_store: str, output: str) -> DataF
 def publish_synced_store(spark: SparkSession, synced_store: str, output: str) -> DataFrame:
     """Write the present state of a synced store to `output` as telemetry tables; return its applications."""
     store = SyncedStore(spark, synced_store)
-    with VersionedFolder(spark, output).writing() as version:
-        run_each(spark, lambda name: store.table(name).write.parquet(f"{version.path}/{name}.parquet"), POLLED_KEYS)
+    published.publish(spark, store.table, output, Origin(is_current=True, formatted_plans=True))
     return read_table(spark, output, "applications")
 
 
+def compact_polled_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Reduce a telemetry folder to its current rows, laid out for looking up one application; return the inventory.
+
+    `output` becomes a telemetry folder too, and may be `folder` itself. A rerun replaces it when it is complete.
+    """
+    output = output or scratch_folder(spark, "compacted")
+    published.compact(spark, folder, output)
+    return published.inventory(spark, output)
+
+
+def application_rows(spark: SparkSession, telemetry: str, app_id: str, table: str = "jobs") -> DataFrame:
+    """One application's rows of a polled table. In a compacted or published folder only its buckets are read."""
+    return read_table(spark, telemetry, one_of(table, POLLED_KEYS, "table"), app_id)
+
+
 def merge_polled_table(spark: SparkSession, folder: str, output: str, table: str = "jobs") -> DataFrame:
     """Upsert one delivery, the polls of `table` in `folder`, into the stored table at `output`, and return that."""
     name = one_of(table, POLLED_KEYS, "table")

@@ -22,7 +22,7 @@ from runprism.store.concurrent import run_each
 from runprism.store.folders import write_and_reopen
 from runprism.store.polled import with_timestamps
 from runprism.store.versions import VersionedFolder
-from runprism.tables import RUN
+from runprism.tables import RUN, Origin, note_origin
 from runprism.telemetry import Telemetry
 
 TABLES = (*ENDPOINTS, "attempts", "failed_responses")
@@ -87,6 +87,7 @@ def write_tables(good: DataFrame, failed: DataFrame, output: str) -> dict[str, D
         return write_and_reopen(typed_table(good, failed, name), f"{version.path}/{name}.parquet")
 
     with VersionedFolder(good.sparkSession, output).writing() as version:
+        note_origin(good.sparkSession, version, Origin(formatted_plans=True))
         return dict(zip(TABLES, run_each(good.sparkSession, write, TABLES), strict=True))
 
 

@@ -1,10 +1,15 @@
 """Schemas and keys of the input tables. Durations are milliseconds and sizes are bytes."""
 
+import json
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from runprism.store.folders import exists
-from runprism.store.versions import VersionedFolder
+from runprism.operators.filters import matching
+from runprism.store.bucketed import is_bucketed, read_group
+from runprism.store.folders import exists, read_text, write_text
+from runprism.store.versions import POINTER, Version, VersionedFolder
 
 # All ids but app_id restart in every run, so every key starts with the run.
 RUN = ("app_id", "attempt_id")
@@ -25,8 +30,11 @@ POLLED_KEYS = {
     "environments": RUN,
 }
 
+SUPPLIED_TABLES = ("comparison_requests", "table_layouts")
+
 # Without layouts, the two rules that need them find nothing.
 _OPTIONAL_TABLES = ("table_layouts",)
+_ORIGIN_FILE = "_origin.json"
 
 SCHEMAS = {
     "applications": """
@@ -105,17 +113,41 @@ def conform(rows: DataFrame, name: str, *kept: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST({sources[column]} AS {types[column]}) AS {column}" for column in types), *kept)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, a file or a directory, with its declared schema.
+class Origin(NamedTuple):
+    """What the writer of a folder knew: that it has one row per key, and that plans came from real servers or logs."""
+
+    is_current: bool = False
+    formatted_plans: bool = False
+
+
+def note_origin(spark: SparkSession, version: Version, origin: Origin) -> None:
+    write_text(spark, f"{version.path}/{_ORIGIN_FILE}", json.dumps(origin._asdict()))
 
-    A folder that a loading job wrote holds its tables in versions, of which the latest is read.
-    """
+
+def origin_of(spark: SparkSession, folder: str) -> Origin:
+    """What is noted in the folder's latest version. It does not hold for tables that were put beside the versions."""
+    if not exists(spark, f"{folder}/{POINTER}") or any(exists(spark, f"{folder}/{n}.parquet") for n in POLLED_KEYS):
+        return Origin()
+    notes = (f"{version.path}/{_ORIGIN_FILE}" for version in VersionedFolder(spark, folder).live()[-1:])
+    return next((Origin(**json.loads(read_text(spark, note))) for note in notes if exists(spark, note)), Origin())
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """`<folder>/<name>.parquet`. Where a loading job wrote the folder, the table is in its latest version."""
     path = f"{folder}/{name}.parquet"
-    if not exists(spark, path) and (versions := VersionedFolder(spark, folder).committed()):
-        path = f"{versions[-1].path}/{name}.parquet"
+    if not exists(spark, path) and (versions := VersionedFolder(spark, folder).live()):
+        return f"{versions[-1].path}/{name}.parquet"
+    return path
+
+
+def read_table(spark: SparkSession, folder: str, name: str, app_id: str | None = None) -> DataFrame:
+    """Read a table, a file or a directory, with its declared schema. Of a polled one, perhaps only one application."""
+    path = table_path(spark, folder, name)
     if name in _OPTIONAL_TABLES and not exists(spark, path):
         return conform(spark.range(0), name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if app_id is not None and is_bucketed(spark, path):
+        return read_group(spark, path, app_id).select(StructType.fromDDL(SCHEMAS[name]).names)
+    return matching(spark.read.schema(SCHEMAS[name]).parquet(path), app_id=app_id if name in POLLED_KEYS else None)
 
 
 def stream_table(

@@ -16,7 +16,7 @@ from runprism.operators.joins import attach
 from runprism.operators.ranking import first_rows
 from runprism.plans.formatted import with_inline_details
 from runprism.store.folders import materialize
-from runprism.tables import POLLED_KEYS, RUN, STAGE, read_table
+from runprism.tables import POLLED_KEYS, RUN, STAGE, origin_of, read_table
 
 # Stands for each application's own latest attempt wherever an attempt id is asked for.
 LATEST = "latest"
@@ -75,8 +75,13 @@ class Telemetry:
         attempt_id: str | None = None,
         formatted_plans: bool = False,
     ) -> Telemetry:
-        """The Parquet tables in `folder`: of all applications or one, and of all attempts, one, or the LATEST."""
-        return cls(partial(read_table, spark, folder), formatted_plans=formatted_plans).only(app_id, attempt_id)
+        """The Parquet tables in `folder`: of all applications or one, and of all attempts, one, or the LATEST.
+
+        A folder that a loading job wrote says itself whether its rows are current and its plans may be formatted.
+        """
+        noted = origin_of(spark, folder)
+        source = partial(read_table, spark, folder, app_id=app_id)
+        return cls(source, noted.is_current, formatted_plans or noted.formatted_plans).only(app_id, attempt_id)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Telemetry:
@@ -99,13 +104,19 @@ class Telemetry:
 
     def only_latest_attempts(self) -> Telemetry:
         """Narrow the tables of runs to every application's latest attempt."""
-        runs = materialize(self.latest_attempts.select(*RUN))
+        return self.only_those(materialize(self.latest_attempts.select(*RUN)))
+
+    def only_those(self, wanted: DataFrame) -> Telemetry:
+        """Narrow to some runs, or to parts of runs: `wanted` has some ids, and filters every table keyed by them all.
+
+        Other polls are dropped before any is sorted. `wanted` should be stored, so that Spark knows its size.
+        """
 
         def source(table: str) -> DataFrame:
-            if "attempt_id" not in POLLED_KEYS.get(table, ()):
+            if not set(wanted.columns) <= set(POLLED_KEYS.get(table, ())):
                 return self._source(table)
             rows = with_columns(self._source(table), attempt_id="coalesce(attempt_id, '')")
-            return attach(rows, runs, RUN, "left_semi")
+            return attach(rows, wanted, wanted.columns, "left_semi")
 
         return Telemetry(source, self._is_current, self._formatted_plans)
 
