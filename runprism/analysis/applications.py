@@ -18,7 +18,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _STATUS = "IF(NOT get(attempts, 0).completed, 'RUNNING', 'COMPLETED')"
 
 
-def _epoch_ms(moment: Moment) -> int:
+def epoch_ms(moment: Moment) -> int:
     """A date means its first instant, and a time without a zone is UTC."""
     if isinstance(moment, str):
         moment = datetime.fromisoformat(moment.replace("GMT", "+00:00"))
@@ -45,7 +45,7 @@ def search(
         "attempt.end_time_epoch >=": min_end,
         "attempt.end_time_epoch BETWEEN 0 AND": max_end,
     }
-    tests = [f"{test} {_epoch_ms(moment)}" for test, moment in bounds.items() if moment is not None]
+    tests = [f"{test} {epoch_ms(moment)}" for test, moment in bounds.items() if moment is not None]
     applications = matching(with_attempts(telemetry), status=one_of(status, APPLICATION_STATUSES, "status"))
     found = applications.select(
         "app_id",

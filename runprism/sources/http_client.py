@@ -5,8 +5,7 @@ import json
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from datetime import UTC, datetime, timedelta
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
@@ -28,9 +27,7 @@ RESPONSES = pa.schema(
 
 NO_ANSWER = 0
 _WORTH_RETRYING = (NO_ANSWER, 429, 502, 503, 504)
-
-_EVERY_START = (datetime(1970, 1, 1, tzinfo=UTC), datetime(3000, 1, 1, tzinfo=UTC))
-_TICK = timedelta(milliseconds=1)
+_CHUNK_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -43,9 +40,9 @@ class HttpClient:
     retry_pauses: tuple[float, ...] = (1, 4)
     opener: Callable = urlopen
 
-    def _send(self, path: str, query: str | None) -> tuple[int, str]:
+    def _send(self, path: str, query: str | None, receive: Callable | None) -> tuple[int, object]:
         request = Request(f"{self.address.rstrip('/')}{quote(path)}{f'?{query}' if query else ''}")
-        request.add_header("Accept", "application/json")
+        request.add_header("Accept", "*/*" if receive else "application/json")
         if self.credentials:
             token = base64.b64encode(":".join(self.credentials).encode()).decode()
             # An unredirected header is not passed on to another host.
@@ -56,18 +53,25 @@ class HttpClient:
             except HTTPError as refusal:
                 answer = refusal
             with answer:
+                if receive and answer.status == 200:
+                    return answer.status, receive(_chunks(answer))
                 return answer.status, answer.read().decode(errors="replace")
         except (OSError, HTTPException) as error:
             return NO_ANSWER, f"{type(error).__name__}: {error}"
 
-    def get(self, path: str, query: str | None = None) -> dict:
-        """The response as a row. A failure is a row too, never an exception."""
-        status, body = self._send(path, query)
+    def request(self, path: str, query: str | None = None, receive: Callable | None = None) -> tuple[int, object]:
+        """The status and the text of the answer, or what `receive` makes of the chunks of a good one."""
+        status, body = self._send(path, query, receive)
         for pause in self.retry_pauses:
             if status not in _WORTH_RETRYING:
                 break
             time.sleep(pause)
-            status, body = self._send(path, query)
+            status, body = self._send(path, query, receive)
+        return status, body
+
+    def get(self, path: str, query: str | None = None) -> dict:
+        """The response as a row. A failure is a row too, never an exception."""
+        status, body = self.request(path, query)
         now = time.time_ns()
         return dict(zip(RESPONSES.names, (now, path, query, status, body, now // 1000), strict=True))
 
@@ -80,7 +84,7 @@ class HttpClient:
         while span["stop"] is None or offset < span["stop"]:
             page = self.get(span["url_path"], span["query_template"].format(offset=offset))
             yield page
-            if _document_count(page) < page_length:
+            if len(listed_documents(page) or ()) < page_length:
                 return
             offset += page_length
 
@@ -89,33 +93,28 @@ class HttpClient:
         pages = (page for batch in spans for span in batch.to_pylist() for page in self._pages(span, page_length))
         return record_batches(pages, RESPONSES, "body")
 
-    def _listing(self, path: str, page_length: int, first: datetime, last: datetime) -> Iterator[dict]:
-        limit = f"&limit={page_length}" if first < last else ""
-        page = self.get(path, f"minDate={_time_text(first)}&maxDate={_time_text(last)}{limit}")
-        if limit and _document_count(page) == page_length:
-            middle = first + (last - first) // (2 * _TICK) * _TICK
-            yield from self._listing(path, page_length, first, middle)
-            yield from self._listing(path, page_length, middle + _TICK, last)
-        else:
-            yield page
-
-    def get_by_start(self, requests: Iterator[pa.RecordBatch], page_length: int) -> Iterator[pa.RecordBatch]:
-        """Page through a list of applications. It has no offsets, so a period of starts that fills a page is halved."""
-        paths = (path for batch in requests for path in batch["url_path"].to_pylist())
-        pages = (page for path in paths for page in self._listing(path, page_length, *_EVERY_START))
-        return record_batches(pages, RESPONSES, "body")
-
 
-def _time_text(moment: datetime) -> str:
-    return moment.isoformat(timespec="milliseconds").replace("+00:00", "GMT")
-
-
-def _document_count(page: dict) -> int:
+def _chunks(answer: HTTPResponse) -> Iterator[bytes]:
+    """Reading in pieces does not notice by itself that a connection was closed early."""
+    received = 0
+    try:
+        while chunk := answer.read(_CHUNK_BYTES):
+            received += len(chunk)
+            yield chunk
+    except OSError as error:
+        raise HTTPException(f"{type(error).__name__} after {received} bytes") from error
+    announced = answer.headers.get("Content-Length", "")
+    if announced.isdecimal() and received < int(announced):
+        raise HTTPException(f"the connection was closed after {received} of {announced} bytes")
+
+
+def listed_documents(page: dict) -> list | None:
+    """The elements of a good response that is a JSON array."""
     try:
         documents = json.loads(page["body"]) if page["http_status"] == 200 else None
     except ValueError:
-        return 0
-    return len(documents) if isinstance(documents, list) else 0
+        return None
+    return documents if isinstance(documents, list) else None
 
 
 send_with_tasks(__name__)

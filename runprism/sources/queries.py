@@ -1,14 +1,16 @@
-"""Entry points for the monitoring API: a running server, or a folder's recorded `api_responses` table."""
+"""Entry points for the monitoring API: a running server, or a folder's recorded `api_responses` or `log_archives`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runprism.analysis.applications import Moment
-from runprism.sources import extraction, responses
+from runprism.sources import downloads, extraction, responses, server_diagnosis
 from runprism.sources.http_client import HttpClient
-from runprism.sources.servers import LiveServer, RecordedServer
+from runprism.sources.servers import LiveServer, RecordedServer, Selection
 from runprism.sources.sync import SyncedStore
+from runprism.store.bucketed import read_group
 from runprism.store.folders import scratch_folder
-from runprism.tables import read_table
+from runprism.store.versions import VersionedFolder
+from runprism.tables import conform, read_table
 
 
 def load_task_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +58,82 @@ def sync_from_server(
     bounds = {"min_start": min_start, "max_start": max_start, "min_end": min_end, "max_end": max_end}
     synced.sync(server, sync_no, status, extraction.OTHER_RESOURCES, **bounds)
     return synced.state()
+
+
+def diagnose_server_applications(
+    spark: SparkSession,
+    folder: str,
+    status: str | None = None,
+    min_start: Moment | None = None,
+    max_start: Moment | None = None,
+    min_end: Moment | None = None,
+    max_end: Moment | None = None,
+    limit: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Diagnose the applications of a status and period from recorded responses, as if they were a server."""
+    server = RecordedServer(read_table(spark, folder, "api_responses"))
+    selection = Selection(status, min_start, max_start, min_end, max_end, limit)
+    layouts = read_table(spark, folder, "table_layouts")
+    return server_diagnosis.diagnose(server, selection, layouts, output or scratch_folder(spark, "diagnosis"))
+
+
+def diagnose_from_server(
+    spark: SparkSession,
+    address: str,
+    output: str,
+    status: str | None = None,
+    min_start: Moment | None = None,
+    max_start: Moment | None = None,
+    min_end: Moment | None = None,
+    max_end: Moment | None = None,
+    limit: int | None = None,
+    layout_folder: str | None = None,
+    credentials: tuple[str, str] | None = None,
+    timeout: float = 30,
+    connections: int = 16,
+) -> DataFrame:
+    """Have a history server choose applications, extract them and apply every rule.
+
+    `layout_folder` holds the `table_layouts` that the rules on full scans and statistics need.
+    """
+    server = LiveServer(spark, HttpClient(address, credentials, timeout), connections)
+    selection, name = Selection(status, min_start, max_start, min_end, max_end, limit), "table_layouts"
+    layouts = read_table(spark, layout_folder, name) if layout_folder else conform(spark.range(0), name)
+    return server_diagnosis.diagnose(server, selection, layouts, output)
+
+
+def application_findings(spark: SparkSession, diagnosis: str, app_id: str) -> DataFrame:
+    """One application's findings, with evidence and advice, from the output of a server's diagnosis."""
+    return read_group(spark, VersionedFolder(spark, f"{diagnosis}/findings").latest().path, app_id)
+
+
+def _named_applications(spark: SparkSession, app_ids: list[str] | None) -> DataFrame | None:
+    return None if app_ids is None else spark.createDataFrame([(app_id,) for app_id in app_ids], "app_id string")
+
+
+def download_event_logs(
+    spark: SparkSession, folder: str, output: str | None = None, app_ids: list[str] | None = None
+) -> DataFrame:
+    """Save and load the log archive of every application, or of some, from recorded downloads in place of a server."""
+    server = downloads.RecordedArchives(read_table(spark, folder, "log_archives"))
+    output = output or scratch_folder(spark, "downloads")
+    return downloads.download_logs(server, output, _named_applications(spark, app_ids))
+
+
+def download_from_server(
+    spark: SparkSession,
+    address: str,
+    output: str,
+    app_ids: list[str] | None = None,
+    status: str | None = None,
+    min_start: Moment | None = None,
+    max_start: Moment | None = None,
+    credentials: tuple[str, str] | None = None,
+    timeout: float = 30,
+    connections: int = 4,
+) -> DataFrame:
+    """Download and load the log archives of the applications named, or else of all that the server chooses."""
+    server = LiveServer(spark, HttpClient(address, credentials, timeout), connections)
+    archives = downloads.LiveArchives(server, Selection(status, min_start, max_start))
+    return downloads.download_logs(archives, output, _named_applications(spark, app_ids))

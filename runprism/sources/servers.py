@@ -3,30 +3,68 @@
 Both take a table of requests and return a table of responses in the shape of `api_responses`.
 """
 
+import re
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from runprism.functions.columns import literal, named, with_columns
+from runprism.analysis.applications import APPLICATION_STATUSES, Moment, epoch_ms, search
+from runprism.functions.columns import let, named, with_columns
+from runprism.functions.json_shapes import parse
+from runprism.operators.filters import one_of
 from runprism.operators.joins import attach
 from runprism.operators.ranking import first_rows
+from runprism.session import derived_session
 from runprism.sources import responses
+from runprism.sources.api_shapes import ENDPOINTS
+from runprism.sources.history_source import HistorySource
 from runprism.sources.http_client import NO_ANSWER, RESPONSES, HttpClient
 from runprism.store.folders import materialize
+from runprism.telemetry import Telemetry
 
 OFFSET = "try_cast(regexp_extract(url_query, 'offset=([0-9]+)') AS bigint)"
 PAGE_QUERY = "replace(query_template, '{offset}', string(offset))"
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Which applications to list, as in `applications.search`. With a `limit`, only so many of the newest."""
+
+    status: str | None = None
+    min_start: Moment | None = None
+    max_start: Moment | None = None
+    min_end: Moment | None = None
+    max_end: Moment | None = None
+    limit: int | None = None
+
+    @property
+    def bounds(self) -> tuple[Moment | None, ...]:
+        return self.min_start, self.max_start, self.min_end, self.max_end
+
+    def of_attempts(self) -> str:
+        """The status and bounds as a condition on the rows of `HistorySource`."""
+        comparisons = zip(("start_time >=", "start_time <=", "end_time >=", "end_time <="), self.bounds, strict=True)
+        tests = [f"{test} timestamp_millis({epoch_ms(moment)})" for test, moment in comparisons if moment is not None]
+        if status := one_of(self.status, APPLICATION_STATUSES, "status"):
+            tests.append(f"status = '{status}'")
+        return " AND ".join(["app_id IS NOT NULL", *tests])
+
+
+EVERYTHING = Selection()
+
+
 class Server(Protocol):
     def app_ids(self) -> DataFrame:
         """The `app_id` of every application that the server knows."""
 
-    def applications(self) -> DataFrame:
-        """The applications that the server lists, each with its `attempts`."""
+    def applications(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The applications that the server lists for a selection, each once and with its `attempts`."""
 
     def get(self, requests: DataFrame) -> DataFrame:
         """One response for each `url_path`."""
@@ -51,15 +89,22 @@ class LiveServer:
     def app_ids(self) -> DataFrame:
         return self.applications().select("app_id")
 
-    def applications(self) -> DataFrame:
-        """Each application once, although its attempts may put it on several pages. A failed page is an error."""
-        request = self.spark.range(1).select(*named(url_path=literal(responses.API_ROOT)))
-        get_pages = partial(self.client.get_by_start, page_length=self.applications_per_page)
-        pages = request.mapInArrow(get_pages, from_arrow_schema(RESPONSES)).repartition("url_query")
-        listing = materialize(responses.checked(pages))
-        if failed := listing.select("problem").dropna().first():
-            raise ConnectionError(f"{self.client.address} did not list its applications: {failed.problem}")
-        return first_rows(responses.documents(listing, "applications"), ["app_id"], f"{responses.NEWEST_FIRST}, place")
+    def applications(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The selection goes out with the requests. A failed page is an error, since the list would lack something."""
+        session = derived_session(self.spark, {"spark.sql.python.filterPushdown.enabled": "true"})
+        session.dataSource.register(HistorySource.with_client(self.client))
+        options = {"tasks": self.connections, "page_length": self.applications_per_page, "limit": selection.limit}
+        attempts = session.read.format(HistorySource.name()).load(**{k: v for k, v in options.items() if v is not None})
+        document = ENDPOINTS["applications"].document
+        chosen = first_rows(attempts.where(selection.of_attempts()), ["app_id"], "document DESC").selectExpr(
+            "app_id", f"inline(array({let('parsed', parse('document', document), document.read('parsed'))}))"
+        )
+        try:
+            return materialize(chosen.drop("id"))
+        except (PythonException, Py4JJavaError) as error:
+            if failure := re.search("^ConnectionError: (.*)", str(error), re.MULTILINE):
+                raise ConnectionError(failure[1]) from error
+            raise
 
     def get(self, requests: DataFrame) -> DataFrame:
         spread = requests.select("url_path").repartition(self.connections, "url_path")
@@ -89,11 +134,17 @@ class RecordedServer:
     def app_ids(self) -> DataFrame:
         return self._recording.select("app_id").dropna().distinct()
 
-    def applications(self) -> DataFrame:
-        """Those whose own document was recorded."""
+    def applications(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """Those whose own document was recorded and meets the selection."""
         own = self._recording.where("endpoint = 'applications' AND url_query IS NULL AND problem IS NULL")
         described = responses.documents(own, "applications").where("place = 0")
-        return own.select("app_id").dropna().join(described, "app_id", "left")
+        offered = own.select("app_id").dropna().join(described, "app_id", "left")
+        found = search(Telemetry.of(applications=offered), selection.status, *selection.bounds)
+        chosen = offered.join(found, "app_id", "left_semi").select("app_id", "app_name", "attempts")
+        if selection.limit is None:
+            return chosen
+        started = F.expr("get(array_compact(attempts), 0).start_time_epoch")
+        return chosen.orderBy(started.desc(), "app_id").limit(selection.limit)
 
     def get(self, requests: DataFrame) -> DataFrame:
         answers = requests.select("url_path").join(self._recording.where("url_query IS NULL"), "url_path", "left")

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runprism.analysis.applications import Moment, search
+from runprism.analysis.applications import Moment
 from runprism.functions.columns import named
 from runprism.sources import extraction, snapshots
-from runprism.sources.servers import Server
+from runprism.sources.servers import Selection, Server
 from runprism.store.folders import materialize
 from runprism.store.reloadable import ReloadableTables
 from runprism.tables import RUN, conform
@@ -28,10 +28,10 @@ class SyncedStore:
     ) -> None:
         """Extract the listed applications that are not settled, and replace all their stored rows.
 
-        `status` and the `bounds` of `applications.search` choose among them. The caller numbers the syncs, so that
+        The server chooses them by `status` and the `bounds` of a `Selection`. The caller numbers the syncs, so that
         repeating one, also after a stop, changes nothing.
         """
-        chosen = search(Telemetry.of(applications=server.applications()), status, **bounds).select("app_id")
+        chosen = server.applications(Selection(status, **bounds)).select("app_id")
         due = chosen.selectExpr("app_id", f"{sync_no:d} AS first_sync")
         if self._tables.versions.live():
             known = chosen.join(self.state(), "app_id", "left").where("settled IS NOT TRUE")
@@ -64,4 +64,4 @@ class SyncedStore:
 
     def telemetry(self, table_layouts: DataFrame | None = None) -> Telemetry:
         layouts = conform(self._tables.spark.range(0), "table_layouts") if table_layouts is None else table_layouts
-        return Telemetry(lambda name: layouts if name == "table_layouts" else self.table(name))
+        return Telemetry(lambda name: layouts if name == "table_layouts" else self.table(name), formatted_plans=True)
