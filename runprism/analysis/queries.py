@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runprism.analysis import applications, links, settings, stages, summaries, tasks
+from runprism.analysis import applications, failures, links, settings, stages, summaries, tasks
 from runprism.analysis.applications import Moment
 from runprism.operators.filters import matching
 from runprism.tables import EXECUTION, JOB, RUN
@@ -210,3 +210,10 @@ def task_time_fit(
 ) -> DataFrame:
     """How task duration grows with data read in every stage, to tell data skew from other slowness."""
     return tasks.duration_by_size(Telemetry.read(spark, folder, app_id, attempt_id).tasks)
+
+
+def trace_job_failures(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
+    """Each failed job with its SQL executions, failed stages and last task error, and how many jobs failed alike."""
+    return failures.of_jobs(Telemetry.read(spark, folder, app_id, attempt_id))
