@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from runprism.functions.arrays import id_set
 from runprism.functions.columns import named, with_columns
 from runprism.operators.joins import attach
+from runprism.store.folders import materialize
 from runprism.tables import EXECUTION, JOB, RUN
 from runprism.telemetry import Telemetry
 
@@ -28,6 +29,14 @@ def stages_of(jobs: DataFrame, stages: DataFrame, owner: str = "job_id") -> Data
     return listed.join(stages, [*RUN, "stage_id"])
 
 
+def around(telemetry: Telemetry, executions: DataFrame) -> Telemetry:
+    """The telemetry of some executions alone: of their runs, and in those only their own stages and tasks."""
+    wanted = materialize(executions.select(*EXECUTION).distinct())
+    narrowed = telemetry.only_those(wanted.select(*RUN)).only_those(wanted)
+    stages = jobs_of(narrowed.sql_executions, narrowed.jobs).selectExpr(*RUN, f"explode({_STAGE_IDS}) AS stage_id")
+    return narrowed.only_those(materialize(stages.distinct()))
+
+
 def coverage(telemetry: Telemetry) -> DataFrame:
     """For every job and execution, which of the children it names are still known and which are gone."""
     jobs, executions = telemetry.jobs, telemetry.sql_executions

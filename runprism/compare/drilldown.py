@@ -11,6 +11,7 @@ from runprism.functions.arrays import length
 from runprism.functions.columns import named
 from runprism.operators.joins import attach
 from runprism.plans import graph
+from runprism.store.folders import materialize
 from runprism.tables import EXECUTION
 from runprism.telemetry import Telemetry
 
@@ -46,8 +47,10 @@ def plan_changes(telemetry: Telemetry, changed: DataFrame) -> DataFrame:
 
 def stage_profiles(telemetry: Telemetry, changed: DataFrame, *kept: str) -> DataFrame:
     """One row per query and side, with the execution's stage totals and the spread of its slowest stage."""
-    totals = stages.execution_totals(telemetry, telemetry.sql_executions)
-    return stages.with_slowest_spread(attach(pairs.one_per_side(changed, *QUERY, *kept), totals, EXECUTION), telemetry)
+    sides = materialize(pairs.one_per_side(changed, *QUERY, *kept))
+    narrowed = telemetry.only_those(sides.select(*RUN)).only_those(sides.select(*EXECUTION))
+    totals = stages.execution_totals(narrowed, narrowed.sql_executions)
+    return stages.with_slowest_spread(attach(sides, totals, EXECUTION), telemetry)
 
 
 def slowest_stages(telemetry: Telemetry, changed: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from runprism.functions.columns import let, literal
 _DETAILS_NUMBER = literal(r"\A\n*\((\d+)\) ")
 _TREE_LINE = literal(r"\A([ :+-]*+)(?:[*^] )?(.*?) \((\d+)\)(?:, Statistics\(.*)?\z")
 _PUSHED_COLUMN = literal(r"(?U)\((\w+)[,)]")
+_ATTRIBUTE = literal(r"(?U)(?<!\w)(\w++#\d+)")
+_OUTPUT = r"Output(?: \[\d+\])?"
+_CONDITION = "(?:Condition|Arguments)"
 _SOURCE_FILTERS = literal(r"(?d)\[filters=.*")
 
 
@@ -18,11 +21,14 @@ def _detail(label: str, paragraph: str = "step.details") -> str:
 
 
 def _data_filters() -> str:
-    """A scan's paragraph shows only the filters that were pushed down. The others are in the Filter above it."""
+    """A scan's paragraph shows only what was pushed down. The Filter above it may test more of its output."""
     above = "get(steps, place - IF(endswith(get(steps, place - 1).node, 'ColumnarToRow'), 2, 1))"
-    condition = f"IF(startswith(above.node, 'Filter'), {_detail('(?:Condition|Arguments)', 'above.details')}, NULL)"
+    condition = f"IF(startswith(above.node, 'Filter'), {_detail(_CONDITION, 'above.details')}, NULL)"
     pushed = f"transform(regexp_extract_all({_detail('PushedFilters')}, {_PUSHED_COLUMN}), name -> name || '#')"
-    return f"translate(concat_ws(', ', {pushed}, {let('above', above, condition)}), '[]', '()')"
+    tested, output = (
+        f"regexp_extract_all({text}, {_ATTRIBUTE})" for text in (let("above", above, condition), _detail(_OUTPUT))
+    )
+    return f"concat_ws(', ', {pushed}, array_intersect({tested}, {output}))"
 
 
 def _details_of(number: str) -> str:
@@ -39,9 +45,9 @@ def with_inline_details(text: str) -> str:
     A text without numbered paragraphs has them there already, and stays as it is.
     """
     described = f"""CASE
-        WHEN step.node = 'Filter' THEN concat('Filter ', {_detail("Condition")})
-        WHEN step.node IN ('FilterExecTransformer', 'Exchange', 'ColumnarExchange')
-            THEN concat(step.node, ' ', {_detail("Arguments")})
+        WHEN step.node IN ('Filter', 'FilterExecTransformer') THEN concat(step.node, ' ', {_detail(_CONDITION)})
+        WHEN step.node IN ('Exchange', 'ColumnarExchange') THEN concat(step.node, ' ', {_detail("Arguments")})
+        WHEN startswith(step.node, 'Scan hive ') THEN step.node
         WHEN split_part(step.node, ' ', 1) IN ('Scan', 'ScanTransformer') THEN concat(
             'File', step.node, '[] DataFilters: [', {_data_filters()},
             '], PartitionFilters: [', translate({_detail("PartitionFilters")}, '[]', ''), ']')

@@ -154,11 +154,16 @@ def redundant_shuffles(telemetry: Telemetry) -> DataFrame:
     return with_columns(counted.where("redundant_count > 0"), recommendation=recommend(advice.KEEP_PARTITIONING))
 
 
+def unanalysed_scans(telemetry: Telemetry) -> DataFrame:
+    """The scans of tables that are known to have no statistics."""
+    unanalysed = telemetry.table_layouts.where("NOT has_statistics").select("table_name", "table_format")
+    return attach(profiles.file_scans(telemetry).drop("filter_columns"), unanalysed, ["table_name"])
+
+
 def missing_statistics(telemetry: Telemetry) -> DataFrame:
     """Per run, the scanned tables that are known to have no statistics."""
-    unanalysed = telemetry.table_layouts.where("NOT has_statistics").select("table_name", "table_format")
     return (
-        attach(profiles.file_scans(telemetry), unanalysed, ["table_name"])
+        unanalysed_scans(telemetry)
         .groupBy(*RUN, "table_name")
         .agg(
             *named(

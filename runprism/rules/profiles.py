@@ -20,6 +20,7 @@ from runprism.telemetry import Telemetry
 Profile = Callable[[Telemetry], DataFrame]
 
 LARGEST_FLOW = f"greatest({', '.join(f'{flow}_bytes' for flow in DATA_FLOWS)})"
+WAIT_TOTALS = {"fetch_wait_ms": total("fetch_wait_time"), "run_ms": total("executor_run_time")}
 
 # The commit metrics of a ReplaceData node. Their names depend on the table format and its version.
 REPLACE_METRICS = {
@@ -30,10 +31,14 @@ REPLACE_METRICS = {
 }
 
 
+def is_stored(telemetry: Telemetry, profile: Profile) -> bool:
+    return profile.__name__ in vars(telemetry)
+
+
 def _shared(build: Profile) -> Profile:
     @wraps(build)
     def stored_or_built(telemetry: Telemetry) -> DataFrame:
-        return vars(telemetry)[build.__name__] if build.__name__ in vars(telemetry) else build(telemetry)
+        return vars(telemetry)[build.__name__] if is_stored(telemetry, build) else build(telemetry)
 
     return stored_or_built
 
@@ -48,11 +53,7 @@ def stage_profiles(telemetry: Telemetry) -> DataFrame:
         *named(duration=f"IF({IS_MEASURED}, duration, NULL)", bytes=f"IF({IS_MEASURED}, {BYTES_READ}, NULL)"),
         *named(flow_bytes=LARGEST_FLOW),
     )
-    totals = {
-        "fetch_wait_ms": total("fetch_wait_time"),
-        "run_ms": total("executor_run_time"),
-        "max_flow_bytes": "max(flow_bytes)",
-    }
+    totals = {**WAIT_TOTALS, "max_flow_bytes": "max(flow_bytes)"}
     columns = ["duration", "bytes"]
     profiles = group_quantiles(tasks, STAGE, "task_id", columns, DURATION_LEVELS, totals, telemetry.task_polls)
     return profiles.select(*STAGE, *named(**DURATION_SPREAD, median_bytes="bytes.p50"), *totals)

@@ -1,19 +1,20 @@
 """Entry points that diagnose a folder of telemetry tables, for all applications or for `app_id`.
 
 A job's `attempt_id` narrows it to that attempt, or with `latest` to each application's latest one.
-`formatted_plans` also reads plans printed in Spark's `formatted` mode, as those from event logs usually are.
+`formatted_plans` also reads plans printed in Spark's `formatted` mode. Folders that loading jobs wrote imply it.
 Jobs that write do so to `output`, or to scratch space without one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runprism.analysis import summaries
+from runprism.analysis import links, summaries
 from runprism.operators.filters import matching
 from runprism.rules import (
     diagnosis,
     execution_diagnosis,
     executions,
     maintenance,
+    plan_diagnosis,
     report,
     resources,
     scorecards,
@@ -342,8 +343,16 @@ def diagnose_sql_executions(
 ) -> DataFrame:
     """Write and return why each SQL execution is slow, with its plans, joins, jobs and slowest tasks beside it."""
     telemetry = Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans)
-    chosen = matching(telemetry.sql_executions, execution_id=execution_id)
-    return execution_diagnosis.write(telemetry, chosen, output or scratch_folder(spark, "executions"))
+    if execution_id is not None:
+        telemetry = links.around(telemetry, matching(telemetry.sql_executions, execution_id=execution_id))
+    return execution_diagnosis.write(telemetry, telemetry.sql_executions, output or scratch_folder(spark, "executions"))
+
+
+def diagnose_plans(
+    spark: SparkSession, folder: str, app_id: str | None = None, attempt_id: str | None = None
+) -> DataFrame:
+    """Full scans, long filters, missing statistics, repeated shuffles and adaptive gains, in plans of either mode."""
+    return plan_diagnosis.findings(Telemetry.read(spark, folder, app_id, attempt_id))
 
 
 def recommend_settings(

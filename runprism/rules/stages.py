@@ -10,7 +10,7 @@ from runprism.operators.joins import attach
 from runprism.operators.quantiles import group_quantiles
 from runprism.rules import advice
 from runprism.rules.advice import recommend
-from runprism.rules.profiles import LARGEST_FLOW, stage_profiles
+from runprism.rules.profiles import LARGEST_FLOW, WAIT_TOTALS, is_stored, stage_profiles
 from runprism.rules.thresholds import DEFAULTS, Thresholds
 from runprism.store.folders import materialize
 from runprism.tables import RUN, STAGE, TASK
@@ -64,8 +64,12 @@ def shuffle_heavy(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFr
 
 def fetch_wait(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Stage attempts whose tasks spend much of their run time waiting for shuffle data."""
+    if is_stored(telemetry, stage_profiles):
+        sums = stage_profiles(telemetry).select(*STAGE, *WAIT_TOTALS)
+    else:
+        sums = telemetry.tasks.groupBy(*STAGE).agg(*named(**WAIT_TOTALS))
     waits = with_columns(
-        stage_profiles(telemetry).select(*STAGE, "fetch_wait_ms", "run_ms"),
+        sums,
         wait_ratio="try_divide(fetch_wait_ms, run_ms)",
         recommendation=recommend(advice.SHUFFLE_LESS, advice.BROADCAST_MORE),
     )
@@ -89,7 +93,10 @@ def spill(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
 def large_partitions(telemetry: Telemetry, limits: Thresholds = DEFAULTS) -> DataFrame:
     """Stage attempts in which one data flow of a single task is huge, with the largest such task."""
     flow = f"CASE bytes {' '.join(f'WHEN {flow}_bytes THEN {flow!r}' for flow in DATA_FLOWS)} END"
-    suspects = telemetry.tasks_of(stage_profiles(telemetry).where(f"max_flow_bytes > {limits.huge_partition_bytes}"))
+    suspects = telemetry.tasks
+    if is_stored(telemetry, stage_profiles):
+        flagged = stage_profiles(telemetry).where(f"max_flow_bytes > {limits.huge_partition_bytes}")
+        suspects = telemetry.tasks_of(flagged)
     large = with_columns(suspects, bytes=LARGEST_FLOW).where(f"bytes > {limits.huge_partition_bytes}")
     largest = f"min(struct(-bytes, task_id, {flow} AS flow))"
     return large.groupBy(*STAGE).agg(

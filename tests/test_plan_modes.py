@@ -2,9 +2,14 @@
 
 import pytest
 
-from runprism import Telemetry
-from runprism.rules import executions
-from tests.builders import rows, table
+from runprism import Telemetry, loading
+from runprism.eventlog.as_telemetry import PolledView
+from runprism.eventlog.run_store import RunStore
+from runprism.rules import executions, plan_diagnosis, queries
+from runprism.sources.extraction import extract
+from runprism.sources.servers import RecordedServer
+from runprism.sources.sync import SyncedStore
+from tests.builders import app_start, event, events, response, rows, table
 from tests.sessions import plan_text, settings
 
 LAYOUT = {"partition_columns": ["day"], "clustering_columns": ["city"], "zorder_columns": ["shop"]}
@@ -34,3 +39,40 @@ def test_formatted_plans_are_read_on_request_and_then_alike(tables, formatted_pl
     assert long_filters == dict.fromkeys(read, long_filters[0])
     assert rows(executions.redundant_shuffles(data), "execution_id") == read
     assert rows(executions.missing_statistics(data), "execution_count") == [len(read)]
+
+
+FINDINGS = ["long_filter", "missing_statistics", "partition_scan", "redundant_shuffle", "zorder_scan"]
+
+
+def test_the_diagnosis_of_plans_reads_both_modes_in_one_table_unasked(tables):
+    found = rows(plan_diagnosis.findings(Telemetry(tables.get)), "execution_id", "finding", "subject", "amount")
+    assert [row[:2] for row in found] == [(key, finding) for key in (0, 1) for finding in FINDINGS]
+    assert [row[1:] for row in found[:5]] == [row[1:] for row in found[5:]]
+
+
+def test_a_filter_that_is_not_pushed_down_counts_for_the_columns_of_its_scan(spark, tables):
+    query = spark.table("plan_modes").where("coalesce(city, 'x') = 'x'")
+    texts = table(spark, "sql_executions", [{"plan_description": plan_text(query, "formatted")}])
+    found = executions.full_scans(Telemetry((tables | {"sql_executions": texts}).get, formatted_plans=True))
+    assert rows(found, "layout_kind") == ["partition", "zorder"]
+
+
+@pytest.mark.parametrize("way", ["extracted", "synced", "logged"])
+def test_loaded_folders_need_no_option_for_formatted_plans(spark, tables, tmp_path, way):
+    (text,) = rows(tables["sql_executions"].where("execution_id = 1"), "plan_description")
+    folder, first_page = str(tmp_path / "out"), "details=true&planDescription=true&offset=0&length=20"
+    page = response("/a/sql", [{"id": 1, "planDescription": text}], first_page)
+    server = RecordedServer(table(spark, "api_responses", [response("/a", {}), page]))
+    if way == "extracted":
+        extract(server, folder)
+    elif way == "synced":
+        SyncedStore(spark, str(tmp_path / "store")).sync(server, 1)
+        loading.publish_synced_store(spark, str(tmp_path / "store"), folder)
+    else:
+        store = RunStore(spark, str(tmp_path / "store"))
+        started = event("SQLExecutionStart", executionId=1, physicalPlanDescription=text)
+        store.add(events(spark, [app_start("a"), started]))
+        PolledView(store).publish(folder)
+    tables["table_layouts"].write.parquet(f"{folder}/table_layouts.parquet")
+    assert rows(queries.rule_full_scan(spark, folder, app_id="a"), "layout_kind") == ["partition", "zorder"]
+    assert rows(queries.diagnose_plans(spark, folder), "finding") == FINDINGS

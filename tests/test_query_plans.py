@@ -5,7 +5,11 @@ import re
 
 import pytest
 
+from runprism import Telemetry
+from runprism.analysis import links
 from runprism.jobs import JOBS
+from runprism.tables import EXECUTION, STAGE
+from tests.builders import rows
 from tests.sessions import plan_text, settings
 
 # These rank their ten results, or a bounded number of bands, in one task.
@@ -47,11 +51,30 @@ def test_a_task_line_is_checked_once_and_parsed_once(spark, sample):
     assert plan_text(JOBS["log_tasks"](spark, sample)).count("from_json") == 2
 
 
-@pytest.mark.parametrize("name", ["task_quantiles", "rule_task_skew", "rule_fetch_wait"])
+@pytest.mark.parametrize("name", ["task_quantiles", "rule_task_skew", "rule_fetch_wait", "rule_large_partition"])
 def test_measures_of_ordinary_stages_take_one_scan_and_two_shuffles(spark, sample, name):
     plan = plan_text(JOBS[name](spark, sample))
     assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, 2)
-    assert ("collect_list" in plan) == (name != "rule_fetch_wait")
+    assert ("collect_list" in plan) == (name in ("task_quantiles", "rule_task_skew"))
+
+
+@pytest.mark.parametrize("name", ["rule_fetch_wait", "rule_large_partition"])
+def test_rules_that_only_add_up_tasks_run_nothing_beforehand(spark, sample, name):
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    JOBS[name](spark, sample)
+    assert set(tracker.getJobIdsForGroup()) <= before
+
+
+def test_one_execution_is_diagnosed_from_its_own_stages_and_tasks(spark, sample):
+    everything = Telemetry.read(spark, sample)
+    chosen = everything.sql_executions.where("execution_id = 1")
+    own = links.stages_of(links.jobs_of(chosen, everything.jobs), everything.stages).select(*STAGE).distinct()
+    narrowed = links.around(everything, chosen)
+    assert rows(narrowed.stages, *STAGE) == rows(own, *STAGE)
+    assert rows(narrowed.sql_executions, *EXECUTION) == rows(chosen, *EXECUTION)
+    plan = plan_text(narrowed.tasks)
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
 def test_an_attempt_and_an_execution_reach_the_scan(spark, sample):
