@@ -1,5 +1,6 @@
 """One web page as text blocks inside scored containers. Broken markup is read leniently, never refused."""
 
+import hashlib
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -9,7 +10,9 @@ from typing import NamedTuple
 # Elements by their part in the layout of HTML.
 _UNRENDERED = "script|style|title|textarea|noscript|iframe|noframes|noembed"
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PARAGRAPHS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary th".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset("address caption dd dt figcaption legend li p pre summary th".split())
+_TABLE_PARTS = frozenset("table tbody td tfoot thead tr".split())
 _SUBDIVISIONS = frozenset("blockquote details dl figure hgroup ol section table tbody tfoot thead tr ul".split())
 _REGIONS = frozenset("article center div fieldset main td".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -31,7 +34,13 @@ _FURNITURE_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+_POST_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _POST_WORDS | frozenset("body content main text".split())
+# The furniture words that are also common subjects of a chapter.
+_TOPIC_WORDS = frozenset(
+    """advertising alert consent cookie cookies copyright dialog discussion gdpr menu navigation notice related share
+    sharing social sponsor""".split()
+)
 
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
@@ -51,17 +60,28 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{8})\d*|&#0+(\d)")
 _INHERITED_SHARE = 0.5
 _INSIDE_FURNITURE = 0.001
 _MENU_LINK_SHARE = 0.8
+_CHAPTER_LINK_SHARE = 0.25
+# A path spells out so many of its last steps, and a digest stands for all before them.
+_SPELLED_STEPS = 8
+
+
+def _words_in(names: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _NAME_WORD.findall(names))
 
 
 @dataclass(frozen=True, slots=True)
 class _StartTag:
-    """What a start tag says about its element. `step` is its part of a path, without what differs between pages."""
+    """What a start tag says about its element. `step` is its part of a path, without what differs between pages.
+
+    If only its id has a furniture word, that may be the anchor of a chapter, and `anchor` has the id's words.
+    """
 
     names: tuple[str, ...]
     step: str
     is_hidden: bool
     is_furniture: bool
     is_header: bool
+    anchor: frozenset[str]
     boost: float
 
     @classmethod
@@ -69,21 +89,30 @@ class _StartTag:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
         given = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
         names = tuple(sorted(name for name in given if not _MODIFIER.match(name)))
-        words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+        words = _words_in(" ".join(names))
+        is_named_so = tag in _FURNITURE_TAGS - {"header"} or bool(words & _FURNITURE_WORDS)
+        anchor = frozenset()
+        if is_named_so and tag not in _FURNITURE_TAGS:
+            others = Counter(names) - Counter(attributes.get("id", "").split())
+            anchor = anchor if _words_in(" ".join(others)) & _FURNITURE_WORDS else _words_in(attributes["id"])
         is_invisible = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         return cls(
             names=names,
             step=_SERIAL_NUMBER.sub("#", ".".join((tag, *names))),
             is_hidden=is_invisible or tag in _CONTROLS,
-            is_furniture=tag in _FURNITURE_TAGS - {"header"} or bool(words & _FURNITURE_WORDS),
-            is_header=tag == "header" or "header" in words,
+            is_furniture=is_named_so,
+            is_header=(tag == "header" or "header" in words) and not words & _POST_WORDS,
+            anchor=anchor,
             boost=3.0 if tag == "article" else 1.5 if tag == "main" or words & _ARTICLE_WORDS else 1.0,
         )
 
 
 @dataclass(eq=False, slots=True)
 class Container:
-    """`prose` counts characters outside links: those of nested regions at a discount, of furniture not at all."""
+    """`prose` counts characters outside links: those of nested regions at a discount, of furniture not at all.
+
+    It is `in_content` if it or a container around it has a telling name, and `in_article` inside an `<article>`.
+    """
 
     parent: "Container | None"
     tag: str
@@ -91,9 +120,16 @@ class Container:
     steps: tuple[str, ...]
     is_furniture: bool
     boost: float
-    trust: float
+    in_content: bool = False
+    in_article: bool = False
+    in_table: bool = False
+    anchor: frozenset[str] = frozenset()
+    trust: float = 1.0
+    heading: str = ""
     has_title: bool = False
+    has_posts: bool = False
     prose: float = 0.0
+    largest_region: float = 0.0
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -102,6 +138,15 @@ class Container:
     def path(self) -> str:
         return ">".join(self.steps)
 
+    @property
+    def is_chapter(self) -> bool:
+        """Whether its `anchor` names a part of the text: a section or its own heading, with few links and no posts."""
+        is_topic = self.anchor & _FURNITURE_WORDS <= _TOPIC_WORDS
+        names_heading = self.anchor <= _words_in(self.heading) and (is_topic or len(self.anchor) > 2)
+        is_section = is_topic and self.tag == "section" and self.in_article
+        reads_as_text = not self.has_posts and self.link_chars <= _CHAPTER_LINK_SHARE * self.chars
+        return (names_heading or is_section) and reads_as_text
+
     @property
     def may_be_article(self) -> bool:
         """Some sites wrap all of a page in what looks like furniture. In there, it takes a title or a telling name."""
@@ -122,11 +167,8 @@ class _Block(NamedTuple):
 class Page:
     """`containers` and `blocks` are in page order, and the first container is the page itself."""
 
-    # Deeper paths are known by their innermost steps.
-    PATH_STEPS = 8
-
     def __init__(self, html: str):
-        self.containers = [Container(None, "body", (), ("body",), is_furniture=False, boost=1.0, trust=1.0)]
+        self.containers = [Container(None, "body", (), ("body",), is_furniture=False, boost=1.0)]
         self.blocks: list[_Block] = []
         # For each open element: its tag, the innermost block tag and container, and whether its text is hidden.
         self._open = [("", "", self.containers[0], False)]
@@ -160,6 +202,8 @@ class Page:
             _, tag, container, _ = self._open[-1]
             if (text := "".join(self._pieces)).strip():
                 self.blocks.append(_Block(container, tag, text))
+                if tag in _HEADINGS and not container.heading:
+                    container.heading = text
             self._pieces = []
 
     def _start(self, tag: str, attribute_text: str) -> None:
@@ -182,19 +226,35 @@ class Page:
         container.has_title |= tag == "h1"
         if attribute_text or tag in _CONTAINERS or tag in _CONTROLS:
             start = _StartTag.of(tag, attribute_text)
+            is_furniture = start.is_furniture and not (start.anchor and (tag if is_block else block) in _HEADINGS)
             is_highlighted_code = self._open_tags["pre"] or self._open_tags["code"]
-            is_hidden |= start.is_hidden or (start.is_furniture and not is_block and not is_highlighted_code)
-            if tag in _CONTAINERS or (is_block and start.is_furniture):
+            is_hidden |= start.is_hidden or (is_furniture and not is_block and not is_highlighted_code)
+            if tag in _CONTAINERS or (is_block and is_furniture):
                 container = self._add_container(container, tag, start)
         self._open.append((tag, tag if is_block else block, container, is_hidden))
         self._open_tags[tag] += 1
 
     def _add_container(self, parent: Container, tag: str, start: _StartTag) -> Container:
-        is_furniture = start.is_furniture or (start.is_header and not self._open_tags["article"])
-        steps = (*parent.steps, start.step)[-self.PATH_STEPS :]
-        trust = parent.trust * (_INSIDE_FURNITURE if is_furniture else 1)
-        self.containers.append(Container(parent, tag, start.names, steps, is_furniture, start.boost, trust))
-        return self.containers[-1]
+        in_article = bool(self._open_tags["article"])
+        anchor = start.anchor if parent.in_content else frozenset()
+        is_site_header = start.is_header and not in_article and not self._open_tags["main"]
+        steps = (*parent.steps, start.step)
+        if len(steps) > _SPELLED_STEPS + 1:
+            steps = (hashlib.blake2b(">".join(steps[:2]).encode(), digest_size=12).hexdigest(), *steps[2:])
+        container = Container(
+            parent,
+            tag,
+            start.names,
+            steps,
+            is_furniture=(start.is_furniture and not anchor) or is_site_header,
+            boost=start.boost,
+            in_content=parent.in_content or start.boost > 1,
+            in_article=in_article,
+            in_table=parent.in_content and (tag == "table" or parent.in_table and tag in _TABLE_PARTS),
+            anchor=anchor,
+        )
+        self.containers.append(container)
+        return container
 
     def _close(self, tag: str) -> None:
         closed = None
@@ -205,15 +265,30 @@ class Page:
             self._open_tags[closed] -= 1
 
     def _add_up(self) -> None:
-        """Carry the counts outwards. A container that is nearly all links is a menu, whatever it is called."""
+        """Carry the counts outwards. What is nearly all links is a menu, unless it is a table within the content.
+
+        The parts of an article are not discounted, nor is a region a second time for a mere wrapper around it.
+        """
         for inner in reversed(self.containers[1:]):
+            outer = inner.parent
+            if inner.in_table:
+                inner.links = inner.link_chars = 0
             inner.is_furniture |= inner.links > 1 and inner.link_chars > _MENU_LINK_SHARE * inner.chars
+            inner.is_furniture |= bool(inner.anchor) and not inner.is_chapter
+            outer.has_posts |= inner.has_posts or inner.tag in ("article", "form")
             if not inner.is_furniture:
-                is_subdivision = inner.tag in _SUBDIVISIONS and not inner.names
-                inner.parent.prose += inner.prose * (1 if is_subdivision else _INHERITED_SHARE)
-                inner.parent.chars += inner.chars
-                inner.parent.link_chars += inner.link_chars
-                inner.parent.links += inner.links
+                is_part = inner.tag == "header" or (inner.in_article and inner.tag != "article")
+                outer.has_title |= inner.has_title and is_part
+                inherited = inner.prose
+                if not (is_part or (inner.tag in _SUBDIVISIONS and not inner.names)):
+                    inherited *= 1 if inner.prose == inner.largest_region else _INHERITED_SHARE
+                    outer.largest_region = max(outer.largest_region, inherited)
+                outer.prose += inherited
+                outer.chars += inner.chars
+                outer.link_chars += inner.link_chars
+                outer.links += inner.links
+        for inner in self.containers[1:]:
+            inner.trust = inner.parent.trust * (_INSIDE_FURNITURE if inner.is_furniture else 1)
 
     def text_of(self, chosen: Container) -> str:
         """The blocks in `chosen`, and in its siblings of the very same name, without the furniture among them.

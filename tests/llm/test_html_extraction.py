@@ -1,14 +1,17 @@
 """All pages and addresses here are made up."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
 from runprism.llm import queries
-from runprism.llm.html_extraction import extract_main_text, winning_paths
+from runprism.llm.html_extraction import _candidates, extract_main_text, winning_paths
+from runprism.llm.html_layout import Page
 from runprism.llm.tables import SCHEMAS, read_table
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import prose, with_clashing_columns
 
 LONG = "Something else entirely, at some length. " * 9
 
@@ -39,6 +42,28 @@ SINGLE_PAGES = {
         f'<h1>Title</h1> <div class="content"><p>{LONG}</p></div><div>Else</div>',
         f"Title\n{LONG.strip()}",
     ),
+    "chapters whose anchors look like furniture": (
+        """<article><section id="discussion"><p>One</section><section id="related-work"><h2>Related work</h2>Two</section>
+        <h2 id="market-share">Three</h2><h3><span id="Social_life">Four</span></h3>
+        <div id="cookies"><h2>5. Cookies</h2>Five</div></article>""",
+        "One\nRelated work\nTwo\nThree\nFour\n5. Cookies\nFive",
+    ),
+    "furniture that only its id names": (
+        """<article><p>Text</p><div id="ad-slot">Buy</div><div id="share">Pass it on</div>
+        <section id="related"><h2>Related</h2><a href=a>Another story</a> from us</section>
+        <section id="discussion"><h2>Discussion</h2><article>First!</article></section>
+        <section id="comments"><h2>Comments</h2><p>Nice</section></article>""",
+        "Text",
+    ),
+    "a header beside a wrapped body": (
+        f"<article><header><h1>Title</h1><p>Lead</header><div class=row><div class=article-body><p>{LONG}",
+        f"Title\nLead\n{LONG.strip()}",
+    ),
+    "a header in main": (f"<main><header><h1>Title</h1></header><div class=text><p>{LONG}", f"Title\n{LONG.strip()}"),
+    "a table of linked names": (
+        "<article><p>Cast</p><table><tr><td><a href=a>Ann Abel</a><td><a href=b>Bo Berg</a></table></article>",
+        "Cast\nAnn Abel\nBo Berg",
+    ),
     "an article with a misleading class": ('<article class="comments-open"><h1>Title</h1><p>Text', "Title\nText"),
     "an anchor that is no link": ('<a name="top"><article><p>Text</p></article>', "Text"),
     "an article in two parts": (
@@ -93,6 +118,41 @@ def test_the_hosts_vote_corrects_a_misleading_page(spark, like_a_cluster):
     assert texts(extract_main_text(pages(spark, others[:1]), winning_paths(crawl))) == {5: "A short post."}
 
 
+@pytest.mark.parametrize("depth", [7, 8, 30])
+def test_the_vote_tells_deep_containers_apart(spark, depth):
+    def wrapped(post: str, remarks: str) -> str:
+        opening, closing = "<div>" * depth, "</div>" * depth
+        return f"<div class=k1>{opening}{post}{closing}</div><div class=k2>{opening}{remarks}{closing}</div>"
+
+    crawl = [wrapped("A short post.", LONG), *[wrapped(LONG, "Nice.")] * 5]
+    extracted = texts(extract_main_text(pages(spark, ((n, "http://a.example", page) for n, page in enumerate(crawl)))))
+    assert extracted == dict(enumerate(["A short post.", *[LONG.strip()] * 5]))
+
+
+TEMPLATES = [
+    "<nav><a href=/>Home</a></nav><article><header><h1>{0}</h1><p>{1}</header><div class=row><div class=article-body>"
+    "<section id=discussion><p>{2}</section></div></div></article><div id=comments><p>{remarks}</div>",
+    "<div class=masthead>Site</div><main><header><h1>{0}</h1></header><p>{1}<p>{2}</main><aside>{remarks}</aside>",
+    "<div class=a><div class=b><p>{0}<p>{1}<p>{2}</div><div class=c><p>{remarks}</div></div>",
+    "<div class=post><div class=post-header><h1>{0}</h1></div><p>{1}<h2 id=market-share>{2}</h2></div><footer>{remarks}",
+]
+
+
+def test_hosts_with_several_templates_give_every_article_and_the_plain_vote(spark, like_a_cluster):
+    rng, rows, articles = random.Random(5), [], {}
+    for number in range(240):
+        blocks = [" ".join(prose(rng, words).split()) for words in (4, 12, 40)]
+        remarks = prose(rng, 200 if number % 7 == 0 else 5)
+        rows.append((number, f"http://host{number % 3}.example", TEMPLATES[number % 4].format(*blocks, remarks=remarks)))
+        articles[number] = "\n".join(blocks)
+    assert texts(extract_main_text(pages(spark, rows))) == articles
+
+    ballots = [[(url.removeprefix("http://"), path) for path in _candidates(Page(page))] for _, url, page in rows]
+    having, votes = Counter(key for ballot in ballots for key in ballot), Counter(ballot[0] for ballot in ballots)
+    elected = [(*key, count / (having[key] + 2)) for key, count in votes.items() if 2 * count > max(having[key], 2)]
+    assert sorted(map(tuple, winning_paths(pages(spark, rows)).collect())) == sorted(elected)
+
+
 def test_every_template_of_a_host_keeps_its_winner(spark, like_a_cluster):
     unanimous = [f'<div class="t{template}"><p>{LONG}</p></div>' for template in range(40)] * 9
     contested = [templated(0, "A short post.", LONG)] * 2 + [templated(0, LONG, "Nice.")] * 8
@@ -119,7 +179,7 @@ def test_a_tied_vote_elects_nothing(spark):
 def test_repeated_rows_other_columns_and_no_rows(spark):
     rows = [(1, "::not a url::", "<p>text"), (1, "::not a url::", "<p>text"), (None, "", "<p>text")]
     result = extract_main_text(with_clashing_columns(pages(spark, rows)))
-    assert [(row.text, row.host, row.paths) for row in result.collect()] == [("text", "extra", "extra")] * 3
+    assert [(row.text, row.host, row.digest, row.winner) for row in result.collect()] == [("text", *["extra"] * 3)] * 3
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
