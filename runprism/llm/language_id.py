@@ -54,17 +54,19 @@ def _build_automaton(passages: pa.Table) -> pa.Table:
 
 
 def learn_languages(
-    labelled: DataFrame, sample_texts: int = 512, sample_chars: int = 65_536, max_languages: int = 200
+    labelled: DataFrame, sample_texts: int = 512, sample_chars: int = 65_536, model_chars: int = 200 * 65_536
 ) -> list[Language]:
     """Learn each `lang` from its `text`, in order of name. Rows without a language or a letter teach nothing.
 
     The model is bounded: a language's sample is at most `sample_chars` characters, in passages drawn from
-    anywhere in about `sample_texts` distinct texts. More than `max_languages` labels are an error.
+    anywhere in about `sample_texts` distinct texts. Languages share `model_chars` evenly where they are too many for
+    that. It is an error only if not even one passage is left for each, by default beyond 102,400 labels.
     """
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rates = settle(usable.groupBy("lang").agg((sample_texts / F.approx_count_distinct("text")).alias("rate")))
-    if rates.count() > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
+    if (share := model_chars // max(rates.count(), 1)) < _PASSAGE_CHARS:
+        raise ValueError(f"the labels name more than {model_chars // _PASSAGE_CHARS} languages")
+    sample_chars = min(sample_chars, share)
     texts = usable.join(F.broadcast(rates), "lang").where(lottery("text") < F.col("rate")).distinct()
     passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0))
     passages = texts.select("lang", passage.alias("passage")).where(F.col("passage").rlike(_LETTER)).distinct()
@@ -77,10 +79,15 @@ def _identify_slice(texts: pa.Array, languages: list[Language]) -> pa.StructArra
     choice, score = np.full(len(texts), len(languages)), np.zeros(len(texts))
     if languages:
         lanes = Lanes.of(*_letters(texts))
-        bits = np.array([lanes.count_phrases(each.edges) * np.log2(each.sample_bytes + 256) for each in languages])
+        best, rivals = np.full(len(texts), -np.inf), np.zeros(len(texts))
+        for number, each in enumerate(languages):
+            evidence = -_EVIDENCE * lanes.count_phrases(each.edges) * np.log2(each.sample_bytes + 256)
+            choice[evidence > best] = number
+            before, best = best, np.maximum(best, evidence)
+            rivals = rivals * np.exp2(before - best) + np.exp2(evidence - best)
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
-        choice = np.where(has_letter, bits.argmin(axis=0), choice)
-        score = has_letter / np.exp2(_EVIDENCE * (bits.min(axis=0) - bits)).sum(axis=0)
+        choice[~has_letter] = len(languages)
+        score = has_letter / rivals
     names = pa.array([*(each.name for each in languages), UNDETERMINED])
     return pa.StructArray.from_arrays([names.take(choice), score], ["lang_pred", "score"])
 

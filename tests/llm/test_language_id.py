@@ -89,7 +89,19 @@ def test_the_model_is_bounded(spark):
     docs = documents(spark, [(number, prose(random.Random(number), 500), f"l{number % 3}") for number in range(30)])
     assert all(0 < language.sample_bytes <= 1024 for language in learn_languages(docs, sample_chars=1024))
     with pytest.raises(ValueError, match="more than 2"):
-        learn_languages(docs, max_languages=2)
+        learn_languages(docs, model_chars=256)
+
+
+def test_hundreds_of_languages_share_the_model_and_equal_a_plain_cross_parse(spark):
+    rng = random.Random(8)
+    samples = {f"l{number:03}": "".join(rng.choices(rng.sample("abcdefghijklmnop", 5), k=90)) for number in range(250)}
+    learned = learn_languages(documents(spark, [(0, text, lang) for lang, text in samples.items()]))
+    texts = [sample[20:60] + rng.choice(list(samples.values()))[:15] for sample in list(samples.values())[::25]]
+    found = by_id(identify_languages(documents(spark, enumerate(texts)), learned), "lang_pred", "score")
+    for number, text in enumerate(texts):
+        phrases = {lang: longest_match_phrases(text.encode(), sample.encode()) for lang, sample in samples.items()}
+        odds = sum((90 + 256) ** (0.1 * (min(phrases.values()) - count)) for count in phrases.values())
+        assert found[number] == (min(phrases, key=phrases.get), pytest.approx(1 / odds))
 
 
 def test_held_out_accuracy(spark, sample):
