@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runprism.llm.batches import pooled
+from runprism.llm.frames import hashed, settle, spare_name
 from runprism.llm.ragged import owners, run_bounds
 
 _SCHEMA = "word bigint, once bigint, twice bigint"
@@ -19,6 +20,8 @@ _QUARTERS = range(4)
 # At this load, about 1 in 500 of the hashes that came only once is suspected of coming twice.
 _HASHES_PER_WORD = 3
 _ROWS_AT_ONCE = 1 << 20
+# At this load a sieve lets 1 in 30 of the other documents through. It never takes more than 32 MB.
+_IDS_PER_SIEVE_WORD, _MAX_SIEVE_WORDS = 8, 1 << 21
 
 
 def _word(column: str, capacity: int) -> str:
@@ -71,3 +74,24 @@ def suspected(rows: DataFrame, column: str, twice: DataFrame, capacity: int) ->
     """The rows whose hash the filter may have seen twice. No hash that did come twice is missed."""
     bits = _bits(column)
     return rows.join(twice, F.expr(f"{_word(column, capacity)} = word AND twice & ({bits}) = ({bits})"), "left_semi")
+
+
+def sift(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a row in the stored `findings`, and those that have none, without a shuffle.
+
+    Every task gets a filter of the findings' ids. Its size is bounded: beyond about 16 million ids it only
+    becomes less selective, and more documents take part in a join that finds nothing for them.
+    """
+    capacity = min(findings.count() // _IDS_PER_SIEVE_WORD, _MAX_SIEVE_WORDS) * _HASHES_PER_WORD
+    word, bits = _word("xxhash64(bigint(doc_id))", capacity), _bits("xxhash64(bigint(doc_id))")
+    place, filled = spare_name(docs, "word"), spare_name(docs, "bits")
+    sieve = findings.groupBy(F.expr(word).alias(place)).agg(F.expr(f"bit_or({bits})").alias(filled))
+    passes = F.expr(f"doc_id IS NOT NULL AND {word} = {place} AND {filled} & ({bits}) = ({bits})")
+    sent = F.broadcast(settle(sieve))
+    return docs.join(sent, passes, "left_semi"), docs.join(sent, passes, "left_anti")
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """A left join on `doc_id`, around which most documents without a finding pass unshuffled."""
+    touched, untouched = sift(docs, findings)
+    return untouched.unionByName(touched.join(hashed(findings), "doc_id", "left"), allowMissingColumns=True)

@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runprism.llm.batches import sliced
-from runprism.llm.bloom import seen_twice, suspected
+from runprism.llm.bloom import seen_twice, sift, suspected
 from runprism.llm.frames import hashed, identified_texts, in_later_documents, one_row_per_id, settle, spare_name
-
-# 32 MB of filter words.
-MAX_BROADCAST_WORDS = 2_000_000
+from runprism.operators.fence import shuffled_once
 
 
 def _line_keys(texts: pa.Array) -> pa.ListArray:
@@ -23,7 +21,7 @@ def _line_keys(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(lines.offsets, pc.ascii_trim_whitespace(lines.values))
 
 
-def _split_lines(batches: Iterator[pa.RecordBatch], min_chars: int, with_keys: bool) -> Iterator[pa.RecordBatch]:
+def _split_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text"):
         lines = _line_keys(batch["text"])
         long_enough = np.flatnonzero(pc.utf8_length(lines.values).to_numpy() >= min_chars)
@@ -34,7 +32,7 @@ def _split_lines(batches: Iterator[pa.RecordBatch], min_chars: int, with_keys: b
             "line_no": (long_enough - lines.offsets.to_numpy()[rows]).astype(np.int32),
             "key_hash": hashes.view(np.int64),
         }
-        yield pa.record_batch({**columns, "key": keys} if with_keys else columns)
+        yield pa.record_batch(columns)
 
 
 def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,38 +44,26 @@ def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "line_no": line_nos, "key": picked})
 
 
-def _lines(texts: DataFrame, min_chars: int, with_keys: bool) -> DataFrame:
-    schema = "doc_id bigint, line_no int, key_hash bigint" + (", key string" if with_keys else "")
-    return texts.mapInArrow(partial(_split_lines, min_chars=min_chars, with_keys=with_keys), schema)
-
-
-def _suspected_lines(texts: DataFrame, min_chars: int, max_broadcast_words: int) -> DataFrame:
-    """The lines whose key the Bloom filters have seen twice.
-
-    A filter of bounded size goes to the lines. A larger one stays where it is and is asked with the lines' hashes.
-    """
-    hashes = settle(_lines(texts, min_chars, with_keys=False))
+def _suspected_lines(texts: DataFrame, min_chars: int) -> DataFrame:
+    """Per document the `line_nos`, from 0, whose key the Bloom filters have seen twice. Only hashes travel to them."""
+    lines = texts.mapInArrow(partial(_split_lines, min_chars=min_chars), "doc_id bigint, line_no int, key_hash bigint")
+    hashes = settle(lines)
     capacity = hashes.count()
-    twice = settle(seen_twice(hashes, "key_hash", capacity))
-    if twice.count() <= max_broadcast_words:
-        return suspected(_lines(texts, min_chars, with_keys=True), "key_hash", F.broadcast(twice), capacity)
-    answers = suspected(hashes, "key_hash", twice, capacity)
-    wanted = answers.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_nos"))
-    return texts.join(wanted, "doc_id").mapInArrow(_pick_lines, "doc_id bigint, line_no int, key string")
+    answers = suspected(hashes, "key_hash", settle(seen_twice(hashes, "key_hash", capacity)), capacity)
+    return settle(answers.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_nos")))
 
 
-def _repeated_lines(texts: DataFrame, min_chars: int, max_broadcast_words: int) -> DataFrame:
-    """`doc_id` and `line_no`, from 0, of the lines whose key is in a document with a smaller id.
+def _repeated_lines(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """`doc_id` and `line_no` of the lines whose key is in a document with a smaller id.
 
     Suspects are compared by their full keys, so a false alarm of the filters costs time but never a line.
     """
-    suspects = settle(_suspected_lines(texts, min_chars, max_broadcast_words).select("doc_id", "line_no", "key"))
-    return in_later_documents(suspects, ["key"]).select("doc_id", "line_no")
+    wanted = docs.selectExpr("bigint(doc_id) AS doc_id", "text").join(hashed(suspects), "doc_id")
+    lines = wanted.mapInArrow(_pick_lines, "doc_id bigint, line_no int, key string")
+    return in_later_documents(lines, ["key"]).select("doc_id", "line_no")
 
 
-def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = 10, max_broadcast_words: int = MAX_BROADCAST_WORDS
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """Rewrite `text` without the lines that a document with a smaller `doc_id` has; add `n_lines` and `n_dropped`.
 
     Lines end at line feeds. They are compared by their key: the line without ASCII white space at its ends
@@ -90,9 +76,12 @@ def drop_repeated_lines(
     """
     docs = one_row_per_id(docs)
     dropped, lines = spare_name(docs, "dropped"), spare_name(docs, "lines")
-    repeats = _repeated_lines(identified_texts(docs), min_chars, max_broadcast_words)
-    by_document = settle(repeats.groupBy("doc_id").agg(F.collect_list("line_no").alias(dropped)))
-    marked = docs.join(hashed(by_document), "doc_id", "left")
+    suspects = _suspected_lines(identified_texts(docs), min_chars)
+    # Only documents with a suspect are shuffled, and once: to hand over those lines, and then to lose some of them.
+    touched, untouched = sift(docs, suspects)
+    touched = shuffled_once(touched, ["doc_id"])
+    by_document = _repeated_lines(touched, suspects).groupBy("doc_id").agg(F.collect_list("line_no").alias(dropped))
+    marked = untouched.unionByName(touched.join(hashed(by_document), "doc_id", "left"), allowMissingColumns=True)
     marked = marked.withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     shortened = F.array_join(F.transform(staying, lambda line_no: F.get(lines, line_no)), "\n")

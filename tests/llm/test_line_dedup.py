@@ -1,10 +1,12 @@
 import random
+import re
 
 import pytest
 
 from runprism.llm import bloom
-from runprism.llm.line_dedup import MAX_BROADCAST_WORDS, drop_repeated_lines
+from runprism.llm.line_dedup import drop_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashing_columns
+from tests.sessions import final_plan
 
 
 def brute_force(texts: list[str | None]) -> dict:
@@ -26,8 +28,9 @@ def test_keys_ignore_ascii_case_and_outer_space_and_need_ten_code_points(spark):
     assert result == {-4: (first, 5, 0), 9: ("nine ch.é\nélan vital!\npadded line\n", 6, 2)}
 
 
-@pytest.mark.parametrize("max_broadcast_words", [MAX_BROADCAST_WORDS, 0])
-def test_equals_brute_force_with_the_filter_broadcast_or_not(spark, like_a_cluster, max_broadcast_words):
+@pytest.mark.parametrize("sieve_words", [1 << 21, 0])
+def test_equals_brute_force_whether_or_not_the_sieve_is_full(spark, like_a_cluster, monkeypatch, sieve_words):
+    monkeypatch.setattr(bloom, "_MAX_SIEVE_WORDS", sieve_words)
     rng = random.Random(2)
 
     def line() -> str:
@@ -35,7 +38,7 @@ def test_equals_brute_force_with_the_filter_broadcast_or_not(spark, like_a_clust
 
     texts = [*ODD_TEXTS, *ODD_TEXTS, *("\n".join(line() for _ in range(rng.randint(1, 9))) for _ in range(300))]
     texts += ["\n".join(f"line number {number}" for number in range(start, 30_000)) for start in (9_000, 0)]
-    result = drop_repeated_lines(documents(spark, enumerate(texts)), max_broadcast_words=max_broadcast_words)
+    result = drop_repeated_lines(documents(spark, enumerate(texts)))
     assert by_id(result, "text", "n_lines", "n_dropped") == brute_force(texts)
 
 
@@ -54,6 +57,19 @@ def test_the_filters_suspect_all_repeats_and_few_others(spark, like_a_cluster):
     assert len(suspects) < 500 + 0.01 * 30_000
 
 
+def test_the_sieve_passes_every_document_with_a_finding_and_few_others(spark):
+    docs = spark.range(20_000).selectExpr("nullif(id, 1) AS doc_id")
+    touched, untouched = bloom.sift(docs, docs.where("doc_id % 10 = 0"))
+    assert touched.where("doc_id % 10 = 0").count() == 2000 and untouched.where("doc_id IS NULL").count() == 1
+    assert touched.count() == 20_000 - untouched.count() < 3000
+
+
+def test_texts_are_shuffled_once(spark, like_a_cluster):
+    plan = final_plan(drop_repeated_lines(documents(spark, enumerate(["one and the same line"] * 3))))
+    assert len(re.findall(r"- Exchange .*REPARTITION_BY_COL", plan)) == 1
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", plan)
+
+
 def test_repeated_and_null_ids_and_other_columns(spark):
     line = "one and the same line"
     rows = [(None, line, None, None), (1, line), (1, line), (2, "a lesser text"), (2, f"{line}\nmore")]
