@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
-from runprism.llm.ragged import bounds_of, ranges, reduce_rows, unpack
+from runprism.llm.ragged import bounds_of, pack, ranges, unpack
 
 # For use inside a character class of a regular expression.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -14,7 +15,9 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -37,7 +40,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         data, text_bounds = unpack(texts)
-        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        in_word = _in_word(data)
         continued = np.zeros(len(data) + 1, bool)
         continued[1:-1] = in_word[:-1] & in_word[1:]
         continued[text_bounds] = False
@@ -46,14 +49,10 @@ class Words:
         return cls(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, which is read eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        counts = (self.ends - self.starts + 7) >> 3
-        offsets = ranges(self.starts, counts, step=8)
-        remaining = np.repeat(self.ends, counts) - offsets
-        chunks = eight_bytes_at[offsets] & _LOW_BYTES.take(remaining, mode="clip")
-        return reduce_rows(np.add, scramble(chunks + remaining.view(np.uint64) * _GOLDEN_GAMMA), bounds_of(counts))
+        """The XXH3 of each whole word, which is computed once per distinct word."""
+        words = pack(self.data[_in_word(self.data)], bounds_of(self.ends - self.starts)).dictionary_encode()
+        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(False)), np.uint64)
+        return distinct[words.indices.to_numpy()]
 
 
 def doubling_steps(width: int) -> list[int]:
