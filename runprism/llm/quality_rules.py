@@ -1,43 +1,49 @@
 """Quality rules whose limits adapt to each language and source, in built-in Spark functions only.
 
 What is normal differs: German has long words, and a forum for programmers has many symbols. So each measure
-is held against fences around the quartiles of the document's own group. Unlike a cut at a fixed percentile,
+is held against fences beyond the tails of the document's own group. Unlike a cut at a fixed percentile,
 fences reject nothing from a group that has no outliers.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runprism.functions.columns import named
 from runprism.llm.frames import settle, spare_name
 from runprism.llm.words import WHITE_SPACE
 from runprism.operators.joins import attach
 
 _WINDOW_WORDS = 3
-# The sketches place a quartile to within 1 / _SKETCH_ACCURACY of a group's rows.
+# The sketches place a quantile to within 1 / _SKETCH_ACCURACY of a group's rows.
 _SKETCH_ACCURACY = 10_000
+_TAIL = 0.01
+_SCOPES = """array(struct('group' AS level, lang, source),
+                   struct('language' AS level, lang, NULL AS source),
+                   struct('corpus' AS level, NULL AS lang, NULL AS source))"""
 
 
 @dataclass(frozen=True)
 class Rule:
-    """`measure` is SQL over the counts. The spread between quartiles is taken to be at least `min_spread`,
-    because most documents have none of a symbol or a repeat, and one occurrence should not be an outlier.
+    """`measure` is SQL over the counts. A limit lies `margin` beyond what its group's tail calls for, because
+    in some groups no document has a symbol or a repeat, and a few occurrences should not make an outlier.
     """
 
     measure: str
-    min_spread: float
+    margin: float
     can_be_too_low: bool = False
 
 
 RULES = {
-    "word_length": Rule("word_chars / n_words", 0.5, can_be_too_low=True),
-    "symbols": Rule("n_symbols / n_words", 0.04),
-    "capitals": Rule("n_capital_words / n_words", 0.08),
+    "word_length": Rule("word_chars / n_words", 1.0, can_be_too_low=True),
+    "symbols": Rule("n_symbols / n_words", 0.08),
+    "capitals": Rule("n_capital_words / n_words", 0.15),
     # Damped, so that a heading which comes again at the end does not condemn a text of four lines.
-    "repeated_lines": Rule("n_dup_lines / (n_lines + 5)", 0.1),
-    "repeated_words": Rule("n_repeat_words / n_words", 0.1),
+    "repeated_lines": Rule("n_dup_lines / (n_lines + 5)", 0.2),
+    "repeated_words": Rule("n_repeat_words / n_words", 0.15),
 }
 
 
@@ -99,24 +105,36 @@ def count_signals(docs: DataFrame) -> DataFrame:
 
 
 def learn_limits(signals: DataFrame, rules: Mapping[str, Rule], spreads: float, min_group: int) -> DataFrame:
-    """For each `lang` and `source`, its `limits`: a low and a high one per rule, `spreads` beyond the quartiles.
+    """For each `lang` and `source`, its `limits`: a low and a high one per rule.
+
+    A first sketch gives the quartiles, and values more than `spreads` times their distance beyond them are set
+    aside, or junk would pass for a long tail. A second sketch gives the median and the tails of the others. A limit
+    lies as far beyond a tail as that lies beyond the median, and the rule's `margin` further.
 
     Every task sketches its own rows and Spark merges the sketches, so no group meets in one place. A group of
     fewer than `min_group` rows takes the limits of its language, or else those of the corpus.
     """
 
-    def fences(rule: Rule) -> Column:
-        quartiles = F.percentile_approx(F.expr(rule.measure), [0.25, 0.75], _SKETCH_ACCURACY)
-        margin = spreads * F.greatest(quartiles[1] - quartiles[0], F.lit(rule.min_spread))
-        low = quartiles[0] - margin if rule.can_be_too_low else F.lit(float("-inf"))
-        return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high"))
-
-    limits = F.struct(*(fences(rule).alias(name) for name, rule in rules.items())).alias("limits")
-    levels = signals.rollup("lang", "source").agg(limits, F.count("*").alias("size"), F.grouping_id().alias("level"))
-    levels = settle(levels.withColumn("limits", F.expr(f"IF(size >= {min_group:d} OR level = 3, limits, NULL)")))
-    languages = levels.where("level = 1").selectExpr("lang", "limits AS language_limits")
-    corpus_limits = levels.where("level = 3").select("limits").scalar()
-    groups = attach(levels.where("level = 0"), languages, ["lang"])
+    def screen(name: str, rule: Rule) -> Column:
+        quartiles = F.percentile_approx(name, [0.25, 0.75], _SKETCH_ACCURACY)
+        reach = spreads * F.greatest(quartiles[1] - quartiles[0], F.lit(rule.margin))
+        return F.struct((quartiles[0] - reach).alias("low"), (quartiles[1] + reach).alias("high")).alias(name)
+
+    def fences(name: str, rule: Rule) -> Column:
+        plausible = F.expr(f"IF({name} BETWEEN screen.{name}.low AND screen.{name}.high, {name}, NULL)")
+        marks = F.percentile_approx(plausible, [_TAIL, 0.5, 1 - _TAIL], _SKETCH_ACCURACY)
+        low = 2 * marks[0] - marks[1] - rule.margin if rule.can_be_too_low else F.lit(float("-inf"))
+        return F.struct(low.alias("low"), (2 * marks[2] - marks[1] + rule.margin).alias("high")).alias(name)
+
+    measures = {name: rule.measure for name, rule in rules.items()}
+    measured = signals.select(*named(scope=f"explode({_SCOPES})", **measures))
+    screens = settle(measured.groupBy("scope").agg(F.struct(*starmap(screen, rules.items())).alias("screen")))
+    is_enough = F.expr(f"count(*) >= {min_group:d} OR scope.level = 'corpus'")
+    limits = F.when(is_enough, F.struct(*starmap(fences, rules.items()))).alias("limits")
+    levels = settle(attach(measured, screens, ["scope"]).groupBy("scope").agg(limits).select("scope.*", "limits"))
+    languages = levels.where("level = 'language'").selectExpr("lang", "limits AS language_limits")
+    corpus_limits = levels.where("level = 'corpus'").select("limits").scalar()
+    groups = attach(levels.where("level = 'group'"), languages, ["lang"])
     return groups.select("lang", "source", F.coalesce("limits", "language_limits", corpus_limits).alias("limits"))
 
 

@@ -2,10 +2,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from runprism.llm import queries
-from runprism.llm.quality_rules import count_signals, judge_documents, keep_passing
+from runprism.llm.quality_rules import RULES, count_signals, judge_documents, keep_passing, learn_limits
 from runprism.llm.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, random_words, with_clashing_columns, words_of
 from tests.sessions import plan_text
@@ -67,6 +69,36 @@ def test_limits_follow_the_group_and_small_groups_borrow_theirs(spark, like_a_cl
     assert keep_passing(docs, verdicts).count() == docs.count() - 6
 
 
+def exact_limits(values: list[float], rule) -> tuple[float, float]:
+    first, third = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+    reach = 3 * max(third - first, rule.margin)
+    plausible = [value for value in values if first - reach <= value <= third + reach]
+    low, median, high = np.quantile(plausible, [0.01, 0.5, 0.99], method="inverted_cdf")
+    return 2 * low - median - rule.margin if rule.can_be_too_low else -np.inf, 2 * high - median + rule.margin
+
+
+def test_limits_differ_between_groups_that_differ_only_in_their_tails(spark):
+    tails = {"bare": [0] * 10, "some": [5] * 10, "many": [20] * 10, "junk": [300] * 10}
+    rows = [("en", source, count, 100) for source, tail in tails.items() for count in [0] * 90 + tail]
+    signals = spark.createDataFrame(rows, "lang string, source string, n_symbols bigint, n_words bigint")
+    limits = learn_limits(signals, {"symbols": RULES["symbols"]}, spreads=3, min_group=30)
+    highest = dict(limits.select("source", "limits.symbols.high").collect())
+    assert highest == pytest.approx({"bare": 0.08, "some": 0.18, "many": 0.48, "junk": 0.08})
+
+
+def test_verdicts_equal_those_from_exact_quantiles(spark, sample):
+    verdicts = judge_documents(read_table(spark, sample, "documents"), min_group=15).where("NOT base_failed")
+    rows = verdicts.selectExpr("*", *(f"{rule.measure} AS {name}" for name, rule in RULES.items())).collect()
+    for lang, source in {(row["lang"], row["source"]) for row in rows}:
+        language = [row for row in rows if row["lang"] == lang]
+        group = [row for row in language if row["source"] == source]
+        peers = next(scope for scope in (group, language, rows) if len(scope) >= 15)
+        limits = {name: exact_limits([row[name] for row in peers], rule) for name, rule in RULES.items()}
+        for row in group:
+            assert row["failed_rules"] == [name for name, (low, high) in limits.items() if not low <= row[name] <= high]
+            assert row["kept"] == (not row["failed_rules"])
+
+
 def test_odd_and_repeated_rows_other_columns_and_no_rows(spark):
     text = prose(random.Random(12), 100)
     docs = with_clashing_columns(documents(spark, [(1, text), (1, text), (1, ""), (None, text, None, None), (2, None)]))
