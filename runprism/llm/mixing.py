@@ -114,7 +114,8 @@ def mix_sources(
 
     A null source is the source ''. Weights of sources without documents go to the others. Texts and ids, null
     or not, only seed the order, and repeated rows are documents of their own. A size that is null or below 1
-    counts as 1. No rows give no rows.
+    counts as 1. Of blocks with equal deadlines, the source with the lesser name goes first. Texts of any length
+    stay whole. No rows give no rows.
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be at least 1")

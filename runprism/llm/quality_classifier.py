@@ -46,6 +46,7 @@ def learn_quality(
 def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
     """Add `score`: the probability of label 1, from the whole `text` alone.
 
-    A null text is scored as an empty one. Rows are independent, so repeated rows stay and no rows give no rows.
+    A null text is scored as an empty one. A statistic that ties with a split goes to its lower side, and equal texts
+    have equal scores. Rows are independent, so repeated rows stay and no rows give no rows.
     """
     return with_fields(docs, F.struct(map_texts(partial(_scores, forest=forest), "double").alias("score")))

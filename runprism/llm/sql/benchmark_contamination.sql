@@ -11,7 +11,8 @@ WITH docs AS (
         unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM docs, (SELECT DISTINCT width FROM windows)
 ), hits AS (
-    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN windows USING (width, passage)
+    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
+    FROM passages JOIN windows USING (width, passage)
 )
 SELECT doc_id, len(any_value(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256, n_hit > 0 AS contaminated

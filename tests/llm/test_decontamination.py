@@ -79,7 +79,8 @@ def test_equals_brute_force(spark, like_a_cluster, window, shard_bytes):
         return rng.choice([quoted, quoted.upper(), " ".join(random_words(rng, 20, 300))])
 
     halves = [" ".join(shared.split()[:3]), " ".join(shared.split()[3:6]), " ".join(shared.split()[6:9])]
-    texts = [*ODD_TEXTS, *halves, "ärger über all", *(" ".join(piece() for _ in range(count % 5)) for count in range(90))]
+    texts = [*ODD_TEXTS, *halves, "ärger über all"]
+    texts += [" ".join(piece() for _ in range(count % 5)) for count in range(90)]
     texts += [" ".join(piece() for _ in range(2000)), "no id " * 500]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (20, texts[20]), (None, shared)]))
     wanted = {doc_id: brute_force(text, items, window) for doc_id, text in [*enumerate(texts), (None, shared)]}

@@ -43,7 +43,8 @@ SINGLE_PAGES = {
         f"Title\n{LONG.strip()}",
     ),
     "chapters whose anchors look like furniture": (
-        """<article><section id="discussion"><p>One</section><section id="related-work"><h2>Related work</h2>Two</section>
+        """<article><section id="discussion"><p>One</section>
+        <section id="related-work"><h2>Related work</h2>Two</section>
         <h2 id="market-share">Three</h2><h3><span id="Social_life">Four</span></h3>
         <div id="cookies"><h2>5. Cookies</h2>Five</div></article>""",
         "One\nRelated work\nTwo\nThree\nFour\n5. Cookies\nFive",
@@ -134,7 +135,8 @@ TEMPLATES = [
     "<section id=discussion><p>{2}</section></div></div></article><div id=comments><p>{remarks}</div>",
     "<div class=masthead>Site</div><main><header><h1>{0}</h1></header><p>{1}<p>{2}</main><aside>{remarks}</aside>",
     "<div class=a><div class=b><p>{0}<p>{1}<p>{2}</div><div class=c><p>{remarks}</div></div>",
-    "<div class=post><div class=post-header><h1>{0}</h1></div><p>{1}<h2 id=market-share>{2}</h2></div><footer>{remarks}",
+    "<div class=post><div class=post-header><h1>{0}</h1></div><p>{1}<h2 id=market-share>{2}</h2></div>"
+    "<footer>{remarks}",
 ]
 
 
@@ -143,7 +145,8 @@ def test_hosts_with_several_templates_give_every_article_and_the_plain_vote(spar
     for number in range(240):
         blocks = [" ".join(prose(rng, words).split()) for words in (4, 12, 40)]
         remarks = prose(rng, 200 if number % 7 == 0 else 5)
-        rows.append((number, f"http://host{number % 3}.example", TEMPLATES[number % 4].format(*blocks, remarks=remarks)))
+        page = TEMPLATES[number % 4].format(*blocks, remarks=remarks)
+        rows.append((number, f"http://host{number % 3}.example", page))
         articles[number] = "\n".join(blocks)
     assert texts(extract_main_text(pages(spark, rows))) == articles
 

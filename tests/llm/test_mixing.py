@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -6,6 +7,7 @@ from itertools import accumulate
 
 import pytest
 
+from runprism.llm import queries
 from runprism.llm.mixing import mix_sources, tempered_weights
 from runprism.llm.pfair import earliest_deadline_first, fair_turns
 from tests.llm.corpora import by_id, documents, with_clashing_columns
@@ -113,3 +115,28 @@ def test_odd_rows_other_columns_and_no_rows(spark):
     assert sorted((row.position, row.plan, row.offset) for row in mixed) == [(n, "extra", "extra") for n in range(4)]
     assert mix_sources(documents(spark, [])).collect() == []
     assert by_id(mix_sources(documents(spark, [(1, "x")]), weights={}), "selected") == {1: False}
+
+
+def test_the_schedule_equals_a_plain_search_for_the_earliest_deadline(spark, like_a_cluster):
+    weights = {"a": Fraction(1, 2), "b": Fraction(5, 16), "c": Fraction(3, 16)}
+    placed, expected = dict.fromkeys(weights, 0), []
+    for slot in range(96):
+        released = [source for source, weight in weights.items() if math.floor(placed[source] / weight) <= slot]
+        deadline, source = min((math.ceil((placed[source] + 1) / weights[source]), source) for source in released)
+        expected += [(slot, source, placed[source], math.floor(placed[source] / weights[source]), deadline)] * 2
+        placed[source] += 1
+    mixed = mix_sources(corpus(spark, {"a": 200, "b": 60, "c": 90}), {"a": 8, "b": 5, "c": 3}, block_size=2)
+    stream = mixed.where("selected").orderBy("position").select("slot", "source", "block", "release", "deadline")
+    assert list(map(tuple, stream.collect())) == expected
+
+
+def test_the_mixture_of_the_sample_has_every_document_and_keeps_to_its_weights(spark, sample):
+    rows = queries.source_mixture(spark, sample).collect()
+    weights = {row.source: row.target_weight for row in rows}
+    order = [source for _, source in sorted({(row.slot, row.source) for row in rows if row.selected})]
+    assert len({row.doc_id for row in rows}) == len(rows) == spark.read.parquet(f"{sample}/documents.parquet").count()
+    assert all(
+        abs(order[:slots].count(source) - weight * slots) < 1
+        for slots in range(len(order) + 1)
+        for source, weight in weights.items()
+    )

@@ -33,8 +33,8 @@ def whole_tokens():
     a, b = Tokenizer.from_buffer(FILES[0].content), SentencePieceProcessor(model_proto=FILES[1].content)
     a.encode_special_tokens = True
     a_bytes = bpe.read_vocabulary(FOLDER / "byte_bpe_50k.tiktoken").tokens.to_pylist()
-    pieces = [b.id_to_piece(number) for number in range(len(b))]
-    b_bytes = [bytes([int(p[1:-1], 16)]) if b.is_byte(n) else p.replace("▁", " ").encode() for n, p in enumerate(pieces)]
+    pieces = [b.id_to_piece(number).replace("▁", " ") for number in range(len(b))]
+    b_bytes = [bytes([int(piece[1:-1], 16)]) if b.is_byte(n) else piece.encode() for n, piece in enumerate(pieces)]
 
     def tokens(text):
         sides = [(a.encode(f" {text}", add_special_tokens=False).ids, a_bytes), (b.encode(text or ""), b_bytes)]
@@ -133,7 +133,8 @@ def test_report_on_sample_documents(spark, data_dir, whole_tokens):
     table = pq.read_table(data_dir / "sf0.001" / "documents.parquet").to_pydict()
     wanted = brute_force(zip(table["doc_id"], table["text"], strict=True), whole_tokens)
     digested = [(*row[:-1], row[-1] and hashlib.sha256(row[-1].encode()).hexdigest()) for row in wanted]
-    assert sorted(map(tuple, queries.tokenizer_alignment(spark, str(data_dir / "sf0.001")).collect())) == sorted(digested)
+    report = queries.tokenizer_alignment(spark, str(data_dir / "sf0.001"))
+    assert sorted(map(tuple, report.collect())) == sorted(digested)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
