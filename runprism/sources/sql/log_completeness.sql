@@ -21,7 +21,8 @@ WITH files AS (
 SELECT log_id, file_count, coalesce(events, 0) AS event_count, coalesce(rejects, 0) AS rejected_count,
     len([n FOR n IN range(1, coalesce(list_max(numbers), 0)) IF NOT list_contains(numbers, n)]) AS missing_files,
     coalesce(no_start, 0) AS missing_starts, coalesce(no_end, 0) AS missing_ends,
-    CASE WHEN list_contains(kinds, 'ApplicationStart') IS NOT TRUE OR missing_files + missing_starts > 0 THEN 'INCOMPLETE'
+    CASE WHEN list_contains(kinds, 'ApplicationStart') IS NOT TRUE THEN 'INCOMPLETE'
+         WHEN missing_files + missing_starts > 0 THEN 'INCOMPLETE'
          WHEN NOT list_contains(kinds, 'ApplicationEnd') THEN 'RUNNING'
          WHEN missing_ends > 0 THEN 'INCOMPLETE' ELSE 'COMPLETE' END AS verdict
 FROM logs LEFT JOIN lines USING (log_id) LEFT JOIN (

@@ -7,7 +7,8 @@ WITH logs AS (
     UNION ALL SELECT log_id, 'task ' || status FROM {{task_events}}
 )
 SELECT log_id, app_id, attempt_id, status, event_count, rejected_count,
-    count(*) FILTER (state = 'job RUNNING') AS running_jobs, count(*) FILTER (state = 'job SUCCEEDED') AS succeeded_jobs,
+    count(*) FILTER (state = 'job RUNNING') AS running_jobs,
+    count(*) FILTER (state = 'job SUCCEEDED') AS succeeded_jobs,
     count(*) FILTER (state = 'job FAILED') AS failed_jobs, count(*) FILTER (state = 'task RUNNING') AS active_tasks,
     count(*) FILTER (state = 'task SUCCESS') AS done_tasks, count(*) FILTER (state = 'task FAILED') AS failed_tasks,
     count(*) FILTER (state = 'task KILLED') AS killed_tasks

@@ -10,9 +10,10 @@ from runprism.rules import queries
 from runprism.rules.catalog import Rule, all_rules
 from runprism.rules.diagnosis import SEVERITIES
 from runprism.sinks.exports import read_export
+from runprism.tables import POLLED_KEYS
 from tests.builders import rows
 from tests.comparing import assert_same_rows, run_sql
-from tests.test_sql_definitions import ADVISING_RULES
+from tests.test_sql_definitions import ADVISING_RULES, ARGUMENTS
 
 
 def definition_of(rule: Rule) -> str:
@@ -107,3 +108,23 @@ def test_rules_on_a_run_store_agree_with_the_logs_and_with_all_their_definitions
         for rule in all_rules()
         for row in run_sql(definition_of(rule), sample, published).to_pylist()
     )
+
+
+def test_a_servers_diagnosis_counts_what_the_rules_sql_finds_in_its_extraction(spark, sample, tmp_path):
+    period = ARGUMENTS["find_applications"]
+    result = JOBS["diagnose_server_applications"](spark, sample, *period, output=str(tmp_path / "chosen")).collect()
+    JOBS["extract_monitoring_api"](spark, sample, str(tmp_path / "all"))
+
+    def over(folder: str, sql: str) -> list[dict]:
+        tables = {name: f"{tmp_path}/{folder}/v000001/{name}.parquet/*.parquet" for name in POLLED_KEYS}
+        return run_sql(sql, sample, tables).to_pylist()
+
+    listed = [row["app_id"] for row in over("all", sql_definitions.statement("find_applications"))]
+    found = {app_id: [] for app_id in listed}
+    for rule in all_rules():
+        for row in over("chosen/telemetry", definition_of(rule)):
+            found[row["app_id"]].append(rule.name)
+    assert any(found.values())
+    assert {row.app_id: (row.finding_count, row.rule_names) for row in result} == {
+        app_id: (len(names), sorted(set(names))) for app_id, names in found.items()
+    }

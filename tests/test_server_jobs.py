@@ -4,22 +4,24 @@ import hashlib
 import io
 import json
 import uuid
-from datetime import datetime
+from datetime import UTC, datetime
 from itertools import pairwise
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, unquote, urlsplit
 from urllib.response import addinfourl
 
-import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from runprism.sources import queries, server_diagnosis
+from runprism.sources.archives import ingest_archive_folder
 from runprism.sources.downloads import LiveArchives, RecordedArchives, download_logs
 from runprism.sources.event_store import EventStore
 from runprism.sources.history_source import HistorySource
 from runprism.sources.http_client import HttpClient
 from runprism.sources.responses import API_ROOT
 from runprism.sources.servers import LiveServer, RecordedServer, Selection
+from runprism.tables import read_table
 from runprism.workers import send_with_tasks
 from tests.builders import NOON_MS, app_start, event, later, response, rows, table
 from tests.log_files import text_of, zipped
@@ -47,18 +49,21 @@ def pretend_server(journal, answers: dict[str, bytes] | None = None) -> HttpClie
     def opener(request, timeout):
         url = urlsplit(request.full_url)
         path, asked = unquote(url.path).removeprefix(API_ROOT), dict(parse_qsl(url.query))
-        (journal / uuid.uuid4().hex).write_text(json.dumps({"path": path, "task": TaskContext.get().partitionId(), **asked}))
+        noted = {"path": path, "task": TaskContext.get().partitionId(), **asked}
+        (journal / uuid.uuid4().hex).write_text(json.dumps(noted))
 
-        def within(kind: str, epoch_ms: int) -> bool:
-            low, high = (asked.get(f"{side}{kind}Date", "").replace("GMT", "Z") for side in ("min", "max"))
-            moment = datetime.fromtimestamp(epoch_ms / 1000).astimezone()
-            return (not low or datetime.fromisoformat(low) <= moment) and (not high or moment <= datetime.fromisoformat(high))
+        def within(epoch_ms: int, bound: str) -> bool:
+            moment = datetime.fromtimestamp(epoch_ms / 1000, UTC).strftime("%Y-%m-%dT%H:%M:%S.000GMT")
+            return asked.get(f"min{bound}", moment) <= moment <= asked.get(f"max{bound}", moment)
+
+        def matches(one: dict) -> bool:
+            return within(one["startTimeEpoch"], "Date") and within(one["endTimeEpoch"], "EndDate")
 
         listed = [
             each
             for each in APPLICATIONS
             if asked.get("status") in (None, "completed" if each["attempts"][0]["completed"] else "running")
-            and any(within("", one["startTimeEpoch"]) and within("End", one["endTimeEpoch"]) for one in each["attempts"])
+            and any(map(matches, each["attempts"]))
         ]
         documents = {"": listed[: int(asked.get("limit", 999))]} | {f"/{each['id']}": each for each in APPLICATIONS}
         content = json.dumps(documents[path]).encode() if path in documents else (answers or {}).get(path)
@@ -123,7 +128,8 @@ def test_only_listed_applications_are_requested_and_diagnosed(spark, tmp_path):
     documents = {"/day-28/28/stages": [stage, stage | {"stageId": 1}], "/day-28/28/environment": {}}
     client = pretend_server(tmp_path / "journal", {path: json.dumps(body).encode() for path, body in documents.items()})
     selection, output = Selection(min_start="2026-03-27", max_start="2026-03-29"), str(tmp_path / "out")
-    result = server_diagnosis.diagnose(LiveServer(spark, client, 2), selection, table(spark, "table_layouts", []), output)
+    server, layouts = LiveServer(spark, client, connections=2), table(spark, "table_layouts", [])
+    result = server_diagnosis.diagnose(server, selection, layouts, output)
     assert rows(result, *result.columns) == [
         ("day-27", "27", "nightly", 7, 5, 0, []),
         ("day-28", "28", "nightly", 7, 3, 3, ["rule_serializer", "rule_spill"]),
@@ -156,7 +162,7 @@ def test_downloads_are_whole_or_absent_and_one_failure_harms_no_other(spark, tmp
             ("good", "OK", *saved(ARCHIVE), 2, 1, 3, 1),
             ("page", "UNREADABLE", *saved(b"<html>"), 0, 0, 0, 0),
         ]
-    files = {file.name: file.read_bytes() for file in [*(output / "archives").iterdir(), *(output / "drafts").iterdir()]}
+    files = {file.name: file.read_bytes() for part in ("archives", "drafts") for file in (output / part).iterdir()}
     assert files == {"eventLogs-good.zip": ARCHIVE, "eventLogs-page.zip": b"<html>"}
     store = EventStore(spark, f"{output}/events")
     assert (store.events().count(), store.rejects().count()) == (3, 1)
@@ -169,10 +175,11 @@ def test_downloads_are_whole_or_absent_and_one_failure_harms_no_other(spark, tmp
 
 
 def test_a_recording_answers_with_the_newest_download_and_no_id_leaves_the_folder(spark, tmp_path):
-    downloads = [("a", b"old", 0), ("a", ARCHIVE, 1), ("b", ARCHIVE, 0), ("b", None, 0), ("/../c", b"", 0), ("", b"", 0)]
+    downloads = [("a", b"old", 0), ("a", ARCHIVE, 1), ("b", ARCHIVE, 0), ("b", None, 0)]
+    downloads += [("/../c", b"", 0), ("", b"", 0)]
     recording = [
-        {"download_id": number, "archive_name": f"eventLogs-{app}.zip", "zip_bytes": content, "downloaded_at": later(at)}
-        for number, (app, content, at) in enumerate(downloads)
+        {"download_id": number, "archive_name": f"eventLogs-{app}.zip", "zip_bytes": body, "downloaded_at": later(at)}
+        for number, (app, body, at) in enumerate(downloads)
     ]
     result = download_logs(RecordedArchives(table(spark, "log_archives", recording)), str(tmp_path))
     assert rows(result, "app_id", "status", "size_bytes") == [
@@ -183,4 +190,18 @@ def test_a_recording_answers_with_the_newest_download_and_no_id_leaves_the_folde
     assert {file.name for file in (tmp_path / "archives").iterdir()} == {"eventLogs-%2F..%2Fc.zip", "eventLogs-a.zip"}
 
 
+def test_the_sample_downloads_are_saved_byte_for_byte_and_loaded_like_a_folder_of_archives(spark, sample, tmp_path):
+    downloads = read_table(spark, sample, "log_archives").orderBy("downloaded_at", "download_id").collect()
+    newest = {each.archive_name: each.zip_bytes for each in downloads}
+    result = queries.download_event_logs(spark, sample, str(tmp_path / "out"))
+    name = "concat('eventLogs-', app_id, '.zip')"
+    assert rows(result, name, "size_bytes", "sha256") == [
+        (file, *((None, None) if content is None else saved(content))) for file, content in sorted(newest.items())
+    ]
+    loaded = ingest_archive_folder(spark, f"{tmp_path}/out/archives", str(tmp_path / "again")).where("status = 'OK'")
+    sums = ["count(*)", "count_if(completed)", "sum(event_count)", "sum(rejected_count)"]
+    expected = loaded.groupBy("archive_name").agg(*map(F.expr, sums)).collect()
+    assert rows(result.where("status = 'OK'"), name, *result.columns[-4:]) == sorted(map(tuple, expected))
+
+
 send_with_tasks(__name__)
