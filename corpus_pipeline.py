@@ -2,7 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)`, and its result is written as Parquet before the next one reads it, so
 a lost executor costs at most part of one stage. All but the last return the columns of the documents table and
-leave further columns out. No documents give no documents at every stage.
+leave further columns out. Texts of any length are read whole, and no documents give no documents at every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents that have no letter or no clear language, and fill in `lang` where it is null.
 
     The languages are learned from the labelled documents. If there are none, nothing can be judged and all stay.
+    Null and empty texts have no letter, and long ones are judged whole. Of two languages that tie, the first by name
+    counts. Repeated rows are judged alike and stay repeated.
     """
     docs = docs.select(COLUMNS)
     if not (languages := learn_languages(docs)):
@@ -37,25 +39,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that an earlier document has, and drop the documents that lose their last word that way."""
+    """Cut the lines that an earlier document has, and drop the documents that lose their last word that way.
+
+    Null and empty texts stay as they are, and long ones are searched to their end. Of rows with one id, repeated or
+    not, the one with the greatest text stays, so no two documents tie. Rows without an id stay unchanged.
+    """
     cleaned = fence(drop_repeated_lines(docs.select(COLUMNS)))
     remaining = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(f"[^{WHITE_SPACE}]"))
     return remaining.withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by a similarity of 0.8 in five-word shingles."""
+    """Keep the first document of each group that is linked by a similarity of 0.8 in five-word shingles.
+
+    A similarity of exactly 0.8 links, and long texts count to their end. Texts that are null or have no word, and
+    rows without an id, link with nothing and stay. Of rows with one id, the one with the greatest text stays.
+    """
     return drop_near_duplicates(docs.select(COLUMNS), width=5, threshold=0.8)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each source what its target weight admits, in stream order: every file written is a fair mixture."""
+    """Keep of each source what its target weight admits, in stream order: every file written is a fair mixture.
+
+    A null source is a source like any other. Each row counts as one document, whether it is repeated or its text is
+    null, empty or long. Of blocks with equal deadlines, the source with the lesser name goes first.
+    """
     selected = settle(mix_sources(docs.select(COLUMNS)).where("selected").select(*COLUMNS, "position"))
     return selected.orderBy("position").select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`. `round_trips` says that they decode to it; null counts as empty."""
+    """Replace each text by its `token_ids`. `round_trips` says that they decode to it.
+
+    Null counts as empty, long texts are encoded whole, and repeated rows stay repeated. Of equal pairs in a word,
+    the leftmost merges first.
+    """
     return bpe.encode(docs.select(COLUMNS), bpe.read_vocabulary(), decode_again=True).selectExpr(
         "doc_id",
         "lang",
