@@ -2,27 +2,30 @@
 
 Every window of words picks the short run inside it that has the least hash. The pick depends on the window's
 words alone, so equal windows have the same anchor at the same place. Neighbouring windows mostly pick the
-same one, and the words that they cover together are that anchor's context.
+same one, and the words that they cover together are that anchor's context. In periodic text nearly
+every window has an anchor of its own, but their contexts are all alike, so a row of them is folded into its first.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from runprism.llm.ragged import bounds_of, ranges, run_bounds
+from runprism.llm.ragged import bounds_of, ranges, reduce_rows, run_bounds, stretches
 from runprism.llm.words import doubling_steps, window_hashes, window_starts
 
 _POSITION_BITS = np.uint64((1 << 32) - 1)
+_COMPARED_AT_ONCE = 1 << 19
 
 
 class Anchors(NamedTuple):
-    """Positions count the words of all texts of a slice."""
+    """Positions count the words of all texts of a slice. Copies of a context go on for `echo` words after it."""
 
     hashes: np.ndarray
     text_no: np.ndarray
     position: np.ndarray
     context_start: np.ndarray
     context_words: np.ndarray
+    echo: np.ndarray
 
 
 class Contexts(NamedTuple):
@@ -49,7 +52,20 @@ def winnow(words: np.ndarray, bounds: np.ndarray, anchor_words: int, window_word
     first = same_pick[:-1]
     text_no = np.searchsorted(start_bounds, first, side="right") - 1
     covered = np.diff(same_pick) + window_words - 1
-    return Anchors(runs[picks[first]].view(np.int64), text_no, picks[first], starts[first], covered)
+    found = Anchors(runs[picks[first]].view(np.int64), text_no, picks[first], starts[first], covered, 0 * covered)
+    return _folded(found, words)
+
+
+def _folded(found: Anchors, words: np.ndarray) -> Anchors:
+    starts, lengths = found.context_start, found.context_words
+    is_new = np.zeros(len(starts) + 1, bool)
+    is_new[run_bounds(found.hashes, found.text_no, found.position - starts, lengths)] = True
+    alike = np.flatnonzero(~is_new)
+    for some in map(alike.__getitem__, stretches(lengths[alike], _COMPARED_AT_ONCE)):
+        own, before = (words[ranges(starts[which], lengths[some])] for which in (some, some - 1))
+        is_new[some] = reduce_rows(np.logical_or, own != before, bounds_of(lengths[some]))
+    rows = np.flatnonzero(is_new)
+    return Anchors(*(column[rows[:-1]] for column in found[:-1]), echo=starts[rows[1:] - 1] - starts[rows[:-1]])
 
 
 def extend(own: Contexts, other: Contexts) -> tuple[np.ndarray, np.ndarray]:

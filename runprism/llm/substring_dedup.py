@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from runprism.llm.anchors import Contexts, extend, winnow
 from runprism.llm.batches import sliced, text_slices
+from runprism.llm.bloom import sift, with_findings
 from runprism.llm.frames import (
     hashed,
     identified_texts,
@@ -33,7 +34,8 @@ from runprism.llm.words import Words, window_hashes, window_starts
 from runprism.operators.joins import attach
 
 _CONTEXT_WORDS_AT_ONCE = 1 << 19
-_SEED = "start int, lead int, anchor bigint, is_first boolean, has_peers boolean, doc_id bigint, context binary"
+_SEED = """start int, lead int, echo int, anchor bigint, is_first boolean, has_peers boolean, doc_id bigint,
+    context binary"""
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -51,6 +53,7 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], anchor_words: int, min_word
             "start": (found.context_start - words.bounds[found.text_no]).astype(np.int32),
             "lead": (found.position - found.context_start).astype(np.int32),
             "length": found.context_words.astype(np.int32),
+            "echo": found.echo.astype(np.int32),
         }
         yield pa.record_batch(columns)
 
@@ -70,7 +73,7 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _seeds(texts: DataFrame, anchor_words: int, min_words: int) -> DataFrame:
     """The occurrences of anchors that several documents have, each with the word hashes of its context."""
     find = partial(_find_anchors, anchor_words=anchor_words, min_words=min_words)
-    anchors = settle(texts.mapInArrow(find, "doc_id bigint, anchor bigint, start int, lead int, length int"))
+    anchors = settle(texts.mapInArrow(find, "doc_id bigint, anchor bigint, start int, lead int, length int, echo int"))
     # A decimal holds document and position in one value, of which Spark can keep the least in a hash table.
     placed = anchors.withColumn("place", F.expr(f"CAST(doc_id AS decimal(19)) * {1 << 31}BD + start"))
     totals = placed.groupBy("anchor").agg(
@@ -79,9 +82,10 @@ def _seeds(texts: DataFrame, anchor_words: int, min_words: int) -> DataFrame:
         F.expr("count(*) > 2 AS has_peers"),
     )
     seeds = attach(placed, totals.where("is_shared").drop("is_shared"), ["anchor"])
-    seed = F.expr("struct(start, lead, anchor, place = first_place AS is_first, has_peers, length)")
+    seed = F.expr("struct(start, lead, echo, anchor, place = first_place AS is_first, has_peers, length)")
     by_document = settle(seeds.groupBy("doc_id").agg(F.sort_array(F.collect_list(seed)).alias("seeds")))
-    return settle(texts.join(hashed(by_document), "doc_id").mapInArrow(_cut_contexts, _SEED))
+    seeded, _ = sift(texts, by_document)
+    return settle(seeded.join(hashed(by_document), "doc_id").mapInArrow(_cut_contexts, _SEED))
 
 
 def _extend_seeds(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
@@ -102,10 +106,12 @@ def _extend_seeds(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator
 
         rows = np.concatenate([matched, of_seed[is_open]])
         to_document = (seed["start"] - own.bounds[:-1])[rows]
+        # The copies of a folded seed overlap, so what holds for its context holds on to the end of the last.
+        ends = np.concatenate([match_end[matched], starts + min_words]) + seed["echo"][rows]
         columns = {
             "doc_id": seed["doc_id"][rows],
             "start": (np.concatenate([match_start[matched], starts]) + to_document).astype(np.int32),
-            "end": (np.concatenate([match_end[matched], starts + min_words]) + to_document).astype(np.int32),
+            "end": (ends + to_document).astype(np.int32),
             "anchor": seed["anchor"][rows],
             "window": pa.concat_arrays([pa.nulls(len(matched), pa.int64()), windows]),
         }
@@ -181,4 +187,4 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words: i
     found = spare_name(docs, "repeats")
     repeats = _repeats(identified_texts(docs), min(anchor_words, min_words), min_words)
     by_document = settle(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(found)))
-    return with_fields(docs.join(hashed(by_document), "doc_id", "left"), cut_out("text", found)).drop(found)
+    return with_fields(with_findings(docs, by_document), cut_out("text", found)).drop(found)
