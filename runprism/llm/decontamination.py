@@ -130,10 +130,15 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
 
 
 def _scan(docs: DataFrame, shard: _Shard) -> DataFrame:
-    sent = docs.sparkSession.sparkContext.broadcast(shard)
-    findings = map_texts(lambda texts: sent.value.findings(texts), _FINDINGS, _SLICE_BYTES)
+    """A broadcast can name only classes that executors have installed, so the shard travels as its plain fields."""
+    sent = docs.sparkSession.sparkContext.broadcast(vars(shard) | {"tables": list(map(vars, shard.tables))})
+
+    def findings(texts: pa.Array) -> pa.StructArray:
+        tables = [Patterns(**fields) for fields in sent.value["tables"]]
+        return _Shard(**sent.value | {"tables": tables}).findings(texts)
+
     named_texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    found = settle(with_fields(named_texts, findings).drop("text"))
+    found = settle(with_fields(named_texts, map_texts(findings, _FINDINGS, _SLICE_BYTES)).drop("text"))
     sent.destroy()
     return found
 
