@@ -48,7 +48,7 @@ def publish_synced_store(spark: SparkSession, synced_store: str, output: str) ->
 def compact_polled_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Reduce a telemetry folder to its current rows, laid out for looking up one application; return the inventory.
 
-    `output` becomes a telemetry folder too, and may be `folder` itself. A rerun replaces it when it is complete.
+    `output` becomes a telemetry folder too. A rerun, also from `output` itself, replaces it once it is complete.
     """
     output = output or scratch_folder(spark, "compacted")
     published.compact(spark, folder, output)

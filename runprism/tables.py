@@ -124,9 +124,14 @@ def note_origin(spark: SparkSession, version: Version, origin: Origin) -> None:
     write_text(spark, f"{version.path}/{_ORIGIN_FILE}", json.dumps(origin._asdict()))
 
 
+def has_plain_tables(spark: SparkSession, folder: str) -> bool:
+    """Whether any polled table lies directly in the folder, where it is read in place of those in versions."""
+    return any(exists(spark, f"{folder}/{name}.parquet") for name in POLLED_KEYS)
+
+
 def origin_of(spark: SparkSession, folder: str) -> Origin:
     """What is noted in the folder's latest version. It does not hold for tables that were put beside the versions."""
-    if not exists(spark, f"{folder}/{POINTER}") or any(exists(spark, f"{folder}/{n}.parquet") for n in POLLED_KEYS):
+    if not exists(spark, f"{folder}/{POINTER}") or has_plain_tables(spark, folder):
         return Origin()
     notes = (f"{version.path}/{_ORIGIN_FILE}" for version in VersionedFolder(spark, folder).live()[-1:])
     return next((Origin(**json.loads(read_text(spark, note))) for note in notes if exists(spark, note)), Origin())

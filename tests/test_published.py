@@ -81,3 +81,5 @@ def test_a_rerun_replaces_the_store_and_a_stop_leaves_it(spark, tmp_path, monkey
     for source in (str(polls), store):
         inventory = loading.compact_polled_tables(spark, source, store)
         assert rows(inventory, "table_name", "row_count", "running_count") == [("jobs", 2, 1)]
+    with pytest.raises(ValueError, match="in place of"):
+        published.compact(spark, store, str(polls))
