@@ -6,7 +6,8 @@ import re
 import pytest
 
 from runprism import Telemetry
-from runprism.analysis import links
+from runprism.analysis import links, stages
+from runprism.compare import benchmark, drilldown, pairs
 from runprism.jobs import JOBS
 from runprism.tables import EXECUTION, STAGE
 from tests.builders import rows
@@ -66,6 +67,15 @@ def test_rules_that_only_add_up_tasks_run_nothing_beforehand(spark, sample, name
     assert set(tracker.getJobIdsForGroup()) <= before
 
 
+def test_a_comparison_of_stages_drops_other_runs_and_executions_at_every_scan(spark, sample, monkeypatch):
+    monkeypatch.setattr(stages, "with_slowest_spread", lambda totals, _: totals)
+    telemetry = Telemetry.read(spark, sample)
+    changed = benchmark.compare(telemetry, pairs.consecutive(telemetry))
+    plan = plan_text(drilldown.stage_profiles(telemetry, changed))
+    operators = " ".join(re.findall(r"Exchange hashpartitioning|LeftSemi|FileScan(?=.*fetched_at)", plan))
+    assert operators.count("FileScan") == operators.count("LeftSemi FileScan") == 6
+
+
 def test_one_execution_is_diagnosed_from_its_own_stages_and_tasks(spark, sample):
     everything = Telemetry.read(spark, sample)
     chosen = everything.sql_executions.where("execution_id = 1")
