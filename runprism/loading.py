@@ -10,6 +10,7 @@ from runprism.sources.sync import SyncedStore
 from runprism.store import published
 from runprism.store.folders import scratch_folder
 from runprism.store.polled import merge_polls, polled_table
+from runprism.streaming.follower import LogFollower
 from runprism.tables import POLLED_KEYS, Origin, read_table
 
 
@@ -32,6 +33,13 @@ def load_run_store(spark: SparkSession, event_store: str, output: str, last_load
     return store.inventory()
 
 
+def load_followed_logs(spark: SparkSession, followed: str, output: str) -> DataFrame:
+    """Load what `follow_logs` has stored so far into the run store at `output`, to analyse runs while they go on."""
+    store = RunStore(spark, output)
+    store.load(LogFollower(spark, followed).events())
+    return store.inventory()
+
+
 def publish_run_store(spark: SparkSession, run_store: str, output: str) -> DataFrame:
     """Write a run store to `output` as telemetry tables, on which every analysis runs; return its applications."""
     PolledView(RunStore(spark, run_store)).publish(output)

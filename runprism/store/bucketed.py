@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from runprism.functions.columns import literal, named, total, with_columns
 from runprism.operators.joins import attach
+from runprism.operators.ranking import first_rows
 from runprism.store.folders import SHORT_PAGES, exists, materialize, qualified, read_text, write_text
 
 ROWS_PER_BUCKET = 1 << 20
@@ -66,8 +67,7 @@ def is_bucketed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_LAYOUT_FILE}")
 
 
-def read_group(spark: SparkSession, path: str, value: str) -> DataFrame:
-    """The rows of one group. Only its buckets are read, and in those only the pages that hold it."""
+def _sharded_rows(spark: SparkSession, path: str, value: str | None) -> DataFrame:
     layout = json.loads(read_text(spark, f"{path}/{_LAYOUT_FILE}"))
     with _passing_name(spark) as name:
         spark.sql(
@@ -75,7 +75,19 @@ def read_group(spark: SparkSession, path: str, value: str) -> DataFrame:
                 CLUSTERED BY ({_SHARD}) INTO {layout["buckets"]:d} BUCKETS LOCATION {literal(qualified(spark, path))}"""
         )
         table = spark.table(name)
+    if value is None:
+        return table
     shards = [f"{number} {value}" for number in range(layout["shards"].get(value, 1))]
     if len(shards) < layout["buckets"]:
         table = table.where(F.col(_SHARD).isin(shards))
-    return table.where(F.col(layout["group"]) == value).drop(_SHARD)
+    return table.where(F.col(layout["group"]) == value)
+
+
+def read_group(spark: SparkSession, path: str, value: str) -> DataFrame:
+    """The rows of one group. Only its buckets are read, and in those only the pages that hold it."""
+    return _sharded_rows(spark, path, value).drop(_SHARD)
+
+
+def read_firsts(spark: SparkSession, path: str, keys: Sequence[str], order: str, value: str | None = None) -> DataFrame:
+    """The first row of every key, in all groups or in one. A key's rows share a bucket, so nothing is shuffled."""
+    return first_rows(_sharded_rows(spark, path, value), [_SHARD, *keys], order).drop(_SHARD)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from runprism.operators.filters import matching
-from runprism.store.bucketed import is_bucketed, read_group
+from runprism.store.bucketed import is_bucketed, read_firsts, read_group
 from runprism.store.folders import exists, read_text, write_text
 from runprism.store.versions import POINTER, Version, VersionedFolder
 
@@ -114,10 +114,11 @@ def conform(rows: DataFrame, name: str, *kept: str) -> DataFrame:
 
 
 class Origin(NamedTuple):
-    """What the writer of a folder knew: that it has one row per key, and that plans came from real servers or logs."""
+    """What the writer of a folder knew: whether it has one row per key, plans of real servers, and buckets."""
 
     is_current: bool = False
     formatted_plans: bool = False
+    in_buckets: bool = False
 
 
 def note_origin(spark: SparkSession, version: Version, origin: Origin) -> None:
@@ -155,6 +156,14 @@ def read_table(spark: SparkSession, folder: str, name: str, app_id: str | None =
     return matching(spark.read.schema(SCHEMAS[name]).parquet(path), app_id=app_id if name in POLLED_KEYS else None)
 
 
+def read_latest_polls(spark: SparkSession, folder: str, name: str, app_id: str | None = None) -> DataFrame:
+    """Like `read_table` for a folder in buckets, but only the most recently fetched row of each key."""
+    if name not in POLLED_KEYS:
+        return read_table(spark, folder, name)
+    latest = read_firsts(spark, table_path(spark, folder, name), POLLED_KEYS[name], "fetched_at DESC", app_id)
+    return latest.select(StructType.fromDDL(SCHEMAS[name]).names)
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from runprism.operators.joins import attach
 from runprism.operators.ranking import first_rows
 from runprism.plans.formatted import with_inline_details
 from runprism.store.folders import materialize
-from runprism.tables import POLLED_KEYS, RUN, STAGE, origin_of, read_table
+from runprism.tables import POLLED_KEYS, RUN, STAGE, origin_of, read_latest_polls, read_table
 
 # Stands for each application's own latest attempt wherever an attempt id is asked for.
 LATEST = "latest"
@@ -80,8 +80,9 @@ class Telemetry:
         A folder that a loading job wrote says itself whether its rows are current and its plans may be formatted.
         """
         noted = origin_of(spark, folder)
-        source = partial(read_table, spark, folder, app_id=app_id)
-        return cls(source, noted.is_current, formatted_plans or noted.formatted_plans).only(app_id, attempt_id)
+        read = read_latest_polls if noted.in_buckets and not noted.is_current else read_table
+        source, is_current = partial(read, spark, folder, app_id=app_id), noted.is_current or noted.in_buckets
+        return cls(source, is_current, formatted_plans or noted.formatted_plans).only(app_id, attempt_id)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Telemetry:

@@ -175,6 +175,9 @@ def test_grown_rolled_open_and_closed_files_in_any_order_give_the_store_of_one_l
     for data in (view.telemetry(), Telemetry.read(spark, str(tmp_path / "tables"))):
         assert rows(data.applications, "attempts.attempt_id", "attempts.completed") == [(["2", "1"], [False, True])]
         assert rows(data.tasks, "attempt_id", "status") == [("1", "RUNNING"), ("1", "SUCCESS"), ("2", "RUNNING")]
+    for app_id in (None, "a"):
+        tasks = Telemetry.read(spark, str(tmp_path / "tables"), app_id).tasks
+        assert "Window" in plan_text(tasks) and "Exchange" not in plan_text(tasks) and tasks.count() == 3
 
 
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
