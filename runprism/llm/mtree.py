@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 NO_ROW = -1
 _NO_SCORE = -np.iinfo(np.int64).max
 # Distances are floats. Bounds are widened by this share of the vectors' lengths, so rounding prunes nothing.
-_SLACK = 1e-6
+SLACK = 1e-6
 
 
 class Matches(NamedTuple):
@@ -23,12 +24,12 @@ class Matches(NamedTuple):
     products: int
 
 
-def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=np.float64).sum(axis=1)
 
 
 def _distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
-    return np.sqrt(_squared_lengths(points - point))
+    return np.sqrt(squared_lengths(points - point))
 
 
 def _neighbourly_order(points: np.ndarray, rows: np.ndarray, page_size: int) -> np.ndarray:
@@ -60,7 +61,7 @@ class MTree:
     @classmethod
     def build(cls, vectors: np.ndarray, page_size: int = 32) -> "MTree":
         """Load the tree from the bottom up. It is balanced however many of the vectors are equal."""
-        squares = _squared_lengths(vectors)
+        squares = squared_lengths(vectors)
         points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
         order = _neighbourly_order(points, np.arange(len(points)), page_size)
         pages = []
@@ -81,21 +82,22 @@ class MTree:
             level, covered = np.array(above), covered * page_size
         add_page(level, np.zeros(len(level)))
         entry_row, child, radius, parent_distance = np.moveaxis(pages, 2, 0).copy()
+        vectors = vectors.astype(np.int64) if squares.max() < float(_NO_SCORE) ** 2 else vectors
         return cls(vectors, squares.max(), entry_row.astype(int), child.astype(int), radius, parent_distance)
 
-    def search(self, queries: np.ndarray, excluded_rows: np.ndarray, k: int) -> Matches:
-        """The `k` rows with the highest product for each query, ties to the earlier row.
+    def search(self, queries: np.ndarray, excluded_rows: np.ndarray, k: int, floors: ArrayLike = -np.inf) -> Matches:
+        """Each query's `k` rows of highest product, down to its floor at least. Ties go to the earlier.
 
         Every query has a frontier of its own and always opens its most promising page, until none can hold a
         better row. The queries only take their steps at the same time, so that numpy does the work.
         """
-        offset = _squared_lengths(queries) + self.longest_squared
+        offset = squared_lengths(queries) + self.longest_squared
 
         def distance(query: np.ndarray, score: np.ndarray) -> np.ndarray:
             return np.sqrt(np.maximum(offset[query] - 2.0 * score, 0))
 
         best_rows, best_scores = np.full((len(queries), k), NO_ROW), np.full((len(queries), k), _NO_SCORE)
-        reach = np.full(len(queries), np.finfo(float).max)
+        reach = np.minimum(distance(np.arange(len(queries)), floors) + SLACK * np.sqrt(offset), np.finfo(float).max)
         frontier = np.full((len(queries), len(self.child)), np.inf)
         frontier[:, -1] = 0
         to_router = np.zeros_like(frontier)
@@ -121,7 +123,7 @@ class MTree:
             hit = ~inner & (score >= best_scores[query, -1]) & (row != excluded_rows[query])
             improved = _admit(best_rows, best_scores, query[hit], row[hit], score[hit])
             full = improved[best_rows[improved, -1] != NO_ROW]
-            reach[full] = distance(full, best_scores[full, -1]) + _SLACK * np.sqrt(offset[full])
+            reach[full] = distance(full, best_scores[full, -1]) + SLACK * np.sqrt(offset[full])
         return Matches(best_rows, best_scores, products)
 
 

@@ -1,63 +1,198 @@
-"""Exact top-k search by inner product: blocks of queries against M-trees over blocks of the vectors."""
+"""Exact top-k search by inner product, in M-trees that are built once and asked only where they can matter.
+
+Vectors are dealt into cells around pivots. Like a routing entry of an M-tree, a cell has a covering radius, which
+bounds the scores within it. A cell is stored as as many trees as its size calls for. Each query first searches one
+tree of its most promising cell, and then only the cells whose bound reaches the k-th score that it found there.
+"""
 
 import math
+import pickle
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from runprism.functions.columns import literals, named, with_columns
 from runprism.llm.frames import settle
-from runprism.llm.mtree import NO_ROW, MTree
+from runprism.llm.mtree import NO_ROW, SLACK, MTree, squared_lengths
+from runprism.llm.ragged import as_lists, bounds_of
 from runprism.operators.ranking import top_rows
 
 _QUERIES_IN_STEP = 128
-# Below this squared length, no inner product of two vectors overflows a bigint.
-_MAX_SQUARED_LENGTH = 9e18
+_ROWS_AT_ONCE = 1024
+_MAX_GROUPS_PER_TASK = 64
+# Pivots come from a sample of at most so many numbers, and from so many vectors for each. They change no result.
+_SAMPLE_NUMBERS, _SAMPLE_PER_PIVOT = 1 << 21, 16
+_PIVOTS_PER_TREE, _MAX_PIVOTS, _PIVOT_PASSES = 2, 2048, 4
+# No inner product overflows a bigint if the product of the two lengths is below this.
+_SAFE_PRODUCT = 9e18
+_BIGINT = np.iinfo(np.int64)
+_FOUND = "query_id bigint, vec_id bigint, score bigint, overflow bigint"
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """`vec_id` and `vector`, in which each component x of `embedding` has become floor(scale * x).
+    """`vec_id` and `vector`, in which each component x of `embedding` has become floor(scale * x), held as a double.
 
-    Rows take no part if their id, their vector or a component is null, if a component is not finite,
-    or if they are so long that a product could overflow. Rows that share an id count once, by the least vector.
+    Rows take no part if their id, their vector or a component is null, or if a component is not finite. Rows that
+    share an id count once, by the least vector. Other columns are left out.
     """
     scaled = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> {scale:d} * double(x)) AS v")
-    usable = f"vec_id IS NOT NULL AND aggregate(v, 0D, (total, x) -> total + x * x) < {_MAX_SQUARED_LENGTH}"
-    return scaled.where(usable).groupBy("vec_id").agg(F.expr("min(transform(v, x -> floor(x))) AS vector"))
+    usable = scaled.where("vec_id IS NOT NULL AND forall(v, x -> abs(x) < double('inf'))")
+    return usable.groupBy("vec_id").agg(F.expr("min(transform(v, x -> rint(x) - int(rint(x) > x))) AS vector"))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 
-def _search_block(vectors: pa.Table, queries: pa.Table, k: int, width: int, exclude_own_id: bool) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if len(vectors) and len(queries):
-        vectors = vectors.sort_by("vec_id")
-        ids, tree = vectors["vec_id"].to_numpy(), MTree.build(_matrix(vectors["vector"], width))
-        for start in range(0, len(queries), _QUERIES_IN_STEP):
-            group = queries.slice(start, _QUERIES_IN_STEP)
-            query_ids = group["vec_id"].to_numpy()
-            own = np.searchsorted(ids, query_ids)
+def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    parts = np.array_split(points, len(points) // _ROWS_AT_ONCE + 1)
+    return np.concatenate([(squared_lengths(pivots) - 2 * part @ pivots.T).argmin(axis=1) for part in parts])
+
+
+def _pivots(vectors: DataFrame, width: int, trees: int) -> np.ndarray:
+    """Points far from each other, moved to the middle of the sample vectors around them."""
+    size = max(min(min(trees * _PIVOTS_PER_TREE, _MAX_PIVOTS) * _SAMPLE_PER_PIVOT, _SAMPLE_NUMBERS // width), 1)
+    sample = _matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()["vector"], width)
+    pivots, apart = np.empty((math.ceil(len(sample) / _SAMPLE_PER_PIVOT), width)), np.full(len(sample), np.inf)
+    for pivot in pivots:
+        pivot[:] = sample[apart.argmax()]
+        apart = np.minimum(apart, squared_lengths(sample - pivot))
+    for _ in range(_PIVOT_PASSES):
+        cells = _nearest(sample, pivots)
+        pivots = np.array([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
+    return pivots
+
+
+class _Cells(NamedTuple):
+    """By cell: its pivot, its covering radius, the length of its longest vector, and its number of trees."""
+
+    pivots: np.ndarray
+    radius: np.ndarray
+    longest: np.ndarray
+    trees: np.ndarray
+
+    def route(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's most promising cell, and which cells can hold a score that reaches its floor."""
+        lengths, central = np.sqrt(squared_lengths(queries))[:, None], queries @ self.pivots.T
+        highest = np.minimum(central + lengths * self.radius, lengths * self.longest)
+        is_open = highest + SLACK * lengths * (self.radius + self.longest) >= floors[:, None]
+        return np.where(self.trees > 0, central, -np.inf).argmax(axis=1), is_open & (self.trees > 0)
+
+
+def _build_tree(block: pa.Table, width: int) -> pa.Table:
+    block = block.sort_by("vec_id")
+    packed = pickle.dumps((block["vec_id"].to_numpy(), vars(MTree.build(_matrix(block["vector"], width)))))
+    return block.select(["cell", "tree"])[:1].append_column("packed", [[packed]])
+
+
+def _in_whole_numbers(vectors: np.ndarray, query: np.ndarray, excluded: int, k: int) -> Iterator[tuple[int, int, int]]:
+    """For products that may overflow: the best rows, their clipped scores, and on which side they overflow."""
+    whole = np.frompyfunc(int, 1, 1)
+    scores = whole(vectors) @ whole(query)
+    for row in sorted(set(range(len(scores))) - {excluded}, key=lambda row: (-scores[row], row))[:k]:
+        clipped = min(max(scores[row], _BIGINT.min), _BIGINT.max)
+        yield row, clipped, (scores[row] > clipped) - (scores[row] < clipped)
+
+
+def _search_tree(stored: pa.Table, asked: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
+    found = [np.empty((4, 0), np.int64)]
+    if len(stored):
+        ids, fields = pickle.loads(stored["packed"][0].as_py())
+        tree = MTree(**fields)
+        for start in range(0, len(asked), _QUERIES_IN_STEP):
+            group = asked.slice(start, _QUERIES_IN_STEP)
+            query_ids, floors = group["vec_id"].to_numpy(), group["floor"].to_numpy()
+            queries, own = _matrix(group["vector"], tree.vectors.shape[1]), np.searchsorted(ids, query_ids)
             excluded = np.where((ids.take(own, mode="clip") == query_ids) & exclude_own_id, own, NO_ROW)
-            rows, scores, _ = tree.search(_matrix(group["vector"], width), excluded, k)
+            fits = (squared_lengths(queries) + 1) * (tree.longest_squared + 1) < _SAFE_PRODUCT**2
+            rows, scores, _ = tree.search(queries[fits].astype(np.int64), excluded[fits], k, floors[fits])
             query, place = np.nonzero(rows != NO_ROW)
-            found.append([query_ids[query], ids[rows[query, place]], scores[query, place]])
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
-
-
-def _in_grid(rows: DataFrame, own_axis: str, own_blocks: int, other_axis: str, other_blocks: int) -> DataFrame:
-    """Deal the rows into blocks by their id, and send every block to each block of the other side."""
-    return rows.select(
-        "vec_id",
-        "vector",
-        F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own_axis),
-        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other_axis),
-    )
+            found.append([query_ids[fits][query], ids[rows[query, place]], scores[query, place], 0 * query])
+            for query in np.flatnonzero(~fits):
+                for row, *score in _in_whole_numbers(tree.vectors, queries[query], excluded[query], k):
+                    found.append(np.array([query_ids[query], ids[row], *score], np.int64)[:, None])
+    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score", "overflow"])
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The stored `trees` of all vectors, and the small directory of their `cells` that every task gets."""
+
+    cells: _Cells
+    trees: DataFrame
+    block_rows: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, width: int, block_rows: int) -> "Forest":
+        """Within a cell, vectors are dealt by id, so that copies of one vector spread over all its trees."""
+        pivots = _pivots(vectors, width, math.ceil(vectors.count() / block_rows))
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells = _nearest(points := _matrix(batch["vector"], width), pivots)
+                apart = [np.sqrt(squared_lengths(points - origin)) for origin in (pivots[cells], 0)]
+                yield pa.record_batch([*batch.columns, cells, *apart], ["vec_id", "vector", "cell", "apart", "length"])
+
+        shape = "vec_id bigint, vector array<double>, cell bigint, apart double, length double"
+        placed = settle(vectors.select("vec_id", "vector").mapInArrow(place, shape))
+        extents = {"radius": "max(apart)", "longest": "max(length)", "trees": f"ceil(count(*) / {block_rows:d})"}
+        known, columns = placed.groupBy("cell").agg(*named(**extents)).toArrow(), np.zeros((len(extents), len(pivots)))
+        columns[:, known["cell"].to_numpy()] = [known[name].to_numpy() for name in extents]
+
+        counts = columns[-1].astype(int).tolist()
+        dealt = with_columns(placed, tree=f"pmod(xxhash64(vec_id), array({literals(counts)})[int(cell)])")
+        blocks = _spread(dealt.select("cell", "tree", "vec_id", "vector"), ["cell", "tree"], sum(counts))
+        trees = blocks.applyInArrow(lambda block: _build_tree(block, width), "cell bigint, tree bigint, packed binary")
+        return cls(_Cells(pivots, *columns), settle(trees), block_rows)
+
+    def routed(self, queries: DataFrame, is_first: bool) -> DataFrame:
+        """A row for each query and tree to ask: its first tree, or all others that may reach its `floor`."""
+        cells = self.cells
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (part for whole in batches for part in pa.table(whole).to_batches(_ROWS_AT_ONCE)):
+                homes, is_open = cells.route(_matrix(batch["vector"], cells.pivots.shape[1]), batch["floor"].to_numpy())
+                is_home = homes[:, None] == np.arange(len(cells.pivots))
+                chosen = is_home if is_first else is_open
+                _, cell = np.nonzero(chosen)
+                fields = [cell, cells.trees[cell].astype(np.int64), is_home[chosen]]
+                targets = pa.StructArray.from_arrays(fields, ["cell", "trees", "is_home"])
+                yield batch.append_column("targets", as_lists(targets, bounds_of(chosen.sum(axis=1))))
+
+        targets = "targets array<struct<cell: bigint, trees: bigint, is_home: boolean>>"
+        first_tree = "pmod(xxhash64(vec_id), trees)"
+        return (
+            queries.select("vec_id", "vector", "floor")
+            .mapInArrow(route, f"vec_id bigint, vector array<double>, floor double, {targets}")
+            .selectExpr("* EXCEPT (targets)", "inline(targets)")
+            .selectExpr("*", f"{first_tree if is_first else 'explode(sequence(0, trees - 1))'} AS tree")
+            .where(f"(is_home AND tree = {first_tree}) = {is_first}")
+        )
+
+    def search(self, routed: DataFrame, k: int, exclude_own_id: bool) -> DataFrame:
+        """The best of each tree for the queries `routed` to it. A task holds one tree and one block of its queries."""
+        loads = settle(routed.groupBy("cell", "tree").agg(*named(blocks=f"ceil(count(*) / {self.block_rows:d})")))
+        keys, tasks = ["cell", "tree", "block"], loads.selectExpr("coalesce(sum(blocks), 0)").first()[0]
+        asking = with_columns(routed.join(loads, keys[:2]), block="pmod(xxhash64(vec_id, cell), blocks)")
+        copies = self.trees.join(loads, keys[:2]).selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+        sides = copies.select(*keys, "packed"), asking.select(*keys, "vec_id", "vector", "floor")
+        stored, asked = (_spread(side, keys, tasks) for side in sides)
+        together = stored.cogroup(asked)
+        return together.applyInArrow(lambda tree, block: _search_tree(tree, block, k, exclude_own_id), _FOUND)
+
+
+def _spread(rows: DataFrame, keys: list[str], groups: int) -> GroupedData:
+    """A group is small in bytes but much work, so Spark must not put many into one task by their size."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(min(groups, most), groups // _MAX_GROUPS_PER_TASK, 1), *keys).groupBy(*keys)
 
 
 def top_matches(
@@ -65,23 +200,24 @@ def top_matches(
 ) -> DataFrame:
     """For each query its `k` highest inner products, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
-    Both sides come from `quantize`. Ties go to the smaller `vec_id`, shorter vectors are padded with zeros,
-    and an empty side gives no rows. A block holds about `block_numbers` components. Blocks are dealt by
-    id, so copies of one vector spread over all of them, and a task holds one block of each side.
+    Both sides come from `quantize`, and other columns are left out. Ties go to the smaller `vec_id`, shorter vectors
+    are padded with zeros, and an empty side gives no rows. Vectors of any length take part; it is an error only if
+    a score to be returned does not fit a bigint. A tree holds about `block_numbers` components.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors, queries = (settle(side.select("vec_id", "vector")) for side in (vectors, queries))
-    shapes = [side.selectExpr("count(*) AS rows", "max(size(vector)) AS width").first() for side in (vectors, queries)]
-    width = max(shape.width or 1 for shape in shapes)
-    trees, query_blocks = (max(1, math.ceil(shape.rows * width / block_numbers)) for shape in shapes)
-
-    cell = ["tree", "query_block"]
-    indexed = _in_grid(vectors, "tree", trees, "query_block", query_blocks).groupBy(cell)
-    asking = _in_grid(queries, "query_block", query_blocks, "tree", trees).groupBy(cell)
-    found = indexed.cogroup(asking).applyInArrow(
-        lambda block, asked: _search_block(block, asked, k, width, exclude_own_id),
-        "query_id bigint, vec_id bigint, score bigint",
-    )
-    best = top_rows(found, ["query_id"], "score DESC, vec_id", k)
-    return best.selectExpr("query_id", "int(row_no) AS rank", "vec_id", "score")
+    widths = [side.selectExpr("max(size(vector))").first()[0] for side in (vectors, queries)]
+    found = vectors.sparkSession.createDataFrame([], _FOUND)
+    if None not in widths:
+        width = max(*widths, 1)
+        forest = Forest.of(vectors, width, max(block_numbers // width, 1))
+        first = forest.routed(with_columns(queries, floor="double('-inf')"), is_first=True)
+        found = settle(forest.search(first, k, exclude_own_id))
+        floor = named(floor=f"IF(count_if(overflow >= 0) = {k:d}, double(min(score)), NULL)")
+        floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(*floor)
+        informed = with_columns(queries.join(floors, "vec_id", "left"), floor="coalesce(floor, double('-inf'))")
+        found = found.union(forest.search(forest.routed(informed, is_first=False), k, exclude_own_id))
+    score = "IF(overflow = 0, score, raise_error(concat('a score of query ', query_id, ' does not fit a bigint')))"
+    best = top_rows(found, ["query_id"], "overflow DESC, score DESC, vec_id", k)
+    return best.select("query_id", *named(rank="int(row_no)"), "vec_id", *named(score=score))

@@ -2,9 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from runprism.llm.mtree import NO_ROW, MTree
-from runprism.llm.vector_search import quantize, top_matches
+from runprism.llm.vector_search import Forest, quantize, top_matches
 from tests.llm.corpora import with_clashing_columns
 
 
@@ -53,13 +54,37 @@ def test_many_blocks_give_the_same_as_brute_force(spark, like_a_cluster):
 
 
 def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
-    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e30, 1.0]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0]), (None, [9.0, 9.0])]
     vectors = quantize(with_clashing_columns(embeddings(spark, [*rows, *enumerate(unusable, 10)])))
     result = top_matches(vectors, vectors.where("vec_id % 10 = 0"), k=5)
     assert sorted(map(tuple, result.collect())) == [(0, 1, 1, 256 * 128), (0, 2, 2, 0), (0, 3, 3, -256)]
 
 
+def test_long_vectors_take_part_unless_a_returned_score_overflows(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [3.0, 1e30]), (3, [2.0, 0.0]), (4, [-1e30, 0.0])]
+    vectors = quantize(embeddings(spark, rows))
+    result = top_matches(vectors, vectors.where("vec_id = 0"), k=3)
+    assert sorted(map(tuple, result.collect())) == [(0, 1, 1, 65536 * 2 * 10**7), (0, 2, 2, 196608), (0, 3, 3, 131072)]
+    with pytest.raises(PySparkException, match="does not fit"):
+        top_matches(vectors, vectors.where("vec_id = 0"), k=4).collect()
+
+
+def test_on_clustered_vectors_most_trees_are_never_asked(spark):
+    rng = np.random.default_rng(5)
+    floats = (rng.normal(size=(20, 16))[rng.integers(20, size=3000)] + rng.normal(0, 0.02, (3000, 16))).astype("f4")
+    vectors = quantize(embeddings(spark, list(enumerate(floats.tolist()))))
+    queries, whole = vectors.where("vec_id % 50 = 0"), np.floor(floats.astype(float) * 256).astype(int)
+    result = sorted(map(tuple, top_matches(vectors, queries, k=5, block_numbers=1600).collect()))
+    expected = [row for own in range(0, 3000, 50) for row in best_rows(whole, whole[own], 5, own)]
+    assert [vec_id for _, _, vec_id, _ in result] == expected
+
+    forest = Forest.of(vectors, width=16, block_rows=100)
+    first = forest.search(forest.routed(queries.selectExpr("*", "double('-inf') AS floor"), is_first=True), 5, True)
+    floors = first.groupBy("query_id").min("score").selectExpr("query_id AS vec_id", "double(`min(score)`) AS floor")
+    assert forest.routed(queries.join(floors, "vec_id"), is_first=False).count() < 0.2 * 60 * forest.trees.count()
+
+
 def test_an_empty_side_gives_no_rows(spark):
     one, none = quantize(embeddings(spark, [(0, [1.0])])), quantize(embeddings(spark, []))
     assert top_matches(one, none, 5).collect() == top_matches(none, one, 5).collect() == []
