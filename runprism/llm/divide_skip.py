@@ -3,9 +3,11 @@
 A set that shares T elements with a query is on T of the inverted lists of the query's elements. It is then on
 T - L of those that remain without the L longest. Only these short lists are merged; the long ones are
 searched for the few sets that the merge brings up.
+
+Texts from one template share whole passages, whose shingles all have the same list. Equal lists are therefore kept
+once, with a weight. And the heap moves along the lists by pages of neighbouring sets, which numpy counts at once.
 """
 
-import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
@@ -14,10 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from runprism.llm.ragged import bounds_of, owners
+from runprism.llm.ragged import bounds_of, owners, ranges, reduce_rows, run_bounds
+from runprism.llm.words import scramble
 
-# The paper's coefficient for the cost of probing a list against that of merging it.
-_MU = 0.0085
+# The short lists outweigh what a match may lack by so many times that, which leaves few sets to probe for.
+_MERGED_SURPLUS = 1
+# Among near copies the first link leaves no other set wanted, so pages start small and then grow.
+_FIRST_PAGE, _PAGE_GROWTH, _LARGEST_PAGE = 4, 12, 512
 
 
 class Member(NamedTuple):
@@ -30,58 +35,86 @@ class Member(NamedTuple):
 
 
 def merge_skip(
-    entries: Sequence[int], starts: list[int], ends: list[int], needed: int, wanted: bytearray
-) -> Iterator[tuple[int, int]]:
-    """Each wanted value that is in at least `needed` of the sorted lists `entries[start:end]`, and in how many.
+    entries: np.ndarray, lists: list[list[int]], needed: int, wanted: bytearray, page: int = _FIRST_PAGE
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The values whose sorted `lists` of (start, end, weight) in `entries` weigh at least `needed`, and how much.
 
-    The caller may clear flags of `wanted` on the way, and the lists then jump over those values.
+    Pages without a wanted value are jumped over, and the caller may clear flags of `wanted` on the way.
     """
-    heap = [(entries[start], start, end) for start, end in zip(starts, ends, strict=True)]
+    values = memoryview(entries)
+    heap = [(values[start], start, end, weight) for start, end, weight in lists]
     heapify(heap)
-    while len(heap) >= needed:
-        value, popped = heap[0][0], []
-        while heap and heap[0][0] == value:
+    while heap:
+        popped, weight = [], 0
+        while heap and weight + heap[0][3] < needed:
             popped.append(heappop(heap))
-        if len(popped) >= needed:
-            if wanted[value]:
-                yield value, len(popped)
-            target = wanted.find(1, value + 1)
-        else:
-            popped += [heappop(heap) for _ in range(needed - 1 - len(popped))]
-            target = wanted.find(1, heap[0][0])
-        if target < 0:
+            weight += popped[-1][3]
+        # The popped lists are too light by themselves, so no value before the heap's least can have enough.
+        if not heap or (first := wanted.find(1, heap[0][0])) < 0:
             return
-        for _, at, end in popped:
-            if (at := bisect_left(entries, target, at, end)) < end:
-                heappush(heap, (entries[at], at, end))
+        while heap and heap[0][0] < first + page:
+            popped.append(heappop(heap))
+        stretches = []
+        for _, at, end, weight in popped:
+            at = bisect_left(values, first, at, end)
+            after = bisect_left(values, first + page, at, end)
+            stretches.append((at, after - at, weight))
+            if after < end:
+                heappush(heap, (values[after], after, end, weight))
+        starts, lengths, weights = np.array(stretches).T
+        sums = np.bincount(entries[ranges(starts, lengths)] - first, np.repeat(weights, lengths))
+        found = np.flatnonzero(sums >= needed)
+        yield found + first, sums[found].astype(np.int64)
+        page = min(page * _PAGE_GROWTH, _LARGEST_PAGE)
+
+
+def _shared_lists(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct lists of two or more holders, their bounds, and for how many elements each stands."""
+    elements = np.concatenate(sets)
+    order = np.argsort(elements, kind="stable")
+    lengths = np.diff(run_bounds(elements[order]))
+    holders = owners(bounds_of(list(map(len, sets))))[order[np.repeat(lengths > 1, lengths)]]
+    lengths = lengths[lengths > 1]
+    bounds = bounds_of(lengths)
+
+    hashes = reduce_rows(np.add, scramble(holders.astype(np.uint64) + np.uint64(1)), bounds)
+    _, firsts, kinds = np.unique(hashes, return_index=True, return_inverse=True)
+    own = np.arange(len(lengths))
+    twin = np.where(lengths[firsts[kinds]] == lengths, firsts[kinds], own)
+    differs = reduce_rows(np.logical_or, holders != holders[ranges(bounds[twin], lengths)], bounds)
+    weights = np.bincount(np.where(differs, own, twin), minlength=len(own))
+    return holders[np.repeat(weights > 0, lengths)], bounds_of(lengths[weights > 0]), weights[weights > 0]
 
 
 class _InvertedLists:
     """All lists end to end in one sorted array, as `list number * number of sets + set number`."""
 
     def __init__(self, sets: Sequence[np.ndarray], is_indexed: np.ndarray):
-        self.bounds = bounds_of([len(each) for each in sets])
-        self.list_keys = np.unique(np.concatenate(sets), return_inverse=True)[1] * len(sets)
-        holder = owners(self.bounds)
-        self.postings = np.sort((self.list_keys + holder)[is_indexed[holder]])
-        self.entries = memoryview(self.postings % len(sets))
+        holders, bounds, self.weights = _shared_lists(sets)
+        self.own_lists = owners(bounds)[np.argsort(holders, kind="stable")]
+        self.own_bounds = bounds_of(np.bincount(holders, minlength=len(sets)))
+        self.postings = (owners(bounds) * len(sets) + holders)[is_indexed[holders]]
+        self.entries = holders[is_indexed[holders]]
 
     def search(self, query: int, among: range, needed: int, wanted: bytearray) -> Iterator[tuple[int, int]]:
         """The wanted sets `among` a range that share at least `needed` elements with set `query`, and how many."""
-        keys = self.list_keys[self.bounds[query] : self.bounds[query + 1]]
+        own = self.own_lists[self.own_bounds[query] : self.own_bounds[query + 1]]
+        keys, weights = own * len(wanted), self.weights[own]
         starts, ends = self.postings.searchsorted(keys + among.start), self.postings.searchsorted(keys + among.stop)
-        if (filled := np.count_nonzero(ends > starts)) < needed:
+        longest_first = np.argsort(starts - ends)[: np.count_nonzero(ends > starts)]
+        weight_so_far = bounds_of(weights[longest_first])
+        if weight_so_far[-1] < needed:
             return
-        longest_first = np.argsort(starts - ends)[:filled]
-        longest = ends[longest_first[0]] - starts[longest_first[0]]
-        set_aside = min(needed - 1, int(needed / (_MU * math.log2(longest) + 1)))
-        long_keys, short = np.sort(keys[longest_first[:set_aside]]), longest_first[set_aside:]
-        merged = merge_skip(self.entries, starts[short].tolist(), ends[short].tolist(), needed - set_aside, wanted)
-        for candidate, overlap in merged:
-            probes = long_keys + candidate
-            overlap += np.count_nonzero(self.postings.take(self.postings.searchsorted(probes), mode="clip") == probes)
-            if overlap >= needed:
-                yield candidate, int(overlap)
+        most_aside = max(needed - 1 - _MERGED_SURPLUS * (weight_so_far[-1] - needed), 0)
+        long, short = np.split(longest_first, [weight_so_far.searchsorted(most_aside, side="right") - 1])
+
+        lists, flags = np.column_stack([starts, ends, weights])[short].tolist(), np.frombuffer(wanted, bool)
+        for found, overlaps in merge_skip(self.entries, lists, needed - weight_so_far[len(long)], wanted):
+            found, overlaps = found[flags[found]], overlaps[flags[found]]
+            probes = keys[long, None] + found
+            overlaps += weights[long] @ (self.postings.take(self.postings.searchsorted(probes), mode="clip") == probes)
+            matches = np.column_stack([found, overlaps])[overlaps >= needed].tolist()
+            yield from (match for match in matches if wanted[match[0]])
 
 
 def find_links(members: Sequence[Member], threshold: Fraction, spanning: bool) -> Iterator[tuple[Member, Member, int]]:

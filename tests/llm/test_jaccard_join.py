@@ -47,14 +47,18 @@ def corpus_with_copies(seed: int) -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("needed", range(1, 8))
-def test_merge_skip_finds_the_values_on_enough_lists(needed):
+@pytest.mark.parametrize("page", [1, 7, 128])
+@pytest.mark.parametrize("needed", range(1, 15, 2))
+def test_merge_skip_finds_the_values_on_enough_lists(needed, page):
     rng = random.Random(needed)
-    lists = [sorted(rng.sample(range(60), rng.randint(1, 50))) for _ in range(8)]
+    lists = [(sorted(rng.sample(range(60), rng.randint(1, 50))), rng.randint(1, 3)) for _ in range(8)]
     wanted = bytearray(rng.random() < 0.8 for _ in range(60))
-    ends = list(accumulate(map(len, lists)))
-    found = merge_skip(sum(lists, []), [0, *ends[:-1]], ends, needed, wanted)
-    assert dict(found) == {value: n for value, n in Counter(sum(lists, [])).items() if n >= needed and wanted[value]}
+    ends = accumulate(len(values) for values, _ in lists)
+    spans = [[end - len(values), end, weight] for (values, weight), end in zip(lists, ends, strict=True)]
+    pages = merge_skip(np.concatenate([values for values, _ in lists]), spans, needed, wanted, page)
+    found = [(value, n) for values, sums in pages for value, n in zip(values, sums, strict=True) if wanted[value]]
+    weights = Counter(value for values, weight in lists for value in values * weight)
+    assert found == sorted((value, n) for value, n in weights.items() if n >= needed and wanted[value])
 
 
 @pytest.mark.parametrize("threshold", [Fraction(text) for text in ("0.1", "0.5", "0.85", "1")])
@@ -83,6 +87,27 @@ def test_equals_brute_force_however_buckets_are_split(spark, like_a_cluster, wid
     assert sorted(map(tuple, join.pairs().collect())) == sorted(link for link in links if firsts >= set(link[:2]))
 
 
+def test_no_link_is_lost_when_more_shingles_are_frequent_than_tasks_are_told_of(spark, monkeypatch):
+    monkeypatch.setattr("runprism.llm.shingles._MAX_FREQUENT", 30)
+    texts = corpus_with_copies(6)
+    sets = {number: shingles_of(text, 4) for number, text in enumerate(texts)}
+    components = JaccardJoin.of(documents(spark, enumerate(texts)), 4, 0.85).components()
+    assert by_id(components, "component_id") == least_ids(sets, similar_pairs(sets, Fraction("0.85")))
+
+
+def test_a_family_from_one_template_equals_brute_force(spark):
+    rng = random.Random(17)
+    template = random_words(rng, 300)
+    texts = [
+        " ".join(f"{word}-{rng.randrange(3)}" if at % 15 == 7 else word for at, word in enumerate(template))
+        for _ in range(600)
+    ]
+    sets = {number: frozenset(map(hash, shingles_of(text, 4))) for number, text in enumerate(texts)}
+    links = similar_pairs(sets, Fraction("0.85"))
+    components = JaccardJoin.of(documents(spark, enumerate(texts)), 4, 0.85).components()
+    assert len(links) > 100 and by_id(components, "component_id") == least_ids(sets, links)
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     rng = random.Random(14)
     words, long = random_words(rng, 103), random_words(rng, 200_000)
