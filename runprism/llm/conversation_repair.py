@@ -28,7 +28,6 @@ from runprism.workers import record_batches
 SEGMENT_TURNS = 1024
 
 _FAULTS = {"blank": role_runs.BLANK, "duplicate": role_runs.DUPLICATE, "truncated": role_runs.TRUNCATED}
-_CONTENT = ["conv_id", "digest"]
 _SEGMENTS_AT_ONCE = 256
 
 
@@ -61,7 +60,7 @@ def _plan(planner: RunPlanner, segment: dict) -> tuple:
 
 def _contents(turns: DataFrame) -> DataFrame:
     filled = turns.selectExpr("conv_id", "turn", "coalesce(role, ' ') AS role", "coalesce(text, ' ') AS text")
-    return with_columns(filled, digest="unhex(sha2(concat(length(role), ':', role, text), 256))")
+    return with_columns(filled, digest="unhex(sha2(concat(to_json(struct(conv_id, role)), text), 256))")
 
 
 def _with_faults(contents: DataFrame) -> DataFrame:
@@ -69,24 +68,24 @@ def _with_faults(contents: DataFrame) -> DataFrame:
     order = ["conv_id", "turn", "role", "text", "origin"]
     ranged = contents.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order)
     last_character = f"right(trim(TRAILING {literal(' \t\n\v\f\r')} FROM text), 1)"
-    placed = settle(
-        ranged.sortWithinPartitions(*order).select(
-            *_CONTENT, "turn", "role", *named(place="monotonically_increasing_id()", ending=last_character)
-        )
-    )
-    firsts = placed.groupBy(*_CONTENT).agg(*named(first_seen="min(place)", copies="count(*)")).where("copies > 1")
+    marks = named(place="monotonically_increasing_id()", ending=last_character)
+    placed = settle(ranged.sortWithinPartitions(*order).select("conv_id", "digest", "turn", "role", *marks))
+    firsts = placed.groupBy("digest").agg(*named(first_seen="min(place)", copies="count(*)")).where("copies > 1")
     fault = """CASE WHEN ending = '' THEN 'blank'
                     WHEN place > first_seen THEN 'duplicate'
                     WHEN ending NOT IN ('.', '!', '?') THEN 'truncated' END"""
-    return attach(placed, firsts, _CONTENT, "left").select(*_CONTENT, "turn", "role", "place", *named(fault=fault))
+    return with_columns(attach(placed, firsts, ["digest"], "left"), fault=fault)
 
 
 def _segments(judged: DataFrame, length: int) -> DataFrame:
     initial = "IF(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), 'x')"
     symbol = f"concat({initial}, {lookup('fault', _FAULTS, literal(role_runs.SOUND))})"
-    symbols = f"array_join(sort_array(collect_list(struct(place, {symbol} AS symbol))).symbol, '')"
-    by_segment = judged.groupBy("conv_id", *named(segment=f"place DIV {length:d}"))
-    return by_segment.agg(*named(first_place="min(place)", symbols=symbols)).drop("segment")
+    turns = f"sort_array(collect_list(struct(place, {symbol} AS symbol, turn, role, fault, digest)))"
+    return (
+        judged.groupBy("conv_id", *named(segment=f"place DIV {length:d}"))
+        .agg(*named(turns=turns))
+        .selectExpr("conv_id", "turns[0].place AS first_place", "array_join(turns.symbol, '') AS symbols", "turns")
+    )
 
 
 @dataclass(frozen=True)
@@ -104,7 +103,6 @@ class ConversationRepair:
     """
 
     contents: DataFrame
-    judged: DataFrame
     plans: DataFrame
 
     @classmethod
@@ -116,8 +114,7 @@ class ConversationRepair:
         if min(prices) < 0 or not prices.insert:
             raise ValueError("no price may be negative, and an insert has to cost something")
         contents = _contents(turns)
-        judged = settle(_with_faults(contents))
-        segments = settle(_segments(judged, segment_turns))
+        segments = settle(_segments(_with_faults(contents), segment_turns))
 
         long_ones = segments.groupBy("conv_id").count().where("count > 1").select("conv_id")
         crossing = _planned(RunPlanner.crossing, prices, "costs array<double>, ranks array<tinyint>", F.col("symbols"))
@@ -133,57 +130,60 @@ class ConversationRepair:
         shape = "cost bigint, audit string, steps array<struct<edit string, row int, new_role string>>"
         plan = _planned(_plan, prices, shape, F.struct("symbols", "entry", "leave"))
         plans = segments.join(borders, "first_place", "left").withColumn("plan", plan)
-        return cls(contents, judged, settle(plans.select(*segments.columns, "plan.*")))
+        return cls(contents, settle(plans.select(*segments.columns, "plan.*")))
 
     def edits(self) -> DataFrame:
         """One row per edit, numbered from 0 in `step`: its initial, the row it is about, and any `new_role`."""
         offsets = self.plans.select(
             "first_place", *named(offset=sum_before("length(audit)", ["conv_id"], "first_place"))
         )
-        steps = (
+        return (
             self.plans.join(offsets, "first_place")
-            .selectExpr("conv_id", "first_place", "offset", "posexplode(steps) AS (step, each)")
-            .selectExpr("conv_id", "offset + step AS step", "each.*", "first_place + each.row AS place")
+            .selectExpr("conv_id", "offset", "posexplode(transform(steps, s -> struct(s, get(turns, s.row) AS used)))")
+            .selectExpr("conv_id", "offset + pos AS step", "col.s.edit", "col.s.new_role", "col.used.*")
+            .drop("place", "symbol")
         )
-        of_rows = steps.join(self.judged.drop("conv_id"), "place")
-        return of_rows.unionByName(steps.where("edit = 'I'"), allowMissingColumns=True).drop("place", "row")
 
     def repaired(self) -> DataFrame:
         """The repaired turns, in the order of `step`. An inserted one has no `turn` and an empty text."""
-        edits = self.edits().selectExpr(*_CONTENT, "step", "turn", "coalesce(new_role, role) AS role", "edit")
-        texts = first_rows(self.contents.select(*_CONTENT, "text"), _CONTENT, "digest")
-        staying = attach(edits.where("edit IN ('K', 'R')"), texts, _CONTENT)
-        return staying.unionByName(with_columns(edits.where("edit = 'I'"), text="''")).drop("digest")
+        edits = with_columns(self.edits(), role="coalesce(new_role, role)").where("edit != 'D'")
+        # An inserted turn gets a key that matches no text, and that spreads such turns over the partitions.
+        keyed = with_columns(edits, digest="coalesce(digest, binary(string(xxhash64(conv_id, step))))")
+        texts = first_rows(self.contents.select("digest", "text"), ["digest"], "digest")
+        filled = keyed.join(texts, "digest", "left").fillna({"text": ""})
+        return filled.select("conv_id", "step", "turn", "role", "text", "edit")
 
     def report(self) -> DataFrame:
         """Per conversation: its faults, `illegal` neighbouring roles, and the `cost` and `audit` of its edits.
 
         `gaps` counts the missing turn numbers, and is null if they are more than a bigint holds.
         """
-        gaps = "try_cast(decimal_max - decimal_min + 1 - turns AS bigint)"
-        extremes = {f"decimal_{side}": f"CAST({side}(turn) AS decimal(20))" for side in ("min", "max")}
-        faults = {fault: f"count_if(fault = '{fault}')" for fault in _FAULTS}
-        counts = (
-            self.judged.groupBy("conv_id")
-            .agg(*named(**extremes, **faults, turns="count(DISTINCT turn)"))
-            .selectExpr("conv_id", f"IF(turns = 0, 0L, {gaps}) AS gaps", *_FAULTS)
+        legal, previous = literal("(?=s.u|u.a|a.u)"), over(["conv_id"], "first_place")
+        within = named(
+            first_turn="turns[0].turn",
+            least_turn="array_min(turns.turn)",
+            last_turn="array_max(turns.turn)",
+            numbers="size(array_distinct(array_compact(turns.turn)))",
+            illegal=f"size(turns) - 1 - regexp_count(symbols, {legal})",
+            first_symbol="left(symbols, 2)",
+            last_symbol="right(symbols, 2)",
+            **{fault: f"regexp_count(symbols, '{mark}')" for fault, mark in _FAULTS.items()},
         )
-        legal = literal("(?=s.u|u.a|a.u)")
-        ends = self.plans.select(
-            "conv_id",
-            "first_place",
-            "cost",
-            "audit",
-            *named(first="left(symbols, 1)", last="right(symbols, 2)"),
-            *named(within=f"length(symbols) DIV 2 - 1 - regexp_count(symbols, {legal})"),
+        segments = with_columns(
+            self.plans.select("conv_id", "first_place", "cost", "audit", *within),
+            continues_turn=f"lag(last_turn) {previous} = first_turn",
+            follows_illegally=f"concat(lag(last_symbol) {previous}, first_symbol) NOT RLIKE {legal}",
         )
-        across = f"concat(lag(last) {over(['conv_id'], 'first_place')}, first) NOT RLIKE {legal}"
-        totals = named(
-            illegal="sum(within) + count_if(across)",
-            cost="sum(cost)",
-            audit="array_join(sort_array(collect_list(struct(first_place, audit))).audit, '')",
+        missing = "CAST(max(last_turn) AS decimal(20)) - min(least_turn) + 1 - sum(numbers) + count_if(continues_turn)"
+        return segments.groupBy("conv_id").agg(
+            *named(
+                gaps=f"try_cast(coalesce({missing}, 0) AS bigint)",
+                **{fault: f"sum({fault})" for fault in _FAULTS},
+                illegal="sum(illegal) + count_if(follows_illegally)",
+                cost="sum(cost)",
+                audit="array_join(sort_array(collect_list(struct(first_place, audit))).audit, '')",
+            )
         )
-        return attach(counts, with_columns(ends, across=across).groupBy("conv_id").agg(*totals), ["conv_id"])
 
 
 def transcript_digests(repaired: DataFrame) -> DataFrame:
