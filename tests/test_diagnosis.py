@@ -102,7 +102,7 @@ def test_rules_on_a_run_store_agree_with_the_logs_and_with_all_their_definitions
     assert {tuple(row[:3]): row.finding_count for row in stored if row.rule_name in rule_of.values()} == expected
 
     loading.publish_run_store(spark, str(tmp_path / "runs"), str(tmp_path / "tables"))
-    published = {folder.stem: f"{folder}/*.parquet" for folder in (tmp_path / "tables/v000001").iterdir()}
+    published = {folder.stem: f"{folder}/*.parquet" for folder in (tmp_path / "tables/v000001").glob("*.parquet")}
     assert {tuple(row[:3]): row.finding_count for row in stored} == Counter(
         (row["app_id"], row["attempt_id"], rule.name)
         for rule in all_rules()
