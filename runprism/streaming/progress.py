@@ -17,10 +17,12 @@ class StageProgress:
 
     spark: SparkSession
     path: str
+    forget_after_seconds: int | None = None
 
     def follow(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Publish new counts after every batch of a stream of `event_log_lines`, open files included."""
-        return runner.start(tallies.changed_tallies(classify(lines)), self._publish, self.path, interval)
+        changed = tallies.changed_tallies(classify(lines), forget_after_seconds=self.forget_after_seconds)
+        return runner.start(changed, self._publish, self.path, interval)
 
     def read(self) -> DataFrame:
         return tallies.totals(self._tables.read("tallies"), LOG_STAGE, tallies.TASK_COUNTERS)

@@ -2,10 +2,12 @@
 
 With an `interval` such as '1 minute' they run until stopped; without one they process what has
 arrived. Running again with the same `output` resumes. Without `output` they start afresh in scratch space.
+`forget_after_seconds` lets ended tasks and jobs leave the state store; their counts stay.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runprism.sources.log_steps import QUIET_SECONDS
 from runprism.sources.log_stream import BYTES_PER_BATCH
 from runprism.store.folders import scratch_folder
 from runprism.streaming.board import ApplicationBoard
@@ -39,9 +41,10 @@ def stream_stage_progress(
     output: str | None = None,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    forget_after_seconds: int | None = None,
 ) -> DataFrame:
     """Keep counts of active, done, failed and killed tasks per stage as log events arrive."""
-    progress = StageProgress(spark, output or scratch_folder(spark, "progress"))
+    progress = StageProgress(spark, output or scratch_folder(spark, "progress"), forget_after_seconds)
     lines = stream_table(stateful_session(spark), folder, "event_log_lines", files_per_batch)
     progress.follow(lines, interval).awaitTermination()
     return progress.read()
@@ -61,14 +64,21 @@ def stream_application_status(
 
 
 def follow_logs(
-    spark: SparkSession, folder: str, output: str, interval: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    interval: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    quiet_seconds: int = QUIET_SECONDS,
+    forget_after_seconds: int | None = None,
 ) -> DataFrame:
     """Store the events of a log folder while its files grow, roll and close, and keep a board of their progress."""
-    follower = LogFollower(spark, output)
+    follower = LogFollower(spark, output, forget_after_seconds)
+    limits = {"bytes_per_batch": bytes_per_batch, "quiet_seconds": quiet_seconds}
     if interval:
-        follower.follow(folder, interval, bytes_per_batch=bytes_per_batch).awaitTermination()
+        follower.follow(folder, interval, **limits).awaitTermination()
     else:
-        follower.catch_up(folder, bytes_per_batch=bytes_per_batch)
+        follower.catch_up(folder, **limits)
     return follower.board()
 
 

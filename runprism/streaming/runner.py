@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 from runprism.session import derived_session
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKS_DB = {
+_STATEFUL = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # State that can time out would otherwise have Spark run empty batches without end.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
 def stateful_session(spark: SparkSession) -> SparkSession:
     """A session whose streams keep their state off the heap, and save only what a batch changes."""
-    return derived_session(spark, _ROCKS_DB)
+    return derived_session(spark, _STATEFUL)
 
 
 def start(

@@ -1,6 +1,7 @@
 """Streams give the batch answer, however their input is cut up, repeated, reordered or interrupted."""
 
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -96,6 +97,21 @@ def test_a_batch_touches_only_its_own_state_and_leaves_no_scratch_folder(spark,
     assert set(scratch.iterdir()) == before
 
 
+def test_ended_work_leaves_the_state_store_and_keeps_its_counts(spark, tmp_path):
+    band = tallies.IDS_PER_BAND
+    lines = log_lines({"log": [*map(task_end, range(3 * band - 1)), task_start(3 * band), task_end(9 * band)]})
+    late = log_lines({"log": [*[""] * len(lines), task_end(3 * band - 1), task_end(3 * band)]})[-2:]
+    progress, seen = StageProgress(spark, str(tmp_path / "out"), forget_after_seconds=1), []
+    for delivery in (lines[:-1], lines[-1:], late):
+        deliver(tmp_path, "event_log_lines", arrow_table("event_log_lines", delivery))
+        query = progress.follow(stream_table(stateful_session(spark), str(tmp_path), "event_log_lines"))
+        query.awaitTermination()
+        (counts,) = rows(progress.read(), "active_tasks", "done_tasks")
+        seen.append((query.lastProgress.stateOperators[0].numRowsTotal, *counts))
+        time.sleep(1)
+    assert seen == [(4, 1, 3 * band - 1), (2, 1, 3 * band), (2, 0, 3 * band + 2)]
+
+
 def test_a_replayed_batch_is_stored_once_and_a_lost_checkpoint_is_noticed(spark, tmp_path):
     tables = BatchTables(spark, str(tmp_path), {"numbers": Table(["id"])})
     for batch_no in (0, 1, 1, 2, 3, 3):
