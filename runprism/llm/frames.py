@@ -26,6 +26,17 @@ def settle(frame: DataFrame) -> DataFrame:
             conf.set(_RELEASE_SHUFFLE_FILES, before)
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt evenly if their files give fewer splits than there are cores.
+
+    This suits work that costs far more than a shuffle. It moves less than one split per core, and a larger input not
+    at all.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_narrow = 0 < len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() < cores
+    return rows.repartition(cores) if is_narrow else rows
+
+
 def hashed(findings: DataFrame) -> DataFrame:
     """The narrow side of a join with documents. It grows with them, so the plan is a hash join at every size.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from runprism.functions.columns import named
 from runprism.llm.batches import pooled, sliced
 from runprism.llm.byte_tokenizers import TokenizerFile
-from runprism.llm.frames import settle
+from runprism.llm.frames import over_all_cores, settle
 from runprism.llm.ragged import (
     as_lists,
     bounds_of,
@@ -164,7 +164,7 @@ class TokenAlignment:
 
     @classmethod
     def of(cls, docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> "TokenAlignment":
-        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+        texts = over_all_cores(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
         tokens = texts.mapInArrow(partial(_tokenize, files=[a, b]), _STORED)
         stored = settle(tokens.withColumn("row_id", F.monotonically_increasing_id()))
         return cls(stored, {"a": a.load().lengths, "b": b.load().lengths})
