@@ -13,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runprism.functions.columns import named, total, with_columns
+from runprism.functions.columns import let, literal, named, total, with_columns
 from runprism.llm.batches import map_texts
-from runprism.llm.frames import settle, with_fields
+from runprism.llm.bloom import sift
+from runprism.llm.frames import settle, spare_name, with_fields
 from runprism.llm.ragged import as_lists, owners, pack, ranges, run_bounds, stretches, unpack
 from runprism.llm.wu_manber import Patterns
 from runprism.operators.ranking import sum_before
@@ -29,6 +30,9 @@ _ITEM_LINKS_AT_ONCE = 1 << 20
 
 # Each byte lower-cased, or 0 if it is ASCII and neither a letter nor a digit.
 _FOLDED = np.array([ord(chr(byte).lower()) * chr(byte).isalnum() if byte < 128 else byte for byte in range(256)], "u1")
+_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# What comes before the first word, and then each word with what follows it.
+_PIECES = rf"\A[{_SEPARATORS}]++|[^{_SEPARATORS}]++[{_SEPARATORS}]*+"
 
 
 def _words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -184,3 +188,44 @@ def drop_contaminated(docs: DataFrame, findings: DataFrame, max_share: float = 0
     tainted = findings.where(F.col("n_hit") > max_share * F.col("n_words"))
     keys = tainted.select(F.struct("doc_id", "text_hash").alias("key"))
     return docs.join(keys, F.struct(docs["doc_id"], F.xxhash64(docs["text"])) == keys["key"], "left_anti")
+
+
+def _without(spans: str, margin: int) -> str:
+    """`text` without the words of `spans`. A space is put before it, so that word i is always piece i + 2."""
+    starts = f"concat(array(-1L), transform({spans}, span -> span.end + {margin:d}))"
+    ends = f"concat(transform({spans}, span -> greatest(span.start - {margin:d}, 0)), array(size(pieces) - 1L))"
+    kept = "IF(low < high, array_join(slice(pieces, int(low + 2), int(high - low)), ''), '')"
+    joined = f"substring(array_join(zip_with({starts}, {ends}, (low, high) -> {kept}), ''), 2)"
+    return let("pieces", f"regexp_extract_all(concat(' ', text), {literal(_PIECES)}, 0)", joined)
+
+
+def cut_contaminated(docs: DataFrame, findings: DataFrame, margin: int = 0) -> DataFrame:
+    """Every row of `docs`, with the spans of `find_contamination` and `margin` words around them cut from its `text`.
+
+    A word goes with the spaces and punctuation after it; all else stays as it was spelled. Words that a cut brings
+    together are not searched again. Texts without a hit, null and empty ones among them, and all other columns are
+    unchanged. Repeated rows and rows without an id are each cut, and few documents without a hit are shuffled.
+    """
+    if margin < 0:
+        raise ValueError("a margin cannot be negative")
+    key, spans = spare_name(docs, "key"), spare_name(docs, "spans")
+    tainted = settle(findings.where("n_hit > 0").select("doc_id", "text_hash", "spans"))
+    suspects, clean = sift(docs.where("doc_id IS NOT NULL"), tainted)
+    keyed = suspects.union(docs.where("doc_id IS NULL")).withColumn(
+        key, F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    )
+    cuts = tainted.select(F.struct("doc_id", "text_hash").alias(key), F.col("spans").alias(spans))
+    cut = with_columns(keyed.join(cuts, key, "left"), text=f"IF({spans} IS NULL, text, {_without(spans, margin)})")
+    return clean.union(cut.drop(key, spans))
+
+
+def leaked_items(benchmark: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each `item_id`, as a string, with the `n_documents` of `findings` that quote it, and the least of their ids.
+
+    For a model that is already trained, the items with no document are those on which its score can be trusted.
+    Items without an id are left out, and repeated ones are listed once.
+    """
+    quotes = findings.selectExpr("doc_id", "explode(item_ids) AS item_id", "1L AS quoted")
+    items = benchmark.selectExpr("string(item_id) AS item_id", "0L AS quoted").where("item_id IS NOT NULL")
+    by_item = quotes.unionByName(items, allowMissingColumns=True).groupBy("item_id")
+    return by_item.agg(*named(n_documents="sum(quoted)", first_doc_id="min(doc_id)"))

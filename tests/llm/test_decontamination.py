@@ -3,11 +3,13 @@
 import random
 import re
 import string
+from collections import Counter
+from itertools import count
 
 import numpy as np
 import pytest
 
-from runprism.llm.decontamination import drop_contaminated, find_contamination
+from runprism.llm.decontamination import cut_contaminated, drop_contaminated, find_contamination, leaked_items
 from runprism.llm.tables import SCHEMAS
 from runprism.llm.wu_manber import Patterns
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, random_words, with_clashing_columns
@@ -80,7 +82,7 @@ def test_equals_brute_force(spark, like_a_cluster, window, shard_bytes):
 
     halves = [" ".join(shared.split()[:3]), " ".join(shared.split()[3:6]), " ".join(shared.split()[6:9])]
     texts = [*ODD_TEXTS, *halves, "ärger über all"]
-    texts += [" ".join(piece() for _ in range(count % 5)) for count in range(90)]
+    texts += [" ".join(piece() for _ in range(number % 5)) for number in range(90)]
     texts += [" ".join(piece() for _ in range(2000)), "no id " * 500]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (20, texts[20]), (None, shared)]))
     wanted = {doc_id: brute_force(text, items, window) for doc_id, text in [*enumerate(texts), (None, shared)]}
@@ -98,6 +100,35 @@ def test_contaminated_documents_are_dropped_with_their_copies(spark):
     assert "text:string" not in plan_text(findings)
 
 
+def without_words(text, spans, margin):
+    gone, numbers = {at for start, end in spans for at in range(start - margin, end + margin)}, count()
+    word = r"[0-9A-Za-z\x80-\U0010FFFF]"
+    return text and re.sub(rf"{word}+(?:(?!{word})[\s\S])*", lambda piece: piece[0] * (next(numbers) not in gone), text)
+
+
+def test_hit_words_are_cut_out_and_leaked_items_counted(spark, like_a_cluster):
+    rng = random.Random(5)
+    items = [(1, "secret answer"), (2, "東京 🙂 x y"), (2, "zz"), (3, "never"), (None, "no id")]
+    words = ["Secret", "answer", "東京", "🙂", "x", "y", "zz", "no", "id", "ok"]
+    gaps = [" ", ", ", "\n\n", "_", "\x00["]
+    texts = ["".join(rng.choice(gaps) + rng.choice(words) for _ in range(length)) for length in [*range(60), 20_000]]
+    rows = [*enumerate([*ODD_TEXTS, *texts]), *[(None, "zz"), (900, "(A secret, ANSWER!) Stays.")] * 2, (900, "ok")]
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "1 AS pieces", "1 AS span", "1 AS low")
+    findings = find_contamination(docs, benchmark(spark, items), window=3)
+    known = {row: brute_force(row[1], items, 3) for row in rows}
+    for margin in (2, 0):
+        cut = cut_contaminated(docs, findings, margin)
+        left = Counter(map(tuple, cut.select("doc_id", "text").collect()))
+        assert left == Counter((row[0], without_words(row[1], known[row][2], margin)) for row in rows)
+    assert left[900, "(A Stays."] == 2 and cut.columns == docs.columns
+    assert cut_contaminated(docs.limit(0), findings.limit(0)).collect() == []
+
+    quoting = {item: [row[0] for row, result in known.items() if item in result[3]] for item in "123"}
+    assert sorted(map(tuple, leaked_items(benchmark(spark, items), findings).collect())) == [
+        (item, len(ids), min(set(ids) - {None}, default=None)) for item, ids in quoting.items()
+    ]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "some words")]), benchmark(spark, [(1, "some words")])
     assert find_contamination(docs.limit(0), items).collect() == []
