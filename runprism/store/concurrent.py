@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,7 @@ _JOBS_AT_ONCE = 8
 
 
 def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """`job(item)` for every item, in order. The jobs keep the caller's job group and scheduler pool."""
+    """`job(item)` for every item, in order. The jobs keep the caller's job group, scheduler pool and scratch scope."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

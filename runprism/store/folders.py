@@ -4,8 +4,9 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ SHORT_PAGES = {"parquet.page.row.count.limit": 1000}
 
 _SCHEMA_FILE = "_schema.json"
 
+_SCOPED_FOLDERS: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -61,7 +64,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under `spark.checkpoint.dir`, which is removed when the application ends.
+    """A new folder under `spark.checkpoint.dir`, which is removed when its `scratch_scope` or the application ends.
 
     Every executor must reach it, so only a local session may fall back to a temporary folder.
     """
@@ -75,9 +78,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, hadoop_path = _locate(spark, folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    _SCOPED_FOLDERS.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the jobs within make, so that a long-lived session does not pile them up.
+
+    Results may read from those folders, so save them before the scope ends. Other threads' folders are left alone.
+    """
+    made: list[str] = []
+    token = _SCOPED_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(token)
+        for folder in made:
+            file_system, hadoop_path = _locate(spark, folder)
+            if file_system.delete(hadoop_path, True):
+                file_system.cancelDeleteOnExit(hadoop_path)
+
+
 def write_table(frame: DataFrame, path: str, partition: str | None = None) -> None:
     frame.write.options(**SHORT_PAGES).parquet(path, partitionBy=partition)
 
