@@ -7,6 +7,7 @@ arrived. Running again with the same `output` resumes. Without `output` they sta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runprism.eventlog import stages
 from runprism.sources.log_steps import QUIET_SECONDS
 from runprism.sources.log_stream import BYTES_PER_BATCH
 from runprism.store.folders import scratch_folder
@@ -85,3 +86,13 @@ def follow_logs(
 def log_board(spark: SparkSession, output: str) -> DataFrame:
     """The board that `follow_logs` last published to `output`. It can be read while that job runs."""
     return LogFollower(spark, output).board()
+
+
+def stage_board(spark: SparkSession, output: str) -> DataFrame:
+    """The active, done, failed and killed tasks of each stage attempt, as `follow_logs` last published them."""
+    return LogFollower(spark, output).stages()
+
+
+def diagnose_followed_logs(spark: SparkSession, output: str) -> DataFrame:
+    """The stages that are skewed, spill or collect much garbage, by the tasks that `follow_logs` has seen end."""
+    return stages.problems(LogFollower(spark, output).events())
