@@ -17,6 +17,7 @@ from runprism.sources import queries as sources
 from runprism.sources.archives import ingest_archive_folder
 from runprism.sources.audit import audit_logs
 from runprism.sources.log_files import ingest_log_folder
+from runprism.sources.refresh import refresh_from_folder
 from runprism.sources.snapshots import load_snapshot_folder
 from runprism.streaming import queries as streaming
 
@@ -31,7 +32,9 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+_FILE_JOBS = (ingest_log_folder, ingest_archive_folder, refresh_from_folder, load_snapshot_folder, audit_logs)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    **{job.__name__: job for job in (ingest_log_folder, ingest_archive_folder, load_snapshot_folder, audit_logs)},
+    **{job.__name__: job for job in _FILE_JOBS},
     **jobs_in(sources, loading, eventlog, analysis, listings, plans, rules, compare, streaming),
 }
