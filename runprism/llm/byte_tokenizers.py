@@ -1,13 +1,13 @@
 """Published tokenizers behind one interface: the ids of a text after a leading space, and the bytes of every id.
 
-The libraries do the encoding. They are slow, so they see each distinct stretch between spaces only once.
+The libraries do the encoding. They are slow, so they see only the stretches between spaces that were not met lately.
 """
 
 import json
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,8 @@ _OTHER_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTED_BYTES)), 0x1
 
 _STRETCHES_PER_CALL = 128
 _BYTES_AT_ONCE = 1 << 17
+_REMEMBERED_BYTES = 6 << 20
+_IDS = pa.list_(pa.int32())
 
 
 def _is_visible(data: np.ndarray) -> np.ndarray:
@@ -35,12 +37,36 @@ def _lists(values: pa.Array, bounds: np.ndarray, is_valid: np.ndarray) -> pa.Lis
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values, mask=pa.array(~is_valid))
 
 
+class RecentStretches:
+    """The ids of the stretches that were asked for last, up to `limit` bytes of their text."""
+
+    def __init__(self, limit: int = _REMEMBERED_BYTES):
+        self.limit, self.stretches, self.ids = limit, pa.array([], pa.binary()), pa.array([], _IDS)
+
+    def ids_of(self, distinct: pa.BinaryArray, encode: Callable[[pa.BinaryArray], pa.ListArray]) -> pa.ListArray:
+        """`encode` gets only the stretches that are not remembered."""
+        asked_as = pc.index_in(self.stretches, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        unknown = distinct.filter(places < 0)
+        places[places < 0] = len(self.ids) + np.arange(len(unknown))
+        encoded = (encode(unknown[part]) for part in text_slices(unknown, _BYTES_AT_ONCE))
+        ids = pa.concat_arrays([self.ids, *encoded]).take(places)
+
+        latest_first = pa.concat_arrays([distinct, self.stretches.filter(asked_as < 0)])
+        fits = np.cumsum(pc.binary_length(latest_first).to_numpy()) <= self.limit
+        their_ids = pa.concat_arrays([ids, self.ids.filter(asked_as < 0)])
+        self.stretches, self.ids = latest_first.filter(fits), their_ids.filter(fits)
+        return ids
+
+
 @dataclass(frozen=True)
 class ByteTokenizer:
     """`encode` takes a text that starts with a space, and `tokens` holds the bytes of each id."""
 
     encode: Callable[[str], list[int]]
     tokens: pa.BinaryArray
+    recent: RecentStretches = field(default_factory=RecentStretches)
 
     @cached_property
     def lengths(self) -> np.ndarray:
@@ -58,9 +84,7 @@ class ByteTokenizer:
         coded, bounds = pack(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
         together = _STRETCHES_PER_CALL if self._stops_at_spaces else 1
-        parts = (coded.dictionary[part] for part in text_slices(coded.dictionary, _BYTES_AT_ONCE))
-        distinct = pa.chunked_array([self._of_stretches(part, together) for part in parts], pa.list_(pa.int32()))
-        taken = distinct.combine_chunks().take(coded.indices)
+        taken = self.recent.ids_of(coded.dictionary, partial(self._of_stretches, together=together)).take(coded.indices)
         is_exact = reduce_rows(np.logical_and, taken.is_valid().to_numpy(False), bounds)
         return _lists(taken.values, taken.offsets.to_numpy()[bounds], is_exact)
 
@@ -76,7 +100,7 @@ class ByteTokenizer:
         closes[together - 1 :: together] = closes[-1] = True
         calls = np.append(0, np.flatnonzero(closes) + 1)
         joined = pack(data, bounds[calls])
-        ids = pa.array([self.encode(text.decode()) for text in joined.to_pylist()], pa.list_(pa.int32()))
+        ids = pa.array([self.encode(text.decode()) for text in joined.to_pylist()], _IDS)
         spelled, token_bounds = unpack(self.tokens.take(ids.values))
         exact_calls = pc.equal(pack(spelled, token_bounds[ids.offsets.to_numpy()]), joined)
 
@@ -135,3 +159,11 @@ class TokenizerFile:
 
     def load(self) -> ByteTokenizer:
         return _byte_level(self.content) if self.is_json else _sentence_piece(self.content)
+
+    @cached_property
+    def loaded(self) -> ByteTokenizer:
+        """Loaded once. A worker keeps a broadcast file between tasks, and with it the stretches it has encoded."""
+        return self.load()
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.content, self.is_json)

@@ -35,13 +35,16 @@ class Csr:
         """Each row of the product is the sum of the rows of `other` that the same row of this matrix picks.
 
         A row is summed in a dense accumulator, which reaches only from its least to its greatest column. The
-        accumulators of all rows lie end to end and are filled at once, so this suits banded matrices.
+        accumulators of all rows lie end to end and are filled at once, so this suits banded matrices. Where no row
+        picks more than one, there is nothing to sum.
         """
         starts = other.bounds[self.columns]
         counts = other.bounds[self.columns + 1] - starts
         picked = ranges(starts, counts)
         columns, terms = other.columns[picked], other.values[picked] * np.repeat(self.values, counts)
         term_bounds = bounds_of(counts)[self.bounds]
+        if np.diff(self.bounds).max(initial=0) <= 1:
+            return Csr(term_bounds, columns, terms, other.width)
 
         least = reduce_rows(np.minimum, columns, term_bounds)
         reach = reduce_rows(np.maximum, columns + 1, term_bounds) - least

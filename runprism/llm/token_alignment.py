@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,10 +89,9 @@ def _stored_columns(encoded: list[pa.ListArray], lengths: list[np.ndarray]) -> l
     return [*(pack(ids[side].astype(_id_type(lengths[side])), bounds[side]) for side in (0, 1)), bits(0), bits(1)]
 
 
-def _tokenize(batches: Iterator[pa.RecordBatch], files: list[TokenizerFile]) -> Iterator[pa.RecordBatch]:
-    tokenizers = None
+def _tokenize(batches: Iterator[pa.RecordBatch], files: Broadcast[list[TokenizerFile]]) -> Iterator[pa.RecordBatch]:
     for shard in sliced(batches, "text", _SHARD_BYTES):
-        tokenizers = tokenizers or [file.load() for file in files]
+        tokenizers = [file.loaded for file in files.value]
         encoded = [tokenizer.encode_all(shard["text"]) for tokenizer in tokenizers]
         is_exact = pc.and_(*(lists.is_valid() for lists in encoded))
         chosen = pc.if_else(is_exact, np.arange(len(shard)), None)
@@ -165,8 +165,10 @@ class TokenAlignment:
     @classmethod
     def of(cls, docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> "TokenAlignment":
         texts = over_all_cores(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
-        tokens = texts.mapInArrow(partial(_tokenize, files=[a, b]), _STORED)
+        files = docs.sparkSession.sparkContext.broadcast([a, b])
+        tokens = texts.mapInArrow(partial(_tokenize, files=files), _STORED)
         stored = settle(tokens.withColumn("row_id", F.monotonically_increasing_id()))
+        files.destroy()
         return cls(stored, {"a": a.load().lengths, "b": b.load().lengths})
 
     def overlaps(self) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import accumulate, product
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from runprism.llm import bpe, queries
-from runprism.llm.byte_tokenizers import ByteTokenizer, TokenizerFile
+from runprism.llm.byte_tokenizers import ByteTokenizer, RecentStretches, TokenizerFile
 from runprism.llm.ragged import bounds_of
 from runprism.llm.sparse import Csr
 from runprism.llm.token_alignment import TokenAlignment
@@ -82,8 +83,9 @@ def test_products_equal_dense_ones():
         return Csr(bounds_of(np.count_nonzero(dense, axis=1)), columns, dense[rows, columns], dense.shape[1])
 
     rng = np.random.default_rng(0)
-    for share in (0, 0.05, 0.3, 1):
+    for share, kept in product((0, 0.05, 0.3, 1), (1, np.eye(17, dtype=int)[rng.integers(0, 17, 23)])):
         one, other = (rng.integers(1, 9, (rows, 17)) * (rng.random((rows, 17)) < share) for rows in (23, 11))
+        one *= kept
         got, wanted = sparse(one) @ sparse(other).transposed(), sparse(one @ other.T)
         assert all(np.array_equal(*pair) for pair in zip(vars(got).values(), vars(wanted).values(), strict=True))
 
@@ -97,6 +99,31 @@ def test_encoding_by_stretches_equals_encoding_whole_texts(whole_tokens):
         assert [ids or [] for ids in sides] == [[token[0] for token in side] for side in whole_tokens(text)], text
 
 
+@pytest.mark.parametrize("limit", [0, 200, 1 << 20])
+def test_remembered_stretches_stay_within_their_limit_and_change_no_id(limit):
+    rng = random.Random(3)
+    for tokenizer in (file.loaded for file in FILES):
+        remembering = replace(tokenizer, recent=RecentStretches(limit))
+        for count in (40, 0, 3, 40, 40):
+            texts = pa.array([None, *("".join(rng.choices([*PARTS, "▁"], k=6)) for _ in range(count))], pa.string())
+            wanted = replace(tokenizer, recent=RecentStretches()).encode_all(texts)
+            assert remembering.encode_all(texts).to_pylist() == wanted.to_pylist()
+            assert sum(map(len, remembering.recent.stretches.to_pylist())) <= limit
+
+
+def test_a_remembered_stretch_is_not_encoded_again():
+    calls = []
+
+    def encode(text):
+        calls.append(text)
+        return ["abc".index(word) for word in text.split()]
+
+    tokenizer = ByteTokenizer(encode, pa.array([b" a", b" b", b" c"]))
+    assert tokenizer.encode_all(pa.array(["a b a"])).to_pylist() == [[0, 1, 0]]
+    assert tokenizer.encode_all(pa.array(["b c a"])).to_pylist() == [[1, 2, 0]]
+    assert calls == [" a b", " c"]
+
+
 def test_texts_stay_whole_for_a_vocabulary_whose_tokens_span_words():
     tokenizer = ByteTokenizer({" a b": [0], " a": [1]}.__getitem__, pa.array([b" a b", b" a"]))
     assert tokenizer.encode_all(pa.array(["a b", "a", ""])).to_pylist() == [[0], [1], None]
