@@ -25,7 +25,7 @@ _OTHER_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTED_BYTES)), 0x1
 
 _STRETCHES_PER_CALL = 128
 _BYTES_AT_ONCE = 1 << 17
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 3 << 20
 _IDS = pa.list_(pa.int32())
 
 

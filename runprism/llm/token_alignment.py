@@ -41,7 +41,7 @@ from runprism.llm.sparse import Csr
 PAIRS_PER_BLOCK = 1 << 21
 
 _STORED = "doc_id bigint, a_ids binary, b_ids binary, a_opens binary, b_opens binary"
-_SHARD_BYTES = 6 << 20
+_SHARD_BYTES = 3 << 20
 _TOKENS_AT_ONCE = 1 << 15
 _POOLED_COUNTS = 1 << 20
 
