@@ -8,6 +8,7 @@ Texts are tokenized once, and stored as packed ids with one bit per token for th
 those and never stored or shuffled: only the counts of id pairs are, after each task has summed its own.
 """
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +55,16 @@ class _Tokens(NamedTuple):
     group_bounds: np.ndarray
 
 
+@dataclass(frozen=True)
+class ByValue:
+    """Unpickles as its `value`. A plain broadcast only names its classes, and executors may lack this package."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def _id_type(lengths: np.ndarray) -> np.dtype:
     return np.min_scalar_type(len(lengths) - 1)
 
@@ -165,7 +176,7 @@ class TokenAlignment:
     @classmethod
     def of(cls, docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> "TokenAlignment":
         texts = over_all_cores(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
-        files = docs.sparkSession.sparkContext.broadcast([a, b])
+        files = docs.sparkSession.sparkContext.broadcast(ByValue([a, b]))
         tokens = texts.mapInArrow(partial(_tokenize, files=files), _STORED)
         stored = settle(tokens.withColumn("row_id", F.monotonically_increasing_id()))
         files.destroy()

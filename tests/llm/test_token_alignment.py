@@ -2,7 +2,10 @@
 
 import hashlib
 import os
+import pickle
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import accumulate, product
@@ -19,7 +22,7 @@ from runprism.llm import bpe, queries
 from runprism.llm.byte_tokenizers import ByteTokenizer, RecentStretches, TokenizerFile
 from runprism.llm.ragged import bounds_of
 from runprism.llm.sparse import Csr
-from runprism.llm.token_alignment import TokenAlignment
+from runprism.llm.token_alignment import ByValue, TokenAlignment
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -124,6 +127,11 @@ def test_a_remembered_stretch_is_not_encoded_again():
     assert calls == [" a b", " c"]
 
 
+def test_tokenizers_reach_a_worker_that_lacks_this_package():
+    worker = "import pickle, sys; sys.modules['runprism'] = None; [f.loaded for f in pickle.load(sys.stdin.buffer)]"
+    subprocess.run([sys.executable, "-c", worker], input=pickle.dumps(ByValue(FILES)), check=True, timeout=60)
+
+
 def test_texts_stay_whole_for_a_vocabulary_whose_tokens_span_words():
     tokenizer = ByteTokenizer({" a b": [0], " a": [1]}.__getitem__, pa.array([b" a b", b" a"]))
     assert tokenizer.encode_all(pa.array(["a b", "a", ""])).to_pylist() == [[0], [1], None]
