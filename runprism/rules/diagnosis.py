@@ -24,9 +24,10 @@ WORST_FINDING = f"""min(struct(array_position(array({literals(SEVERITIES)}), sev
 def write_findings(telemetry: Telemetry, folder: str, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Write every single finding of `rules`, by default of all, to one table, and return that table.
 
-    The profiles that rules share are computed once. The rules then run side by side, each filling its own partition.
+    The current executions and the profiles that rules share are computed once. The rules then run side by side,
+    each filling its own partition.
     """
-    shared, spark = profiles.stored(telemetry), telemetry.sql_executions.sparkSession
+    shared, spark = profiles.stored(telemetry.stored("sql_executions")), telemetry.sql_executions.sparkSession
     with VersionedFolder(spark, folder).writing() as version:
 
         def write(rule: Rule) -> None:

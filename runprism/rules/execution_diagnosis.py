@@ -1,6 +1,7 @@
 """Why a query is slow: the findings in its plan and in its stages, and the facts to look at next."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runprism.analysis import links, stages, tasks
 from runprism.functions.arrays import or_empty
@@ -14,14 +15,24 @@ from runprism.rules import diagnosis
 from runprism.rules.catalog import LOCATIONS, all_rules
 from runprism.sinks.documents import path_segment, write_documents
 from runprism.store.folders import materialize, scratch_folder
-from runprism.tables import EXECUTION, RUN, STAGE
+from runprism.tables import EXECUTION, RUN, STAGE, TASK
 from runprism.telemetry import Telemetry
 
 LONGEST_TASKS = 10
 
+# So many neighbouring files of one folder are written by the same task.
+_FILES_PER_BAND = 256
+
+_TASK_FACTS = (*TASK, "status", "executor_id", "host", *tasks.TASK_METRICS)
+
 _NOTHING_FOUND = "No rule found a problem in the plan or the stages."
 
 
+def stored_inputs(telemetry: Telemetry) -> Telemetry:
+    """The current rows that the rules and the `supporting_tables` read, found once for all of them."""
+    return telemetry.stored("tasks", "sql_executions", "stages", "jobs", task_columns=[*_TASK_FACTS, "fetch_wait_time"])
+
+
 def _findings_by_rule(telemetry: Telemetry, executions: DataFrame) -> DataFrame:
     """A stage's findings are counted before they go to the executions that share it."""
     rules = [rule for rule in all_rules() if rule.scope in LOCATIONS]
@@ -73,8 +84,8 @@ def supporting_tables(telemetry: Telemetry, executions: DataFrame) -> dict[str,
     """Plans, metrics, joins and jobs of `executions`, and the tasks of their slowest stages, all by execution."""
     totals = stages.execution_totals(telemetry, executions).where("slowest IS NOT NULL")
     slowest = materialize(totals.select(*EXECUTION, "slowest.stage_id", "slowest.stage_attempt_id"))
-    their_tasks = telemetry.tasks_of(slowest)
-    quantiles = tasks.row_per_metric(tasks.metric_distributions(their_tasks, polls=telemetry.task_polls))
+    their_tasks = materialize(telemetry.tasks_of(slowest).select(*_TASK_FACTS))
+    quantiles = tasks.row_per_metric(tasks.metric_distributions(their_tasks))
     return {
         "plans": text.views(executions, ["initial", "final"]).drop("sections"),
         "node_metrics": graph.node_metrics(executions),
@@ -89,7 +100,8 @@ def write(telemetry: Telemetry, executions: DataFrame, folder: str) -> DataFrame
     """Write `app_id=<app>/attempt_id=<attempt>/<execution>.md` with the `supporting_tables`; return the diagnoses."""
     diagnoses = materialize(diagnose(telemetry, executions))
     page = "# SQL execution {} of {}\n\nIt took {}, which is rank {} in its run.\n\n{}\n"
-    documents = diagnoses.select(
+    by_folder = diagnoses.repartition(*RUN, F.expr(f"execution_id DIV {_FILES_PER_BAND}"))
+    documents = by_folder.sortWithinPartitions(*EXECUTION).select(
         *EXECUTION,
         *named(
             path=f"concat_ws('/', {path_segment('app_id')}, {path_segment('attempt_id')}, execution_id || '.md')",

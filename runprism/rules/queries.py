@@ -345,6 +345,7 @@ def diagnose_sql_executions(
     telemetry = Telemetry.read(spark, folder, app_id, attempt_id, formatted_plans)
     if execution_id is not None:
         telemetry = links.around(telemetry, matching(telemetry.sql_executions, execution_id=execution_id))
+    telemetry = execution_diagnosis.stored_inputs(telemetry)
     return execution_diagnosis.write(telemetry, telemetry.sql_executions, output or scratch_folder(spark, "executions"))
 
 

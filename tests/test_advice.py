@@ -1,11 +1,13 @@
 """The jobs that regroup findings by table, by setting and by execution, and two checks of plan texts."""
 
+from datetime import datetime
+
 from runprism.functions.units import GB, MB
 from runprism.plans import graph
-from runprism.rules import execution_diagnosis, executions, maintenance, tuning
+from runprism.rules import execution_diagnosis, executions, maintenance, queries, tuning
 from runprism.rules.profiles import REPLACE_METRICS
 from runprism.sinks.documents import read_beside
-from tests.builders import environment, node, plan, rows, task, telemetry
+from tests.builders import environment, node, plan, rows, table, task, telemetry
 
 
 def described(*texts: str) -> list[dict]:
@@ -106,3 +108,28 @@ def test_a_shared_stage_counts_for_each_execution_and_its_tasks_are_delivered(sp
     assert "Straggler tasks" in (tmp_path / "v000001/files/app_id=app/attempt_id=/2.md").read_text()
     assert rows(read_beside(spark, str(tmp_path), "longest_tasks"), "execution_id") == [1] * 10 + [2] * 10
     assert rows(read_beside(spark, str(tmp_path), "task_quantiles"), "execution_id", "p95") == [(1, 900), (2, 900)]
+
+
+def test_diagnosing_executions_reads_each_poll_once_and_goes_by_the_latest(spark, tmp_path, monkeypatch):
+    tasks = [task(900 if number == 4 else 10, task_id=1000 * number) for number in range(5)]
+    polls = {
+        "sql_executions": [{"duration": 5, "success_job_ids": [0]}],
+        "jobs": [{"stage_ids": [0]}],
+        "stages": [{"status": "COMPLETE"}],
+        "tasks": [*tasks, tasks[4], task(7000, task_id=0, fetched_at=datetime(2001, 1, 1))],
+    }
+    rows_read = {name: spark.sparkContext.accumulator(0) for name in polls}
+
+    def read_counted(spark, folder, name, app_id):
+        if name not in polls:
+            return table(spark, name, [{"app_id": "app"}] if name == "applications" else [])
+        polled, counter = table(spark, name, polls[name]), rows_read[name]
+        return polled.mapInArrow(lambda batches: (counter.add(len(batch)) or batch for batch in batches), polled.schema)
+
+    monkeypatch.setattr("runprism.telemetry.read_table", read_counted)
+    output = str(tmp_path / "out")
+    diagnoses = queries.diagnose_sql_executions(spark, str(tmp_path), output)
+    assert rows(diagnoses, "stage_findings", "rule_names") == [(2, ["rule_stragglers", "rule_task_skew"])]
+    assert rows(read_beside(spark, output, "task_quantiles"), "value_count", "p50", "p95") == [(5, 10, 900)]
+    assert rows(read_beside(spark, output, "longest_tasks"), "task_id") == [0, 1000, 2000, 3000, 4000]
+    assert {name: rows_read[name].value for name in polls} == {name: len(polls[name]) for name in polls}
