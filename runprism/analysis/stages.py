@@ -112,12 +112,15 @@ def time_shares(telemetry: Telemetry) -> DataFrame:
     )
 
 
-def execution_totals(telemetry: Telemetry, executions: DataFrame) -> DataFrame:
+def execution_totals(telemetry: Telemetry, executions: DataFrame, own_jobs: DataFrame | None = None) -> DataFrame:
     """For each of `executions`, the counters of the stages that its jobs ran, and the slowest of those stages.
 
     `slowest` is a struct of that completed stage attempt's ids and counters, null if there is none.
+    `own_jobs` are the `links.jobs_of` the executions, for a caller that has them already.
     """
-    jobs = fence(links.jobs_of(executions, telemetry.jobs).select(*EXECUTION, "job_id", "stage_ids"))
+    if own_jobs is None:
+        own_jobs = links.jobs_of(executions, telemetry.jobs)
+    jobs = fence(own_jobs.select(*EXECUTION, "job_id", "stage_ids"))
     members = (
         links.stages_of(jobs, telemetry.stages, owner="execution_id")
         .unionByName(jobs.drop("stage_ids"), allowMissingColumns=True)

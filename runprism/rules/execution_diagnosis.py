@@ -11,7 +11,7 @@ from runprism.listings.work import task_page
 from runprism.operators.joins import attach
 from runprism.operators.ranking import amount_band, number_rows
 from runprism.plans import graph, text
-from runprism.rules import diagnosis
+from runprism.rules import diagnosis, profiles
 from runprism.rules.catalog import LOCATIONS, all_rules
 from runprism.sinks.documents import path_segment, write_documents
 from runprism.store.folders import materialize, scratch_folder
@@ -30,13 +30,13 @@ _NOTHING_FOUND = "No rule found a problem in the plan or the stages."
 
 def stored_inputs(telemetry: Telemetry) -> Telemetry:
     """The current rows that the rules and the `supporting_tables` read, found once for all of them."""
-    return telemetry.stored("tasks", "sql_executions", "stages", "jobs", task_columns=[*_TASK_FACTS, "fetch_wait_time"])
+    return telemetry.stored("tasks", "sql_executions", "stages", task_columns=[*_TASK_FACTS, "fetch_wait_time"])
 
 
-def _findings_by_rule(telemetry: Telemetry, executions: DataFrame) -> DataFrame:
+def _findings_by_rule(telemetry: Telemetry, own_jobs: DataFrame) -> DataFrame:
     """A stage's findings are counted before they go to the executions that share it."""
     rules = [rule for rule in all_rules() if rule.scope in LOCATIONS]
-    found = diagnosis.write_findings(telemetry, scratch_folder(executions.sparkSession, "findings"), rules)
+    found = diagnosis.write_findings(telemetry, scratch_folder(own_jobs.sparkSession, "findings"), rules)
     located = found.select("*", "location.*")
     in_plans, in_stages = (
         located.dropna(subset=list(keys))
@@ -44,20 +44,20 @@ def _findings_by_rule(telemetry: Telemetry, executions: DataFrame) -> DataFrame:
         .agg(*named(**{counter: "count(*)"}, worst=diagnosis.WORST_FINDING))
         for keys, counter in ((EXECUTION, "plan_findings"), (STAGE, "stage_findings"))
     )
-    own_stages = links.stages_of(links.jobs_of(executions, telemetry.jobs), telemetry.stages, owner="execution_id")
+    own_stages = links.stages_of(own_jobs, telemetry.stages, owner="execution_id")
     inherited = attach(own_stages.select("execution_id", *STAGE), in_stages, STAGE)
     sums = named(plan_findings=total("plan_findings"), stage_findings=total("stage_findings"), worst="min(worst)")
     return in_plans.unionByName(inherited, True).groupBy(*EXECUTION, "rule_name", "title").agg(*sums)
 
 
-def diagnose(telemetry: Telemetry, executions: DataFrame) -> DataFrame:
+def diagnose(telemetry: Telemetry, executions: DataFrame, own_jobs: DataFrame) -> DataFrame:
     """For each of `executions`, numbered from the longest of its run: its findings, the most severe first."""
     line = template(
         "- **{}** ({}, {} found): in {}, {}. {}",
         *("title", "worst.severity", "plan_findings + stage_findings"),
         *("worst.entity", "worst.evidence", "worst.recommendation"),
     )
-    summaries = _findings_by_rule(telemetry, executions).groupBy(*EXECUTION).agg(
+    summaries = _findings_by_rule(telemetry, own_jobs).groupBy(*EXECUTION).agg(
         *named(
             lines=f"sort_array(collect_list(struct(worst.rank, rule_name, {line} AS line))).line",
             plan_findings="sum(plan_findings)",
@@ -80,25 +80,33 @@ def diagnose(telemetry: Telemetry, executions: DataFrame) -> DataFrame:
     )
 
 
-def supporting_tables(telemetry: Telemetry, executions: DataFrame) -> dict[str, DataFrame]:
+def supporting_tables(telemetry: Telemetry, executions: DataFrame, own_jobs: DataFrame) -> dict[str, DataFrame]:
     """Plans, metrics, joins and jobs of `executions`, and the tasks of their slowest stages, all by execution."""
-    totals = stages.execution_totals(telemetry, executions).where("slowest IS NOT NULL")
+    totals = stages.execution_totals(telemetry, executions, own_jobs).where("slowest IS NOT NULL")
     slowest = materialize(totals.select(*EXECUTION, "slowest.stage_id", "slowest.stage_attempt_id"))
     their_tasks = materialize(telemetry.tasks_of(slowest).select(*_TASK_FACTS))
-    quantiles = tasks.row_per_metric(tasks.metric_distributions(their_tasks))
+    sizes = profiles.stage_profiles(telemetry).select(*STAGE, *named(count="succeeded_tasks"))
+    their_sizes = attach(sizes, slowest.select(*STAGE), STAGE, "left_semi")
+    quantiles = tasks.row_per_metric(tasks.metric_distributions(their_tasks, sizes=their_sizes))
+    known_joins = profiles.join_flows(telemetry) if executions is telemetry.sql_executions else None
     return {
         "plans": text.views(executions, ["initial", "final"]).drop("sections"),
         "node_metrics": graph.node_metrics(executions),
-        "join_inputs": graph.join_sides(executions),
-        "jobs": links.jobs_of(executions, telemetry.jobs),
+        "join_inputs": graph.join_sides(executions, known_joins),
+        "jobs": own_jobs,
         "task_quantiles": attach(slowest, quantiles, STAGE),
         "longest_tasks": attach(slowest, task_page(their_tasks, page_length=LONGEST_TASKS), STAGE),
     }
 
 
 def write(telemetry: Telemetry, executions: DataFrame, folder: str) -> DataFrame:
-    """Write `app_id=<app>/attempt_id=<attempt>/<execution>.md` with the `supporting_tables`; return the diagnoses."""
-    diagnoses = materialize(diagnose(telemetry, executions))
+    """Write `app_id=<app>/attempt_id=<attempt>/<execution>.md` with the `supporting_tables`; return the diagnoses.
+
+    The rules and those tables share the profiles and the executions' jobs, so both are stored first.
+    """
+    telemetry = profiles.stored(telemetry.stored("sql_executions"))
+    own_jobs = materialize(links.jobs_of(executions, telemetry.jobs))
+    diagnoses = materialize(diagnose(telemetry, executions, own_jobs))
     page = "# SQL execution {} of {}\n\nIt took {}, which is rank {} in its run.\n\n{}\n"
     by_folder = diagnoses.repartition(*RUN, F.expr(f"execution_id DIV {_FILES_PER_BAND}"))
     documents = by_folder.sortWithinPartitions(*EXECUTION).select(
@@ -108,5 +116,6 @@ def write(telemetry: Telemetry, executions: DataFrame, folder: str) -> DataFrame
             text=template(page, "execution_id", "app_id", duration_text("duration_ms"), "row_no", "diagnosis"),
         ),
     )
-    write_documents(documents, "text", folder, {"diagnoses": diagnoses, **supporting_tables(telemetry, executions)})
+    tables = {"diagnoses": diagnoses, **supporting_tables(telemetry, executions, own_jobs)}
+    write_documents(documents, "text", folder, tables)
     return diagnoses

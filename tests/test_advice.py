@@ -1,12 +1,15 @@
 """The jobs that regroup findings by table, by setting and by execution, and two checks of plan texts."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
+from runprism.analysis import links
 from runprism.functions.units import GB, MB
 from runprism.plans import graph
 from runprism.rules import execution_diagnosis, executions, maintenance, queries, tuning
 from runprism.rules.profiles import REPLACE_METRICS
 from runprism.sinks.documents import read_beside
+from runprism.store.folders import write_and_reopen
 from tests.builders import environment, node, plan, rows, table, task, telemetry
 
 
@@ -133,3 +136,35 @@ def test_diagnosing_executions_reads_each_poll_once_and_goes_by_the_latest(spark
     assert rows(read_beside(spark, output, "task_quantiles"), "value_count", "p50", "p95") == [(5, 10, 900)]
     assert rows(read_beside(spark, output, "longest_tasks"), "task_id") == [0, 1000, 2000, 3000, 4000]
     assert {name: rows_read[name].value for name in polls} == {name: len(polls[name]) for name in polls}
+
+
+def test_rules_and_supporting_tables_share_what_is_known_of_tasks_joins_and_jobs(spark, tmp_path, monkeypatch):
+    huge = {"input_metrics": {"bytes_read": 6 * GB}}
+    tasks = [*[task(10)] * 3, task(900, metrics=huge), task(None), task(None, None)]
+    joined = plan([node(0, "SortMergeJoin"), node(1, "Sort"), None], [(1, 0)], success_job_ids=[0, None, 0])
+    data = telemetry(
+        spark, sql_executions=[joined, {}], jobs=[{"stage_ids": [0]}], stages=[{"status": "COMPLETE"}], tasks=tasks
+    )
+    tasks_read = spark.sparkContext.accumulator(0)
+
+    def reopen_counted(frame, path):
+        stored = write_and_reopen(frame, path)
+        if "task_id" not in stored.columns:
+            return stored
+        return stored.mapInArrow(lambda parts: (tasks_read.add(len(part)) or part for part in parts), stored.schema)
+
+    monkeypatch.setattr("runprism.store.folders.write_and_reopen", reopen_counted)
+    monkeypatch.setattr(graph, "joins", Mock(wraps=graph.joins))
+    monkeypatch.setattr(links, "jobs_of", Mock(wraps=links.jobs_of))
+    data, output = execution_diagnosis.stored_inputs(data), str(tmp_path)
+    diagnoses = execution_diagnosis.write(data, data.sql_executions, output)
+    assert rows(diagnoses, "rule_names") == [[], ["rule_large_partition", "rule_stragglers", "rule_task_skew"]]
+    assert rows(read_beside(spark, output, "join_inputs"), "execution_id", "node_id", "child_id") == [(0, 0, 1)]
+    assert rows(read_beside(spark, output, "jobs"), "attempt_id", "execution_id", "job_id") == [("", 0, 0)]
+    assert (tasks_read.value, graph.joins.call_count, links.jobs_of.call_count) == (6 * len(tasks), 1, 1)
+
+
+def test_only_the_joins_of_the_chosen_executions_are_delivered(spark, tmp_path):
+    data = telemetry(spark, sql_executions=[plan([node(0, "SortMergeJoin"), node(1, "Sort")], [(1, 0)])] * 2)
+    execution_diagnosis.write(data, data.sql_executions.where("execution_id = 1"), str(tmp_path))
+    assert rows(read_beside(spark, str(tmp_path), "join_inputs"), "execution_id") == [1]

@@ -9,6 +9,8 @@ from runprism.plans import graph
 from runprism.rules import executions, profiles, resources, scorecards, stages, stragglers
 from runprism.rules.thresholds import DEFAULTS
 from tests.builders import NOON_MS, environment, node, plan, rows, task, telemetry
+from tests.comparing import assert_same_rows
+from tests.sessions import plan_text
 
 
 def join_of(name: str, metric: str, *amounts: int | None) -> dict:
@@ -100,6 +102,18 @@ def test_large_partitions_take_the_largest_flow_and_not_the_sum(spark):
     assert rows(stages.large_partitions(data), "large_tasks", "task_id", "flow") == [(2, 1, "shuffle_read")]
 
 
+@pytest.mark.parametrize("limit", [DEFAULTS.huge_partition_bytes, GB, 6 * GB])
+def test_large_partitions_are_the_same_from_stored_profiles(spark, limit):
+    def reading(size: int | None, **fields) -> dict:
+        return task(None, "FAILED", {"input_metrics": {"bytes_read": size}}, **fields)
+
+    tasks = [reading(2 * GB), *[reading(7 * GB, task_id=9)] * 2, reading(7 * GB), reading(6 * GB), reading(None)]
+    data = telemetry(spark, tasks=[*tasks, reading(5 * GB, stage_id=1), task(1, stage_id=2)])
+    limits, stored = replace(DEFAULTS, huge_partition_bytes=limit), profiles.stored(data, [profiles.stage_profiles])
+    assert_same_rows(stages.large_partitions(stored, limits), stages.large_partitions(data, limits))
+    assert ("Join" in plan_text(stages.large_partitions(stored, limits))) == (limits != DEFAULTS)
+
+
 def test_partition_count(spark):
     shapes = [(512 * MB, 2), (512 * MB + 1, 2), (128 * MB, 2), (128 * MB - 1, 2), (1, 1), (GB, 0)]
     readers = [{"status": "COMPLETE", "shuffle_read_bytes": size, "num_tasks": count} for size, count in shapes]
