@@ -4,6 +4,7 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from runprism import Telemetry, loading
 from runprism.jobs import JOBS
@@ -11,7 +12,7 @@ from runprism.store import published
 from runprism.store.bucketed import read_group, write_bucketed
 from runprism.tables import POLLED_KEYS, read_table
 from runprism.telemetry import current_rows
-from tests.builders import later, rows, table
+from tests.builders import later, node, plan, rows, table
 from tests.comparing import assert_same_rows
 from tests.sessions import plan_text, settings
 
@@ -67,6 +68,35 @@ def test_a_hot_group_is_split_over_many_buckets(spark, tmp_path, monkeypatch):
     assert read_group(spark, path, "7").count() == 40
 
 
+def test_wide_rows_get_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("runprism.store.bucketed.BYTES_PER_BUCKET", 100_000)
+    for name, width in (("narrow", 1), ("wide", 10_000)):
+        plans = table(spark, "sql_executions", [plan([node(0, "Scan", {"files": "9" * width}), None]), {}] * 200)
+        write_bucketed(plans, str(tmp_path / name), ["app_id", "execution_id"], sized_by=plans)
+    assert len(list((tmp_path / "narrow").glob("*.parquet"))) <= 8 < len(list((tmp_path / "wide").glob("*.parquet")))
+    assert read_group(spark, str(tmp_path / "wide"), "app").count() == 400
+
+
+def test_tasks_are_shuffled_once_and_a_split_application_keeps_its_latest_polls(spark, tmp_path, monkeypatch):
+    polls, store = tmp_path / "polls", str(tmp_path / "store")
+    older = [{"task_id": number, "attempt_id": "", "host": "old"} for number in range(50)]
+    newer = [{"task_id": number, "fetched_at": later(1)} for number in range(50)]
+    for name in POLLED_KEYS:
+        records = [*older, *newer, *newer, {"task_id": None}, {"task_id": None}] if name == "tasks" else []
+        table(spark, name, records).write.parquet(f"{polls}/{name}.parquet")
+    plans, bucket_by = {}, DataFrameWriter.bucketBy
+
+    def noting_plan(writer, *arguments):
+        plans["task_id" in writer._df.columns] = plan_text(writer._df)
+        return bucket_by(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "bucketBy", noting_plan)
+    published.compact(spark, str(polls), store)
+    stored = rows(read_table(spark, store, "tasks", "app"), "attempt_id", "task_id", "host")
+    assert stored == [("", number, None) for number in (None, *range(50))]
+    assert re.findall(r"(Sort|Exchange) (?:\[|hashpartitioning)", plans[True]) == ["Sort", "Exchange"]
+
+
 def test_a_rerun_replaces_the_store_and_a_stop_leaves_it(spark, tmp_path, monkeypatch):
     polls, store = tmp_path / "polls", str(tmp_path / "store")
     jobs = [{"job_id": 1, "status": "RUNNING", "job_name": "old"}, {"job_id": 1, "fetched_at": later(1)}]
