@@ -116,8 +116,10 @@ def task_summary_report(
     quantiles: Sequence[float] = DEFAULT_QUANTILES,
 ) -> DataFrame:
     """Every stage attempt's task quantiles, without the data flows that it does not have."""
-    tasks = Telemetry.read(spark, folder, app_id, attempt_id).tasks
-    return work.task_summaries(matching(tasks, stage_id=stage_id, stage_attempt_id=stage_attempt_id), quantiles)
+    telemetry = Telemetry.read(spark, folder, app_id, attempt_id)
+    tasks, current = (telemetry.tasks, None) if telemetry.is_current else (telemetry.task_polls, telemetry.tasks_among)
+    chosen = matching(tasks, stage_id=stage_id, stage_attempt_id=stage_attempt_id)
+    return work.task_summaries(chosen, quantiles, current)
 
 
 def sql_report(

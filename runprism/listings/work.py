@@ -18,7 +18,7 @@ from runprism.functions.display import (
     status_label,
 )
 from runprism.operators.filters import matching, one_of
-from runprism.operators.ranking import amount_band, number_rows, top_rows
+from runprism.operators.ranking import Thinning, amount_band, number_rows, top_rows
 from runprism.tables import EXECUTION, JOB, RUN, STAGE, TASK
 from runprism.telemetry import Telemetry
 
@@ -139,15 +139,20 @@ def task_page(
     )
 
 
-def task_summaries(tasks: DataFrame, quantiles: Sequence[float] = task_analysis.DEFAULT_QUANTILES) -> DataFrame:
-    """Task quantiles as text. A data flow is shown only if some quantile of its bytes is above 0."""
+def task_summaries(
+    tasks: DataFrame, quantiles: Sequence[float] = task_analysis.DEFAULT_QUANTILES, current: Thinning | None = None
+) -> DataFrame:
+    """Task quantiles as text. A data flow is shown only if some quantile of its bytes is above 0.
+
+    `tasks` may be their polls if `current` picks the latest of each.
+    """
     levels = task_analysis.level_names(quantiles)
     shown = {
         f"{flow}_{unit}": f"IF({flow}_bytes.{max(levels, key=levels.get)} > 0, {flow}_{unit}, NULL)"
         for flow in task_analysis.DATA_FLOWS
         for unit in ("bytes", "records")
     }
-    distributions = with_columns(task_analysis.metric_distributions(tasks, quantiles), **shown)
+    distributions = with_columns(task_analysis.metric_distributions(tasks, quantiles, current=current), **shown)
     is_size = "contains(metric, 'bytes') OR metric IN ('result_size', 'peak_execution_memory')"
     texts = {level: f"IF({is_size}, {size_text(level)}, string({level}))" for level in levels}
     return task_analysis.row_per_metric(distributions).select(*STAGE, "metric", *named(**texts))
