task_summary_report: shuffle narrower task polls

Symptom: Every task poll went through the shuffle with its status text and all metrics, though only successful tasks are summarised.
Evidence: On 0.01 GB the job wrote and read 13 MB of shuffle for 216,655 polls.
Fix: The status becomes a flag before the shuffle, and unsuccessful polls carry no metrics. They still supersede older polls of their task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 688 -> 453 s, shuffle 3.86 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.67 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 2676 -> 1498 s, shuffle 26.47 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.98 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 582 -> 460 s, shuffle 3.86 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.67 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -60,12 +60,15 @@ def metric_distributions(
     """
 
     def succeeded(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        return (current(rows, within) if current else rows).where("status = 'SUCCESS'")
+        return current(rows, within).where("succeeded")
 
+    is_success = "status = 'SUCCESS'"
     if current:
-        rows, thin = tasks.select(*TASK, "fetched_at", "status", *TASK_METRICS), succeeded
+        # An unsuccessful poll can still supersede an older one, but needs no metrics to do so.
+        metrics = {metric: f"IF({is_success}, {metric}, NULL)" for metric in TASK_METRICS}
+        rows, thin = tasks.select(*TASK, "fetched_at", *named(succeeded=is_success, **metrics)), succeeded
     else:
-        rows, thin = succeeded(tasks).select(*TASK, *TASK_METRICS), None
+        rows, thin = tasks.where(is_success).select(*TASK, *TASK_METRICS), None
     levels = level_names(quantiles)
     return group_quantiles(rows, STAGE, "task_id", TASK_METRICS, levels, sized_by=polls, sizes=sizes, thin=thin)
 

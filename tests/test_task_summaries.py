@@ -42,3 +42,18 @@ def test_a_large_stage_is_sliced_and_not_shuffled_by_task(spark, folder, monkeyp
     assert any("_slice" in keys for keys in shuffle_keys)
     assert [keys for keys in shuffle_keys if "task_id" in keys] == []
     assert_same_rows(report, expected)
+
+
+def test_unsuccessful_polls_supersede_older_ones_without_carrying_metrics(spark, folder):
+    telemetry, shuffled = Telemetry.read(spark, folder), []
+
+    def current(polls, within):
+        shuffled.append(polls)
+        return telemetry.tasks_among(polls, within)
+
+    report = work.task_summaries(telemetry.task_polls, current=current)
+    (polls,) = shuffled
+    assert "status" not in polls.columns
+    assert {poll.duration for poll in polls.where("succeeded IS NOT TRUE").collect()} == {None}
+    assert_same_rows(report, work.task_summaries(telemetry.tasks))
+    assert work.task_summaries(telemetry.task_polls.limit(0), current=telemetry.tasks_among).isEmpty()
